@@ -1,0 +1,16 @@
+"""Submitting independent Spark jobs side by side, so that small ones do not leave cores idle."""
+
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+
+def run_concurrently[Item, Result](
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_once: int = 8
+) -> list[Result]:
+    """``action`` for each item, under the caller's job group. The first failure is raised."""
+    with ThreadPoolExecutor(at_once) as pool:
+        runs = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        return [run.result() for run in runs]
