@@ -2,15 +2,27 @@
 
 A field that starts with a quote may hold commas, and ``""`` for a quote. An unclosed quote runs to
 the end of the line. Text after a closing quote, and a quote inside a plain field, are kept as text.
-Spark's ``from_csv`` reads some of these cases differently, and cannot stop early when a job needs
-only the first few fields.
+
+Spark's ``from_csv`` reads some of these cases differently, and accepts other spellings of numbers.
+It is therefore given only *regular* lines; the few others are first rewritten into that form.
 """
 
+from blotter.functions.text import DECIMAL_PATTERN, NUMBER_PATTERNS, to_type
+from blotter.schemas import Schema, ddl
+
 _FIELD = r'(?>(?:"(?>[^"]*)(?>""[^"]*)*+"?)?[^,]*)'
 
 # One stretch of a quoted field: up to a doubled quote, or the closing quote and what follows it.
 _QUOTED_STRETCH = r'(?s)(?:\A"|\G(?!\A))([^"]*)(?:"(")|"(.*)|\z)'
 
+# A field of each type that cannot be misread or overflow.
+_REGULAR_FIELDS = {
+    "string": r'"(?>[^"]*)(?>""[^"]*)*+"|[^",]*',
+    "int": "-?[0-9]{1,9}|",
+    "bigint": "-?[0-9]{1,18}|",
+    "double": f"{DECIMAL_PATTERN}|",
+}
+
 
 def is_blank(line: str) -> str:
     """Whether the line is empty or holds only spaces and tabs."""
@@ -37,5 +49,39 @@ def field_at(line: str, position: int) -> str:
     return _without_quotes(rf"regexp_extract({line}, r'\A(?>{_FIELD},){{{position}}}+({_FIELD})')")
 
 
+def is_regular(line: str, schema: Schema) -> str:
+    """Whether the line has exactly one plainly well-formed field per column. One cheap pass."""
+    fields = ",".join(f"(?>{_REGULAR_FIELDS[kind]})" for kind in schema.values())
+    return rf"({line} RLIKE r'\A{fields}\z')"
+
+
+def record(line: str, schema: Schema) -> str:
+    """The line as a struct. Missing, empty and unparsable fields are null; surplus ones are cut."""
+    numbers = " ".join(
+        f"WHEN '{kind}' THEN CAST({to_type('text', kind)} AS string)" for kind in NUMBER_PATTERNS
+    )
+    field = f"""CASE kind {numbers} ELSE concat('"', replace(text, '"', '""'), '"') END"""
+    rewritten = f"array_join({_map_fields(line, schema, field)}, ',', '')"
+    regular = f"IF({is_regular(line, schema)}, {line}, {rewritten})"
+    return f"""from_csv({regular}, '{ddl(schema)}', map('escape', '"'))"""
+
+
+def has_bad_number(line: str, schema: Schema) -> str:
+    """Whether a number column holds a non-empty field that is no number of its type."""
+    tests = " ".join(
+        f"WHEN '{kind}' THEN text != '' AND {to_type('text', kind)} IS NULL"
+        for kind in NUMBER_PATTERNS
+    )
+    return f"(array_contains({_map_fields(line, schema, f'CASE kind {tests} END')}, true) IS TRUE)"
+
+
+def _map_fields(line: str, schema: Schema, body: str) -> str:
+    """An array of ``body`` for each column, which can use the field's ``text`` and type ``kind``."""
+    fields = f"slice({raw_fields(line)}, 1, {len(schema)})"
+    texts = f"transform({fields}, field -> {unquoted('field')})"
+    kinds = ", ".join(f"'{kind}'" for kind in schema.values())
+    return f"zip_with({texts}, array({kinds}), (text, kind) -> {body})"
+
+
 def _without_quotes(field: str) -> str:
     return f"regexp_replace({field}, r'{_QUOTED_STRETCH}', '$1$2$3')"

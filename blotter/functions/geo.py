@@ -16,8 +16,8 @@ POLAR_RADIUS_KM = EQUATOR_RADIUS_KM * (1 - FLATTENING)
 # No two places are farther apart than this.
 LONGEST_KM = 20_004.0
 
-# Up to this distance ``short_km`` is right to a hundredth of a millimetre.
-SHORT_KM = 200.0
+# Up to this distance a geodesic follows from its chord alone, to a twentieth of a millimetre.
+LOCAL_KM = 15.0
 
 # The map grid has this many cells, or nodes, per degree.
 CELLS_PER_DEGREE = 200
@@ -27,6 +27,9 @@ _B = double(POLAR_RADIUS_KM)
 _F = double(FLATTENING)
 _E2 = double(1 - (POLAR_RADIUS_KM / EQUATOR_RADIUS_KM) ** 2)
 _SECOND_E2 = double((EQUATOR_RADIUS_KM / POLAR_RADIUS_KM) ** 2 - 1)
+_NAN = "double('NaN')"
+_ARC_EXCESS = 1 / (24 * EQUATOR_RADIUS_KM * POLAR_RADIUS_KM)
+_REGIONAL_SQUARED_KM = double(200**2)
 _BISECTIONS = 22
 _PROBE_KM = double(0.01)
 
@@ -52,13 +55,16 @@ def map_cell(degrees: str) -> str:
 
 
 def position(lat: str = "lat", lon: str = "lon") -> str:
-    """The position of a place. Its fields are null if a coordinate is null or out of range."""
+    """The position of a place. Its fields are NaN if a coordinate is null or out of range.
+
+    They are never null, or Spark would compute them a second time to filter nulls before a join.
+    """
     phi = f"radians(IF({in_range(lat, lon)}, {lat}, NULL))"
     normal = f"{_A} / sqrt(1 - {_E2} * pow(sin({phi}), 2))"
     return f"""struct(
-        {normal} * cos({phi}) * cos(radians({lon})) AS x,
-        {normal} * cos({phi}) * sin(radians({lon})) AS y,
-        {normal} * (1 - {_E2}) * sin({phi}) AS z)"""
+        coalesce({normal} * cos({phi}) * cos(radians({lon})), {_NAN}) AS x,
+        coalesce({normal} * cos({phi}) * sin(radians({lon})), {_NAN}) AS y,
+        coalesce({normal} * (1 - {_E2}) * sin({phi}), {_NAN}) AS z)"""
 
 
 def latitude_of(p: str) -> str:
@@ -76,23 +82,27 @@ def squared_chord(p: str, q: str) -> str:
     return f"(pow({p}.x - {q}.x, 2) + pow({p}.y - {q}.y, 2) + pow({p}.z - {q}.z, 2))"
 
 
-def short_km(p: str, q: str) -> str:
-    """The geodesic between positions at most ``SHORT_KM`` apart; beyond that, more than that.
-
-    The chord is bent into an arc with the curvature that the ellipsoid has at its middle, in its
-    direction. The formula has no special case at the poles or at 180 degrees.
-    """
+def local_km(p: str, q: str) -> str:
+    """The geodesic between positions at most ``LOCAL_KM`` apart; beyond that, more than that."""
     chord2 = squared_chord(p, q)
-    bend = f"""
-        pow({chord2} + {_SECOND_E2} * pow({p}.z - {q}.z, 2), 2) / greatest({chord2}, 1e-30D)
-        / ({_A} * {_A} * (1 + {_SECOND_E2} * pow(({p}.z + {q}.z) / (2 * {_B}), 2)))"""
-    return f"(sqrt({chord2}) * (1 + {bend} / 24 + 3 * pow({chord2} / ({_A} * {_A}), 2) / 640))"
+    return f"(sqrt({chord2}) * (1 + {chord2} * {double(_ARC_EXCESS)}))"
+
+
+def is_within(p: str, q: str, km: float) -> str:
+    """Whether the geodesic between two positions is at most ``km``."""
+    if km > LOCAL_KM:
+        return f"({squared_chord(p, q)} <= {double(km**2)} AND {geodesic_km(p, q)} <= {double(km)})"
+    return f"({squared_chord(p, q)} <= {double((km - km**3 * _ARC_EXCESS) ** 2)})"
 
 
 def geodesic_km(p: str, q: str) -> str:
-    """The shortest path between any two positions, right to about a tenth of a millimetre."""
+    """The shortest path between any two positions, right to about a tenth of a millimetre.
+
+    Null if either position is that of no place.
+    """
     return f"""
-        IF({squared_chord(p, q)} > {double(SHORT_KM**2)}, {_long_km(p, q)}, {short_km(p, q)})"""
+        CASE WHEN {squared_chord(p, q)} <= {_REGIONAL_SQUARED_KM} THEN {_regional_km(p, q)}
+             WHEN NOT isnan({p}.z + {q}.z) THEN {_long_km(p, q)} END"""
 
 
 def compass(lat: str, lon: str) -> str:
@@ -126,7 +136,7 @@ def course(start: str, q: str) -> str:
         reach = " + ".join(f"({q}.{c} - {start}.at.{c}) * {start}.{axis}.{c}" for c in "xyz")
         return f"({reach}) / sqrt(greatest({squared_chord(f'{start}.at', q)}, 1e-30D)) AS {axis}"
 
-    near = f"struct({short_km(f'{start}.at', q)} AS km, {along('east')}, {along('north')})"
+    near = f"struct({_regional_km(f'{start}.at', q)} AS km, {along('east')}, {along('north')})"
     probes = f"array({start}.at, {moved(start, _PROBE_KM, '0')}, {moved(start, '0', _PROBE_KM)})"
     far = bind(
         "kms",
@@ -134,7 +144,7 @@ def course(start: str, q: str) -> str:
         f"""struct(kms[0] AS km, (kms[0] - kms[1]) / {_PROBE_KM} AS east,
                    (kms[0] - kms[2]) / {_PROBE_KM} AS north)""",
     )
-    return f"IF({squared_chord(f'{start}.at', q)} > {double(SHORT_KM**2)}, {far}, {near})"
+    return f"IF({squared_chord(f'{start}.at', q)} > {_REGIONAL_SQUARED_KM}, {far}, {near})"
 
 
 def bind(name: str, value: str, body: str) -> str:
@@ -142,6 +152,19 @@ def bind(name: str, value: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
+def _regional_km(p: str, q: str) -> str:
+    """A geodesic of up to 200 km, in closed form.
+
+    The chord is bent into an arc with the curvature that the ellipsoid has at its middle, in its
+    direction. The formula has no special case at the poles or at 180 degrees.
+    """
+    chord2 = squared_chord(p, q)
+    bend = f"""
+        pow({chord2} + {_SECOND_E2} * pow({p}.z - {q}.z, 2), 2) / greatest({chord2}, 1e-30D)
+        / ({_A} * {_A} * (1 + {_SECOND_E2} * pow(({p}.z + {q}.z) / (2 * {_B}), 2)))"""
+    return f"(sqrt({chord2}) * (1 + {bend} / 24 + 3 * pow({chord2} / ({_A} * {_A}), 2) / 640))"
+
+
 def _long_km(p: str, q: str) -> str:
     """A geodesic of any length, found by bisecting the azimuth at which it starts.
 

@@ -6,40 +6,36 @@ from pyspark.sql import functions as F
 from blotter.functions import csv
 from blotter.functions.dates import is_date_text
 from blotter.plans.concurrent import run_concurrently
-from blotter.schemas import INCIDENT
+from blotter.schemas import INCIDENT, LINE
 from blotter.sources.line_archive import describe_files, with_headers
-from blotter.sources.readers import field_text, typed_fields, with_fields
+from blotter.sources.readers import parse_records
 from blotter.sources.snapshots import SnapshotTable
 from blotter.sources.tables import load
-from blotter.workspace import cached, scratch_folder
+from blotter.workspace import checkpoint, scratch_folder
 
 
-def judge_lines(lines: DataFrame) -> DataFrame:
-    """Each archived line with its typed columns and the first ``verdict`` that applies to it.
+def judge_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Each archived line with the first ``verdict`` that applies to it.
 
     The verdicts are ``header``, ``blank``, ``bad_quotes`` (an odd number), ``bad_width`` (not
     exactly one field per column), ``bad_number`` (no report number, or a number column that holds
-    something else), ``bad_date`` and ``accepted``. Only bad lines keep their ``raw_line``.
+    something else), ``bad_date`` and ``accepted``. ``files`` comes from ``describe_files``.
     """
-    unreadable = [
-        f"({name} IS NULL AND {field_text(place)} != '')"
-        for place, (name, kind) in enumerate(INCIDENT.items())
-        if kind != "string"
-    ]
-    verdict = f"""
+    damage = f"""
         CASE WHEN raw_line = header THEN 'header'
+             WHEN {csv.is_regular("raw_line", INCIDENT)} THEN NULL
              WHEN {csv.is_blank("raw_line")} THEN 'blank'
              WHEN {csv.has_odd_quotes("raw_line")} THEN 'bad_quotes'
-             WHEN size(fields) != {len(INCIDENT)} THEN 'bad_width'
-             WHEN report_no IS NULL OR {" OR ".join(unreadable)} THEN 'bad_number'
-             WHEN {is_date_text()} THEN 'accepted'
-             ELSE 'bad_date' END"""
-    return (
-        with_fields(with_headers(lines, describe_files(lines)))
-        .selectExpr("*", *typed_fields(INCIDENT))
-        .selectExpr("file_name", "line_no", f"{verdict} AS verdict", "raw_line", *INCIDENT)
-        .withColumn("raw_line", F.expr("IF(startswith(verdict, 'bad'), raw_line, NULL)"))
+             WHEN size({csv.raw_fields("raw_line")}) != {len(INCIDENT)} THEN 'bad_width'
+             WHEN {csv.has_bad_number("raw_line", INCIDENT)} THEN 'bad_number' END"""
+    report_no, date_occ = (
+        csv.field_at("raw_line", list(INCIDENT).index(name)) for name in ("report_no", "date_occ")
     )
+    content = f"""
+        CASE WHEN {report_no} = '' THEN 'bad_number'
+             WHEN {is_date_text(date_occ)} THEN 'accepted'
+             ELSE 'bad_date' END"""
+    return with_headers(lines, files).selectExpr(*LINE, f"coalesce({damage}, {content}) AS verdict")
 
 
 def load_checked(lines: DataFrame, output_dir: str) -> DataFrame:
@@ -49,22 +45,22 @@ def load_checked(lines: DataFrame, output_dir: str) -> DataFrame:
     number of lines per file and verdict. All three are partitioned by file. Loading a file again
     replaces its rows, so a second run adds none, and a corrected file clears its quarantine.
     """
+    spark = lines.sparkSession
     accepted, quarantine, ledger = (
-        SnapshotTable(lines.sparkSession, f"{output_dir}/{name}", "xxhash64(file_name)")
+        SnapshotTable(spark, f"{output_dir}/{name}", partition_by="xxhash64(file_name)")
         for name in ("accepted", "quarantine", "ledger")
     )
-    with cached(judge_lines(lines)) as judged:
-        files = ledger.partitions_of(judged)
-        outputs = {
-            accepted: judged.where("verdict = 'accepted'").select(*INCIDENT, "file_name"),
-            quarantine: judged.where("raw_line IS NOT NULL").drop(*INCIDENT),
-            ledger: judged.groupBy("file_name", "verdict").agg(
-                F.expr("count(*) AS lines_total"), F.expr("min(line_no) AS first_line_no")
-            ),
-        }
-        run_concurrently(
-            lines.sparkSession, lambda table: table.replace_partitions(outputs[table], files), outputs
-        )
+    files = describe_files(lines)
+    loaded = ledger.partitions_of(files)
+    judged = checkpoint(judge_lines(lines, files))
+    outputs = {
+        accepted: parse_records(judged.where("verdict = 'accepted'").select(*LINE), INCIDENT),
+        quarantine: judged.where("startswith(verdict, 'bad_')"),
+        ledger: judged.groupBy("file_name", "verdict").agg(
+            F.expr("count(*) AS lines_total"), F.expr("min(line_no) AS first_line_no")
+        ),
+    }
+    run_concurrently(spark, lambda table: table.replace_partitions(outputs[table], loaded), outputs)
     return ledger.read()
 
 

@@ -30,7 +30,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     pieces = pieces.selectExpr("*", "min(component) OVER (PARTITION BY node) AS piece")
     merged = connected_components(pieces.select("piece", "component")).toDF("piece", "merged")
     return checkpoint(
-        pieces.where("component = piece")
+        pieces.select("node", "piece")
+        .distinct()
         .join(merged, "piece", "left")
         .selectExpr("node", "coalesce(merged, piece) AS component")
     )

@@ -1,16 +1,18 @@
 """Lloyd's k-means from given starting centres, which MLlib's Python API does not accept."""
 
-import json
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions.text import double
+from blotter.functions.text import constant, double
 
 Centre = Sequence[float]
 
+# More terms than this make a generated method that is too long for the JVM to compile.
+_MOST_COMPILED_TERMS = 60
+
 
 class Clusters(NamedTuple):
     """The centres after the last iteration, and the weight assigned to each in that iteration."""
@@ -19,20 +21,32 @@ class Clusters(NamedTuple):
     weights: list[int]
 
 
-def nearest_centre(
-    columns: Sequence[str], centres: Sequence[Centre], scales: Sequence[float] | None = None
-) -> str:
-    """SQL for a struct of a row's nearest centre: its ``distance`` and ``index``, lowest on a tie.
+def with_nearest_centre(
+    points: DataFrame,
+    columns: Sequence[str],
+    centres: Sequence[Centre],
+    scales: Sequence[float] | None = None,
+) -> DataFrame:
+    """Add the index ``centre_no`` of the nearest centre, lowest on a tie, and ``centre_distance``.
 
-    The distance is Euclidean, after each column's difference is multiplied by its scale.
+    The distance is Euclidean, after each column's difference is multiplied by its scale. A few
+    centres are written out, which Spark compiles; more are looped over as an array.
     """
-    squares = " + ".join(
-        f"pow({double(scale)} * ({name} - centre[{axis}]), 2)"
-        for axis, (name, scale) in enumerate(zip(columns, scales or [1] * len(columns), strict=True))
+
+    def distance(centre: Iterable[str]) -> str:
+        axes = zip(columns, centre, scales or [1] * len(columns), strict=True)
+        return f"sqrt({' + '.join(f'pow({double(by)} * ({a} - {b}), 2)' for a, b, by in axes)})"
+
+    if 0 < len(centres) * len(columns) <= _MOST_COMPILED_TERMS:
+        distances = f"array({', '.join(distance(map(double, centre)) for centre in centres)})"
+    else:
+        any_centre = distance(f"centre[{axis}]" for axis in range(len(columns)))
+        distances = f"transform({constant(centres, 'array<array<double>>')}, centre -> {any_centre})"
+    return points.selectExpr("*", f"{distances} AS distances").selectExpr(
+        "* EXCEPT (distances)",
+        "CAST(coalesce(array_position(distances, array_min(distances)), 0) - 1 AS int) AS centre_no",
+        "array_min(distances) AS centre_distance",
     )
-    listed = f"from_json('{json.dumps(list(centres))}', 'array<array<double>>')"
-    entry = f"struct(sqrt({squares}) AS distance, place AS index)"
-    return f"array_min(transform({listed}, (centre, place) -> {entry}))"
 
 
 def lloyd(
@@ -52,9 +66,9 @@ def lloyd(
     means = ", ".join(f"sum({weight} * {name}) / sum({weight})" for name in columns)
     totals = [F.expr(f"array({means})"), F.expr(f"sum({weight})")]
     for _ in range(iterations if centres else 0):
-        index = F.expr(f"{nearest_centre(columns, clusters.centres, scales)}.index")
+        assigned = with_nearest_centre(points, columns, clusters.centres, scales)
         before, clusters = clusters, Clusters(list(clusters.centres), [0] * len(centres))
-        for place, centre, total in points.groupBy(index).agg(*totals).collect():
+        for place, centre, total in assigned.groupBy("centre_no").agg(*totals).collect():
             clusters.centres[place], clusters.weights[place] = tuple(centre), total
         if clusters.centres == before.centres:
             break

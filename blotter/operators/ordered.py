@@ -24,6 +24,21 @@ _BLOCK = "block_no"
 _IDS_PER_PARTITION = 2**33
 
 
+def trailing_total(weight: str, keys: Sequence[str], step: str, span: int) -> str:
+    """SQL for the sum of ``weight`` over a group's rows 1 to ``span`` whole steps before each row.
+
+    Spark sums a sliding frame afresh for every row but only extends a growing one, so this is the
+    difference of two growing frames.
+    """
+
+    def total_up_to(steps_back: int) -> str:
+        frame = f"RANGE BETWEEN UNBOUNDED PRECEDING AND {steps_back} PRECEDING"
+        window = f"PARTITION BY {', '.join(keys)} ORDER BY {step} {frame}"
+        return f"coalesce(sum({weight}) OVER ({window}), 0)"
+
+    return f"({total_up_to(1)} - {total_up_to(span + 1)})"
+
+
 def number_rows(
     rows: DataFrame, order: Sequence[str], name: str, partitions: int | None = None
 ) -> DataFrame:
@@ -103,11 +118,11 @@ class OrderedGroups:
 
         ``step`` is the first ``order`` column and holds whole numbers.
         """
-        self._add(name, _recent_total("1", self._block, step, span))
+        self._add(name, trailing_total("1", self._block, step, span))
         if self._hot is not None:
             steps = count_by(self._hot, [*self._block, step], "subtotal")
-            in_group = _recent_total("subtotal", self._keys, step, span)
-            carried = f"nullif({in_group} - {_recent_total('subtotal', self._block, step, span)}, 0)"
+            in_group = trailing_total("subtotal", self._keys, step, span)
+            carried = f"nullif({in_group} - {trailing_total('subtotal', self._block, step, span)}, 0)"
             self._correct(name, f"{name} + coalesce(carried, 0)", steps, carried, step)
         return self
 
@@ -149,13 +164,3 @@ class OrderedGroups:
         starts = rows.withColumn(name, F.expr(f"IF({goes_on}, 0, 1)"))
         number = f"sum({name}) OVER ({self._in_block} ROWS UNBOUNDED PRECEDING)"
         return starts.withColumn(name, F.expr(number))
-
-
-def _recent_total(weight: str, keys: Sequence[str], step: str, span: int) -> str:
-    # Spark sums a sliding frame afresh for each row, but only extends a growing one.
-    def total_up_to(steps_back: int) -> str:
-        frame = f"RANGE BETWEEN UNBOUNDED PRECEDING AND {steps_back} PRECEDING"
-        window = f"PARTITION BY {', '.join(keys)} ORDER BY {step} {frame}"
-        return f"coalesce(sum({weight}) OVER ({window}), 0)"
-
-    return f"({total_up_to(1)} - {total_up_to(span + 1)})"

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.dates import hour_of, is_clock_time
-from blotter.operators.kmeans import Centre, lloyd, nearest_centre
+from blotter.operators.kmeans import Centre, lloyd, with_nearest_centre
 from blotter.operators.rows import count_by
 from blotter.sources.tables import load_incidents
 from blotter.workspace import checkpoint, small_frame
@@ -23,7 +23,7 @@ def cluster_districts(
     """
     profiles = checkpoint(_profiles(incidents).where(f"incidents_total >= {least_incidents}"))
     centres = lloyd(profiles, _HOURS, _first_centres(profiles, clusters), iterations).centres
-    members = profiles.selectExpr("*", f"{nearest_centre(_HOURS, centres)}.index AS centre_no")
+    members = with_nearest_centre(profiles, _HOURS, centres)
     summary = members.groupBy("centre_no").agg(F.expr("min(district_no)"), F.expr(_MEAN_PROFILE))
     in_order = sorted(summary.collect(), key=lambda row: row[1])
     numbered = small_frame(
@@ -60,9 +60,11 @@ def _first_centres(profiles: DataFrame, clusters: int) -> list[Centre]:
     groups = profiles.groupBy(busiest).agg(F.expr(_MEAN_PROFILE)).collect()
     centres = [mean for _, mean in sorted(groups)]
     while 0 < len(centres) < clusters:
-        distance = f"{nearest_centre(_HOURS, centres)}.distance"
-        [(farthest,)] = profiles.selectExpr(f"max(struct({distance}, {', '.join(_HOURS)}))").collect()
-        if farthest[0] == 0:
+        by_distance = with_nearest_centre(profiles, _HOURS, centres).orderBy(
+            F.desc("centre_distance"), "district_no"
+        )
+        farthest = by_distance.first()
+        if farthest.centre_distance == 0:
             break
-        centres.append(farthest[1:])
+        centres.append([farthest[hour] for hour in _HOURS])
     return centres

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.text import zip_code
-from blotter.operators.joins import fits_broadcast, lookup_join
+from blotter.operators.joins import equi_join, fits_broadcast, shuffle_join
 from blotter.operators.nearest import nearest_within
 from blotter.operators.rows import count_by, located, sum_by
 from blotter.schemas import POINT
@@ -23,28 +23,34 @@ def point_zips(geocodes: DataFrame) -> DataFrame:
     return _parsed(geocodes).groupBy(*POINT).agg(F.expr("min(zip_code) AS zip_code"))
 
 
-def with_zip(rows: DataFrame, geocodes: DataFrame) -> DataFrame:
-    """Add ``zip_code``, null where there is none. No row is dropped or multiplied."""
-    return lookup_join(rows, point_zips(geocodes), POINT, "left", sized_by=_parsed(geocodes))
+class ZipLookup:
+    """The geocodes, resolved and measured. Set ``reused`` to store them for many lookups."""
 
+    def __init__(self, geocodes: DataFrame, reused: bool = False):
+        self._is_small = fits_broadcast(_parsed(geocodes))
+        zips = checkpoint(point_zips(geocodes)) if reused else point_zips(geocodes)
+        self._zips = F.broadcast(zips) if self._is_small else zips
 
-def count_by_geocode(rows: DataFrame, geocodes: DataFrame, by: Sequence[str]) -> DataFrame:
-    """``incidents_total`` of all rows per ``by`` columns, ``zip_code`` and ``is_geocoded``.
+    def attach(self, rows: DataFrame) -> DataFrame:
+        """Add ``zip_code``, null where there is none. No row is dropped or multiplied."""
+        return (equi_join if self._is_small else shuffle_join)(rows, self._zips, POINT, "left")
 
-    If the geocodes cannot be broadcast, the rows are counted per point before the join. A default
-    address with a third of all incidents then reaches the join as a handful of rows.
-    """
-    zips = point_zips(geocodes).withColumn("is_geocoded", F.lit(True))
-    keys = [*by, "zip_code", "is_geocoded IS NOT NULL AS is_geocoded"]
-    if fits_broadcast(_parsed(geocodes)):
-        return count_by(rows.join(F.broadcast(zips), list(POINT), "left"), keys)
-    points = count_by(rows, [*POINT, *by])
-    return sum_by(points.join(zips, list(POINT), "left"), keys, "incidents_total")
+    def count_all(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
+        """``incidents_total`` of all rows per ``by`` columns, ``zip_code`` and ``is_geocoded``.
 
+        If the geocodes cannot be broadcast, the rows are counted per point before the join. A
+        default address with a third of all incidents then reaches the join as a handful of rows.
+        """
+        zips = self._zips.withColumn("is_geocoded", F.lit(True))
+        keys = [*by, "zip_code", "is_geocoded IS NOT NULL AS is_geocoded"]
+        if self._is_small:
+            return count_by(rows.join(zips, list(POINT), "left"), keys)
+        points = count_by(rows, [*POINT, *by])
+        return sum_by(points.join(zips, list(POINT), "left"), keys, "incidents_total")
 
-def count_by_zip(rows: DataFrame, geocodes: DataFrame, by: Sequence[str]) -> DataFrame:
-    """``incidents_total`` of the rows that have a ZIP code, per ``by`` columns and ``zip_code``."""
-    return count_by_geocode(rows, geocodes, by).where("zip_code IS NOT NULL").drop("is_geocoded")
+    def count(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
+        """``incidents_total`` of the rows that have a ZIP code, per ``by`` columns and ``zip_code``."""
+        return self.count_all(rows, by).where("zip_code IS NOT NULL").drop("is_geocoded")
 
 
 def resolve_points(geocodes: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from blotter.functions.dates import year_of
 from blotter.functions.text import digits_to_int
 from blotter.operators.ordered import number_rows
 from blotter.operators.rows import dated, sum_by
-from blotter.postal.geocodes import count_by_geocode, count_by_zip
+from blotter.postal.geocodes import ZipLookup
 from blotter.sources.tables import load, load_incidents
 from blotter.workspace import checkpoint
 
@@ -124,7 +124,7 @@ def lookup_losses(incidents: DataFrame, geocodes: DataFrame, incomes: DataFrame)
     facts = incidents.selectExpr(
         "lat", "lon", f"{year_of()} AS year", "vict_descent IS NOT NULL AS has_descent"
     )
-    counts = count_by_geocode(facts, geocodes, ["year", "has_descent"])
+    counts = ZipLookup(geocodes).count_all(facts, ["year", "has_descent"])
     outcome = """
         CASE WHEN NOT has_descent THEN 'no_descent'
              WHEN NOT is_geocoded THEN 'no_geocode'
@@ -171,4 +171,4 @@ def _yearly_counts(
     incidents: DataFrame, geocodes: DataFrame, incomes: DataFrame, *by: str
 ) -> DataFrame:
     years = dated(incidents).selectExpr("*", "year(occurred_on) AS year")
-    return with_income(count_by_zip(years, geocodes, ["year", *by]), incomes)
+    return with_income(ZipLookup(geocodes).count(years, ["year", *by]), incomes)

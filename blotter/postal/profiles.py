@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.codes import NIGHT, day_part, descent_label, is_firearm
 from blotter.operators.rows import dated, sum_by
-from blotter.postal.geocodes import point_zips, with_zip
+from blotter.postal.geocodes import ZipLookup, point_zips
 from blotter.postal.incomes import load_income_inputs, with_income
 from blotter.schemas import POINT
 
@@ -15,7 +15,7 @@ def enrich(incidents: DataFrame, geocodes: DataFrame, incomes: DataFrame) -> Dat
 
     Every incident gives exactly one row; what cannot be looked up is null.
     """
-    return with_income(with_zip(incidents, geocodes), incomes, keep_all=True).selectExpr(
+    return with_income(ZipLookup(geocodes).attach(incidents), incomes, keep_all=True).selectExpr(
         *incidents.columns,
         "zip_code",
         "median_income",

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from blotter.functions.codes import descent_label
 from blotter.functions.dates import is_date_text
 from blotter.operators.rows import sum_by
-from blotter.postal.geocodes import count_by_zip
+from blotter.postal.geocodes import ZipLookup
 from blotter.postal.incomes import income_extremes, with_income
 from blotter.schemas import GEOCODE, INCIDENT, ZIP_INCOME
 from blotter.sources.readers import Paths, read_table
@@ -33,7 +33,7 @@ def count_descent_by_income(
     victims = incidents.where(
         f"vict_descent IS NOT NULL AND substr(date_occ, 7, 4) = '{year:04d}' AND {is_date_text()}"
     )
-    counts = with_income(count_by_zip(victims, geocodes, ["vict_descent"]), incomes)
+    counts = with_income(ZipLookup(geocodes).count(victims, ["vict_descent"]), incomes)
     extremes = income_extremes(counts, k).selectExpr(
         "income_group",
         f"{descent_label()} AS victim_descent",

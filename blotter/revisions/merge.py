@@ -5,15 +5,12 @@ that its revisions touch. Each revised report remembers which revision it holds,
 stays as a marker. Revisions can therefore arrive in any order, late or twice.
 """
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.operators.joins import lookup_join
 from blotter.operators.rows import greatest_per_key
 from blotter.schemas import INCIDENT, REVISION
-from blotter.settings import BUCKET_ROWS
-from blotter.sources.snapshots import Batch, SnapshotTable
+from blotter.sources.snapshots import Batch, SnapshotTable, hash_buckets
 from blotter.sources.tables import load
 from blotter.workspace import scratch_folder
 
@@ -30,21 +27,18 @@ def open_current_table(incidents: DataFrame, path: str) -> SnapshotTable:
     spark = incidents.sparkSession
     table = SnapshotTable(spark, path)
     if not table.exists():
-        buckets = math.ceil(incidents.count() / BUCKET_ROWS.value(spark)) or 1
-        table = SnapshotTable(spark, path, partition_by=f"pmod(xxhash64(report_no), {buckets})")
+        table = SnapshotTable(spark, path, hash_buckets(spark, ["report_no"], incidents.count()))
         columns = [
             name if name in INCIDENT else f"CAST(NULL AS {kind}) AS {name}"
             for name, kind in REVISION.items()
         ]
-        table.overwrite(incidents.selectExpr(*columns), gather=buckets > 1)
+        table.overwrite(incidents.selectExpr(*columns), gather=True)
     return table
 
 
 def apply_revisions(table: SnapshotTable, revisions: DataFrame, batch: Batch | None = None) -> None:
     """Merge revisions into a table from ``open_current_table``, in one atomic write."""
     buckets = table.partitions_of(revisions)
-    if not buckets:
-        return
     stored = table.read(buckets)
     revised = winning_revisions(stored.where("revision_id IS NOT NULL").unionByName(revisions))
     numbers = revisions.select("report_no")
@@ -55,7 +49,7 @@ def apply_revisions(table: SnapshotTable, revisions: DataFrame, batch: Batch | N
         "left_anti",
         sized_by=numbers,
     )
-    table.replace_partitions(untouched.union(revised), buckets, batch, gather=len(buckets) > 1)
+    table.replace_partitions(untouched.union(revised), buckets, batch, gather=True)
 
 
 def current_incidents(table: SnapshotTable) -> DataFrame:

@@ -25,8 +25,8 @@ HOT_KEY_ROWS = Limit("spark.blotter.hotKeyRows", 200_000)
 # The number of graph edges that one task holds in memory.
 EDGES_PER_TASK = Limit("spark.blotter.edgesPerTask", 1_000_000)
 
-# Up to this many sites are searched inside an expression; more are searched by a join.
-INLINE_SITES = Limit("spark.blotter.inlineSites", 200)
+# Up to this many sites are searched inside one expression; more are searched by a join.
+INLINE_SITES = Limit("spark.blotter.inlineSites", 64)
 
 # The intended size of one bucket of a stored table, which is the unit that an update rewrites.
 BUCKET_ROWS = Limit("spark.blotter.bucketRows", 2_000_000)

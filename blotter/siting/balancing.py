@@ -7,7 +7,6 @@ and Aronov, 1998). Such precincts are star-shaped around their stations. The few
 still end up cut off from the rest of their precinct are then handed to a bordering one.
 """
 
-import json
 import math
 from collections.abc import Sequence
 
@@ -15,7 +14,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.geo import position, squared_chord
-from blotter.functions.text import double
+from blotter.functions.text import constant, double
 from blotter.operators.components import with_components
 from blotter.operators.joins import lookup_join
 from blotter.operators.proximity import with_distance_km
@@ -74,7 +73,7 @@ def _choice(sites: Sequence[Row], handicaps: dict[int, float]) -> str:
     offers = [{"prec": prec, "handicap": handicaps[prec], **at.asDict()} for prec, at in sites]
     kind = "array<struct<prec: int, handicap: double, x: double, y: double, z: double>>"
     cost = f"struct(sqrt({squared_chord('at', 'site')}) + site.handicap, site.prec AS prec)"
-    return f"array_min(transform(from_json('{json.dumps(offers)}', '{kind}'), site -> {cost})).prec"
+    return f"array_min(transform({constant(offers, kind)}, site -> {cost})).prec"
 
 
 def _fair_load(districts: DataFrame, precincts: int) -> float:
@@ -124,7 +123,7 @@ def _fit_handicaps(
 
 def _reconnect(drawn: DataFrame, borders: DataFrame) -> DataFrame:
     """Keep each precinct's heaviest connected part, and let these grow over the other districts."""
-    drawn = checkpoint(drawn.where("prec IS NOT NULL"))
+    drawn = checkpoint(drawn).where("prec IS NOT NULL")
     inner_borders = borders.join(drawn, "district_no").join(
         drawn.selectExpr("district_no AS neighbour_no", "prec"), ["neighbour_no", "prec"]
     )

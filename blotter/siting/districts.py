@@ -43,7 +43,7 @@ def district_centres(incidents: DataFrame) -> DataFrame:
     )
 
 
-def district_borders(centres: DataFrame, reach_km: float = 20) -> DataFrame:
+def district_borders(centres: DataFrame, reach_km: float = 15) -> DataFrame:
     """The pairs (``district_no``, ``neighbour_no``) that border on each other, in both directions.
 
     The records hold no outlines. A district's neighbours are taken to be the nearest centres within

@@ -22,6 +22,9 @@ _MOST_PASSES = 200
 # A point nearer than this lies on the site, where its distance has no slope.
 _ON_SITE_KM = double(1e-7)
 
+# Keeps the curvature invertible when all points lie on one line.
+_RIDGE = double(1e-6)
+
 # How much more strongly the other points pull than the points on the site hold back.
 _NET_PULL = "greatest(hypot(pull_east, pull_north) - hold, 0)"
 
@@ -30,7 +33,7 @@ def find_median_sites(incidents: DataFrame, tolerance_km: float = 0.001) -> Data
     """Per ``area``: a site whose ``mean_km`` is within ``tolerance_km`` of the least possible."""
     places = count_by(located(incidents).where("area IS NOT NULL"), ["area", *POINT], "weight")
     points = checkpoint(places.selectExpr("area", "weight", f"{position()} AS point_at"))
-    trials = _first_trials(points)
+    trials = checkpoint(_first_trials(points))
     join = join_for(trials, copies=3)
     best = checkpoint(_best(_measure(points, trials, join)))
 
@@ -55,7 +58,10 @@ def _first_trials(points: DataFrame) -> DataFrame:
     """Each precinct's centre of mass and its busiest point."""
     centre = ", ".join(f"sum(weight * point_at.{axis}) AS {axis}" for axis in "xyz")
     starts = f"array(struct({centre}), max(struct(weight, point_at)).point_at) AS targets"
-    return _trials(points.groupBy("area").agg(F.expr(starts)), "double('inf')")
+    areas = points.groupBy("area").agg(F.expr(starts))
+    return _as_sites(
+        areas.selectExpr("area", "double('inf') AS previous_km", "posexplode(targets) AS (trial_no, target)")
+    )
 
 
 def _next_trials(best: DataFrame) -> DataFrame:
@@ -65,60 +71,66 @@ def _next_trials(best: DataFrame) -> DataFrame:
     fast where the distance is smooth, and Cauchy's where the site must leave a point. The point
     that pulls hardest is tried as it is, since the optimum often lies exactly on one.
     """
-    pull = "hypot(pull_east, pull_north)"
-    ridge = "stiffness * 1e-6D"
-    east, north = f"(bend_east + {ridge})", f"(stiffness - bend_east + {ridge})"
-    determinant = f"({east} * {north} - bend_cross * bend_cross)"
-    bend = f"""(pull_east * pull_east * {east} + 2 * pull_east * pull_north * bend_cross
-                + pull_north * pull_north * {north}) / pow({pull}, 2)"""
-    downhill = (f"pull_east * {_NET_PULL} / {pull}", f"pull_north * {_NET_PULL} / {pull}")
-    newton = (
-        f"({north} * {downhill[0]} - bend_cross * {downhill[1]}) / {determinant}",
-        f"({east} * {downhill[1]} - bend_cross * {downhill[0]}) / {determinant}",
-    )
-    steps = [
-        (downhill, "1 / stiffness"),
-        (downhill, "8 / stiffness"),
-        (downhill, f"1 / ({bend})"),
-        (newton, "1"),
-        (newton, "0.25D"),
-    ]
-    offsets = ", ".join(f"struct({e} * {by} AS east, {n} * {by} AS north)" for (e, n), by in steps)
-    limit = "least(mean_km / hypot(step.east, step.north), 1)"
-    target = moved("site", f"step.east * {limit}", f"step.north * {limit}")
-    targets = f"array_append(transform(array({offsets}), step -> {target}), strongest_at)"
-    sites = best.selectExpr("*", f"{compass('site_lat', 'site_lon')} AS site")
-    return _trials(sites.selectExpr("*", f"{targets} AS targets"), "mean_km")
-
-
-def _trials(areas: DataFrame, previous_km: str) -> DataFrame:
-    return (
-        areas.selectExpr("area", f"{previous_km} AS previous_km", "posexplode(targets) AS (trial_no, to)")
-        .selectExpr("* EXCEPT (to)", f"{latitude_of('to')} AS site_lat", f"{longitude_of('to')} AS site_lon")
-        .selectExpr("*", f"{compass('site_lat', 'site_lon')} AS site")
+    cauchy = """(pow(down_east, 2) + pow(down_north, 2)) / (
+        pow(down_east, 2) * xx + 2 * down_east * down_north * xy + pow(down_north, 2) * yy)"""
+    steps = f"""stack(6,
+        1, down_east, down_north, 1 / stiffness,
+        2, down_east, down_north, 8 / stiffness,
+        3, down_east, down_north, {cauchy},
+        4, newton_east, newton_north, 1D,
+        5, newton_east, newton_north, 0.25D,
+        6, NULL, NULL, NULL) AS (trial_no, east, north, stride)"""
+    target = moved("site", "east * stride", "north * stride")
+    trials = (
+        best.selectExpr(
+            "area",
+            "mean_km AS previous_km",
+            "stiffness",
+            "strongest_at",
+            f"{compass('site_lat', 'site_lon')} AS site",
+            f"pull_east * {_NET_PULL} / hypot(pull_east, pull_north) AS down_east",
+            f"pull_north * {_NET_PULL} / hypot(pull_east, pull_north) AS down_north",
+            f"bend_east + stiffness * {_RIDGE} AS xx",
+            "bend_cross AS xy",
+            f"stiffness - bend_east + stiffness * {_RIDGE} AS yy",
+        )
+        .selectExpr(
+            "*",
+            "(yy * down_east - xy * down_north) / (xx * yy - xy * xy) AS newton_east",
+            "(xx * down_north - xy * down_east) / (xx * yy - xy * xy) AS newton_north",
+        )
+        .selectExpr("*", steps)
+        .withColumn("stride", F.expr("least(stride, previous_km / hypot(east, north))"))
+        .selectExpr("*", f"IF(east IS NULL, strongest_at, {target}) AS target")
     )
+    return _as_sites(trials)
+
+
+def _as_sites(trials: DataFrame) -> DataFrame:
+    place = [f"{latitude_of('target')} AS site_lat", f"{longitude_of('target')} AS site_lon"]
+    sites = trials.selectExpr("area", "trial_no", "previous_km", *place)
+    return sites.selectExpr("*", f"{compass('site_lat', 'site_lon')} AS site")
 
 
 def _measure(points: DataFrame, trials: DataFrame, join: Join) -> DataFrame:
     """The mean distance at each trial site, with its first and second derivatives."""
+    strongest = ", ".join(f"max_by(point_at.{axis}, tension) AS {axis}" for axis in "xyz")
+    trial = ["area", "trial_no", "previous_km", "site_lat", "site_lon"]
     return (
         join(points, trials, ["area"])
-        .selectExpr("*", f"inline(array({course('site', 'point_at')}))")
-        .selectExpr("*", f"IF(km > {_ON_SITE_KM}, weight / km, 0) AS tension")
-        .groupBy("area", "trial_no", "previous_km", "site_lat", "site_lon")
+        .selectExpr(*trial, "weight", "point_at", f"{course('site', 'point_at')} AS way")
+        .selectExpr("*", f"IF(way.km > {_ON_SITE_KM}, weight / way.km, 0) AS tension")
+        .groupBy(*trial)
         .agg(
             F.expr("sum(weight) AS incidents_total"),
-            F.expr("sum(weight * km) / sum(weight) AS mean_km"),
+            F.expr("sum(weight * way.km) / sum(weight) AS mean_km"),
             F.expr("sum(IF(tension = 0, weight, 0)) AS hold"),
-            F.expr("sum(tension * km * east) AS pull_east"),
-            F.expr("sum(tension * km * north) AS pull_north"),
+            F.expr("sum(tension * way.km * way.east) AS pull_east"),
+            F.expr("sum(tension * way.km * way.north) AS pull_north"),
             F.expr("sum(tension) AS stiffness"),
-            F.expr("sum(tension * (1 - east * east)) AS bend_east"),
-            F.expr("-sum(tension * east * north) AS bend_cross"),
-            F.expr(
-                f"""struct({", ".join(f"max_by(point_at.{axis}, tension) AS {axis}" for axis in "xyz")})
-                    AS strongest_at"""
-            ),
+            F.expr("sum(tension * (1 - way.east * way.east)) AS bend_east"),
+            F.expr("-sum(tension * way.east * way.north) AS bend_cross"),
+            F.expr(f"struct({strongest}) AS strongest_at"),
         )
     )
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from blotter.functions.codes import is_firearm
 from blotter.functions.text import double
-from blotter.operators.kmeans import lloyd, nearest_centre
+from blotter.operators.kmeans import lloyd, with_nearest_centre
 from blotter.operators.rows import count_by, located
 from blotter.schemas import POINT
 from blotter.stations.own_station import load_station_inputs, placed
@@ -27,9 +27,12 @@ def relocate_stations(
     starts = sorted(collect_parameters(placed(stations).select("fid", "y", "x"), "stations"))
     centres = [(lat, lon) for _, lat, lon in starts]
     scales = [1, math.cos(math.radians(fmean([lat for lat, _ in centres] or [0])))]
-    points = checkpoint(count_by(located(incidents), POINT, "weight"))
-    in_reach = f"{nearest_centre(POINT, centres, scales)}.distance <= {double(reach_degrees)}"
-    clusters = lloyd(checkpoint(points.where(in_reach)), POINT, centres, iterations, "weight", scales)
+    points = count_by(located(incidents), POINT, "weight")
+    in_reach = with_nearest_centre(checkpoint(points), POINT, centres, scales).where(
+        f"centre_distance <= {double(reach_degrees)}"
+    )
+    served = checkpoint(in_reach.select(*points.columns))
+    clusters = lloyd(served, POINT, centres, iterations, "weight", scales)
     sites = [(start.fid, *centre, total) for start, centre, total in zip(starts, *clusters, strict=True)]
     return small_frame(incidents.sparkSession, sites, _SITES)
 

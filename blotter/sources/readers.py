@@ -93,34 +93,14 @@ def parse_records(
     columns = list(columns or schema)
     others = [name for name in lines.columns if name != "raw_line"]
     if len(columns) > _FEW_FIELDS:
-        return with_fields(lines).selectExpr(*others, *typed_fields(schema, columns))
+        # Later filters cannot be pushed through a generator, so the line is parsed only once.
+        parsed = lines.selectExpr(*others, f"inline(array({csv.record('raw_line', schema)}))")
+        return parsed.select(*others, *columns)
     texts = {name: csv.field_at("raw_line", list(schema).index(name)) for name in columns}
     typed = [f"{to_type(text, schema[name])} AS {name}" for name, text in texts.items()]
     return lines.selectExpr(*others, *typed)
 
 
-def with_fields(lines: DataFrame) -> DataFrame:
-    """Add ``fields``, the array of raw fields of ``raw_line``.
-
-    The array comes out of a generator, which later filters cannot be pushed through. Otherwise
-    they would split the line again for each field that they mention.
-    """
-    return lines.withColumn("fields", F.expr(f"stack(1, {csv.raw_fields('raw_line')})"))
-
-
-def field_text(position: int) -> str:
-    """The text of one element of ``fields``, null if the line is too short."""
-    return csv.unquoted(f"get(fields, {position})")
-
-
-def typed_fields(schema: Schema, columns: Sequence[str] | None = None) -> list[str]:
-    """Named expressions that read ``fields`` as all or some columns of ``schema``."""
-    return [
-        f"{to_type(field_text(list(schema).index(name)), schema[name])} AS {name}"
-        for name in columns or schema
-    ]
-
-
 def _read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     return spark.read.text(_listed(paths)).selectExpr(
         "_metadata.file_path AS file", "_metadata.file_block_start AS split", "value AS raw_line"

@@ -7,6 +7,7 @@ deleted: earlier versions stay readable, and the folders of an interrupted write
 """
 
 import json
+import math
 import uuid
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from blotter.settings import BUCKET_ROWS
 from blotter.sources.files import Location
 
 _PARTITION = "partition_key"
@@ -52,6 +54,11 @@ class SnapshotTable:
         """The number of completed writes."""
         return self._current.version
 
+    @property
+    def partitions(self) -> list[int | None]:
+        """The partitions that hold rows."""
+        return [None if key == _key(None) else int(key) for key in self._current.folders]
+
     def exists(self) -> bool:
         return self.version > 0
 
@@ -73,8 +80,9 @@ class SnapshotTable:
 
     def partitions_of(self, rows: DataFrame) -> list[int | None]:
         """The partitions that ``rows`` fall into."""
-        partitions = rows.selectExpr(self._current.partition_by or "NULL").distinct()
-        return [row[0] for row in partitions.collect()]
+        if self._current.partition_by is None:
+            return [None]
+        return [row[0] for row in rows.selectExpr(self._current.partition_by).distinct().collect()]
 
     def overwrite(self, rows: DataFrame, batch: Batch | None = None, gather: bool = False) -> None:
         """Make ``rows`` the whole table.
@@ -131,5 +139,11 @@ class SnapshotTable:
         return Location(self.spark, f"{self.path}/commits/{version:08d}.json")
 
 
+def hash_buckets(spark: SparkSession, keys: Iterable[str], expected_rows: int) -> str | None:
+    """A ``partition_by`` that cuts this many rows into buckets by key; None if one is enough."""
+    buckets = math.ceil(expected_rows / BUCKET_ROWS.value(spark))
+    return f"pmod(xxhash64({', '.join(keys)}), {buckets})" if buckets > 1 else None
+
+
 def _key(partition: int | None) -> str:
     return "none" if partition is None else str(partition)

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.functions.geo import CELLS_PER_DEGREE, SHORT_KM, position, short_km
+from blotter.functions.geo import CELLS_PER_DEGREE, LOCAL_KM, local_km, position
 from blotter.functions.text import double
 from blotter.operators.components import with_components
 from blotter.operators.joins import lookup_join
@@ -65,8 +65,8 @@ def density_surface(
 
     Each distinct point adds its weight to the few nodes around it, so there is no join.
     """
-    if not 0 < bandwidth_km <= SHORT_KM:
-        raise ValueError(f"bandwidth_km must be above 0 and at most {SHORT_KM}")
+    if not 0 < bandwidth_km <= LOCAL_KM:
+        raise ValueError(f"bandwidth_km must be above 0 and at most {LOCAL_KM}")
     rise = double(bandwidth_km / SHORTEST_DEGREE_KM)
     run = longitude_reach("lat", bandwidth_km)
     south = f"CAST(greatest(ceil((lat - {rise}) * {CELLS_PER_DEGREE}), -{_POLE}) AS int)"
@@ -75,7 +75,7 @@ def density_surface(
     east = f"CAST(floor((lon + {run}) * {CELLS_PER_DEGREE}) AS int)"
     east = f"least({east}, {west} + {2 * _HALF_TURN - 1})"
     node = position(f"node_y / {CELLS_PER_DEGREE}", f"node_x / {CELLS_PER_DEGREE}")
-    closeness = f"greatest(1 - pow({short_km('point_at', 'node_at')} / {double(bandwidth_km)}, 2), 0)"
+    closeness = f"greatest(1 - pow({local_km('point_at', 'node_at')} / {double(bandwidth_km)}, 2), 0)"
     peak = double(3 / (math.pi * bandwidth_km**2))
     return (
         count_by(located(incidents), POINT, "weight")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.codes import is_firearm
-from blotter.functions.geo import SHORT_KM, position, short_km
+from blotter.functions.geo import is_within, position
 from blotter.functions.text import double
 from blotter.operators.components import with_components
 from blotter.operators.joins import lookup_join
@@ -104,8 +104,6 @@ def near_repeat_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _events(incidents: DataFrame, km: float, clump_days: int) -> DataFrame:
     """The events, each with the number of its clump as ``node``. A clump is under ``km`` across."""
-    if not 0 < km <= SHORT_KM:
-        raise ValueError(f"km must be above 0 and at most {SHORT_KM}")
     day = f"datediff(occurred_on, {_FIRST_DAY}) AS day"
     stretches = date.max.toordinal() // clump_days + 1
     node = f"{Grid(km / math.sqrt(2)).cell()} * {stretches} + day DIV {clump_days} AS node"
@@ -157,6 +155,6 @@ def _open_clumps(
         "incidents_total AS other_total",
         f"{position()} AS other_at",
     )
-    is_close = f"{condition} AND {short_km('probe_at', 'other_at')} <= {double(km)}"
+    is_close = f"{condition} AND {is_within('probe_at', 'other_at', km)}"
     probes = probes.selectExpr("*", f"{position()} AS probe_at")
     return lookup_join(probes, others, ["clump"], how, is_close).drop("probe_at")

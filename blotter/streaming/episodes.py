@@ -1,15 +1,12 @@
 """Episodes of repeated incidents at one point, kept current as reports arrive."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from blotter.operators.rows import count_by, dated, located
 from blotter.schemas import POINT
-from blotter.settings import BUCKET_ROWS
-from blotter.sources.snapshots import Batch, SnapshotTable
+from blotter.sources.snapshots import Batch, SnapshotTable, hash_buckets
 from blotter.sources.tables import load_incidents
 from blotter.streaming.arrivals import drain, replay_incidents
 from blotter.streaming.sinks import merge_into, update_table
@@ -37,13 +34,14 @@ def join_spans(spans: DataFrame, gap_days: int) -> DataFrame:
 
 
 def track_episodes(
-    incidents: DataFrame, path: str, checkpoint_dir: str, buckets: int, gap_days: int = 7
+    incidents: DataFrame, path: str, checkpoint_dir: str, expected_rows: int, gap_days: int = 7
 ) -> DataStreamWriter:
     """Keep a table of episodes: runs of incidents at one point at most ``gap_days`` apart.
 
     A late incident can join two episodes, and both are then replaced in one commit. Spark's session
     windows cannot withdraw a session without a watermark, so the stored table serves as the state.
-    It is split into ``buckets`` by point, and a batch rewrites only those that it touches.
+    It is split by point into enough buckets for ``expected_rows``, and a batch rewrites only those
+    that it touches.
     """
 
     def merge(table: SnapshotTable, rows: DataFrame, batch: Batch) -> None:
@@ -51,14 +49,14 @@ def track_episodes(
         spans = days.selectExpr("*", "first_day AS last_day")
         merge_into(table, spans, batch, lambda both: join_spans(both, gap_days))
 
-    bucket = f"pmod(xxhash64(lat, lon), {buckets})"
-    return update_table(incidents, path, checkpoint_dir, merge, bucket)
+    buckets = hash_buckets(incidents.sparkSession, POINT, expected_rows)
+    return update_table(incidents, path, checkpoint_dir, merge, buckets)
 
 
 def stream_point_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The episodes of repeated incidents at each point, from the replayed incidents."""
     folder = scratch_folder(spark, "episodes")
-    buckets = math.ceil(load_incidents(spark, data_dir).count() / BUCKET_ROWS.value(spark)) or 1
+    rows = load_incidents(spark, data_dir).count()
     incidents = replay_incidents(spark, data_dir, ["date_occ", *POINT], folder)
-    drain(track_episodes(incidents, f"{folder}/table", f"{folder}/checkpoint", buckets))
+    drain(spark, track_episodes(incidents, f"{folder}/table", f"{folder}/checkpoint", rows))
     return SnapshotTable(spark, f"{folder}/table").read()

@@ -5,8 +5,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from blotter.functions import csv
 from blotter.functions.text import to_type
-from blotter.schemas import INCIDENT, LINE, ddl
-from blotter.sources.readers import field_text, typed_fields, with_fields
+from blotter.schemas import INCIDENT, ddl
+from blotter.sources.readers import parse_records
 from blotter.sources.tables import load
 from blotter.streaming.arrivals import drain, replay
 from blotter.streaming.sinks import append_files
@@ -24,11 +24,12 @@ def load_lines(
     Headers and blank lines fail that test, so no line depends on another and there is no state.
     """
     is_record = f"""
-        size(fields) = {len(INCIDENT)} AND NOT {csv.has_odd_quotes("raw_line")}
-        AND {to_type(field_text(0), "bigint")} IS NOT NULL"""
-    split = with_fields(lines)
-    records = split.where(is_record).selectExpr("file_name", "line_no", *typed_fields(INCIDENT))
-    rejects = split.where(f"NOT ({is_record})").select(*LINE)
+        CASE WHEN {to_type(csv.field_at("raw_line", 0), "bigint")} IS NULL THEN false
+             WHEN {csv.is_regular("raw_line", INCIDENT)} THEN true
+             WHEN {csv.has_odd_quotes("raw_line")} THEN false
+             ELSE size({csv.raw_fields("raw_line")}) = {len(INCIDENT)} END"""
+    records = parse_records(lines.where(is_record), INCIDENT)
+    rejects = lines.where(f"NOT {is_record}")
     return [
         append_files(records, records_path, f"{checkpoint_dir}/records"),
         append_files(rejects, rejects_path, f"{checkpoint_dir}/rejects"),
@@ -39,5 +40,5 @@ def stream_ingest_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed table of records, after the archived CSV lines have been replayed as a stream."""
     folder = scratch_folder(spark, "lines")
     lines = replay(load(spark, data_dir, "incident_lines"), f"{folder}/arrivals")
-    drain(*load_lines(lines, f"{folder}/records", f"{folder}/rejects", f"{folder}/checkpoint"))
+    drain(spark, *load_lines(lines, f"{folder}/records", f"{folder}/rejects", f"{folder}/checkpoint"))
     return spark.read.schema(ddl(RECORD)).parquet(f"{folder}/records")

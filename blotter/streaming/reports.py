@@ -7,15 +7,17 @@ from pyspark.sql.streaming import DataStreamWriter
 from blotter.functions.codes import ROADWAY_PREMISES, day_part, is_firearm
 from blotter.functions.dates import year_month_of
 from blotter.operators.rows import count_by, dated
-from blotter.postal.geocodes import count_by_zip
+from blotter.postal.geocodes import ZipLookup
 from blotter.reports import busiest_months, station_distance
 from blotter.schemas import POINT
 from blotter.sources.snapshots import Batch, SnapshotTable
-from blotter.sources.tables import load
+from blotter.sources.tables import load, load_incidents
 from blotter.streaming.arrivals import drain, replay_incidents
 from blotter.streaming.sinks import add_counts, publish_result, update_table
 from blotter.workspace import scratch_folder
 
+_MONTHS_IN_A_CENTURY = 1200
+
 
 def track_busiest_months(
     incidents: DataFrame, path: str, checkpoint_dir: str, k: int = 3
@@ -64,6 +66,7 @@ def track_zip_counts(
     week first, and only these counts are copied into the periods that they belong to.
     """
     keys = ["zip_code", "period_start"]
+    zips = ZipLookup(geocodes, reused=True)
 
     def add(table: SnapshotTable, rows: DataFrame, batch: Batch) -> None:
         facts = dated(rows).selectExpr(
@@ -72,7 +75,7 @@ def track_zip_counts(
             f"{is_firearm()} AS is_firearm",
         )
         periods = (
-            count_by_zip(facts, geocodes, ["monday", "is_firearm"])
+            zips.count(facts, ["monday", "is_firearm"])
             .selectExpr("*", f"explode(sequence(0, {weeks - 1})) AS weeks_back")
             .selectExpr(
                 "zip_code",
@@ -90,7 +93,8 @@ def stream_busiest_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each year's three busiest months, after the incidents have been replayed as a stream."""
     folder = scratch_folder(spark, "busiest-months")
     incidents = replay_incidents(spark, data_dir, busiest_months.COLUMNS, folder)
-    drain(track_busiest_months(incidents, f"{folder}/table", f"{folder}/checkpoint"))
+    job = track_busiest_months(incidents, f"{folder}/table", f"{folder}/checkpoint")
+    drain(spark, job, state_rows=_MONTHS_IN_A_CENTURY)
     return SnapshotTable(spark, f"{folder}/table").read()
 
 
@@ -99,7 +103,8 @@ def stream_station_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "station-distance")
     incidents = replay_incidents(spark, data_dir, station_distance.COLUMNS, folder)
     stations = load(spark, data_dir, "stations")
-    drain(track_station_distance(incidents, stations, f"{folder}/table", f"{folder}/checkpoint"))
+    job = track_station_distance(incidents, stations, f"{folder}/table", f"{folder}/checkpoint")
+    drain(spark, job, state_rows=stations.count())
     return SnapshotTable(spark, f"{folder}/table").read()
 
 
@@ -108,7 +113,8 @@ def stream_day_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "day-parts")
     columns = ["report_no", "date_occ", "time_occ", "premis_cd"]
     incidents = replay_incidents(spark, data_dir, columns, folder)
-    drain(track_day_parts(incidents, f"{folder}/table", f"{folder}/checkpoint"))
+    job = track_day_parts(incidents, f"{folder}/table", f"{folder}/checkpoint")
+    drain(spark, job, state_rows=load_incidents(spark, data_dir).count())
     return SnapshotTable(spark, f"{folder}/table").read()
 
 
@@ -117,7 +123,7 @@ def stream_sliding_zip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "zip-counts")
     incidents = replay_incidents(spark, data_dir, ["date_occ", "weapon_used_cd", *POINT], folder)
     geocodes = load(spark, data_dir, "geocodes")
-    drain(track_zip_counts(incidents, geocodes, f"{folder}/table", f"{folder}/checkpoint"))
+    drain(spark, track_zip_counts(incidents, geocodes, f"{folder}/table", f"{folder}/checkpoint"))
     return SnapshotTable(spark, f"{folder}/table").read()
 
 

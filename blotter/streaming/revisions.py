@@ -68,7 +68,7 @@ def stream_apply_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "revised")
     open_current_table(load(spark, data_dir, "incidents_2020s"), f"{folder}/table")
     revisions = replay(load(spark, data_dir, "incident_revisions"), f"{folder}/arrivals")
-    drain(track_revisions(revisions, f"{folder}/table", f"{folder}/checkpoint"))
+    drain(spark, track_revisions(revisions, f"{folder}/table", f"{folder}/checkpoint"))
     return current_incidents(SnapshotTable(spark, f"{folder}/table"))
 
 
@@ -80,5 +80,6 @@ def stream_early_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
         "revision_id", "published_at", "change_kind", "report_no"
     )
     streams = replay(filings, f"{folder}/incidents"), replay(changes, f"{folder}/revisions")
-    drain(track_early_revisions(*streams, f"{folder}/table", f"{folder}/checkpoint"))
+    job = track_early_revisions(*streams, f"{folder}/table", f"{folder}/checkpoint")
+    drain(spark, job, state_rows=filings.count() + changes.count())
     return spark.read.schema(ddl(EARLY_REVISION)).parquet(f"{folder}/table")

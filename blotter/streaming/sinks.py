@@ -61,8 +61,9 @@ def merge_into(
     table: SnapshotTable, rows: DataFrame, batch: Batch, merge: Callable[[DataFrame], DataFrame]
 ) -> None:
     """Replace the partitions that ``rows`` touch by ``merge`` of their stored and new rows."""
-    if not table.exists():
-        table.overwrite(merge(rows), batch, gather=True)
+    if len(table.partitions) <= 1:
+        both = table.read().unionByName(rows) if table.exists() else rows
+        table.overwrite(merge(both), batch, gather=True)
         return
     with cached(rows):
         partitions = table.partitions_of(rows)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.dates import day_of, hour_of, is_clock_time
+from blotter.operators.ordered import trailing_total
 from blotter.operators.rows import count_by, dated, sum_by
 from blotter.sources.tables import load_incidents
 from blotter.workspace import checkpoint
@@ -72,12 +73,11 @@ def find_spikes(
     days = daily_counts(incidents).selectExpr(
         "*", "unix_date(occurred_on) AS day", "CAST(incidents_total AS decimal(13)) AS total"
     )
-    before = f"PARTITION BY area ORDER BY day RANGE BETWEEN {baseline_days} PRECEDING AND 1 PRECEDING"
     return (
         days.selectExpr(
             "*",
-            f"coalesce(sum(total) OVER ({before}), 0) AS baseline",
-            f"coalesce(sum(total * total) OVER ({before}), 0) AS squares",
+            f"{trailing_total('total', ['area'], 'day', baseline_days)} AS baseline",
+            f"{trailing_total('total * total', ['area'], 'day', baseline_days)} AS squares",
         )
         .where(F.col("day") >= days.selectExpr(f"min(day) + {baseline_days}").scalar())
         .selectExpr(
