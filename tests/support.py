@@ -4,13 +4,16 @@ import math
 from contextlib import contextmanager
 from datetime import UTC, date, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from blotter import settings
 from blotter.schemas import INCIDENT, ddl
+from blotter.sources.files import Location
 from blotter.sources.tables import SCHEMAS, table_path
 
 # With these limits nothing is broadcast, small groups count as hot, and partitions stay apart, so
@@ -51,6 +54,19 @@ def configured(spark, options):
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def stopped_before_commit():
+    """Expect the block to be stopped after it has written a table's files but not their commit."""
+    stop = InterruptedError("stopped for the test")
+    with patch.object(Location, "publish_text", side_effect=stop):
+        with pytest.raises(Exception, match=str(stop)):
+            yield
+
+
+def is_located(lat, lon) -> bool:
+    return None not in (lat, lon) and abs(lat) <= 90 and abs(lon) <= 180 and (lat, lon) != (0, 0)
+
+
 def date_text(day: date | str, clock: str = "12:00:00 AM") -> str:
     day = date.fromisoformat(day) if isinstance(day, str) else day
     return f"{day.month:02d}/{day.day:02d}/{day.year:04d} {clock}"
