@@ -7,7 +7,9 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from blotter.ingest.checked import load_checked
 from blotter.ingest.convert import convert_files
+from blotter.ingest.inference import infer_schemas
 from blotter.jobs import JOBS
 from blotter.plans.resumable import REPORTS, run_reports
 from blotter.plans.sql_steps import run_sql_steps
@@ -16,6 +18,7 @@ from blotter.reports.day_parts import day_parts_from_files
 from blotter.reports.descent_by_income import descent_by_income_from_files
 from blotter.reports.station_distance import distance_by_division_from_files
 from blotter.session import build_session
+from blotter.sources.line_archive import archive_files
 from blotter.sources.readers import read_csv_inferred
 from blotter.sources.tables import SCHEMAS, table_path
 
@@ -59,6 +62,14 @@ def _convert(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return convert_files(spark, options.file).groupBy("file_name").count()
 
 
+def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return load_checked(archive_files(spark, options.files), options.output_dir)
+
+
+def _infer(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return infer_schemas(archive_files(spark, options.files)).orderBy("file_name", "field_no")
+
+
 def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     inputs = {name: spark.read.parquet(path) for name, path in options.parquet}
     inputs |= {name: read_csv_inferred(spark, path) for name, path in options.csv}
@@ -99,6 +110,15 @@ def _parser() -> argparse.ArgumentParser:
     convert.add_argument("--file", nargs=2, action="append", required=True, metavar=("CSV", "PARQUET"))
     convert.set_defaults(compute=_convert)
 
+    load = commands.add_parser("load", parents=[shared], help="load CSV files with a quarantine")
+    load.add_argument("output_dir")
+    load.add_argument("files", nargs="+")
+    load.set_defaults(compute=_load)
+
+    infer = commands.add_parser("infer", parents=[shared], help="show the columns of CSV files")
+    infer.add_argument("files", nargs="+")
+    infer.set_defaults(compute=_infer)
+
     sql = commands.add_parser("sql", parents=[shared], help="run SQL files as ordered steps")
     sql.add_argument("steps", nargs="+", type=Path, help="a file's stem is the name of its result")
     for option in ("--parquet", "--csv"):

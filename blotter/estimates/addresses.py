@@ -21,12 +21,12 @@ def frequent_addresses(
 
     Case and spacing are ignored. No address with less than the difference of the two shares is
     returned. Each task summarises its rows in a frequent-items sketch and passes on only the head
-    of it, so the shuffle does not grow with the number of different addresses. A task's count is
-    never too high or, if it is left out, too low by more than ``error_share`` of the task's rows,
-    and these errors add up to the same share of the whole.
+    of it, so the shuffle does not grow with the number of different addresses.
     """
-    tracked = math.ceil(2 * _ERROR_FACTOR / error_share)
-    passed_on = math.ceil(2 / error_share)
+    # A task overcounts an address by at most one ``slack`` of its rows, and leaves out only
+    # addresses with at most two. Summed over the tasks, these are the same shares of all rows.
+    slack = error_share / 3
+    tracked, passed_on = math.ceil(_ERROR_FACTOR / slack), math.ceil(1 / slack)
     summaries = checkpoint(
         incidents.where("trim(address) != ''")
         .selectExpr("spark_partition_id() AS task_no", f"{address_key()} AS address_key")
@@ -36,7 +36,7 @@ def frequent_addresses(
             F.expr(f"approx_top_k(address_key, {passed_on}, {tracked}) AS head"),
         )
     )
-    least = summaries.selectExpr(f"sum(rows_total) * {double(least_share - error_share / 2)}")
+    least = summaries.selectExpr(f"sum(rows_total) * {double(least_share - 2 * slack)}")
     heads = summaries.selectExpr("inline(head) AS (address_key, count_estimate)")
     totals = sum_by(heads, ["address_key"], "count_estimate")
     return totals.where(F.col("count_estimate") >= least.scalar())

@@ -9,14 +9,28 @@ _LEAP_DAY = rf"02/29/(?:\d\d{_MULTIPLE_OF_FOUR}|{_MULTIPLE_OF_FOUR}00)"
 _CLOCK = r"(?:0[1-9]|1[0-2]):[0-5]\d:[0-5]\d [AaPp][Mm]"
 _DATE_TEXT = rf"\A(?:(?:{_COMMON_DAY})/(?!0000)\d\d\d\d|{_LEAP_DAY}) {_CLOCK}\z"
 
+# Most dates are at midnight on one of the first 28 days of a month in one of these years.
+_USUAL_YEARS = range(2000, 2040)
+
 MINUTES_PER_DAY = 24 * 60
 
 
-def is_date_text(text: str = "date_occ") -> str:
+def matches_date_pattern(text: str) -> str:
     """Whether the text is a real date in exactly the expected form; null for null."""
     return f"({text} RLIKE r'{_DATE_TEXT}')"
 
 
+def is_date_text(text: str = "date_occ") -> str:
+    """The same test for a plain column. Three set lookups spare most rows the costlier pattern."""
+    months = ", ".join(f"'{month:02d}/'" for month in range(1, 13))
+    days = ", ".join(f"'{day:02d}/'" for day in range(1, 29))
+    years = ", ".join(f"'{year} 12:00:00 AM'" for year in _USUAL_YEARS)
+    return f"""(
+        substr({text}, 1, 3) IN ({months}) AND substr({text}, 4, 3) IN ({days})
+            AND substr({text}, 7) IN ({years})
+        OR {matches_date_pattern(text)})"""
+
+
 def day_of_valid(text: str = "date_occ") -> str:
     """The day of a text that has already passed ``is_date_text``."""
     iso = f"concat_ws('-', substr({text}, 7, 4), substr({text}, 1, 2), substr({text}, 4, 2))"

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions import csv
-from blotter.functions.dates import is_date_text
+from blotter.functions.dates import matches_date_pattern
 from blotter.plans.concurrent import run_concurrently
 from blotter.schemas import INCIDENT, LINE
 from blotter.sources.line_archive import describe_files, with_headers
@@ -33,7 +33,7 @@ def judge_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     )
     content = f"""
         CASE WHEN {report_no} = '' THEN 'bad_number'
-             WHEN {is_date_text(date_occ)} THEN 'accepted'
+             WHEN {matches_date_pattern(date_occ)} THEN 'accepted'
              ELSE 'bad_date' END"""
     return with_headers(lines, files).selectExpr(*LINE, f"coalesce({damage}, {content}) AS verdict")
 

@@ -29,24 +29,27 @@ from blotter.postal.incomes import (
 )
 from blotter.postal.profiles import enrich_incidents, zip_year_profile
 from blotter.quality.duplicates import probable_duplicate_reports
+from blotter.quality.point_repair import repair_incident_points
 from blotter.quality.profile import profile_incident_columns
 from blotter.quality.refilings import latest_report_versions, reconcile_period_files
 from blotter.quality.validation import validate_incidents
 from blotter.reports.busiest_months import busiest_months, busiest_months_csv, busiest_months_sql
 from blotter.reports.day_parts import day_parts, day_parts_from_lines
-from blotter.reports.descent_by_income import descent_by_income
+from blotter.reports.descent_by_income import descent_by_income, descent_by_income_from_lines
 from blotter.reports.station_distance import (
     precinct_distance_all_stations,
     precinct_distance_one_station,
     station_distance,
+    station_distance_from_lines,
 )
 from blotter.revisions.merge import merge_incident_revisions
 from blotter.revisions.monthly_counts import refresh_monthly_counts
-from blotter.revisions.status_history import report_status_history
+from blotter.revisions.status_history import report_status_history, status_counts_by_month
 from blotter.siting.balancing import balanced_precincts
 from blotter.siting.coverage import greedy_coverage_sites
 from blotter.siting.median import precinct_median_sites
 from blotter.siting.relocation import station_sites_kmeans
+from blotter.spatial.cell_trends import emerging_hot_cells
 from blotter.spatial.maps import grid_hot_spots, hot_zones, incident_density_surface
 from blotter.spatial.near_repeats import near_repeat_chains, near_repeat_counts
 from blotter.spatial.points import (
@@ -69,6 +72,7 @@ from blotter.streaming.revisions import stream_apply_revisions, stream_early_rev
 from blotter.trends.area_series import daily_area_spikes, monthly_area_trend, weekday_hour_matrix
 from blotter.trends.cube import incident_cube
 from blotter.trends.delays import reporting_delay
+from blotter.trends.late_reports import late_report_estimate
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -81,7 +85,9 @@ JOBS: dict[str, Job] = {
         day_parts,
         day_parts_from_lines,
         descent_by_income,
+        descent_by_income_from_lines,
         station_distance,
+        station_distance_from_lines,
         precinct_distance_one_station,
         precinct_distance_all_stations,
         run_reports_resumable,
@@ -91,6 +97,7 @@ JOBS: dict[str, Job] = {
         publish_incident_history,
         infer_csv_schema,
         probable_duplicate_reports,
+        repair_incident_points,
         profile_incident_columns,
         latest_report_versions,
         reconcile_period_files,
@@ -98,6 +105,7 @@ JOBS: dict[str, Job] = {
         merge_incident_revisions,
         refresh_monthly_counts,
         report_status_history,
+        status_counts_by_month,
         resolve_geocodes,
         zip_count_bounds,
         nearest_geocode_fallback,
@@ -112,10 +120,12 @@ JOBS: dict[str, Job] = {
         daily_area_spikes,
         incident_cube,
         reporting_delay,
+        late_report_estimate,
         nearest_station_flows,
         station_radius_counts,
         incident_station_distances,
         station_distance_by_year,
+        emerging_hot_cells,
         grid_hot_spots,
         incident_density_surface,
         hot_zones,

@@ -9,8 +9,9 @@ from blotter.operators.rows import sum_by
 from blotter.postal.geocodes import ZipLookup
 from blotter.postal.incomes import income_extremes, with_income
 from blotter.schemas import GEOCODE, INCIDENT, ZIP_INCOME
-from blotter.sources.readers import Paths, read_table
-from blotter.sources.tables import load
+from blotter.sources.line_archive import restore_extracts
+from blotter.sources.readers import Paths, read_csv, read_table
+from blotter.sources.tables import load, table_path
 
 COLUMNS = ("date_occ", "vict_descent", "lat", "lon")
 
@@ -64,8 +65,14 @@ def descent_by_income_from_files(
 
 def descent_by_income(spark: SparkSession, data_dir: str) -> DataFrame:
     """The victims of 2015 by descent in the three richest and three poorest ZIP codes."""
+    paths = [table_path(data_dir, name) for name in ("incidents_2010s", "geocodes", "zip_incomes")]
+    return descent_by_income_from_files(spark, *paths)
+
+
+def descent_by_income_from_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The descent report for 2015 on the raw CSV extracts, before they are loaded."""
     return count_descent_by_income(
-        load(spark, data_dir, "incidents_2010s"),
+        read_csv(spark, restore_extracts(spark, data_dir).values(), INCIDENT, COLUMNS),
         load(spark, data_dir, "geocodes"),
         load(spark, data_dir, "zip_incomes"),
     )

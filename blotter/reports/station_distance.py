@@ -14,7 +14,7 @@ from blotter.operators.rows import count_by, greatest_per_key
 from blotter.schemas import INCIDENT, POINT, STATION
 from blotter.sources.line_archive import restore_extracts
 from blotter.sources.readers import Paths, read_csv, read_table
-from blotter.sources.tables import load, load_incidents, table_path
+from blotter.sources.tables import load, period_paths, table_path
 from blotter.stations.own_station import pair_with_stations
 from blotter.workspace import checkpoint
 
@@ -90,7 +90,14 @@ def distance_by_precinct_from_files(
 
 def station_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Firearm incidents and their mean distance to the responsible station, by division."""
-    return distance_by_division(load_incidents(spark, data_dir), load(spark, data_dir, "stations"))
+    stations = table_path(data_dir, "stations")
+    return distance_by_division_from_files(spark, period_paths(data_dir), stations)
+
+
+def station_distance_from_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distance report by division on the raw CSV extracts, before they are loaded."""
+    incidents = read_csv(spark, restore_extracts(spark, data_dir).values(), INCIDENT, COLUMNS)
+    return distance_by_division(incidents, load(spark, data_dir, "stations"))
 
 
 def precinct_distance_one_station(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.functions.dates import utc_day
 from blotter.operators.ordered import OrderedGroups
+from blotter.operators.rows import fill_months
 from blotter.revisions.merge import IS_DELETE
 from blotter.sources.tables import load
+from blotter.workspace import checkpoint
 
 
 def status_periods(revisions: DataFrame) -> DataFrame:
@@ -42,6 +45,31 @@ def status_periods(revisions: DataFrame) -> DataFrame:
     )
 
 
+def count_at_month_ends(periods: DataFrame) -> DataFrame:
+    """From ``status_periods``: the live reports per status at the end of each UTC month.
+
+    The months run without gaps from the first to the last change of any status. A period adds one
+    in the month that it starts and takes it away in the month that it ends, so no period is copied
+    into every month that it spans.
+    """
+    changes = checkpoint(
+        periods.selectExpr("*", "stack(2, valid_from, 1, valid_to, -1) AS (changed_at, change)")
+        .where("changed_at IS NOT NULL AND NOT is_deleted")
+        .groupBy(F.expr(f"trunc({utc_day('changed_at')}, 'month') AS month_start"), "status_cd")
+        .agg(F.expr("sum(change) AS change"))
+    )
+    return fill_months(changes, "status_cd", "change").selectExpr(
+        "last_day(month_start) AS month_end",
+        "status_cd",
+        "sum(change) OVER (PARTITION BY status_cd ORDER BY month_start) AS reports_total",
+    )
+
+
 def report_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each revised report's status periods."""
     return status_periods(load(spark, data_dir, "incident_revisions"))
+
+
+def status_counts_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many reports of the revision feed had each status at the end of every month."""
+    return count_at_month_ends(report_status_history(spark, data_dir))

@@ -4,7 +4,8 @@ Each precinct gets a *handicap* in kilometres, and each district joins the preci
 distance plus handicap is least. Raising the handicaps of overloaded precincts evens out the loads,
 and for the loads reached no other assignment has a smaller total distance (Aurenhammer, Hoffmann
 and Aronov, 1998). Such precincts are star-shaped around their stations. The few districts that
-still end up cut off from the rest of their precinct are then handed to a bordering one.
+still end up cut off from the rest of their precinct are then handed to a bordering one. A district
+that alone exceeds a fair load, such as that of a default address, becomes a precinct of its own.
 """
 
 import math
@@ -44,8 +45,13 @@ def balance_precincts(
     districts = checkpoint(district_centres(incidents))
     mapped = districts.where("lat IS NOT NULL").selectExpr("*", f"{position()} AS at")
 
-    handicaps = _fit_handicaps(mapped, sites, detour_km, iterations)
-    drawn = mapped.selectExpr("district_no", "incidents_total", f"{_choice(sites, handicaps)} AS prec")
+    fair_load, alone = _set_apart(mapped, sites)
+    numbers, precincts = (constant(list(part), "array<int>") for part in (alone, alone.values()))
+    mapped = mapped.selectExpr("*", f"map_from_arrays({numbers}, {precincts})[district_no] AS own_prec")
+    sites = [site for site in sites if site.prec not in alone.values()]
+    shared = mapped.where("own_prec IS NULL")
+    choice = _choice(sites, _fit_handicaps(shared, sites, fair_load, detour_km, iterations))
+    drawn = mapped.selectExpr("district_no", "incidents_total", f"coalesce(own_prec, {choice}) AS prec")
     plan = _reconnect(drawn, checkpoint(district_borders(mapped)))
 
     assigned = districts.join(plan, "district_no", "left")
@@ -76,19 +82,24 @@ def _choice(sites: Sequence[Row], handicaps: dict[int, float]) -> str:
     return f"array_min(transform({constant(offers, kind)}, site -> {cost})).prec"
 
 
-def _fair_load(districts: DataFrame, precincts: int) -> float:
-    """The even load per precinct, after each district too large to share one has its own."""
+def _set_apart(districts: DataFrame, sites: Sequence[Row]) -> tuple[float, dict[int, int]]:
+    """Give each district with more than a fair load the nearest free precinct to itself.
+
+    Returns the fair load of the other precincts, and the precinct of each such district.
+    """
     [(remaining,)] = districts.selectExpr("coalesce(sum(incidents_total), 0)").collect()
-    largest = districts.select("incidents_total").orderBy(F.desc("incidents_total"))
-    for (load,) in largest.take(precincts - 1):
-        if load * precincts <= remaining or load == remaining:
+    free, alone = list(sites), {}
+    for district in districts.orderBy(F.desc("incidents_total"), "district_no").take(len(sites)):
+        if district.incidents_total * len(free) <= remaining:
             break
-        remaining, precincts = remaining - load, precincts - 1
-    return max(remaining / precincts, 1)
+        distances = [math.dist(site[1], district.at) for site in free]
+        alone[district.district_no] = free.pop(distances.index(min(distances))).prec
+        remaining -= district.incidents_total
+    return max(remaining / max(len(free), 1), 1), alone
 
 
 def _fit_handicaps(
-    districts: DataFrame, sites: Sequence[Row], detour_km: float, iterations: int
+    districts: DataFrame, sites: Sequence[Row], fair_load: float, detour_km: float, iterations: int
 ) -> dict[int, float]:
     """The handicaps with the most even loads found; each iteration is one aggregation.
 
@@ -98,13 +109,12 @@ def _fit_handicaps(
     handicaps = {site.prec: 0.0 for site in sites}
     if len(sites) < 2:
         return handicaps
-    fair = _fair_load(districts, len(sites))
-    share = F.expr(f"sum(least(incidents_total / {double(fair)}, 1))")
+    load = F.sum("incidents_total")
     steps = dict.fromkeys(handicaps, 0.0)
     best, least_error = handicaps, math.inf
     for _ in range(iterations):
-        shares = dict(districts.groupBy(F.expr(_choice(sites, handicaps))).agg(share).collect())
-        excesses = {prec: round(shares.get(prec, 0) - 1, 9) for prec in handicaps}
+        loads = dict(districts.groupBy(F.expr(_choice(sites, handicaps))).agg(load).collect())
+        excesses = {prec: loads.get(prec, 0) / fair_load - 1 for prec in handicaps}
         error = math.hypot(*excesses.values()) / math.sqrt(len(sites))
         if error < least_error:
             best, least_error = handicaps, error

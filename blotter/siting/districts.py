@@ -16,7 +16,10 @@ from blotter.operators.proximity import join_within
 # Incidents farther than this from their district's busiest map cell are stray coordinates.
 _STRAY_KM = 10
 
-_SECTORS = 8
+_SECTORS = 16
+
+# At the edge of the city a border would run on for ever; it is cut off here.
+_LONGEST_BORDER = 2
 
 
 def district_centres(incidents: DataFrame) -> DataFrame:
@@ -46,26 +49,32 @@ def district_centres(incidents: DataFrame) -> DataFrame:
 def district_borders(centres: DataFrame, reach_km: float = 15) -> DataFrame:
     """The pairs (``district_no``, ``neighbour_no``) that border on each other, in both directions.
 
-    The records hold no outlines. A district's neighbours are taken to be the nearest centres within
-    ``reach_km`` in each of eight directions, unless another of these lies between the two: inside
-    the circle that has them at opposite ends, as in a Gabriel graph.
+    The records hold no outlines, so a district is taken to be the land nearest to its centre. Two
+    districts then border on each other if part of the line midway between them is nearer to them
+    than to any third. This is tested among the nearest centres within ``reach_km`` in each of
+    sixteen directions.
     """
     sites = centres.selectExpr("district_no AS neighbour_no", "lat AS site_lat", "lon AS site_lon")
-    east = "(pmod(site_lon - lon + 180, 360) - 180) * cos(radians(lat))"
-    sector = f"pmod(round(atan2(site_lat - lat, {east}) / (2 * pi()) * {_SECTORS}), {_SECTORS})"
-    nearest = f"min(struct(distance_km, neighbour_no, {position('site_lat', 'site_lon')} AS at))"
-    lies_between = f"""
-        other.neighbour_no != one.neighbour_no
-        AND pow(other.distance_km, 2) + {squared_chord("other.at", "one.at")} < pow(one.distance_km, 2)"""
-    unscreened = f"filter(around, one -> NOT exists(around, other -> {lies_between}))"
+    east = "(pmod(site_lon - lon + 180, 360) - 180) * cos(radians(lat)) AS east"
+    sector = f"pmod(round(atan2(north, east) / (2 * pi()) * {_SECTORS}), {_SECTORS})"
+
+    def border_length(side: int) -> str:
+        """How far the midway line runs to one side, in halves of the distance between the two."""
+        aside = f"({side} * (one.east * third.north - one.north * third.east))"
+        room = "(third.east * (third.east - one.east) + third.north * (third.north - one.north))"
+        end = f"IF({aside} = 0 AND {room} < 0, -1e9D, {room} / IF({aside} > 0, {aside}, NULL))"
+        return f"least(array_min(transform(around, third -> {end})), {_LONGEST_BORDER})"
+
+    bordering = f"filter(around, one -> {border_length(1)} + {border_length(-1)} > 0)"
     return (
         join_within(centres.select("district_no", "lat", "lon"), sites, reach_km)
         .where("district_no != neighbour_no")
+        .selectExpr("*", east, "site_lat - lat AS north")
         .groupBy("district_no", F.expr(sector))
-        .agg(F.expr(f"{nearest} AS nearest"))
+        .agg(F.expr("min(struct(distance_km, neighbour_no, east, north)) AS nearest"))
         .groupBy("district_no")
         .agg(F.expr("collect_list(nearest) AS around"))
-        .selectExpr("district_no AS a", f"explode({unscreened}.neighbour_no) AS b")
+        .selectExpr("district_no AS a", f"explode({bordering}.neighbour_no) AS b")
         .selectExpr("stack(2, a, b, b, a) AS (district_no, neighbour_no)")
         .distinct()
     )

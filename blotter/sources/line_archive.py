@@ -5,12 +5,24 @@ from pyspark.sql import functions as F
 
 from blotter.operators.joins import lookup_join
 from blotter.settings import SHUFFLE_PARTITIONS
+from blotter.sources.readers import Paths, read_split_lines
 from blotter.sources.tables import load
 from blotter.workspace import checkpoint, scratch_folder
 
 _LINES_PER_PART = 250_000
 
 
+def archive_files(spark: SparkSession, paths: Paths) -> DataFrame:
+    """Text files as archive rows, named by their path and numbered from 1, without a shuffle."""
+    lines = read_split_lines(spark, paths).withColumn("id", F.monotonically_increasing_id())
+    lines = checkpoint(lines)
+    lines_before = "sum(count(*)) OVER (PARTITION BY file ORDER BY split) - count(*)"
+    shifts = lines.groupBy("file", "split").agg(F.expr(f"{lines_before} - min(id) + 1 AS shift"))
+    return lookup_join(lines, checkpoint(shifts), ["file", "split"]).selectExpr(
+        "file AS file_name", "id + shift AS line_no", "raw_line"
+    )
+
+
 def describe_files(lines: DataFrame) -> DataFrame:
     """One row per archived file: its ``header``, ``header_no`` and ``lines_total``."""
     files = lines.groupBy("file_name").agg(

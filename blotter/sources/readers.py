@@ -73,7 +73,7 @@ def read_csv_inferred(spark: SparkSession, paths: Paths) -> DataFrame:
 
 def read_record_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     """The ``raw_line`` of every line that is neither blank nor equal to its file's first line."""
-    lines = _read_lines(spark, paths)
+    lines = read_split_lines(spark, paths)
     records = lines.select("file", "raw_line").where(f"NOT {csv.is_blank('raw_line')}")
     records = lookup_join(
         records, checkpoint(_headers(lines)), ["file"], "left_anti", condition="raw_line = header"
@@ -81,11 +81,6 @@ def read_record_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     return records.select("raw_line")
 
 
-def read_headers(spark: SparkSession, paths: Paths) -> DataFrame:
-    """The first line of each file that has one: ``file`` and ``header``."""
-    return _headers(_read_lines(spark, paths))
-
-
 def parse_records(
     lines: DataFrame, schema: Schema, columns: Sequence[str] | None = None
 ) -> DataFrame:
@@ -101,14 +96,17 @@ def parse_records(
     return lines.selectExpr(*others, *typed)
 
 
-def _read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
+def read_split_lines(spark: SparkSession, paths: Paths) -> DataFrame:
+    """Every ``raw_line`` with its ``file`` and the byte at which its ``split`` of the file starts.
+
+    A task reads a split from top to bottom, so ``monotonically_increasing_id`` orders its lines.
+    """
     return spark.read.text(_listed(paths)).selectExpr(
         "_metadata.file_path AS file", "_metadata.file_block_start AS split", "value AS raw_line"
     )
 
 
 def _headers(lines: DataFrame) -> DataFrame:
-    # A task reads a split from top to bottom, so ids rise with the line number inside a split.
     first_splits = lines.where("split = 0").withColumn("id", F.monotonically_increasing_id())
     return first_splits.groupBy("file").agg(F.expr("min_by(raw_line, id) AS header"))
 

@@ -104,6 +104,20 @@ class SnapshotTable:
         kept = {key: folder for key, folder in self._current.folders.items() if key not in replaced}
         self._commit(rows, kept | self._write(rows, gather), batch)
 
+    def unused_folders(self, versions_kept: int = 2) -> list[str]:
+        """The data folders that the last ``versions_kept`` versions do not need.
+
+        They are for the storage's own retention to remove. A write in progress is never listed.
+        """
+        kept = range(max(self.version - versions_kept, 0) + 1, self.version)
+        commits = [self._current, *map(self._load, kept)]
+        used = {folder.split("/")[1] for commit in commits for folder in commit.folders.values()}
+        return [
+            f"{self.path}/data/{name}"
+            for name in Location(self.spark, f"{self.path}/data").names()
+            if name not in used and name < f"{self.version + 1:08d}"
+        ]
+
     def _write(self, rows: DataFrame, gather: bool) -> dict[str, str]:
         folder = f"data/{self.version + 1:08d}-{uuid.uuid4().hex}"
         target = f"{self.path}/{folder}"

@@ -21,6 +21,8 @@ EARLY_REVISION = {
     "days_after": "int",
 }
 
+_REPEAT_SALTS = 16
+
 
 def track_revisions(revisions: DataFrame, path: str, checkpoint_dir: str) -> DataStreamWriter:
     """Merge each batch of revisions into a table made by ``open_current_table``."""
@@ -42,14 +44,14 @@ def track_early_revisions(
     filings = (
         incidents.where(is_date_text("date_rptd"))
         .selectExpr("report_no", f"{day_of_valid('date_rptd')} AS reported_on")
-        .dropDuplicates()
+        .transform(_thin_out_repeats)
         .selectExpr("*", f"explode({stretches}) AS stretch_no")
     )
     changes = (
         revisions.selectExpr(
             "revision_id", "report_no", "change_kind", f"{utc_day('published_at')} AS published_on"
         )
-        .dropDuplicates(["revision_id"])
+        .transform(_thin_out_repeats)
         .selectExpr("*", f"floor(unix_date(published_on) / {stretch}) AS stretch_no")
     )
     days_after = "datediff(published_on, reported_on)"
@@ -60,7 +62,7 @@ def track_early_revisions(
         condition=f"{days_after} >= 0 AND {days_after} <= {days}",
     )
     matches = matches.selectExpr("*", f"{days_after} AS days_after").select(*EARLY_REVISION)
-    return append_files(matches, path, checkpoint_dir)
+    return append_files(matches.dropDuplicates(), path, checkpoint_dir)
 
 
 def stream_apply_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,3 +85,9 @@ def stream_early_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     job = track_early_revisions(*streams, f"{folder}/table", f"{folder}/checkpoint")
     drain(spark, job, state_rows=filings.count() + changes.count())
     return spark.read.schema(ddl(EARLY_REVISION)).parquet(f"{folder}/table")
+
+
+def _thin_out_repeats(stream: DataFrame) -> DataFrame:
+    """At most a few copies of each row. Salted, so that a flood of copies is shared by many tasks."""
+    salted = stream.selectExpr("*", f"spark_partition_id() % {_REPEAT_SALTS} AS salt")
+    return salted.dropDuplicates().drop("salt")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.dates import day_of, hour_of, is_clock_time
 from blotter.operators.ordered import trailing_total
-from blotter.operators.rows import count_by, dated, sum_by
+from blotter.operators.rows import count_by, dated, fill_months, sum_by
 from blotter.sources.tables import load_incidents
 from blotter.workspace import checkpoint
 
@@ -37,14 +37,6 @@ def weekly_rhythm(incidents: DataFrame) -> DataFrame:
     )
 
 
-def monthly_series(days: DataFrame) -> DataFrame:
-    """The ``daily_counts`` by ``month_start``, with zeros from the first to the last month of all."""
-    months = days.selectExpr("area", "trunc(occurred_on, 'month') AS month_start", "incidents_total")
-    calendar = months.selectExpr("sequence(min(month_start), max(month_start), INTERVAL 1 MONTH)")
-    zeros = months.select("area").distinct().select("area", F.explode(calendar.scalar()), F.lit(0))
-    return sum_by(months.union(zeros), ["area", "month_start"], "incidents_total")
-
-
 def monthly_trend(incidents: DataFrame) -> DataFrame:
     """Each precinct's gap-free months with year-on-year change, twelve-month and year-to-date total.
 
@@ -52,7 +44,8 @@ def monthly_trend(incidents: DataFrame) -> DataFrame:
     """
     by_month = "PARTITION BY area ORDER BY month_start"
     trailing = f"sum(incidents_total) OVER ({by_month} ROWS 11 PRECEDING)"
-    return monthly_series(daily_counts(incidents)).selectExpr(
+    months = daily_counts(incidents).selectExpr("*", "trunc(occurred_on, 'month') AS month_start")
+    return fill_months(months, "area", "incidents_total").selectExpr(
         "*",
         f"incidents_total - lag(incidents_total, 12) OVER ({by_month}) AS change_on_year",
         f"IF(row_number() OVER ({by_month}) >= 12, {trailing}, NULL) AS trailing_total",

@@ -14,6 +14,8 @@ HOT_POINT = (45.0021, 7.0013)
 # Towns on ordinary ground, across the antimeridian, across the equator, and far north.
 TOWNS = [(45.0, 7.0), (45.0, 7.0), (45.04, 7.05), (-16.5, 180.0), (0.0, 32.0), (88.0, 60.0)]
 
+ADDRESSES = ["1 Elm St", " 1  ELM st ", "2 Élan Rd", "2 élan Rd", " ", None]
+
 ODD_POINTS = [
     (0.0, 0.0),
     (0.0, 7.0),
@@ -106,7 +108,7 @@ def _incident(rng, points, first_day: date) -> dict:
         "premis_cd": mostly(rng.choice([101, 502]), [None]),
         "weapon_used_cd": rng.choice([None, None, 102, 15, 1000, 1, 210, -1]),
         "status_cd": rng.choice(["OP", "OP", "op", "CL", None]),
-        "address": rng.choice(["1 Elm St", " 1  ELM st ", "2 Élan Rd", "2 élan Rd", " ", None]),
+        "address": rng.choice(ADDRESSES[:2] if (lat, lon) == HOT_POINT else ADDRESSES),
         "lat": lat,
         "lon": lon,
     }

@@ -50,6 +50,17 @@ def test_parquet_files_are_combined_by_position(spark, tmp_path):
         read_parquet(spark, tmp_path / "narrow", NOTES)
 
 
+def test_archived_lines_keep_their_numbers_across_splits(spark, tmp_path):
+    files = {"long.csv": [f"{number % 7},x" * (number % 3) for number in range(299)], "short.csv": ["h"]}
+    for name, lines in files.items():
+        (tmp_path / name).write_text("\n".join(lines))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": 200}):
+        archive = line_archive.archive_files(spark, tmp_path)
+        named = archive.selectExpr("substring_index(file_name, '/', -1)", "line_no", "raw_line")
+        expected = [(name, *line) for name, lines in files.items() for line in enumerate(lines, 1)]
+        assert_same_rows(named, expected)
+
+
 def test_a_large_archived_file_is_restored_in_parts_with_headers(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(line_archive, "_LINES_PER_PART", 20)
     lines = [("a/b*.csv", 100 - number, f"line {number}") for number in range(100)]
@@ -75,6 +86,15 @@ def test_partitions_are_replaced_and_read_on_their_own(spark, tmp_path):
     assert_same_rows(table.read(version=1), first)
 
 
+def test_only_folders_that_no_kept_version_needs_are_listed_as_unused(spark, tmp_path):
+    table = SnapshotTable(spark, tmp_path, "year")
+    for year in (2015, 2016, 2016, 2016):
+        table.replace_partitions(frame(spark, [(year, "")], YEARS))
+    (tmp_path / "data/00000005-in-progress").mkdir()
+    assert [int(Path(path).name[:8]) for path in table.unused_folders()] == [2]
+    assert [int(Path(path).name[:8]) for path in table.unused_folders(1)] == [2, 3]
+
+
 def test_a_failed_write_leaves_the_old_table(spark, tmp_path):
     table = SnapshotTable(spark, tmp_path)
     with pytest.raises(FileNotFoundError):
