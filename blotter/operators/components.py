@@ -13,7 +13,7 @@ from blotter.workspace import checkpoint
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component``, the smallest node connected to it, for each end of an edge.
 
-    ``edges`` has two bigint columns; direction, loops and repeats are ignored. Each task contracts
+    ``edges`` has two bigint columns; direction, loops and repeats are ignored. Each task merges
     its own bounded share of the edges. Pieces from different tasks that share a node form a much
     smaller graph, which is solved in the same way. The shares are ranges of node numbers, so
     number nearby nodes alike and two or three levels are enough.
@@ -22,7 +22,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = edges.selectExpr(f"least({ends}) AS low", f"greatest({ends}) AS high")
     edges = checkpoint(edges.where("low != high").distinct())
     tasks = math.ceil(edges.count() / EDGES_PER_TASK.value(edges.sparkSession)) or 1
-    pieces = checkpoint(_contract_partitions(edges.repartitionByRange(tasks, "high", "low")))
+    pieces = checkpoint(_merge_within_partitions(edges.repartitionByRange(tasks, "high", "low")))
     if tasks == 1:
         return pieces
 
@@ -43,9 +43,9 @@ def with_components(rows: DataFrame, edges: DataFrame) -> DataFrame:
     return joined.withColumn("component", F.expr("coalesce(component, node)"))
 
 
-def _contract_partitions(edges: DataFrame) -> DataFrame:
+def _merge_within_partitions(edges: DataFrame) -> DataFrame:
     # Self-contained, so that executors need not have this package installed.
-    def contract(batches):
+    def merge(batches):
         import numpy as np
         import pyarrow as pa
 
@@ -64,4 +64,4 @@ def _contract_partitions(edges: DataFrame) -> DataFrame:
             open_edges = open_edges[:, open_edges[0] != open_edges[1]]
         yield pa.record_batch({"node": nodes, "component": nodes[roots]})
 
-    return edges.mapInArrow(contract, "node bigint, component bigint")
+    return edges.mapInArrow(merge, "node bigint, component bigint")

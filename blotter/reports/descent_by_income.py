@@ -33,12 +33,10 @@ def count_descent_by_income(
     """
     victims = incidents.where(
         f"vict_descent IS NOT NULL AND substr(date_occ, 7, 4) = '{year:04d}' AND {is_date_text()}"
-    )
-    counts = with_income(ZipLookup(geocodes).count(victims, ["vict_descent"]), incomes)
+    ).selectExpr("lat", "lon", f"{descent_label()} AS victim_descent")
+    counts = with_income(ZipLookup(geocodes).count(victims, ["victim_descent"]), incomes)
     extremes = income_extremes(counts, k).selectExpr(
-        "income_group",
-        f"{descent_label()} AS victim_descent",
-        "incidents_total * income_rows AS total_victims",
+        "*", "incidents_total * income_rows AS total_victims"
     )
     totals = sum_by(extremes, ["income_group", "victim_descent"], "total_victims")
     return totals.orderBy("income_group", F.desc("total_victims"), "victim_descent")

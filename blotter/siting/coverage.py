@@ -40,27 +40,33 @@ def choose_posts(
         .groupBy("near_y", "near_x")
         .agg(
             F.expr("collect_list(struct(cell_y, cell_x, weight)) AS cells"),
+            F.expr("sum(weight) AS full_gain"),
             F.expr("bool_or(near_y = cell_y AND near_x = cell_x) AS is_occupied"),
         )
         .where("is_occupied")
     )
-    picks, still_open, covered_total = [], ["true"], 0
+    picks, chosen, covered_total = [], [], 0
     for pick_no in range(1, posts + 1):
-        weight = f"IF({' AND '.join(still_open)}, cell.weight, 0)"
+        is_covered = _is_near(chosen, "cell.cell_y", "cell.cell_x", reach_cells)
+        remainder = f"aggregate(cells, 0L, (gain, cell) -> gain + IF({is_covered}, 0, cell.weight))"
+        overlaps = _is_near(chosen, "near_y", "near_x", 2 * reach_cells)
         gains = candidates.selectExpr(
-            "near_y", "near_x", f"aggregate(cells, 0L, (gain, cell) -> gain + {weight}) AS gain"
+            "near_y", "near_x", f"IF({overlaps}, {remainder}, full_gain) AS gain"
         )
         best = gains.orderBy(F.desc("gain"), "near_y", "near_x").first()
         if best is None or best.gain == 0:
             break
-        cell_y, cell_x, gain = best
-        covered_total += gain
-        picks.append((pick_no, cell_y, cell_x, gain, covered_total))
-        steps = f"greatest(abs(cell.cell_y - ({cell_y})), abs(cell.cell_x - ({cell_x})))"
-        still_open.append(f"{steps} > {reach_cells}")
+        chosen.append((best.near_y, best.near_x))
+        covered_total += best.gain
+        picks.append((pick_no, *best, covered_total))
     return small_frame(incidents.sparkSession, picks, _PICKS)
 
 
 def greedy_coverage_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten sites for new posts that cover most incidents over 2 km from every station."""
     return choose_posts(*load_station_inputs(spark, data_dir))
+
+
+def _is_near(cells: list[tuple[int, int]], y: str, x: str, steps: int) -> str:
+    tests = [f"greatest(abs({y} - {row}), abs({x} - {column})) <= {steps}" for row, column in cells]
+    return " OR ".join(tests) or "false"

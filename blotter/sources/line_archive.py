@@ -9,7 +9,7 @@ from blotter.sources.readers import Paths, read_split_lines
 from blotter.sources.tables import load
 from blotter.workspace import checkpoint, scratch_folder
 
-_LINES_PER_PART = 250_000
+_LINES_PER_PART = 50_000
 
 
 def archive_files(spark: SparkSession, paths: Paths) -> DataFrame:

@@ -28,9 +28,13 @@ def replay(rows: DataFrame, folder: str, batches: int = 3) -> DataFrame:
     The rows are delivered unchanged into the new ``folder``, where later files can join them.
     """
     spark = rows.sparkSession
-    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
+    # Every task cuts its rows into one file per batch, so each batch is read as widely as the table.
+    tasks = rows.selectExpr("spark_partition_id() + 1 AS task_no")
+    [(per_task,)] = tasks.selectExpr("coalesce(count(*) / max(task_no), 0)").collect()
+    rows.write.option("maxRecordsPerFile", math.ceil(per_task / batches)).parquet(folder)
     files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
-    return read_arrivals(spark, folder, dict(rows.dtypes), max(files // batches, 1))
+    files_per_batch = min(math.ceil(files / batches), (files - 1) // max(batches - 1, 1))
+    return read_arrivals(spark, folder, dict(rows.dtypes), max(files_per_batch, 1))
 
 
 def replay_incidents(

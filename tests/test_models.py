@@ -5,7 +5,6 @@ import random
 from collections import Counter
 
 import numpy as np
-import pytest
 
 from blotter.models.area_forecast import forecast_months
 from blotter.models.firearm_use import score_firearm_use, train_firearm_model
