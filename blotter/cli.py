@@ -107,7 +107,9 @@ def _parser() -> argparse.ArgumentParser:
     publish.set_defaults(compute=_publish)
 
     convert = commands.add_parser("convert", parents=[shared], help="convert incident CSV files")
-    convert.add_argument("--file", nargs=2, action="append", required=True, metavar=("CSV", "PARQUET"))
+    convert.add_argument(
+        "--file", nargs=2, action="append", required=True, metavar=("CSV", "PARQUET")
+    )
     convert.set_defaults(compute=_convert)
 
     load = commands.add_parser("load", parents=[shared], help="load CSV files with a quarantine")

@@ -10,7 +10,7 @@ import re
 from pathlib import Path
 
 TIMESTAMP = """
-CASE WHEN regexp_full_match(@, '[0-9]{2}/[0-9]{2}/[0-9]{4} (0[1-9]|1[0-2])(:[0-5][0-9]){2} [AaPp][Mm]')
+CASE WHEN regexp_full_match(@, '(?i)([0-9]{2}/){2}[0-9]{4} (0[1-9]|1[0-2])(:[0-5][0-9]){2} [AP]M')
           AND (@)[7:10] <> '0000'
      THEN try_strptime(upper(@), '%m/%d/%Y %I:%M:%S %p') END"""
 
@@ -108,7 +108,8 @@ SITES = "(SELECT x, y, fid, division, prec FROM stations WHERE abs(y) <= 90 AND
 
 WINNERS = """(
 SELECT * FROM incident_revisions
-QUALIFY row_number() OVER (PARTITION BY report_no ORDER BY published_at DESC, revision_id DESC) = 1)"""
+QUALIFY 1 = row_number() OVER (PARTITION BY report_no ORDER BY published_at DESC, revision_id DESC)
+)"""
 
 # The rows of a table with the distance ``km`` from (lat, lon) to (y, x), by Vincenty's iteration.
 MEASURED = """(

@@ -47,7 +47,8 @@ def estimate_mean_from_sample(
     sites = placed(stations).selectExpr("prec AS area", "division", "x", "y")
     join = join_for(sites)
     pairs = join(located(incidents).select("area", *POINT), sites, ["area"])
-    size = f"greatest((incidents_total + {one_in - 1}) DIV {one_in}, least(incidents_total, {at_least}))"
+    share = f"(incidents_total + {one_in - 1}) DIV {one_in}"
+    size = f"greatest({share}, least(incidents_total, {at_least}))"
     sizes = count_by(pairs, ["division"]).selectExpr("*", f"{size} AS sample_total")
     # With this margin the chance of keeping too few pairs is below 1e-21.
     generous = "sample_total + 50 + sqrt(2500 + 100 * sample_total)"
@@ -74,6 +75,6 @@ def approx_distance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sampled_station_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each division's mean firearm distance from a tenth of its incidents, with a standard error."""
+    """Each division's mean firearm distance and its standard error, from a tenth of the rows."""
     incidents, stations = load_station_inputs(spark, data_dir)
     return estimate_mean_from_sample(incidents.where(is_firearm()), stations)

@@ -76,7 +76,7 @@ def has_bad_number(line: str, schema: Schema) -> str:
 
 
 def _map_fields(line: str, schema: Schema, body: str) -> str:
-    """An array of ``body`` for each column, which can use the field's ``text`` and type ``kind``."""
+    """An array of ``body`` for each column; it can use the field's ``text`` and type ``kind``."""
     fields = f"slice({raw_fields(line)}, 1, {len(schema)})"
     texts = f"transform({fields}, field -> {unquoted('field')})"
     kinds = ", ".join(f"'{kind}'" for kind in schema.values())

@@ -118,8 +118,8 @@ def compass(lat: str, lon: str) -> str:
 def moved(start: str, east_km: str, north_km: str) -> str:
     """The position at an offset from a ``compass``, in the plane that touches the Earth there."""
     axes = [
-        f"{start}.at.{axis} + {start}.east.{axis} * ({east_km}) + {start}.north.{axis} * ({north_km})"
-        f" AS {axis}"
+        f"{start}.at.{axis} + {start}.east.{axis} * ({east_km})"
+        f" + {start}.north.{axis} * ({north_km}) AS {axis}"
         for axis in "xyz"
     ]
     return f"struct({', '.join(axes)})"
@@ -218,5 +218,6 @@ def _long_km(p: str, q: str) -> str:
     turns = ", ".join(double(math.pi / 2**step) for step in range(1, _BISECTIONS + 1))
     first_trial = "struct(0D AS azimuth, 0D AS east, 0D AS arc, 0D AS middle, 1D AS missed)"
     search = f"""
-        aggregate(array({turns}), {first_trial}, (trial, turn) -> {next_trial}, trial -> {finish})"""
+        aggregate(array({turns}), {first_trial}, (trial, turn) -> {next_trial},
+                  trial -> {finish})"""
     return bind("ends", ends, search)

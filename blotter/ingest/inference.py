@@ -61,5 +61,7 @@ def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _field_values(rows: DataFrame, line: str) -> DataFrame:
-    fields = rows.selectExpr("file_name", f"posexplode({csv.raw_fields(line)}) AS (field_no, field)")
+    fields = rows.selectExpr(
+        "file_name", f"posexplode({csv.raw_fields(line)}) AS (field_no, field)"
+    )
     return fields.selectExpr("file_name", "field_no", f"{csv.unquoted('field')} AS value")

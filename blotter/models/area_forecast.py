@@ -24,7 +24,10 @@ _OWN_SEASON_WEIGHTS = (0, 0.5, 1)
 def forecast_months(incidents: DataFrame, year: int = 2023) -> DataFrame:
     """``forecast`` and ``actual_total`` for each month of ``year`` and precinct seen before it."""
     months = daily_counts(incidents).selectExpr(
-        "area", "year(occurred_on) AS year", "month(occurred_on) AS month", "incidents_total AS total"
+        "area",
+        "year(occurred_on) AS year",
+        "month(occurred_on) AS month",
+        "incidents_total AS total",
     )
     actuals = sum_by(months, ["area", "year AS target", "month"], "total")
     parts = checkpoint(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from blotter.functions.codes import day_part, is_firearm
 from blotter.functions.dates import hour_of
 from blotter.functions.text import double
-from blotter.operators.joins import lookup_join
+from blotter.operators.joins import drop_keys, lookup_join
 from blotter.operators.rows import count_by
 from blotter.sources.tables import load_periods
 from blotter.workspace import checkpoint, scratch_folder, small_frame
@@ -63,10 +63,11 @@ def train_firearm_model(incidents: DataFrame, path: str) -> None:
 
 
 def score_firearm_use(incidents: DataFrame, path: str) -> DataFrame:
-    """Each incident's ``report_no``, recorded ``is_firearm`` and the stored model's ``probability``."""
+    """Each incident's ``report_no``, recorded ``is_firearm`` and modelled ``probability``."""
     model = LogisticRegressionModel.load(f"{path}/regression").setProbabilityCol("chances")
     rows = incidents.selectExpr("report_no", f"{is_firearm()} AS is_firearm", *_FEATURES)
-    scored = model.transform(_with_vectors(rows, path)).withColumn("chances", vector_to_array("chances"))
+    scored = model.transform(_with_vectors(rows, path))
+    scored = scored.withColumn("chances", vector_to_array("chances"))
     least = double(_LEAST_PROBABILITY)
     probability = f"least(greatest(chances[1], {least}), 1 - {least}) AS probability"
     return scored.selectExpr("report_no", "is_firearm", probability)
@@ -76,8 +77,7 @@ def predict_firearm_use(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance of a firearm for each incident of the newer period, learned from the older one."""
     older, newer = load_periods(spark, data_dir).values()
     # A report that both files hold would leak its label into its own score.
-    numbers = newer.select("report_no")
-    training = lookup_join(older, numbers.distinct(), ["report_no"], "left_anti", sized_by=numbers)
+    training = drop_keys(older, newer, ["report_no"])
     path = scratch_folder(spark, "firearm-model")
     train_firearm_model(training, path)
     return score_firearm_use(newer, path)
@@ -85,7 +85,9 @@ def predict_firearm_use(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _with_vectors(rows: DataFrame, path: str) -> DataFrame:
     reader = rows.sparkSession.read.schema("offence_cd int, log_odds double")
-    rows = lookup_join(rows, reader.parquet(f"{path}/offences"), ["offence_cd"], "left", null_safe=True)
+    rows = lookup_join(
+        rows, reader.parquet(f"{path}/offences"), ["offence_cd"], "left", null_safe=True
+    )
     hasher = FeatureHasher(
         inputCols=["offence", *_CATEGORIES],
         categoricalCols=list(_CATEGORIES),

@@ -56,7 +56,9 @@ def _best_memory(history: DataFrame, first_year: int, trial_year: int) -> float:
     actual = f"sum(IF(year = {trial_year}, total, 0))"
     level = f"1 + {_score(_MEMORIES[0], first_year, trial_year + 1)}"
     errors = [
-        F.expr(f"pow({_score(memory, first_year, trial_year)} - {actual}, 2) / ({level}) AS e{place}")
+        F.expr(
+            f"pow({_score(memory, first_year, trial_year)} - {actual}, 2) / ({level}) AS e{place}"
+        )
         for place, memory in enumerate(_MEMORIES)
     ]
     totals = [f"round(coalesce(sum(e{place}), 0), 3)" for place in range(len(_MEMORIES))]

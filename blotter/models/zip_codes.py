@@ -69,9 +69,13 @@ def predict_zip_from_point(spark: SparkSession, data_dir: str) -> DataFrame:
 def _with_corners(points: DataFrame) -> DataFrame:
     """Each point at the four corners of its cell in every grid, with its bilinear ``closeness``."""
     return (
-        points.selectExpr("*", f"explode(array({', '.join(map(double, _GRID_DEGREES))})) AS degrees")
+        points.selectExpr(
+            "*", f"explode(array({', '.join(map(double, _GRID_DEGREES))})) AS degrees"
+        )
         .selectExpr("*", "(lat + 90) / degrees AS y", "pmod(lon + 180, 360) / degrees AS x")
         .selectExpr("*", "stack(2, floor(y), floor(y) + 1) AS corner_y")
         .selectExpr("*", "stack(2, floor(x), floor(x) + 1) AS corner_x")
-        .selectExpr("* EXCEPT (y, x)", "(1 - abs(y - corner_y)) * (1 - abs(x - corner_x)) AS closeness")
+        .selectExpr(
+            "* EXCEPT (y, x)", "(1 - abs(y - corner_y)) * (1 - abs(x - corner_x)) AS closeness"
+        )
     )

@@ -41,6 +41,18 @@ def lookup_join(
     return join(left, right, keys, how, condition, null_safe)
 
 
+def keep_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose ``keys`` occur in ``others``, however often."""
+    listed = others.select(*keys)
+    return lookup_join(rows, listed.distinct(), keys, "left_semi", sized_by=listed)
+
+
+def drop_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose ``keys`` do not occur in ``others``."""
+    listed = others.select(*keys)
+    return lookup_join(rows, listed.distinct(), keys, "left_anti", sized_by=listed)
+
+
 def join_for(right: DataFrame, copies: int = 1) -> Join:
     """The join that ``lookup_join`` would use for right sides of up to ``copies`` times this size.
 

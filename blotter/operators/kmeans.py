@@ -41,10 +41,12 @@ def with_nearest_centre(
         distances = f"array({', '.join(distance(map(double, centre)) for centre in centres)})"
     else:
         any_centre = distance(f"centre[{axis}]" for axis in range(len(columns)))
-        distances = f"transform({constant(centres, 'array<array<double>>')}, centre -> {any_centre})"
+        listed = constant(centres, "array<array<double>>")
+        distances = f"transform({listed}, centre -> {any_centre})"
+    place = "coalesce(array_position(distances, array_min(distances)), 0)"
     return points.selectExpr("*", f"{distances} AS distances").selectExpr(
         "* EXCEPT (distances)",
-        "CAST(coalesce(array_position(distances, array_min(distances)), 0) - 1 AS int) AS centre_no",
+        f"CAST({place} - 1 AS int) AS centre_no",
         "array_min(distances) AS centre_distance",
     )
 

@@ -104,7 +104,7 @@ class OrderedGroups:
         return self
 
     def add_previous(self, name: str, *columns: str) -> "OrderedGroups":
-        """A struct of the ``order`` and further ``columns`` of the row before; null for the first."""
+        """A struct of the ``order`` and further ``columns`` of the row before, if there is one."""
         entry = f"struct({', '.join([self._order, *columns])})"
         self._add(name, f"lag({entry}) OVER ({self._in_block})")
         if self._hot is not None:
@@ -122,7 +122,8 @@ class OrderedGroups:
         if self._hot is not None:
             steps = count_by(self._hot, [*self._block, step], "subtotal")
             in_group = trailing_total("subtotal", self._keys, step, span)
-            carried = f"nullif({in_group} - {trailing_total('subtotal', self._block, step, span)}, 0)"
+            in_block = trailing_total("subtotal", self._block, step, span)
+            carried = f"nullif({in_group} - {in_block}, 0)"
             self._correct(name, f"{name} + coalesce(carried, 0)", steps, carried, step)
         return self
 

@@ -49,7 +49,7 @@ def sum_by(rows: DataFrame, keys: Sequence[str], *totals: str) -> DataFrame:
 
 
 def fill_months(rows: DataFrame, key: str, total: str) -> DataFrame:
-    """``total`` per ``key`` and ``month_start``, with zeros from the first to the last month of all."""
+    """``total`` per ``key`` and ``month_start``, with zeros from the first to the last month."""
     calendar = rows.selectExpr("sequence(min(month_start), max(month_start), INTERVAL 1 MONTH)")
     zeros = rows.select(key).distinct().select(key, F.explode(calendar.scalar()), F.lit(0))
     return sum_by(rows.select(key, "month_start", total).union(zeros), [key, "month_start"], total)

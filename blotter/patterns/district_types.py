@@ -16,7 +16,7 @@ _MEAN_PROFILE = f"array({', '.join(f'avg({hour})' for hour in _HOURS)})"
 def cluster_districts(
     incidents: DataFrame, clusters: int = 4, least_incidents: int = 20, iterations: int = 10
 ) -> DataFrame:
-    """Each district's ``cluster_no`` and the distance of its 24 hourly shares from the cluster's mean.
+    """Each district's ``cluster_no``, and how far its 24 hourly shares lie from the cluster's mean.
 
     Clusters are numbered by their smallest district. K-means starts from the plain grouping by
     busiest stretch of the day, so its result is repeatable and never fits worse than that.
@@ -54,8 +54,12 @@ def _profiles(incidents: DataFrame) -> DataFrame:
 
 def _first_centres(profiles: DataFrame, clusters: int) -> list[Centre]:
     """The mean profile per busiest stretch of the day; outlying districts make up missing ones."""
-    stretches = [_HOURS[part * 24 // clusters : (part + 1) * 24 // clusters] for part in range(clusters)]
-    totals = ", ".join(f"round(({' + '.join(hours)}) * incidents_total)" for hours in stretches if hours)
+    stretches = [
+        _HOURS[part * 24 // clusters : (part + 1) * 24 // clusters] for part in range(clusters)
+    ]
+    totals = ", ".join(
+        f"round(({' + '.join(hours)}) * incidents_total)" for hours in stretches if hours
+    )
     busiest = F.expr(f"array_position(array({totals}), array_max(array({totals})))")
     groups = profiles.groupBy(busiest).agg(F.expr(_MEAN_PROFILE)).collect()
     centres = [mean for _, mean in sorted(groups)]

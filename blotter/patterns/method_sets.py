@@ -6,6 +6,7 @@ with 40 codes would make it list all 2**40 subsets.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from blotter.functions.codes import is_firearm, method_set
 from blotter.operators.joins import lookup_join
@@ -35,12 +36,14 @@ def find_method_sets(incidents: DataFrame, one_in: int = 200, largest_set: int =
         held = (
             held.where("used < size(codes)")
             .selectExpr("* EXCEPT (used)", "explode(sequence(used + 1, size(codes))) AS used")
-            .selectExpr("* EXCEPT (code_set)", "concat_ws(' ', code_set, codes[used - 1]) AS code_set")
+            .withColumn("code_set", F.expr("concat_ws(' ', code_set, codes[used - 1])"))
         )
         frequent = sum_by(held, ["code_set"], *_TOTALS).where(
             f"incidents_total * {one_in} >= {coded_total}"
         )
-        found.append(checkpoint(frequent.selectExpr("code_set", f"{set_size} AS set_size", *_TOTALS)))
+        found.append(
+            checkpoint(frequent.selectExpr("code_set", f"{set_size} AS set_size", *_TOTALS))
+        )
     return union_all(found)
 
 

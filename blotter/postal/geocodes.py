@@ -49,7 +49,7 @@ class ZipLookup:
         return sum_by(points.join(zips, list(POINT), "left"), keys, "incidents_total")
 
     def count(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
-        """``incidents_total`` of the rows that have a ZIP code, per ``by`` columns and ``zip_code``."""
+        """``incidents_total`` of the rows with a ZIP code, per ``by`` columns and ``zip_code``."""
         return self.count_all(rows, by).where("zip_code IS NOT NULL").drop("is_geocoded")
 
 

@@ -85,7 +85,9 @@ def descent_by_income_band(
     )
 
 
-def correlate_with_income(incidents: DataFrame, geocodes: DataFrame, incomes: DataFrame) -> DataFrame:
+def correlate_with_income(
+    incidents: DataFrame, geocodes: DataFrame, incomes: DataFrame
+) -> DataFrame:
     """Per year, how the incident counts of ZIP codes go with their incomes.
 
     Gives Pearson's and Spearman's coefficients, null if either variable is constant, and the
@@ -132,13 +134,17 @@ def lookup_losses(incidents: DataFrame, geocodes: DataFrame, incomes: DataFrame)
              WHEN income_rows IS NULL THEN 'zip_not_listed'
              WHEN median_income IS NULL THEN 'no_income'
              ELSE 'kept' END AS outcome"""
-    totals = sum_by(with_income(counts, incomes, keep_all=True), ["year", outcome], "incidents_total")
+    totals = sum_by(
+        with_income(counts, incomes, keep_all=True), ["year", outcome], "incidents_total"
+    )
     return totals.selectExpr(
         "*", "incidents_total / sum(incidents_total) OVER (PARTITION BY year) AS share"
     )
 
 
-def load_income_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+def load_income_inputs(
+    spark: SparkSession, data_dir: str
+) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The incidents, geocodes and incomes of a data folder."""
     return (
         load_incidents(spark, data_dir),

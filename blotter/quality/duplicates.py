@@ -76,7 +76,8 @@ def _family_links(entries: DataFrame, members: DataFrame, minutes: int) -> DataF
         F.expr("min(report_no) AS report_no"), F.expr("count(*) AS size")
     )
     marks = families.join(entries, "report_no")
-    slots = f"sequence({_slot(f'moment - {minutes}', minutes)}, {_slot(f'moment + {minutes}', minutes)})"
+    earliest, latest = (_slot(f"moment {sign} {minutes}", minutes) for sign in "-+")
+    slots = f"sequence({earliest}, {latest})"
     hosts = marks.selectExpr(
         *_FACTS,
         f"explode({slots}) AS slot",

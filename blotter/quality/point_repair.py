@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.geo import is_located
 from blotter.functions.text import address_key
-from blotter.operators.joins import lookup_join
+from blotter.operators.joins import keep_keys, lookup_join
 from blotter.operators.rows import count_by, located
 from blotter.schemas import POINT
 from blotter.sources.tables import load_incidents
@@ -28,8 +28,7 @@ def propose_points(incidents: DataFrame) -> DataFrame:
         "report_no", *POINT, "district_no", f"nullif({address_key()}, '') AS address_key"
     )
     unplaced = checkpoint(keyed.where(f"{is_located()} IS NOT TRUE"))
-    wanted = unplaced.select(*_ADDRESS)
-    evidence = lookup_join(located(keyed), wanted.distinct(), _ADDRESS, "left_semi", sized_by=wanted)
+    evidence = keep_keys(located(keyed), unplaced, _ADDRESS)
     majorities = checkpoint(
         count_by(evidence, [*_ADDRESS, *POINT], "votes")
         .groupBy(*_ADDRESS)

@@ -1,6 +1,6 @@
 WITH entries AS (
     SELECT report_no, lat, lon, offence_cd, vict_age, vict_sex, vict_descent,
-           (occurred_on - DATE '2000-01-01') * 1440 + time_occ // 100 * 60 + time_occ % 100 AS moment
+           epoch(occurred_on) / 60 + time_occ // 100 * 60 + time_occ % 100 AS moment
     FROM $incidents
     WHERE is_located AND is_timed
 )

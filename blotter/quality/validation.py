@@ -37,8 +37,9 @@ def with_failed_rules(periods: Mapping[str, DataFrame], stations: DataFrame) ->
     precincts = stations.selectExpr("prec AS area", "true AS has_station")
     failures = ", ".join(f"IF({fails}, '{rule}', NULL)" for rule, fails in RULES.items())
     failed_rules = f"array_remove(split(concat_ws(' ', {failures}), ' '), '')"
+    incidents = union_tagged(periods)
     return (
-        lookup_join(union_tagged(periods), precincts.distinct(), ["area"], "left", sized_by=precincts)
+        lookup_join(incidents, precincts.distinct(), ["area"], "left", sized_by=precincts)
         .selectExpr("*", f"{year_of()} AS year")
         .selectExpr("* EXCEPT (year, has_station)", f"{failed_rules} AS failed_rules")
     )
@@ -61,7 +62,9 @@ def validate(periods: Mapping[str, DataFrame], stations: DataFrame, output_dir:
     run_concurrently(spark, lambda table: table.overwrite(outputs[table]), outputs)
 
     written = quarantine.read().unionByName(clean.read(), allowMissingColumns=True)
-    counts = ", ".join(f"'{rule}', count_if(array_contains(failed_rules, '{rule}'))" for rule in RULES)
+    counts = ", ".join(
+        f"'{rule}', count_if(array_contains(failed_rules, '{rule}'))" for rule in RULES
+    )
     totals = {
         period: written.where(f"source = {quoted(period)}")
         .selectExpr("count(*) AS rows_checked", f"map({counts}) AS failures")

@@ -23,7 +23,8 @@ SQL_STEPS = (
     (
         "ranked",
         """SELECT left(year_month, 4) AS year, right(year_month, 2) AS month, crime_total,
-                  rank() OVER (PARTITION BY left(year_month, 4) ORDER BY crime_total DESC) AS ranking
+                  rank() OVER (PARTITION BY left(year_month, 4) ORDER BY crime_total DESC)
+                      AS ranking
            FROM months""",
     ),
     ("busiest", "SELECT * FROM ranked WHERE ranking <= 3 ORDER BY year, ranking, month"),

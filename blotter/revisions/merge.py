@@ -7,7 +7,7 @@ stays as a marker. Revisions can therefore arrive in any order, late or twice.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.operators.joins import lookup_join
+from blotter.operators.joins import drop_keys
 from blotter.operators.rows import greatest_per_key
 from blotter.schemas import INCIDENT, REVISION
 from blotter.sources.snapshots import Batch, SnapshotTable, hash_buckets
@@ -41,14 +41,7 @@ def apply_revisions(table: SnapshotTable, revisions: DataFrame, batch: Batch | N
     buckets = table.partitions_of(revisions)
     stored = table.read(buckets)
     revised = winning_revisions(stored.where("revision_id IS NOT NULL").unionByName(revisions))
-    numbers = revisions.select("report_no")
-    untouched = lookup_join(
-        stored.where("revision_id IS NULL"),
-        numbers.distinct(),
-        ["report_no"],
-        "left_anti",
-        sized_by=numbers,
-    )
+    untouched = drop_keys(stored.where("revision_id IS NULL"), revisions, ["report_no"])
     table.replace_partitions(untouched.union(revised), buckets, batch, gather=True)
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.functions.dates import year_month_of
-from blotter.operators.joins import lookup_join
+from blotter.operators.joins import keep_keys
 from blotter.operators.rows import sum_by, union_all
 from blotter.revisions.merge import IS_DELETE, winning_revisions
 from blotter.sources.snapshots import SnapshotTable
@@ -27,11 +27,9 @@ def refresh_counts(table: SnapshotTable, incidents: DataFrame, revisions: DataFr
     The rows of revised reports are taken out and the winning revisions put in; other reports are
     not counted again. The correction replaces the previous one, so a refresh can be repeated.
     """
-    numbers = revisions.select("report_no")
-    removed = lookup_join(incidents, numbers.distinct(), ["report_no"], "left_semi", sized_by=numbers)
-    winners = winning_revisions(
-        revisions.select("report_no", "published_at", "revision_id", "change_kind", "date_occ", "area")
-    )
+    removed = keep_keys(incidents, revisions, ["report_no"])
+    needed = ["report_no", "published_at", "revision_id", "change_kind", "date_occ", "area"]
+    winners = winning_revisions(revisions.select(*needed))
     entries = [
         _entries(table.read().where("before_total > 0"), "before_total", weight="before_total"),
         _entries(_months(removed), "removed_total"),

@@ -15,7 +15,9 @@ DEFAULTS = {
 }
 
 
-def build_session(master: str | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, options: Mapping[str, str] | None = None
+) -> SparkSession:
     """The running session or a new one. Without ``master``, that of ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("blotter").config(map={**DEFAULTS, **(options or {})})
     return (builder.master(master) if master else builder).getOrCreate()

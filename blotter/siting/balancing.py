@@ -34,24 +34,29 @@ def balance_precincts(
 ) -> DataFrame:
     """One row per reporting district with its new precinct, ``prec``.
 
-    A precinct is served from its station with the lowest ``fid``. The balancing sends no district
-    more than ``detour_km`` beyond its nearest station. ``distance_km`` is measured from the
-    district's centre, and ``precinct_total`` is the new precinct's load. ``is_connected`` is false
-    only for districts that no chain of borders links to any precinct. A district without a located
-    incident gets no precinct.
+    A precinct is served from its station with the lowest ``fid``. Handicaps differ by at most
+    ``detour_km``, which limits how much distance is given up for balance. ``distance_km`` is
+    measured from the district's centre, and ``precinct_total`` is the new precinct's load.
+    ``is_connected`` is false only for districts that no chain of borders links to any precinct. A
+    district without a located incident gets no precinct.
     """
-    bases = greatest_per_key(placed(stations), ["prec"], ["-fid"]).select("prec", "division", "x", "y")
+    bases = greatest_per_key(placed(stations), ["prec"], ["-fid"])
+    bases = bases.select("prec", "division", "x", "y")
     sites = sorted(collect_parameters(bases.selectExpr("prec", position("y", "x")), "precincts"))
     districts = checkpoint(district_centres(incidents))
     mapped = districts.where("lat IS NOT NULL").selectExpr("*", f"{position()} AS at")
 
     fair_load, alone = _set_apart(mapped, sites)
     numbers, precincts = (constant(list(part), "array<int>") for part in (alone, alone.values()))
-    mapped = mapped.selectExpr("*", f"map_from_arrays({numbers}, {precincts})[district_no] AS own_prec")
+    mapped = mapped.selectExpr(
+        "*", f"map_from_arrays({numbers}, {precincts})[district_no] AS own_prec"
+    )
     sites = [site for site in sites if site.prec not in alone.values()]
     shared = mapped.where("own_prec IS NULL")
     choice = _choice(sites, _fit_handicaps(shared, sites, fair_load, detour_km, iterations))
-    drawn = mapped.selectExpr("district_no", "incidents_total", f"coalesce(own_prec, {choice}) AS prec")
+    drawn = mapped.selectExpr(
+        "district_no", "incidents_total", f"coalesce(own_prec, {choice}) AS prec"
+    )
     plan = _reconnect(drawn, checkpoint(district_borders(mapped)))
 
     assigned = districts.join(plan, "district_no", "left")

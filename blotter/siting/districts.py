@@ -23,8 +23,11 @@ _LONGEST_BORDER = 2
 
 
 def district_centres(incidents: DataFrame) -> DataFrame:
-    """Each district's ``incidents_total`` and centre (``lat``, ``lon``), null if nothing is located."""
-    cell = [F.expr(f"IF({is_located()}, {map_cell(axis)}, NULL) AS {axis}_cell") for axis in ("lat", "lon")]
+    """Each district's ``incidents_total`` and centre (``lat``, ``lon``), if any is located."""
+    cell = [
+        F.expr(f"IF({is_located()}, {map_cell(axis)}, NULL) AS {axis}_cell")
+        for axis in ("lat", "lon")
+    ]
     cells = (
         incidents.where("district_no IS NOT NULL")
         .groupBy("district_no", *cell)
@@ -32,8 +35,9 @@ def district_centres(incidents: DataFrame) -> DataFrame:
         .selectExpr("*", f"IF(lat_cell IS NULL, NULL, {position()}) AS at")
         .selectExpr(
             "*",
-            """first(at) OVER (PARTITION BY district_no
-                               ORDER BY at IS NULL, weight DESC, lat_cell, lon_cell) AS busiest_at""",
+            """first(at) OVER (
+                   PARTITION BY district_no ORDER BY at IS NULL, weight DESC, lat_cell, lon_cell
+               ) AS busiest_at""",
         )
     )
     is_near = f"{squared_chord('at', 'busiest_at')} <= {_STRAY_KM**2}"

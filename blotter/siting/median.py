@@ -60,7 +60,9 @@ def _first_trials(points: DataFrame) -> DataFrame:
     starts = f"array(struct({centre}), max(struct(weight, point_at)).point_at) AS targets"
     areas = points.groupBy("area").agg(F.expr(starts))
     return _as_sites(
-        areas.selectExpr("area", "double('inf') AS previous_km", "posexplode(targets) AS (trial_no, target)")
+        areas.selectExpr(
+            "area", "double('inf') AS previous_km", "posexplode(targets) AS (trial_no, target)"
+        )
     )
 
 

@@ -33,7 +33,9 @@ def relocate_stations(
     )
     served = checkpoint(in_reach.select(*points.columns))
     clusters = lloyd(served, POINT, centres, iterations, "weight", scales)
-    sites = [(start.fid, *centre, total) for start, centre, total in zip(starts, *clusters, strict=True)]
+    sites = [
+        (start.fid, *centre, total) for start, centre, total in zip(starts, *clusters, strict=True)
+    ]
     return small_frame(incidents.sparkSession, sites, _SITES)
 
 

@@ -47,7 +47,9 @@ class SnapshotTable:
         self.path = str(path)
         names = Location(spark, f"{self.path}/commits").names()
         versions = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-        self._current = self._load(max(versions)) if versions else _Commit(partition_by=partition_by)
+        self._current = (
+            self._load(max(versions)) if versions else _Commit(partition_by=partition_by)
+        )
 
     @property
     def version(self) -> int:

@@ -75,7 +75,8 @@ def density_surface(
     east = f"CAST(floor((lon + {run}) * {CELLS_PER_DEGREE}) AS int)"
     east = f"least({east}, {west} + {2 * _HALF_TURN - 1})"
     node = position(f"node_y / {CELLS_PER_DEGREE}", f"node_x / {CELLS_PER_DEGREE}")
-    closeness = f"greatest(1 - pow({local_km('point_at', 'node_at')} / {double(bandwidth_km)}, 2), 0)"
+    distance = local_km("point_at", "node_at")
+    closeness = f"greatest(1 - pow({distance} / {double(bandwidth_km)}, 2), 0)"
     peak = double(3 / (math.pi * bandwidth_km**2))
     return (
         count_by(located(incidents), POINT, "weight")
@@ -87,7 +88,9 @@ def density_surface(
         )
         .selectExpr("* EXCEPT (rows)", "explode(rows) AS node_y")
         .selectExpr("* EXCEPT (columns)", "explode(columns) AS unwrapped")
-        .selectExpr("*", f"pmod(unwrapped + {_HALF_TURN}, {2 * _HALF_TURN}) - {_HALF_TURN} AS node_x")
+        .selectExpr(
+            "*", f"pmod(unwrapped + {_HALF_TURN}, {2 * _HALF_TURN}) - {_HALF_TURN} AS node_x"
+        )
         .selectExpr("*", f"{node} AS node_at")
         .groupBy("node_y", "node_x")
         .agg(F.expr(f"{peak} * sum(weight * pow({closeness}, 2)) AS density"))

@@ -30,7 +30,7 @@ _FIRST_DAY = f"DATE '{date.min.isoformat()}'"
 
 
 def count_followers(incidents: DataFrame, km: float = 0.25, days: int = 14) -> DataFrame:
-    """For each event, the incidents 1 to ``days`` days later at its point and within ``km`` of it."""
+    """For each event, the incidents 1 to ``days`` days later, at its point and within ``km``."""
     events = _events(incidents, km, clump_days=1)
     near = _clumps_near(events, km, earliest=1, latest=days)
     gathered = checkpoint(
@@ -111,13 +111,17 @@ def _events(incidents: DataFrame, km: float, clump_days: int) -> DataFrame:
 
 
 def _clumps_near(events: DataFrame, km: float, earliest: int, latest: int) -> DataFrame:
-    """Each event with every clump that reaches into its circle ``earliest`` to ``latest`` days on."""
+    """Each event with every clump that reaches its circle ``earliest`` to ``latest`` days later."""
     bounds = (
         events.withColumn("lon", F.expr("IF(lon = 180, -180, lon)"))
         .groupBy(F.expr("node AS clump"))
         .agg(
             F.expr("sum(incidents_total) AS clump_total"),
-            *(F.expr(f"{end}({name}) AS {end}_{name}") for name in _EVENT for end in ("min", "max")),
+            *(
+                F.expr(f"{end}({name}) AS {end}_{name}")
+                for name in _EVENT
+                for end in ("min", "max")
+            ),
         )
     )
     period = 2 * (latest - earliest + 1)

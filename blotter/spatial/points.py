@@ -59,7 +59,9 @@ def gaps_between_repeats(incidents: DataFrame, recent_days: int = 30) -> DataFra
 
     ``recent_total`` counts the point's entries of 1 to ``recent_days`` days earlier.
     """
-    entries = dated(located(incidents)).selectExpr(*POINT, "unix_date(occurred_on) AS day", "report_no")
+    entries = dated(located(incidents)).selectExpr(
+        *POINT, "unix_date(occurred_on) AS day", "report_no"
+    )
     history = (
         OrderedGroups(entries.distinct(), POINT, ["day", "report_no"], sized_by=located(incidents))
         .add_previous("previous")

@@ -24,7 +24,7 @@ def placed(stations: DataFrame) -> DataFrame:
 def pair_with_stations(
     rows: DataFrame, stations: DataFrame, label: str = "division", join: Join = lookup_join
 ) -> DataFrame:
-    """One row per row and station of its ``area``, with the station's ``label`` and ``distance_km``.
+    """Each row with every station of its ``area``: the station's ``label`` and ``distance_km``.
 
     The distance is null if a coordinate is null or out of range.
     """

@@ -28,7 +28,7 @@ def replay(rows: DataFrame, folder: str, batches: int = 3) -> DataFrame:
     The rows are delivered unchanged into the new ``folder``, where later files can join them.
     """
     spark = rows.sparkSession
-    # Every task cuts its rows into one file per batch, so each batch is read as widely as the table.
+    # Every task cuts its rows into one file per batch, so a batch is read as widely as the table.
     tasks = rows.selectExpr("spark_partition_id() + 1 AS task_no")
     [(per_task,)] = tasks.selectExpr("coalesce(count(*) / max(task_no), 0)").collect()
     rows.write.option("maxRecordsPerFile", math.ceil(per_task / batches)).parquet(folder)

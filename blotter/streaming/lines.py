@@ -40,5 +40,7 @@ def stream_ingest_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed table of records, after the archived CSV lines have been replayed as a stream."""
     folder = scratch_folder(spark, "lines")
     lines = replay(load(spark, data_dir, "incident_lines"), f"{folder}/arrivals")
-    drain(spark, *load_lines(lines, f"{folder}/records", f"{folder}/rejects", f"{folder}/checkpoint"))
+    drain(
+        spark, *load_lines(lines, f"{folder}/records", f"{folder}/rejects", f"{folder}/checkpoint")
+    )
     return spark.read.schema(ddl(RECORD)).parquet(f"{folder}/records")

@@ -24,7 +24,9 @@ def track_busiest_months(
 ) -> DataStreamWriter:
     """Publish each year's busiest months after every batch. The state is one count per month."""
     counts = count_by(incidents, [f"{year_month_of()} AS year_month"], "crime_total")
-    return publish_result(counts, path, checkpoint_dir, lambda rows: busiest_months.rank_months(rows, k))
+    return publish_result(
+        counts, path, checkpoint_dir, lambda rows: busiest_months.rank_months(rows, k)
+    )
 
 
 def track_station_distance(

@@ -88,6 +88,6 @@ def stream_early_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _thin_out_repeats(stream: DataFrame) -> DataFrame:
-    """At most a few copies of each row. Salted, so that a flood of copies is shared by many tasks."""
+    """At most a few copies of each row. Salted, so that many tasks share a flood of copies."""
     salted = stream.selectExpr("*", f"spark_partition_id() % {_REPEAT_SALTS} AS salt")
     return salted.dropDuplicates().drop("salt")

@@ -29,7 +29,7 @@ def update_table(
     update: Update,
     partition_by: str | None = None,
 ) -> DataStreamWriter:
-    """Call ``update(table, rows, batch)`` once per batch. It makes one write, passing ``batch`` on."""
+    """Call ``update(table, rows, batch)`` once per batch. It must write once, with ``batch``."""
     checkpoint_dir = str(checkpoint_dir)
 
     def apply(rows: DataFrame, number: int) -> None:

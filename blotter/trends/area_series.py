@@ -38,7 +38,7 @@ def weekly_rhythm(incidents: DataFrame) -> DataFrame:
 
 
 def monthly_trend(incidents: DataFrame) -> DataFrame:
-    """Each precinct's gap-free months with year-on-year change, twelve-month and year-to-date total.
+    """Each precinct's gap-free months with year-on-year change, twelve-month and year-to-date sum.
 
     A figure that would need a month before the first one is null.
     """

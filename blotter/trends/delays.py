@@ -32,7 +32,8 @@ def summarise_delays(incidents: DataFrame) -> DataFrame:
         f"sum(counted) OVER ({group}) AS total",
     )
     quantiles = [
-        f"min(IF(delay >= 0 AND reached >= {quantile_position(share, 'total')}, delay, NULL)) AS {name}"
+        f"min(delay) FILTER (WHERE delay >= 0 AND reached >= {quantile_position(share, 'total')})"
+        f" AS {name}"
         for name, share in _QUANTILES.items()
     ]
     return cumulative.groupBy("year", "offence_cd").agg(

@@ -18,7 +18,7 @@ MOST_PARAMETER_ROWS = 100_000
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The application's checkpoint folder. Only a local session may fall back on a temporary one."""
+    """The application's checkpoint folder. Only a local session falls back on a temporary one."""
     context = spark.sparkContext
     if folder := context.getCheckpointDir():
         return folder

@@ -52,7 +52,7 @@ ODD_DATES = [
     "12/31/2009 12:00:00 AM",
 ]
 
-ODD_FIELDS = ["", " ", "x", " 07 ", "+5", "-0", "1.0", "1e3", "NaN", "\t5", "99999999999", "١٢", "7d"]
+ODD_FIELDS = "| |x| 07 |+5|-0|1.0|1e3|NaN|\t5|99999999999|١٢|7d".split("|")
 
 
 def tables(seed: int = 1) -> dict[str, list]:
@@ -117,7 +117,9 @@ def _incident(rng, points, first_day: date) -> dict:
 def _filings(rng, points, first_day: date, count: int) -> list[dict]:
     rows = [_incident(rng, points, first_day) for _ in range(count)]
     copies = rng.choices(rows, k=count // 10)
-    renumbered = [row | {"report_no": rng.randrange(1, 3000)} for row in rng.choices(rows[:9], k=60)]
+    renumbered = [
+        row | {"report_no": rng.randrange(1, 3000)} for row in rng.choices(rows[:9], k=60)
+    ]
     refiled = [row | {"date_rptd": rng.choice(ODD_DATES)} for row in rng.choices(rows, k=40)]
     return rows + copies + renumbered + refiled
 

@@ -122,7 +122,8 @@ def plan_of(result) -> str:
 
 def _same(a, b, tolerance: float) -> bool:
     if isinstance(a, float) and isinstance(b, float | int):
-        return math.isclose(a, b, rel_tol=1e-11, abs_tol=tolerance) or math.isnan(a) and math.isnan(b)
+        both_nan = math.isnan(a) and math.isnan(b)
+        return both_nan or math.isclose(a, b, rel_tol=1e-11, abs_tol=tolerance)
     return a == b
 
 

@@ -25,12 +25,16 @@ def city(spark):
     rng = random.Random(0)
     places = [(1, *point) for point in ODD_POINTS if not is_located(*point)] + [(None, 45.0, 7.0)]
     for area, (_, count) in PRECINCTS.items():
-        places += sorted((area, 45 + rng.choice([0.01, rng.random() / 5]), 7.0) for _ in range(count))
+        places += sorted(
+            (area, 45 + rng.choice([0.01, rng.random() / 5]), 7.0) for _ in range(count)
+        )
     distances = {}
     for area, lat, lon in places:
         if area and is_located(lat, lon):
             distances.setdefault(PRECINCTS[area][0], []).append(lat)
-    stations = [(7.0, 45.0, area, division, None, area) for area, (division, _) in PRECINCTS.items()]
+    stations = [
+        (7.0, 45.0, area, division, None, area) for area, (division, _) in PRECINCTS.items()
+    ]
     return (
         frame(spark, places, {"area": "int", "lat": "double", "lon": "double"}),
         frame(spark, [*stations, (7.0, 99.0, 9, "NOWHERE", None, 1)], STATION),
@@ -64,7 +68,9 @@ def test_samples_have_the_exact_size_and_an_honest_error(city, any_limits):
 
 def test_stored_sketches_count_shared_points_once(spark):
     rng = random.Random(0)
-    cases = [(rng.randint(1, 2), rng.randint(2015, 2016), rng.randrange(30_000)) for _ in range(60_000)]
+    cases = [
+        (rng.randint(1, 2), rng.randint(2015, 2016), rng.randrange(30_000)) for _ in range(60_000)
+    ]
     cases += [(3, 2015, 5)] * 20_000
     rows = [
         {"area": area, "date_occ": date_text(f"{year}-01-01"), "lat": point / 1000, "lon": 1.0}
@@ -77,7 +83,9 @@ def test_stored_sketches_count_shared_points_once(spark):
     estimates = estimate_points(sketches).collect()
     assert len(estimates) == 5 + 3 + 2 + 1
     for row in estimates:
-        points = [p for area, year, p in cases if row.area in (area, None) and row.year in (year, None)]
+        points = [
+            p for area, year, p in cases if row.area in (area, None) and row.year in (year, None)
+        ]
         assert row.incidents_total == len(points)
         assert row.points_estimate == pytest.approx(len(set(points)), rel=0.05)
 

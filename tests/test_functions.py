@@ -83,7 +83,11 @@ def test_only_the_exact_form_of_a_date_is_valid(spark):
             "string",
             {"  1  elm St ": "1 ELM ST", "2  élan straße": "2 éLAN STRAßE", "a\t b": "A\t B"},
         ),
-        (text.column_name("value"), "string", {"AREA ": "area", "_Vict  Descent é": "vict_descent"}),
+        (
+            text.column_name("value"),
+            "string",
+            {"AREA ": "area", "_Vict  Descent é": "vict_descent"},
+        ),
         (text.quoted("it's a \\ {}"), "string", {"": "it's a \\ {}"}),
     ],
     ids=lambda value: "" if not isinstance(value, dict) else str(next(iter(value))),
@@ -96,7 +100,7 @@ def test_csv_lines_are_read_as_pythons_reader_reads_them(spark):
     schema = {"a": "string", "b": "int", "c": "string", "d": "double"}
     rng = random.Random(0)
     # Random scraps of made-up, mostly damaged lines.
-    scraps = ['"', '"', '""', ",", ",", ",", " ", "\t", "\\", "é", "#", "0", "7", "-", ".", "9" * 10]
+    scraps = [*'"",,, \t\\é#07-.', '""', "9" * 10]
     lines = ["".join(rng.choices(scraps, k=rng.randint(1, 11))) for _ in range(20_000)]
 
     def expected(line):
@@ -107,7 +111,9 @@ def test_csv_lines_are_read_as_pythons_reader_reads_them(spark):
 
     wanted = [expected(line) for line in lines]
     rows = frame(spark, [(line,) for line in lines], {"line": "string"})
-    picked = [text.to_type(csv.field_at("line", at), kind) for at, kind in enumerate(schema.values())]
+    picked = [
+        text.to_type(csv.field_at("line", at), kind) for at, kind in enumerate(schema.values())
+    ]
     assert rows_of(rows.selectExpr(f"inline(array({csv.record('line', schema)}))")) == wanted
     assert rows_of(rows.selectExpr(*picked)) == wanted
 
@@ -149,7 +155,9 @@ def test_distances_of_every_length_match_integrated_geodesics(spark):
     ends = list(zip(lat, lon, *geodesy.travel(lat, lon, azimuth, km), strict=True))
     assert distances(spark, ends) == pytest.approx(km, abs=2e-7)
 
-    near = frame(spark, [end for end, far in zip(ends, km > geo.LOCAL_KM, strict=True) if not far], ENDS)
+    near = frame(
+        spark, [end for end, far in zip(ends, km > geo.LOCAL_KM, strict=True) if not far], ENDS
+    )
     near = near.selectExpr(f"{geo.position()} AS p", f"{geo.position('y', 'x')} AS q")
     local = [row[0] for row in rows_of(near.selectExpr(geo.local_km("p", "q")))]
     assert local == pytest.approx(km[km <= geo.LOCAL_KM], abs=5e-8)

@@ -36,7 +36,13 @@ def test_loading_again_adds_nothing_and_a_corrected_file_clears_its_quarantine(s
         return SnapshotTable(spark, tmp_path / name).read().select(*columns)
 
     # The third line is damaged on purpose.
-    lines = [("a", 1, "head"), ("a", 2, line(1)), ("a", 3, ' 2,"cut'), ("b", 1, ""), ("b", 2, line(3))]
+    lines = [
+        ("a", 1, "head"),
+        ("a", 2, line(1)),
+        ("a", 3, ' 2,"cut'),
+        ("b", 1, ""),
+        ("b", 2, line(3)),
+    ]
     for _ in range(2):
         ledger = load_checked(frame(spark, lines, LINE), tmp_path)
         assert sum(row.lines_total for row in ledger.collect()) == len(lines)
@@ -68,7 +74,9 @@ def test_every_row_is_either_clean_or_quarantined_once(spark, tmp_path):
     periods = {"2010s": frame(spark, rows), "2020s": frame(spark, rows[:1])}
     validate(periods, frame(spark, [{"prec": 1}, {"prec": 1}], STATION), tmp_path)
 
-    clean, quarantine = (SnapshotTable(spark, tmp_path / name).read() for name in ("clean", "quarantine"))
+    clean, quarantine = (
+        SnapshotTable(spark, tmp_path / name).read() for name in ("clean", "quarantine")
+    )
     assert_same_rows(clean.select("source", "report_no"), [("2010s", 1)])
     assert_same_rows(
         quarantine.select("source", "report_no", "failed_rules"),
@@ -78,9 +86,24 @@ def test_every_row_is_either_clean_or_quarantined_once(spark, tmp_path):
 
 def test_exported_files_are_in_order_and_text_survives(spark, tmp_path):
     # Made-up addresses with everything that CSV can stumble over.
-    notes = ['a, "b"', "  padded ", "Ünï😀", "back\\slash\\", '"', "two\nlines", "a\r\nb\rc", "#", None]
+    notes = [
+        'a, "b"',
+        "  padded ",
+        "Ünï😀",
+        "back\\slash\\",
+        '"',
+        "two\nlines",
+        "a\r\nb\rc",
+        "#",
+        None,
+    ]
     rows = [
-        {"report_no": -number, "time_occ": number, "address": notes[number % len(notes)], "lat": 1e-4}
+        {
+            "report_no": -number,
+            "time_occ": number,
+            "address": notes[number % len(notes)],
+            "lat": 1e-4,
+        }
         for number in range(90)
     ]
     export_in_time_order(frame(spark, rows[::-1]), tmp_path / "export", files=4)

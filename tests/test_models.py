@@ -33,7 +33,9 @@ def test_the_stored_firearm_model_beats_the_offence_rates(spark, tmp_path):
     train_firearm_model(frame(spark, training), str(tmp_path))
     scores = sorted(score_firearm_use(frame(spark, scored + odd), str(tmp_path)).collect())
 
-    assert [row.is_firearm for row in scores[:3000]] == [row["weapon_used_cd"] == 102 for row in scored]
+    assert [row.is_firearm for row in scores[:3000]] == [
+        row["weapon_used_cd"] == 102 for row in scored
+    ]
     assert all(0 < row.probability < 1 for row in scores)
     assert scores[3001].probability == scores[3002].probability
 
@@ -61,7 +63,9 @@ def test_forecasts_beat_last_year_and_never_see_the_future(spark):
         for (area, year, month), count in counts.items()
         for _ in range(count)
     ]
-    table = frame(spark, [*rows, (70, "x", 0)], {"area": "int", "date_occ": "string", "known": "int"})
+    table = frame(
+        spark, [*rows, (70, "x", 0)], {"area": "int", "date_occ": "string", "known": "int"}
+    )
     forecasts = forecast_months(table).collect()
 
     expected = [(a, m, counts.get((a, 2023, m), 0)) for a in [*range(10), 50] for m in range(1, 13)]
@@ -75,7 +79,9 @@ def test_forecasts_beat_last_year_and_never_see_the_future(spark):
 
 
 def test_one_known_month_is_enough_for_a_forecast(spark):
-    forecasts = forecast_months(frame(spark, [{"area": 1, "date_occ": date_text("2022-12-01")}] * 5))
+    forecasts = forecast_months(
+        frame(spark, [{"area": 1, "date_occ": date_text("2022-12-01")}] * 5)
+    )
     assert_same_rows(forecasts, [(1, month, 0, 5.0) for month in range(1, 13)])
 
 
@@ -92,7 +98,9 @@ def test_hot_cells_catch_as_much_as_last_years_and_never_see_the_future(spark):
         for _ in range(count)
     ]
     rows += [(0.0, 0.0, date_text("2022-01-01"), 0), (45.0, 7.0, None, 0)]
-    table = frame(spark, rows, {"lat": "double", "lon": "double", "date_occ": "string", "known": "int"})
+    table = frame(
+        spark, rows, {"lat": "double", "lon": "double", "date_occ": "string", "known": "int"}
+    )
     cells = sorted(predict_cells(table).collect(), key=lambda row: (-row.score, row.cell_x))
 
     known = {cell for (cell, year), count in counts.items() if count and year < 2023}

@@ -92,7 +92,12 @@ def test_ordered_groups_equal_a_walk_through_each_group(spark, any_limits):
     rng = random.Random(0)
     keys = ["hot"] * 300 + [None] * 60 + ["same"] * 200 + list("abcabca")
     rows = [
-        (key, rng.choice([9, rng.randrange(40)]), row, None if key == "same" else rng.choice([1, None]))
+        (
+            key,
+            rng.choice([9, rng.randrange(40)]),
+            row,
+            None if key == "same" else rng.choice([1, None]),
+        )
         for row, key in enumerate(keys)
     ]
     expected = []
@@ -102,7 +107,9 @@ def test_ordered_groups_equal_a_walk_through_each_group(spark, any_limits):
         for place, row in enumerate(group):
             total = sum(earlier[2] for earlier in group[: place + 1])
             recent = sum(1 <= row[1] - other[1] <= 10 for other in group)
-            expected.append((row[2], total, group[place - 1][2] if place else None, recent, runs[place]))
+            expected.append(
+                (row[2], total, group[place - 1][2] if place else None, recent, runs[place])
+            )
 
     table = frame(spark, rows, {"key": "string", "day": "int", "id": "int", "state": "int"})
     groups = (
@@ -151,7 +158,9 @@ def test_components_of_long_paths_stars_and_loops(spark, any_limits):
     edges += [(2100, leaf) for leaf in range(2000, 2100)] * 2 + [(5000, 5000)]
     expected = [(node, -100) for node in range(-100, 201)]
     expected += [(node, 1000) for node in shuffled] + [(node, 2000) for node in range(2000, 2101)]
-    assert_same_rows(connected_components(frame(spark, edges, {"a": "bigint", "b": "bigint"})), expected)
+    assert_same_rows(
+        connected_components(frame(spark, edges, {"a": "bigint", "b": "bigint"})), expected
+    )
 
 
 @pytest.mark.parametrize(("degrees", "km"), [(0.01, 0.4), (1, 60), (25, 1500)])
@@ -171,7 +180,9 @@ def test_the_nearest_site_is_found_however_far_and_ties_go_to_the_smaller_label(
     points = [*scatter(rng, 15, 3), (45.0, 90.0)]
     sites = [(*place, number) for number, place in enumerate(scatter(rng, 5, 3) * 2)]
     apart = all_distances(points, sites)
-    expected = [(*point, int(row.argmin()), row.min()) for point, row in zip(points, apart, strict=True)]
+    expected = [
+        (*point, int(row.argmin()), row.min()) for point, row in zip(points, apart, strict=True)
+    ]
     found = with_nearest(frame(spark, points * 2, POINTS), frame(spark, sites, SITES), "site")
     assert_same_rows(found, expected * 2)
 
@@ -181,7 +192,9 @@ def test_the_nearest_site_is_found_in_and_around_a_crowd(spark):
     points = scatter(rng, 10, 0.0002) + scatter(rng, 10, 0.005)
     sites = [(*place, number) for number, place in enumerate(scatter(rng, 300, 0.0002))]
     apart = all_distances(points, sites)
-    expected = [(*point, int(row.argmin()), row.min()) for point, row in zip(points, apart, strict=True)]
+    expected = [
+        (*point, int(row.argmin()), row.min()) for point, row in zip(points, apart, strict=True)
+    ]
     found = nearest_within(frame(spark, points, POINTS), frame(spark, sites, SITES), "site", 0.3)
     assert_same_rows(found, [row for row in expected if row[-1] <= 0.3])
 

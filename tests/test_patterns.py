@@ -16,7 +16,9 @@ def test_an_often_copied_row_with_many_codes_gives_only_its_small_subsets(spark)
     codes = [f"{code:04d}" for code in range(25)]
     rows = [{"method_codes": "  ".join(codes[::-1] * 2), "weapon_used_cd": 15}] * 2
     rows += [{"method_codes": "a"}] * 397 + [{"method_codes": "a b"}, {"method_codes": " "}, {}]
-    expected = [(" ".join(some), size, 2, 2) for size in range(1, 5) for some in combinations(codes, size)]
+    expected = [
+        (" ".join(some), size, 2, 2) for size in range(1, 5) for some in combinations(codes, size)
+    ]
     assert_same_rows(find_method_sets(frame(spark, rows)), [*expected, ("a", 1, 398, 0)])
 
 
@@ -24,16 +26,25 @@ def test_an_often_copied_row_with_many_codes_gives_only_its_small_subsets(spark)
 def test_districts_with_the_same_peak_hour_form_a_cluster(spark, peaks):
     rng = random.Random(0)
     hours = {
-        district: [rng.choice([peaks[district % 4], rng.randrange(24)]) for _ in range(60 + district)]
+        district: [
+            rng.choice([peaks[district % 4], rng.randrange(24)]) for _ in range(60 + district)
+        ]
         for district in range(24)
     }
     rows = [(district, 100 * hour + 59) for district, listed in hours.items() for hour in listed]
     rows += [(99, 1200)] * 19 + [(99, 1260), (0, None), (0, 2400)] + [(None, 1200)] * 30
     table = frame(spark, rows, {"district_no": "int", "time_occ": "int"})
 
-    shares = np.array([np.bincount(listed, minlength=24) / len(listed) for listed in hours.values()])
+    shares = np.array(
+        [np.bincount(listed, minlength=24) / len(listed) for listed in hours.values()]
+    )
     expected = [
-        (no, len(hours[no]), no % 4 + 1, np.linalg.norm(shares[no] - shares[no % 4 :: 4].mean(axis=0)))
+        (
+            no,
+            len(hours[no]),
+            no % 4 + 1,
+            np.linalg.norm(shares[no] - shares[no % 4 :: 4].mean(axis=0)),
+        )
         for no in hours
     ]
     assert_same_rows(cluster_districts(table), expected)

@@ -116,7 +116,9 @@ def test_a_stopped_run_resumes_with_the_unfinished_report(spark, inputs, tmp_pat
     assert list((tmp_path / "stopped/day_parts").rglob("*.parquet"))
 
     del inputs["stations"], inputs["geocodes"]
-    resumed = {row.report: row for row in run_reports(spark, inputs, tmp_path / "stopped").collect()}
+    resumed = {
+        row.report: row for row in run_reports(spark, inputs, tmp_path / "stopped").collect()
+    }
     unbroken = run_reports(spark, inputs, tmp_path / "unbroken", ["day_parts"])
     assert [resumed["day_parts"]] == unbroken.collect()
     assert {SnapshotTable(spark, tmp_path / "stopped" / name).version for name in resumed} == {1}

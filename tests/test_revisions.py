@@ -56,4 +56,6 @@ def test_refreshed_counts_equal_a_fresh_count_however_often_they_are_refreshed(
     apply_revisions(table, revisions)
     fresh = open_monthly_counts(current_incidents(table), tmp_path / "fresh")
     columns = ["year_month", "area", "after_total"]
-    assert_same_rows(counts.read().where("after_total > 0").select(columns), fresh.read().select(columns))
+    assert_same_rows(
+        counts.read().where("after_total > 0").select(columns), fresh.read().select(columns)
+    )

@@ -26,7 +26,10 @@ def station_table(spark, places):
 
 def town(rng, count, lat=45.0, lon=7.0, degrees=0.1):
     return [
-        (round(lat + rng.uniform(-degrees, degrees), 3), round(lon + rng.uniform(-degrees, degrees), 3))
+        (
+            round(lat + rng.uniform(-degrees, degrees), 3),
+            round(lon + rng.uniform(-degrees, degrees), 3),
+        )
         for _ in range(count)
     ]
 
@@ -73,7 +76,9 @@ def test_median_sites_reach_the_least_mean_distance(spark):
 def test_relocated_stations_equal_ten_plain_iterations(spark):
     rng = random.Random(0)
     points = town(rng, 400) + [(45.05, 7.05)] * 200 + [(46.0, 7.0), (47.0, 7.0), *ODD_POINTS]
-    centres = np.array([(45.0, 7.0), (45.0, 7.0), (45.0813, 6.9207), (44.9511, 7.1003), (10.0, 10.0)])
+    centres = np.array(
+        [(45.0, 7.0), (45.0, 7.0), (45.0813, 6.9207), (44.9511, 7.1003), (10.0, 10.0)]
+    )
     stations = station_table(spark, [*centres, (95.0, 7.0)])
 
     scale = np.array([1, math.cos(math.radians(centres[:, 0].mean()))])
@@ -137,7 +142,13 @@ def test_precincts_become_even_and_stay_connected_and_near(spark):
     rng = random.Random(0)
     loads = {(row, column): rng.randint(3, 9) for row in range(12) for column in range(12)}
     stations = [(1.2, 1.1), (2.3, 5.6), (5.4, 2.7), (6.1, 6.3)]
-    odd_rows = [(0, 0.0, 0.0), (0, 45.0, 0.0), (None, 0.5, 7.0), (9998, None, None), (9999, 30.0, 30.0)]
+    odd_rows = [
+        (0, 0.0, 0.0),
+        (0, 45.0, 0.0),
+        (None, 0.5, 7.0),
+        (9998, None, None),
+        (9999, 30.0, 30.0),
+    ]
     plan, precincts = rebalanced(spark, loads, stations, odd_rows)
 
     assert len(plan) == len(loads) + 2
@@ -152,7 +163,9 @@ def test_precincts_become_even_and_stay_connected_and_near(spark):
     assert max(nearest.values()) > 3 * min(nearest.values())
     assert len(balanced) == 4 and max(balanced) < 1.15 * min(balanced)
 
-    least_km = sum(1.11 * min(math.dist(station, square) for station in stations) for square in loads)
+    least_km = sum(
+        1.11 * min(math.dist(station, square) for station in stations) for square in loads
+    )
     assert sum(plan[100 * row + column].distance_km for row, column in loads) < 1.25 * least_km
 
 

@@ -45,13 +45,18 @@ def test_parquet_files_are_combined_by_position(spark, tmp_path):
     pq.write_table(pa.table({"No ": [1], "Note": ["a"]}), tmp_path / "a")
     pq.write_table(pa.table({"note": [2], "number": ["b"], "more": [0]}), tmp_path / "b")
     pq.write_table(pa.table({"number": [3]}), tmp_path / "narrow")
-    assert_same_rows(read_parquet(spark, [tmp_path / "a", tmp_path / "b"], NOTES), [(1, "a"), (2, "b")])
+    assert_same_rows(
+        read_parquet(spark, [tmp_path / "a", tmp_path / "b"], NOTES), [(1, "a"), (2, "b")]
+    )
     with pytest.raises(ValueError, match="1 columns"):
         read_parquet(spark, tmp_path / "narrow", NOTES)
 
 
 def test_archived_lines_keep_their_numbers_across_splits(spark, tmp_path):
-    files = {"long.csv": [f"{number % 7},x" * (number % 3) for number in range(299)], "short.csv": ["h"]}
+    files = {
+        "long.csv": [f"{number % 7},x" * (number % 3) for number in range(299)],
+        "short.csv": ["h"],
+    }
     for name, lines in files.items():
         (tmp_path / name).write_text("\n".join(lines))
     with configured(spark, {"spark.sql.files.maxPartitionBytes": 200}):
@@ -101,7 +106,9 @@ def test_a_failed_write_leaves_the_old_table(spark, tmp_path):
         table.read()
     table.overwrite(spark.range(3))
     with pytest.raises(Exception, match="stopped"):
-        table.overwrite(spark.range(100).selectExpr("IF(id < 99, id, raise_error('stopped')) AS id"))
+        table.overwrite(
+            spark.range(100).selectExpr("IF(id < 99, id, raise_error('stopped')) AS id")
+        )
     assert_same_rows(SnapshotTable(spark, tmp_path).read(), [(0,), (1,), (2,)])
 
 

@@ -45,7 +45,7 @@ class Inbox:
 
 
 def forget_last_batch(checkpoint_dir):
-    """Leave the checkpoint as a stop just after the sink's write would, so the batch is repeated."""
+    """Leave the checkpoint as a stop just after the sink's write would: the batch is repeated."""
     last = max(int(path.name) for path in (checkpoint_dir / "commits").glob("[0-9]*"))
     for name in (f"{last}", f".{last}.crc"):
         (checkpoint_dir / "commits" / name).unlink(missing_ok=True)
@@ -89,16 +89,22 @@ def test_a_late_incident_joins_two_episodes(spark, tmp_path):
     inbox = Inbox(spark, tmp_path / "inbox", INCIDENT)
 
     def episodes_after(*days):
-        inbox.deliver([{"date_occ": date_text(f"2020-01-{day:02d}"), "lat": 1, "lon": 1} for day in days])
+        inbox.deliver(
+            [{"date_occ": date_text(f"2020-01-{day:02d}"), "lat": 1, "lon": 1} for day in days]
+        )
         drain(spark, track_episodes(inbox.stream, tmp_path / "table", tmp_path / "checkpoint", 10))
         table = SnapshotTable(spark, tmp_path / "table").read()
-        return sorted(rows_of(table.selectExpr("day(first_day)", "day(last_day)", "incidents_total")))
+        return sorted(
+            rows_of(table.selectExpr("day(first_day)", "day(last_day)", "incidents_total"))
+        )
 
     assert episodes_after(1, 15, 23) == [(1, 1, 1), (15, 15, 1), (23, 23, 1)]
     assert episodes_after(8, 8) == [(1, 15, 4), (23, 23, 1)]
 
 
-def test_revisions_in_any_order_and_a_repeated_batch_give_the_merged_table(spark, awkward_dir, tmp_path):
+def test_revisions_in_any_order_and_a_repeated_batch_give_the_merged_table(
+    spark, awkward_dir, tmp_path
+):
     open_current_table(load(spark, awkward_dir, "incidents_2020s"), tmp_path / "table")
     inbox = Inbox(spark, tmp_path / "inbox", REVISION, TABLES["incident_revisions"])
     while inbox.parts:
