@@ -49,6 +49,7 @@ UNION ALL SELECT '2020s', * FROM incidents_2020s)"""
 
 INCIDENTS = "$described($periods)"
 
+# The label of each descent code.
 DESCENT = """
 CASE WHEN vict_descent IS NOT NULL THEN CASE vict_descent
     WHEN 'A' THEN 'Other Asian' WHEN 'B' THEN 'Black' WHEN 'C' THEN 'Chinese'
@@ -56,8 +57,8 @@ CASE WHEN vict_descent IS NOT NULL THEN CASE vict_descent
     WHEN 'H' THEN 'Hispanic/Latin/Mexican' WHEN 'I' THEN 'American Indian/Alaskan Native'
     WHEN 'J' THEN 'Japanese' WHEN 'K' THEN 'Korean' WHEN 'L' THEN 'Laotian' WHEN 'O' THEN 'Other'
     WHEN 'P' THEN 'Pacific Islander' WHEN 'S' THEN 'Samoan' WHEN 'U' THEN 'Hawaiian'
-    WHEN 'V' THEN 'Vietnamese' WHEN 'W' THEN 'White' WHEN 'Z' THEN 'Asian Indian'
-    ELSE 'Unknown' END END"""
+    WHEN 'V' THEN 'Vietnamese' WHEN 'W' THEN 'White' WHEN 'X' THEN 'Unknown'
+    WHEN 'Z' THEN 'Asian Indian' ELSE 'Unknown' END END"""
 
 FIELDS = """
 list_transform(

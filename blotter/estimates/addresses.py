@@ -5,7 +5,8 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.functions.text import address_key, double
+from blotter.functions.sql import double
+from blotter.functions.text import address_key
 from blotter.operators.rows import sum_by
 from blotter.sources.tables import load_incidents
 from blotter.workspace import checkpoint

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from blotter.functions.text import quoted
+from blotter.functions.sql import quoted
 
 ROADWAY_PREMISES = 101
 FIREARM_PREFIX = "1"

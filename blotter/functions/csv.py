@@ -4,10 +4,11 @@ A field that starts with a quote may hold commas, and ``""`` for a quote. An unc
 the end of the line. Text after a closing quote, and a quote inside a plain field, are kept as text.
 
 Spark's ``from_csv`` reads some of these cases differently, and accepts other spellings of numbers.
-It is therefore given only *regular* lines; the few others are first rewritten into that form.
+It is therefore given only *regular* lines; the few others are split by a slower pattern.
 """
 
-from blotter.functions.text import DECIMAL_PATTERN, NUMBER_PATTERNS, to_type
+from blotter.functions.sql import bind
+from blotter.functions.text import DECIMAL_PATTERN, to_type
 from blotter.schemas import Schema, ddl
 
 _FIELD = r'(?>(?:"(?>[^"]*)(?>""[^"]*)*+"?)?[^,]*)'
@@ -57,30 +58,30 @@ def is_regular(line: str, schema: Schema) -> str:
 
 def record(line: str, schema: Schema) -> str:
     """The line as a struct. Missing, empty and unparsable fields are null; surplus ones are cut."""
-    numbers = " ".join(
-        f"WHEN '{kind}' THEN CAST({to_type('text', kind)} AS string)" for kind in NUMBER_PATTERNS
+    # from_csv gives these two characters a meaning of its own.
+    is_plain = rf"NOT contains({line}, '\u0000') AND NOT contains({line}, '\uffff')"
+    typed = ", ".join(
+        f"{to_type(f'get(texts, {place})', kind)} AS {name}"
+        for place, (name, kind) in enumerate(schema.items())
     )
-    field = f"""CASE kind {numbers} ELSE concat('"', replace(text, '"', '""'), '"') END"""
-    rewritten = f"array_join({_map_fields(line, schema, field)}, ',', '')"
-    regular = f"IF({is_regular(line, schema)}, {line}, {rewritten})"
-    return f"""from_csv({regular}, '{ddl(schema)}', map('escape', '"'))"""
+    return f"""
+        IF({is_plain} AND {is_regular(line, schema)},
+           from_csv({line}, '{ddl(schema)}', map('escape', '"')),
+           {bind("texts", _texts(line), f"struct({typed})")})"""
 
 
 def has_bad_number(line: str, schema: Schema) -> str:
     """Whether a number column holds a non-empty field that is no number of its type."""
-    tests = " ".join(
-        f"WHEN '{kind}' THEN text != '' AND {to_type('text', kind)} IS NULL"
-        for kind in NUMBER_PATTERNS
+    tests = " OR ".join(
+        f"get(texts, {place}) != '' AND {to_type(f'get(texts, {place})', kind)} IS NULL"
+        for place, kind in enumerate(schema.values())
+        if kind != "string"
     )
-    return f"(array_contains({_map_fields(line, schema, f'CASE kind {tests} END')}, true) IS TRUE)"
+    return bind("texts", _texts(line), f"({tests or 'false'}) IS TRUE")
 
 
-def _map_fields(line: str, schema: Schema, body: str) -> str:
-    """An array of ``body`` for each column; it can use the field's ``text`` and type ``kind``."""
-    fields = f"slice({raw_fields(line)}, 1, {len(schema)})"
-    texts = f"transform({fields}, field -> {unquoted('field')})"
-    kinds = ", ".join(f"'{kind}'" for kind in schema.values())
-    return f"zip_with({texts}, array({kinds}), (text, kind) -> {body})"
+def _texts(line: str) -> str:
+    return f"transform({raw_fields(line)}, field -> {unquoted('field')})"
 
 
 def _without_quotes(field: str) -> str:

@@ -6,7 +6,7 @@ once per row with ``position``; a pair of nearby rows then costs only arithmetic
 
 import math
 
-from blotter.functions.text import double
+from blotter.functions.sql import bind, double
 
 # The WGS-84 ellipsoid.
 EQUATOR_RADIUS_KM = 6378.137
@@ -147,11 +147,6 @@ def course(start: str, q: str) -> str:
     return f"IF({squared_chord(f'{start}.at', q)} > {_REGIONAL_SQUARED_KM}, {far}, {near})"
 
 
-def bind(name: str, value: str, body: str) -> str:
-    """``body`` with ``name`` standing for ``value``, which is evaluated only once."""
-    return f"transform(array({value}), {name} -> {body})[0]"
-
-
 def _regional_km(p: str, q: str) -> str:
     """A geodesic of up to 200 km, in closed form.
 

@@ -1,7 +1,5 @@
 """Numbers, amounts, postal codes and addresses read from untidy text."""
 
-import json
-
 INTEGER_PATTERN = r"[+-]?[0-9]+"
 DECIMAL_PATTERN = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)"
 NUMBER_PATTERNS = {"int": INTEGER_PATTERN, "bigint": INTEGER_PATTERN, "double": DECIMAL_PATTERN}
@@ -9,21 +7,6 @@ NUMBER_PATTERNS = {"int": INTEGER_PATTERN, "bigint": INTEGER_PATTERN, "double":
 _LOWER_CASE = "abcdefghijklmnopqrstuvwxyz"
 
 
-def quoted(text: str) -> str:
-    """``text`` as a SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def double(value: float) -> str:
-    """``value`` as a SQL double literal; Spark would read a bare ``0.5`` as a decimal."""
-    return f"{float(value)!r}D"
-
-
-def constant(value: object, kind: str) -> str:
-    """Nested lists and dicts as a SQL constant of type ``kind``, which Spark builds only once."""
-    return f"from_json({quoted(json.dumps(value))}, '{kind}')"
-
-
 def whole_match(text: str, pattern: str) -> str:
     """The text without its surrounding spaces if all of it matches ``pattern``, else null."""
     return rf"get(regexp_extract_all({text}, r'\A *({pattern}) *\z'), 0)"

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.concurrency import run_concurrently
 from blotter.functions import csv
 from blotter.functions.dates import matches_date_pattern
-from blotter.plans.concurrent import run_concurrently
 from blotter.schemas import INCIDENT, LINE
 from blotter.sources.line_archive import describe_files, with_headers
 from blotter.sources.readers import parse_records

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.plans.concurrent import run_concurrently
+from blotter.concurrency import run_concurrently
 from blotter.schemas import INCIDENT, Schema, ddl
 from blotter.sources.files import Location
 from blotter.sources.line_archive import restore_extracts

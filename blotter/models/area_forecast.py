@@ -9,7 +9,7 @@ over those of the whole city.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.functions.text import double
+from blotter.functions.sql import double
 from blotter.operators.rows import sum_by
 from blotter.sources.tables import load_incidents
 from blotter.trends.area_series import daily_counts

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.codes import day_part, is_firearm
 from blotter.functions.dates import hour_of
-from blotter.functions.text import double
+from blotter.functions.sql import double
 from blotter.operators.joins import drop_keys, lookup_join
 from blotter.operators.rows import count_by
 from blotter.sources.tables import load_periods

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.functions.text import double
+from blotter.functions.sql import double
 from blotter.operators.ordered import number_rows
 from blotter.operators.rows import CELL, count_by, dated, located, with_map_cell
 from blotter.sources.tables import load_incidents

@@ -9,7 +9,7 @@ so coarse ones decide only where no training point is near.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.functions.text import double
+from blotter.functions.sql import double
 from blotter.operators.joins import lookup_join
 from blotter.operators.rows import located, sum_by
 from blotter.postal.geocodes import point_zips

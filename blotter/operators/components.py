@@ -29,12 +29,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     # A node occurs at most once per task, which bounds this window.
     pieces = pieces.selectExpr("*", "min(component) OVER (PARTITION BY node) AS piece")
     merged = connected_components(pieces.select("piece", "component")).toDF("piece", "merged")
-    return checkpoint(
-        pieces.select("node", "piece")
-        .distinct()
-        .join(merged, "piece", "left")
-        .selectExpr("node", "coalesce(merged, piece) AS component")
-    )
+    nodes = lookup_join(pieces.select("node", "piece").distinct(), merged, ["piece"], "left")
+    return checkpoint(nodes.selectExpr("node", "coalesce(merged, piece) AS component"))
 
 
 def with_components(rows: DataFrame, edges: DataFrame) -> DataFrame:

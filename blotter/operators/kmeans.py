@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions.text import constant, double
+from blotter.functions.sql import constant, double
 
 Centre = Sequence[float]
 

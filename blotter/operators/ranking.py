@@ -6,7 +6,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions.text import double
+from blotter.functions.sql import double
 from blotter.operators.joins import lookup_join
 from blotter.operators.ordered import OrderedGroups
 from blotter.operators.rows import count_by

@@ -5,8 +5,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from blotter.concurrency import run_concurrently
 from blotter.operators.rows import union_all, union_tagged
-from blotter.plans.concurrent import run_concurrently
 from blotter.reports import busiest_months, day_parts, descent_by_income, station_distance
 from blotter.schemas import GEOCODE
 from blotter.sources.snapshots import SnapshotTable

@@ -1,5 +1,7 @@
 """Reports that were filed more than once under the same number."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,7 +78,7 @@ def reconcile_period_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _numbered(periods) -> DataFrame:
+def _numbered(periods: Sequence[DataFrame]) -> DataFrame:
     return union_all(
         period.selectExpr("*", f"{number} AS period_no") for number, period in enumerate(periods)
     )

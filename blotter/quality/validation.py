@@ -4,13 +4,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from blotter.concurrency import run_concurrently
 from blotter.functions.codes import DESCENT_LABELS
 from blotter.functions.dates import is_clock_time, year_of
 from blotter.functions.geo import is_located
-from blotter.functions.text import quoted
+from blotter.functions.sql import quoted
 from blotter.operators.joins import lookup_join
 from blotter.operators.rows import union_tagged
-from blotter.plans.concurrent import run_concurrently
 from blotter.sources.snapshots import SnapshotTable
 from blotter.sources.tables import load, load_periods
 from blotter.workspace import scratch_folder

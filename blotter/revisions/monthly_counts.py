@@ -22,17 +22,16 @@ def open_monthly_counts(incidents: DataFrame, path: str) -> SnapshotTable:
 
 
 def refresh_counts(table: SnapshotTable, incidents: DataFrame, revisions: DataFrame) -> None:
-    """Correct the counts for ``revisions``, the whole feed since ``incidents`` were counted.
+    """Correct the counts of ``incidents`` for more ``revisions``, which may be late or repeated.
 
     The rows of revised reports are taken out and the winning revisions put in; other reports are
-    not counted again. The correction replaces the previous one, so a refresh can be repeated.
+    not counted again. The winners so far are remembered beside the counts, and each correction
+    replaces the previous one. A refresh that is repeated, or stopped and run again, is harmless.
     """
-    removed = keep_keys(incidents, revisions, ["report_no"])
-    needed = ["report_no", "published_at", "revision_id", "change_kind", "date_occ", "area"]
-    winners = winning_revisions(revisions.select(*needed))
+    winners = _remember_winners(SnapshotTable(table.spark, f"{table.path}/winners"), revisions)
     entries = [
         _entries(table.read().where("before_total > 0"), "before_total", weight="before_total"),
-        _entries(_months(removed), "removed_total"),
+        _entries(_months(keep_keys(incidents, winners, ["report_no"])), "removed_total"),
         _entries(_months(winners.where(f"NOT {IS_DELETE}")), "added_total"),
     ]
     table.overwrite(_balance(entries))
@@ -46,6 +45,16 @@ def refresh_monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def _remember_winners(winners: SnapshotTable, revisions: DataFrame) -> DataFrame:
+    contenders = revisions.select(
+        "report_no", "published_at", "revision_id", "change_kind", "date_occ", "area"
+    )
+    if winners.exists():
+        contenders = contenders.union(winners.read())
+    winners.overwrite(winning_revisions(contenders))
+    return winners.read()
+
+
 def _months(rows: DataFrame) -> DataFrame:
     return rows.selectExpr(f"{year_month_of()} AS year_month", "area")
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.geo import position, squared_chord
-from blotter.functions.text import constant
+from blotter.functions.sql import constant
 from blotter.operators.components import with_components
 from blotter.operators.joins import lookup_join
 from blotter.operators.proximity import with_distance_km

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.codes import is_firearm
 from blotter.functions.geo import compass, course, latitude_of, longitude_of, moved, position
-from blotter.functions.text import double
+from blotter.functions.sql import double
 from blotter.operators.joins import Join, join_for
 from blotter.operators.rows import count_by, greatest_per_key, located
 from blotter.schemas import POINT

@@ -6,7 +6,7 @@ from statistics import fmean
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.functions.codes import is_firearm
-from blotter.functions.text import double
+from blotter.functions.sql import double
 from blotter.operators.kmeans import lloyd, with_nearest_centre
 from blotter.operators.rows import count_by, located
 from blotter.schemas import POINT

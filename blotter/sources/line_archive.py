@@ -65,7 +65,7 @@ def restore_files(lines: DataFrame, folder: str) -> dict[str, str]:
         .select("file_id", "raw_line")
         .write.partitionBy("file_id")
         .option("maxRecordsPerFile", 0)
-        .text(folder)
+        .text(folder, lineSep="\r\n")
     )
     listing = files.select("file_name", "file_id").collect()
     return {name: f"{folder}/file_id={file_id}" for name, file_id in sorted(listing)}

@@ -11,6 +11,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.concurrency import run_concurrently
 from blotter.functions import csv
 from blotter.functions.text import to_type
 from blotter.operators.joins import lookup_join
@@ -43,15 +44,17 @@ def read_parquet(
 ) -> DataFrame:
     """Parquet data sets as one table. One with fewer columns than ``schema`` is refused."""
     casts = [f"try_cast({name} AS {schema[name]}) AS {name}" for name in columns or schema]
-    parts = []
-    for path in _listed(paths):
+
+    def read(path: str) -> DataFrame:
         part = spark.read.parquet(path)
         surplus = len(part.columns) - len(schema)
         if surplus < 0:
             raise ValueError(f"{path} has {len(part.columns)} columns; expected {list(schema)}")
         names = [*schema, *(f"surplus_{place}" for place in range(surplus))]
-        parts.append(part.toDF(*names).selectExpr(*casts))
-    return union_all(parts)
+        return part.toDF(*names).selectExpr(*casts)
+
+    # Finding each data set's schema is a small Spark job of its own.
+    return union_all(run_concurrently(spark, read, _listed(paths)))
 
 
 def read_csv(
@@ -75,9 +78,9 @@ def read_record_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     """The ``raw_line`` of every line that is neither blank nor equal to its file's first line."""
     lines = read_split_lines(spark, paths)
     records = lines.select("file", "raw_line").where(f"NOT {csv.is_blank('raw_line')}")
-    records = lookup_join(
-        records, checkpoint(_headers(lines)), ["file"], "left_anti", condition="raw_line = header"
-    )
+    # The reader drops a byte order mark at the start of a file, but not before a repeated header.
+    is_header = r"raw_line = header OR raw_line = concat('\ufeff', header)"
+    records = lookup_join(records, checkpoint(_headers(lines)), ["file"], "left_anti", is_header)
     return records.select("raw_line")
 
 
@@ -100,9 +103,12 @@ def read_split_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     """Every ``raw_line`` with its ``file`` and the byte at which its ``split`` of the file starts.
 
     A task reads a split from top to bottom, so ``monotonically_increasing_id`` orders its lines.
+    Lines end in LF or CRLF. A stray CR is text; Spark's default would cut the record in two there.
     """
-    return spark.read.text(_listed(paths)).selectExpr(
-        "_metadata.file_path AS file", "_metadata.file_block_start AS split", "value AS raw_line"
+    return spark.read.text(_listed(paths), lineSep="\n").selectExpr(
+        "_metadata.file_path AS file",
+        "_metadata.file_block_start AS split",
+        r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS raw_line",
     )
 
 

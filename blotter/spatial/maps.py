@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.geo import CELLS_PER_DEGREE, LOCAL_KM, local_km, position
-from blotter.functions.text import double
+from blotter.functions.sql import double
 from blotter.operators.components import with_components
 from blotter.operators.joins import lookup_join
 from blotter.operators.proximity import SHORTEST_DEGREE_KM, longitude_reach

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.codes import is_firearm
 from blotter.functions.geo import is_within, position
-from blotter.functions.text import double
+from blotter.functions.sql import double
 from blotter.operators.components import with_components
 from blotter.operators.joins import lookup_join
 from blotter.operators.proximity import LONGEST_DEGREE_KM, Grid, join_within

@@ -97,7 +97,7 @@ def _incident(rng, points, first_day: date) -> dict:
         "district_no": mostly(rng.randint(101, 108), [None]),
         "severity": rng.choice([1, 2]),
         "offence_cd": mostly(rng.choice([110, 220]), [None, 330]),
-        "offence_desc": rng.choice(['THEFT, "PETTY"', "back\\slash", '"', "#1", "😀", "￮"]),
+        "offence_desc": rng.choice(['THEFT, "PETTY"', "back\\slash", '"', "#1", "😀", "\uffee"]),
         "method_codes": mostly(
             " ".join(rng.choices(["0100", "100", "0200", "0300", "0400", "0500", ""], k=5)),
             [None, "", "  ", " ".join(f"{code:04d}" for code in rng.sample(range(99), 9))],

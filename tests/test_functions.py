@@ -6,7 +6,7 @@ from datetime import date, datetime
 import numpy as np
 import pytest
 
-from blotter.functions import codes, csv, dates, geo, text
+from blotter.functions import codes, csv, dates, geo, sql, text
 from blotter.operators.proximity import with_distance_km
 from tests import awkward, geodesy
 from tests.support import frame, rows_of
@@ -88,7 +88,7 @@ def test_only_the_exact_form_of_a_date_is_valid(spark):
             "string",
             {"AREA ": "area", "_Vict  Descent é": "vict_descent"},
         ),
-        (text.quoted("it's a \\ {}"), "string", {"": "it's a \\ {}"}),
+        (sql.quoted("it's a \\ {}"), "string", {"": "it's a \\ {}"}),
     ],
     ids=lambda value: "" if not isinstance(value, dict) else str(next(iter(value))),
 )
@@ -100,7 +100,7 @@ def test_csv_lines_are_read_as_pythons_reader_reads_them(spark):
     schema = {"a": "string", "b": "int", "c": "string", "d": "double"}
     rng = random.Random(0)
     # Random scraps of made-up, mostly damaged lines.
-    scraps = [*'"",,, \t\\é#07-.', '""', "9" * 10]
+    scraps = [*'"",,, \t\\é\uffff\0#07-.', '""', "9" * 10]
     lines = ["".join(rng.choices(scraps, k=rng.randint(1, 11))) for _ in range(20_000)]
 
     def expected(line):

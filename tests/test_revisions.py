@@ -48,9 +48,9 @@ def test_a_merge_rewrites_only_the_buckets_that_it_touches(spark, incidents, rev
 def test_refreshed_counts_equal_a_fresh_count_however_often_they_are_refreshed(
     incidents, revisions, tmp_path
 ):
-    for feed in (revisions.where("revision_id < 500"), revisions, revisions):
+    for part in ("revision_id < 600", "revision_id > 400", "revision_id < 600"):
         counts = open_monthly_counts(incidents, tmp_path / "counts")
-        refresh_counts(counts, incidents, feed)
+        refresh_counts(counts, incidents, revisions.where(part))
 
     table = open_current_table(incidents, tmp_path / "current")
     apply_revisions(table, revisions)

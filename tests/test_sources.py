@@ -22,7 +22,8 @@ def test_csv_files_lose_only_their_own_headers_and_blank_lines(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes(b'No ,Note\r\n07,"x, ""y"""\r\n \t\r\nNo ,Note\r\nNO,NOTE\r\n')
     (tmp_path / "b.csv.gz").write_bytes(gzip.compress(b'NO,NOTE\n1\n\n2,"open, end\n3,a,surplus'))
     (tmp_path / "c.csv").write_bytes(b"")
-    expected = [(7, 'x, "y"'), (None, "NOTE"), (1, None), (2, "open, end"), (3, "a")]
+    (tmp_path / "d.csv").write_bytes("\ufeffno,note\n4,a\rb\n\ufeffno,note\n".encode())
+    expected = [(7, 'x, "y"'), (None, "NOTE"), (1, None), (2, "open, end"), (3, "a"), (4, "a\rb")]
     assert_same_rows(read_csv(spark, tmp_path, NOTES), expected)
 
 
