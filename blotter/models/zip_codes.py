@@ -2,16 +2,18 @@
 
 The model is a vote of nearby training points, weighted by closeness, that never pairs two points.
 Each training point spreads its vote over the four corners of its cell, in grids from 200 metres to
-the whole globe. A point to predict reads the votes at its own corners. Finer grids count far more,
-so coarse ones decide only where no training point is near.
+the whole globe, and each corner goes to the ZIP code with the most votes. A point to predict asks
+its own corners. Finer grids count far more, so coarse ones decide only where nothing is near.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.sql import double
 from blotter.operators.joins import lookup_join
-from blotter.operators.rows import located, sum_by
+from blotter.operators.rows import greatest_per_key, located, sum_by
 from blotter.postal.geocodes import point_zips
 from blotter.schemas import POINT
 from blotter.sources.tables import load
@@ -22,9 +24,6 @@ _GRID_DEGREES = (0.002, 0.005, 0.0125, 0.03, 0.1, 1, 360)
 # A grid's weight falls with this power of its cell size.
 _FALLOFF = 4
 
-# The model remembers this many ZIP codes per corner, which keeps coarse grids small.
-_CODES_PER_CORNER = 3
-
 _CORNER = ("degrees", "corner_y", "corner_x")
 
 # Every fifth strip of a thousandth of a degree of latitude is held out to measure accuracy.
@@ -32,25 +31,18 @@ IS_HELD_OUT = "floor(abs(lat) * 1000) % 5 = 0"
 
 
 def train_zip_model(points: DataFrame) -> DataFrame:
-    """The model as a table of ``votes`` per grid corner and ``zip_code``."""
-    votes = sum_by(_with_corners(points), [*_CORNER, "zip_code"], "closeness")
-    strongest = f"PARTITION BY {', '.join(_CORNER)} ORDER BY closeness DESC, zip_code"
-    return (
-        votes.selectExpr("*", f"row_number() OVER ({strongest}) AS place")
-        .where(f"place <= {_CODES_PER_CORNER}")
-        .selectExpr(*_CORNER, "zip_code", f"closeness / pow(degrees, {_FALLOFF}) AS votes")
+    """The model as a table: each grid corner's winning ``zip_code`` and its ``votes``."""
+    ballots = _with_corners(points).selectExpr(
+        "*", f"closeness / pow(degrees, {_FALLOFF}) AS votes"
     )
+    return _winners(ballots, _CORNER)
 
 
 def with_predicted_zip(points: DataFrame, model: DataFrame) -> DataFrame:
     """Add ``predicted_zip`` to distinct located points; null only if the model is empty."""
-    ballots = lookup_join(_with_corners(points), model, _CORNER, "left")
-    tallies = ballots.groupBy(*points.columns, "zip_code").agg(
-        F.expr("sum(closeness * votes) AS votes")
-    )
-    return tallies.groupBy(*points.columns).agg(
-        F.expr("-max(struct(votes, -zip_code AS code)).code AS predicted_zip")
-    )
+    corners = lookup_join(_with_corners(points), model, _CORNER, "left")
+    winners = _winners(corners.withColumn("votes", F.expr("closeness * votes")), points.columns)
+    return winners.selectExpr(*points.columns, "zip_code AS predicted_zip")
 
 
 def fill_zip_codes(geocodes: DataFrame) -> DataFrame:
@@ -66,6 +58,11 @@ def predict_zip_from_point(spark: SparkSession, data_dir: str) -> DataFrame:
     return fill_zip_codes(load(spark, data_dir, "geocodes"))
 
 
+def _winners(ballots: DataFrame, keys: Sequence[str]) -> DataFrame:
+    tallies = sum_by(ballots, [*keys, "zip_code"], "votes")
+    return greatest_per_key(tallies, keys, ["votes", "-zip_code"])
+
+
 def _with_corners(points: DataFrame) -> DataFrame:
     """Each point at the four corners of its cell in every grid, with its bilinear ``closeness``."""
     return (

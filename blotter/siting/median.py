@@ -9,7 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.codes import is_firearm
-from blotter.functions.geo import compass, course, latitude_of, longitude_of, moved, position
+from blotter.functions.geo import (
+    EQUATOR_RADIUS_KM,
+    compass,
+    course,
+    latitude_of,
+    longitude_of,
+    moved,
+    position,
+)
 from blotter.functions.sql import double
 from blotter.operators.joins import Join, join_for
 from blotter.operators.rows import count_by, greatest_per_key, located
@@ -18,6 +26,7 @@ from blotter.sources.tables import load_incidents
 from blotter.workspace import checkpoint
 
 _MOST_PASSES = 200
+_TRIALS_PER_PASS = 6
 
 # A point nearer than this lies on the site, where its distance has no slope.
 _ON_SITE_KM = double(1e-7)
@@ -34,7 +43,7 @@ def find_median_sites(incidents: DataFrame, tolerance_km: float = 0.001) -> Data
     places = count_by(located(incidents).where("area IS NOT NULL"), ["area", *POINT], "weight")
     points = checkpoint(places.selectExpr("area", "weight", f"{position()} AS point_at"))
     trials = checkpoint(_first_trials(points))
-    join = join_for(trials, copies=3)
+    join = join_for(trials, copies=_TRIALS_PER_PASS)
     best = checkpoint(_best(_measure(points, trials, join)))
 
     # The optimum lies within twice the mean distance, and the slope only flattens on the way.
@@ -55,46 +64,45 @@ def precinct_median_sites(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _first_trials(points: DataFrame) -> DataFrame:
-    """Each precinct's centre of mass and its busiest point."""
+    """The centre of mass and the busiest point of a precinct in each eighth of the globe.
+
+    Points on different continents can make several local optima, so each part gets a start.
+    """
+    octant = "IF(point_at.x > 0, 4, 0) + IF(point_at.y > 0, 2, 0) + IF(point_at.z > 0, 1, 0)"
     centre = ", ".join(f"sum(weight * point_at.{axis}) AS {axis}" for axis in "xyz")
-    starts = f"array(struct({centre}), max(struct(weight, point_at)).point_at) AS targets"
-    areas = points.groupBy("area").agg(F.expr(starts))
-    return _as_sites(
-        areas.selectExpr(
-            "area", "double('inf') AS previous_km", "posexplode(targets) AS (trial_no, target)"
-        )
+    parts = points.groupBy("area", F.expr(f"{octant} AS octant")).agg(
+        F.expr(f"struct({centre}) AS centre"),
+        F.expr("max(struct(weight, point_at)).point_at AS busiest"),
     )
+    starts = "stack(2, octant, centre, octant + 8, busiest) AS (trial_no, target)"
+    return _as_sites(parts.selectExpr("area", "double('inf') AS previous_km", starts))
 
 
 def _next_trials(best: DataFrame) -> DataFrame:
     """Sites to try next, from the slope and curvature at the best one so far.
 
-    Weiszfeld's step, as amended by Vardi and Zhang, always gains but may creep. Newton's step is
-    fast where the distance is smooth, and Cauchy's where the site must leave a point. The point
-    that pulls hardest is tried as it is, since the optimum often lies exactly on one.
+    Weiszfeld's step, as amended by Vardi and Zhang, always gains but may creep. Cauchy's is fast
+    where the site must leave a point, and Newton's, whole or in part, where the distance is smooth.
+    The point that pulls hardest is tried as it is, since the optimum often lies exactly on one.
     """
     cauchy = """(pow(down_east, 2) + pow(down_north, 2)) / (
         pow(down_east, 2) * xx + 2 * down_east * down_north * xy + pow(down_north, 2) * yy)"""
-    steps = f"""stack(6,
-        1, down_east, down_north, 1 / stiffness,
-        2, down_east, down_north, 8 / stiffness,
-        3, down_east, down_north, {cauchy},
-        4, newton_east, newton_north, 1D,
-        5, newton_east, newton_north, 0.25D,
-        6, NULL, NULL, NULL) AS (trial_no, east, north, stride)"""
-    target = moved("site", "east * stride", "north * stride")
+    newton = "least(previous_km / hypot(newton_east, newton_north), 1)"
+    steps = f"""stack({_TRIALS_PER_PASS},
+        1, NULL, down_east, down_north, 1 / stiffness,
+        2, NULL, down_east, down_north, least({cauchy}, previous_km / hypot(down_east, down_north)),
+        3, NULL, newton_east, newton_north, {newton},
+        4, NULL, newton_east, newton_north, {newton} / 4,
+        5, NULL, newton_east, newton_north, {newton} / 32,
+        6, strongest_at, NULL, NULL, NULL) AS (trial_no, point_at, east, north, stride)"""
+    target = f"coalesce(point_at, {moved('site', 'east * stride', 'north * stride')})"
     trials = (
         best.selectExpr(
-            "area",
+            "* EXCEPT (trial_no, previous_km)",
             "mean_km AS previous_km",
-            "stiffness",
-            "strongest_at",
             f"{compass('site_lat', 'site_lon')} AS site",
             f"pull_east * {_NET_PULL} / hypot(pull_east, pull_north) AS down_east",
             f"pull_north * {_NET_PULL} / hypot(pull_east, pull_north) AS down_north",
-            f"bend_east + stiffness * {_RIDGE} AS xx",
-            "bend_cross AS xy",
-            f"stiffness - bend_east + stiffness * {_RIDGE} AS yy",
         )
         .selectExpr(
             "*",
@@ -102,8 +110,7 @@ def _next_trials(best: DataFrame) -> DataFrame:
             "(xx * down_north - xy * down_east) / (xx * yy - xy * xy) AS newton_north",
         )
         .selectExpr("*", steps)
-        .withColumn("stride", F.expr("least(stride, previous_km / hypot(east, north))"))
-        .selectExpr("*", f"IF(east IS NULL, strongest_at, {target}) AS target")
+        .selectExpr("*", f"{target} AS target")
     )
     return _as_sites(trials)
 
@@ -115,13 +122,16 @@ def _as_sites(trials: DataFrame) -> DataFrame:
 
 
 def _measure(points: DataFrame, trials: DataFrame, join: Join) -> DataFrame:
-    """The mean distance at each trial site, with its first and second derivatives."""
+    """The mean distance at each trial site, with its slope (``pull``) and its curvature."""
     strongest = ", ".join(f"max_by(point_at.{axis}, tension) AS {axis}" for axis in "xyz")
+    # On a globe, circles around a point straighten out towards a quarter of the way around.
+    angle = f"greatest(way.km / {double(EQUATOR_RADIUS_KM)}, 1e-9D)"
     trial = ["area", "trial_no", "previous_km", "site_lat", "site_lon"]
     return (
         join(points, trials, ["area"])
         .selectExpr(*trial, "weight", "point_at", f"{course('site', 'point_at')} AS way")
         .selectExpr("*", f"IF(way.km > {_ON_SITE_KM}, weight / way.km, 0) AS tension")
+        .selectExpr("*", f"tension * greatest({angle} / tan({angle}), 0) AS bend")
         .groupBy(*trial)
         .agg(
             F.expr("sum(weight) AS incidents_total"),
@@ -130,8 +140,9 @@ def _measure(points: DataFrame, trials: DataFrame, join: Join) -> DataFrame:
             F.expr("sum(tension * way.km * way.east) AS pull_east"),
             F.expr("sum(tension * way.km * way.north) AS pull_north"),
             F.expr("sum(tension) AS stiffness"),
-            F.expr("sum(tension * (1 - way.east * way.east)) AS bend_east"),
-            F.expr("-sum(tension * way.east * way.north) AS bend_cross"),
+            F.expr(f"sum(bend * way.north * way.north + tension * {_RIDGE}) AS xx"),
+            F.expr("-sum(bend * way.east * way.north) AS xy"),
+            F.expr(f"sum(bend * way.east * way.east + tension * {_RIDGE}) AS yy"),
             F.expr(f"struct({strongest}) AS strongest_at"),
         )
     )

@@ -61,6 +61,7 @@ def test_median_sites_reach_the_least_mean_distance(spark):
         [(-16.5, 179.99), (-16.52, -179.98), (-16.47, -179.99), (-16.55, 179.9)],
         [(89.9, 0.0), (89.8, 120.0), (89.85, -120.0)],
         [(0.0, 7.0), (45.0, 0.0), (30.0, 70.0)],
+        town(rng, 20, lat=31, lon=-131) + [(-31.0, 131.0)] * 20 + [(31.0, 0.0)],
     ]
     rows = [(area, *point) for area, points in enumerate(areas) for point in points]
     rows += [(0, *point) for point in ODD_POINTS if not is_located(*point)] + [(None, 1.0, 1.0)]
