@@ -26,9 +26,10 @@ def export_in_time_order(incidents: DataFrame, path: str, files: int | None = No
     """Write the incidents to a new folder, sorted by day, time and report number, nulls first.
 
     ``row_no`` numbers the rows from 1, and the files in name order hold them in that order. By
-    default there is one file per shuffle partition.
+    default Spark chooses the number of files.
     """
-    files = min(files or SHUFFLE_PARTITIONS.value(incidents.sparkSession), _MOST_FILES)
+    if (files or SHUFFLE_PARTITIONS.value(incidents.sparkSession)) > _MOST_FILES:
+        files = _MOST_FILES
     rows = incidents.selectExpr("*", f"{day_of()} AS occurred_on")
     numbered = number_rows(rows, ["occurred_on", "time_occ", "report_no"], "row_no", files)
     numbered.select(*EXPORTED).write.options(**_CSV_OPTIONS, maxRecordsPerFile=0).csv(str(path))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.dates import timestamp_of
-from blotter.operators.joins import join_for, lookup_join
+from blotter.operators.joins import fits_broadcast, lookup_join
 from blotter.operators.rows import count_by, greatest_per_key, union_all
 from blotter.sources.tables import load_periods
 from blotter.workspace import checkpoint
@@ -16,20 +16,21 @@ def latest_filings(*periods: DataFrame) -> DataFrame:
     """One row per report, with its number of ``filings``, from period tables given oldest first.
 
     The latest ``date_rptd`` wins, then the later period, then the greater row. Few reports are
-    filed twice, so they are found from the report numbers alone, and only their rows are compared.
+    filed twice. If their numbers can be broadcast, all other rows pass without a shuffle.
     """
+
+    def latest(rows: DataFrame) -> DataFrame:
+        order = [timestamp_of("date_rptd"), "period_no"]
+        return greatest_per_key(rows, ["report_no"], order, count_as="filings").drop("period_no")
+
     filings = _numbered(periods)
     counts = count_by(filings, ["report_no"], "filings")
     refiled = checkpoint(counts.where("filings > 1").select("report_no"))
-    join = join_for(refiled)
-    latest = greatest_per_key(
-        join(filings, refiled, ["report_no"], "left_semi"),
-        ["report_no"],
-        order=[timestamp_of("date_rptd"), "period_no"],
-        count_as="filings",
-    )
-    single = join(filings, refiled, ["report_no"], "left_anti")
-    return latest.union(single.selectExpr("*", "1L AS filings")).drop("period_no")
+    if not fits_broadcast(refiled):
+        return latest(filings)
+    several = filings.join(F.broadcast(refiled), "report_no", "left_semi")
+    single = filings.join(F.broadcast(refiled), "report_no", "left_anti")
+    return latest(several).union(single.selectExpr("* EXCEPT (period_no)", "1L AS filings"))
 
 
 def reconcile(older: DataFrame, newer: DataFrame) -> DataFrame:

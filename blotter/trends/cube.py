@@ -24,14 +24,21 @@ def build_cube(incidents: DataFrame) -> DataFrame:
     """
     filings = count_by(incidents, ["report_no"], "filings").where("filings > 1")
     refiled = checkpoint(filings.selectExpr("report_no", "report_no AS refiled_no"))
+    facts = incidents.selectExpr(
+        "report_no",
+        f"{year_of()} AS year",
+        "area",
+        f"{day_part()} AS day_part",
+        f"{is_firearm()} AS is_firearm",
+        f"premis_cd = {ROADWAY_PREMISES} AS is_roadway",
+    )
     cells = (
-        lookup_join(incidents, refiled, ["report_no"], "left")
-        .selectExpr("*", f"{year_of()} AS year", f"{day_part()} AS day_part")
+        lookup_join(facts, refiled, ["report_no"], "left")
         .groupBy(*_DIMENSIONS, "refiled_no")
         .agg(
             F.expr("count(*) AS incidents"),
-            F.expr(f"count_if({is_firearm()}) AS firearm"),
-            F.expr(f"count_if(premis_cd = {ROADWAY_PREMISES}) AS roadway"),
+            F.expr("count_if(is_firearm) AS firearm"),
+            F.expr("count_if(is_roadway) AS roadway"),
         )
     )
     reports = "sum(IF(refiled_no IS NULL, incidents, 0)) + count(DISTINCT refiled_no)"

@@ -4,6 +4,7 @@ import csv
 
 import pytest
 
+from blotter import cli
 from blotter.ingest.checked import load_checked
 from blotter.ingest.convert import convert_files
 from blotter.ingest.export import EXPORTED, export_in_time_order, read_export
@@ -119,3 +120,17 @@ def test_exported_files_are_in_order_and_text_survives(spark, tmp_path):
     assert numbers == list(range(1, 91))
     expected = frame(spark, [row | {"row_no": no} for no, row in enumerate(rows, 1)], EXPORTED)
     assert_same_rows(read_export(spark, tmp_path / "export"), expected)
+
+
+def test_the_command_line_converts_loads_and_infers(spark, tmp_path, capsys):
+    extract = tmp_path / "extract.csv"
+    extract.write_text(f"Report No,Date Rptd\n{line(2**40)}\nshort\n")
+    cli.main(["convert", "--file", str(extract), str(tmp_path / "converted")])
+    cli.main(["load", str(tmp_path / "loaded"), str(extract)])
+    cli.main(["infer", str(extract)])
+
+    assert spark.read.parquet(str(tmp_path / "converted")).count() == 2
+    accepted = SnapshotTable(spark, tmp_path / "loaded/accepted").read()
+    assert rows_of(accepted.select("line_no", "report_no")) == [(2, 2**40)]
+    printed = capsys.readouterr().out
+    assert "bad_width" in printed and "date_rptd" in printed
