@@ -11,6 +11,9 @@ def run_concurrently[Item, Result](
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_once: int = 8
 ) -> list[Result]:
     """``action`` for each item, under the caller's job group. The first failure is raised."""
+    items = list(items)
+    if len(items) == 1:
+        return [action(items[0])]
     with ThreadPoolExecutor(at_once) as pool:
         runs = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [run.result() for run in runs]

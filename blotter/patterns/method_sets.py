@@ -22,9 +22,9 @@ def find_method_sets(incidents: DataFrame, one_in: int = 200, largest_set: int =
     coded = incidents.where("trim(method_codes) != ''").selectExpr(
         "method_codes", "1 AS incidents_total", f"IF({is_firearm()}, 1, 0) AS firearm_total"
     )
-    baskets = checkpoint(
-        sum_by(coded, ["method_codes"], *_TOTALS).selectExpr(f"{method_set()} AS codes", *_TOTALS)
-    )
+    # Equal texts are merged before they are split, and equal sets before they are expanded.
+    texts = sum_by(coded, ["method_codes"], *_TOTALS)
+    baskets = checkpoint(sum_by(texts, [f"{method_set()} AS codes"], *_TOTALS))
     [(coded_total,)] = baskets.selectExpr("coalesce(sum(incidents_total), 0)").collect()
 
     # A set inside a basket, and how far along the basket's sorted codes it ends.

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.dates import is_clock_time, minute_number
-from blotter.operators.joins import equi_join, lookup_join
+from blotter.operators.joins import equi_join, join_for, lookup_join
 from blotter.operators.ordered import OrderedGroups
 from blotter.operators.rows import dated, located
 from blotter.sources.tables import load_incidents
@@ -75,7 +75,7 @@ def _family_links(entries: DataFrame, members: DataFrame, minutes: int) -> DataF
     families = members.groupBy("family").agg(
         F.expr("min(report_no) AS report_no"), F.expr("count(*) AS size")
     )
-    marks = families.join(entries, "report_no")
+    marks = join_for(members, copies=2)(entries, families, ["report_no"])
     earliest, latest = (_slot(f"moment {sign} {minutes}", minutes) for sign in "-+")
     slots = f"sequence({earliest}, {latest})"
     hosts = marks.selectExpr(
@@ -94,12 +94,7 @@ def _family_links(entries: DataFrame, members: DataFrame, minutes: int) -> DataF
             AND (size < host_size OR (size = host_size AND report_no <= host_first))""",
         null_safe=True,
     )
-    links = pairs.select("family", "report_no", "host", "host_first").distinct()
-    # The smallest number that a family's members can match among the host and its guests.
-    first = "IF(family = host, min(report_no) OVER (PARTITION BY host), host_first)"
-    return links.selectExpr(
-        "family", "host_first", "family = host AS is_host", f"{first} AS first_report_no"
-    )
+    return pairs.select("family", "report_no", "size", "host", "host_first").distinct()
 
 
 def _count_smaller_matches(members: DataFrame, links: DataFrame) -> DataFrame:
@@ -108,14 +103,23 @@ def _count_smaller_matches(members: DataFrame, links: DataFrame) -> DataFrame:
     A host's member matches everyone before it; a guest's member matches the host's members before
     it. Only the smaller family of a pair is ever copied.
     """
-    lined_up = (
-        OrderedGroups(lookup_join(members, links, ["family"]), ["host_first"], ["report_no"])
+    # A link names its family's first report, so a family of one needs no join, even if it is
+    # linked to a third of all others.
+    larger = links.where("size > 1").drop("report_no")
+    seats = links.where("size = 1").unionByName(lookup_join(members, larger, ["family"]))
+    totals = (
+        OrderedGroups(seats, ["host_first"], ["report_no"])
         .add_running_total("1", "everyone")
-        .add_running_total("IF(is_host, 1, 0)", "hosts")
+        .add_running_total("IF(family = host, 1, 0)", "hosts")
         .rows()
+        .groupBy("report_no", "family")
+        .agg(F.expr("sum(IF(family = host, everyone - 1, hosts)) AS matches_total"))
+        .where("matches_total > 0")
     )
-    totals = lined_up.groupBy("report_no").agg(
-        F.expr("min(first_report_no) AS first_report_no"),
-        F.expr("sum(IF(is_host, everyone - 1, hosts)) AS matches_total"),
+    smallest = (
+        links.selectExpr("stack(2, family, host_first, host, report_no) AS (family, matched)")
+        .groupBy("family")
+        .agg(F.expr("min(matched) AS first_report_no"))
     )
-    return totals.where("matches_total > 0")
+    matches = lookup_join(totals, smallest, ["family"], sized_by=members)
+    return matches.select("report_no", "first_report_no", "matches_total")

@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from blotter.concurrency import run_concurrently
 from blotter.functions.codes import DESCENT_LABELS
@@ -10,10 +11,10 @@ from blotter.functions.dates import is_clock_time, year_of
 from blotter.functions.geo import is_located
 from blotter.functions.sql import quoted
 from blotter.operators.joins import lookup_join
-from blotter.operators.rows import union_tagged
+from blotter.operators.rows import count_by, union_tagged
 from blotter.sources.snapshots import SnapshotTable
 from blotter.sources.tables import load, load_periods
-from blotter.workspace import scratch_folder
+from blotter.workspace import scratch_folder, small_frame
 
 # The first and last year that each period file should hold.
 PERIOD_YEARS = {"2010s": (2010, 2019), "2020s": (2020, 9999)}
@@ -62,16 +63,17 @@ def validate(periods: Mapping[str, DataFrame], stations: DataFrame, output_dir:
     run_concurrently(spark, lambda table: table.overwrite(outputs[table]), outputs)
 
     written = quarantine.read().unionByName(clean.read(), allowMissingColumns=True)
-    counts = ", ".join(
-        f"'{rule}', count_if(array_contains(failed_rules, '{rule}'))" for rule in RULES
+    outcomes = count_by(written, ["source", "failed_rules"], "rows_total")
+    no_rows = small_frame(spark, [(period, [], 0) for period in periods], dict(outcomes.dtypes))
+    return (
+        outcomes.union(no_rows)
+        .selectExpr("*", f"explode(array({', '.join(map(quoted, RULES))})) AS rule")
+        .groupBy("source", "rule")
+        .agg(
+            F.expr("sum(rows_total) AS rows_checked"),
+            F.expr("sum(IF(array_contains(failed_rules, rule), rows_total, 0)) AS rows_failed"),
+        )
     )
-    totals = {
-        period: written.where(f"source = {quoted(period)}")
-        .selectExpr("count(*) AS rows_checked", f"map({counts}) AS failures")
-        .selectExpr("rows_checked", "explode(failures) AS (rule, rows_failed)")
-        for period in periods
-    }
-    return union_tagged(totals).select("source", "rule", "rows_checked", "rows_failed")
 
 
 def validate_incidents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,9 +69,9 @@ def busiest_months_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def busiest_months_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """The busiest-months report as SQL steps, on the period files and on the CSV extracts."""
-    sources = {"parquet": period_paths(data_dir), "csv": restore_extracts(spark, data_dir).values()}
+    sources = {"csv": restore_extracts(spark, data_dir).values(), "parquet": period_paths(data_dir)}
     results = {}
     for file_format, paths in sources.items():
         incidents = read_table(spark, paths, INCIDENT, file_format, COLUMNS)
         results[file_format] = run_sql_steps(spark, {"incidents": incidents}, SQL_STEPS)
-    return union_tagged(results).orderBy("source", "year", "ranking", "month")
+    return union_tagged(results)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.concurrency import run_concurrently
 from blotter.functions.codes import descent_label
 from blotter.functions.dates import is_date_text
 from blotter.operators.rows import sum_by
@@ -52,13 +53,13 @@ def descent_by_income_from_files(
     k: int = 3,
 ) -> DataFrame:
     """The report over files in ``parquet`` or ``csv`` format."""
-    return count_descent_by_income(
-        read_table(spark, incident_paths, INCIDENT, file_format, COLUMNS),
-        read_table(spark, geocode_paths, GEOCODE, file_format),
-        read_table(spark, income_paths, ZIP_INCOME, file_format),
-        year,
-        k,
-    )
+    inputs = [
+        (incident_paths, INCIDENT, file_format, COLUMNS),
+        (geocode_paths, GEOCODE, file_format),
+        (income_paths, ZIP_INCOME, file_format),
+    ]
+    tables = run_concurrently(spark, lambda source: read_table(spark, *source), inputs)
+    return count_descent_by_income(*tables, year, k)
 
 
 def descent_by_income(spark: SparkSession, data_dir: str) -> DataFrame:

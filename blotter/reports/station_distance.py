@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.codes import is_firearm
 from blotter.functions.geo import is_off_origin
-from blotter.operators.joins import Join, lookup_join, shuffle_join
+from blotter.operators.joins import Join, join_for, lookup_join, shuffle_join
 from blotter.operators.rows import count_by, greatest_per_key
 from blotter.schemas import INCIDENT, POINT, STATION
 from blotter.sources.line_archive import restore_extracts
@@ -50,10 +50,14 @@ def distance_by_precinct(incidents: DataFrame, stations: DataFrame, one_station:
     Otherwise an incident counts for every station of its precinct, which is named after the first
     of their names; neither table then has to be small.
     """
+    points = _firearm_points(incidents)
     if one_station:
-        stations = greatest_per_key(stations, ["prec"], ["fid"])
-    points = checkpoint(count_by(_firearm_points(incidents), ["area", *POINT], "weight"))
-    pairs = pair_with_stations(points, stations, join=lookup_join if one_station else shuffle_join)
+        chosen = greatest_per_key(stations, ["prec"], ["fid"])
+        pairs = pair_with_stations(points, chosen, join=join_for(stations))
+        pairs = pairs.withColumn("weight", F.lit(1))
+    else:
+        points = checkpoint(count_by(points, points.columns, "weight"))
+        pairs = pair_with_stations(points, stations, join=shuffle_join)
     mean = "sum(weight * distance_km) / sum(weight) FILTER (WHERE distance_km IS NOT NULL)"
     totals = pairs.groupBy(F.expr("area AS prec")).agg(
         F.expr("min(division) AS division"),

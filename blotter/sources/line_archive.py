@@ -67,6 +67,7 @@ def restore_files(lines: DataFrame, folder: str) -> dict[str, str]:
         .option("maxRecordsPerFile", 0)
         .text(folder, lineSep="\r\n")
     )
+    # One row per file, as in the file listing that Spark itself keeps for any read.
     listing = files.select("file_name", "file_id").collect()
     return {name: f"{folder}/file_id={file_id}" for name, file_id in sorted(listing)}
 

@@ -21,23 +21,32 @@ def swarm(spark):
     )
 
 
-def test_one_incident_under_very_many_numbers_each_filed_twice(spark):
-    copies = spark.range(CROWD).selectExpr(
-        "id AS report_no",
+def filings(spark, report_no: str, time_occ: str, offence_cd: str):
+    return spark.range(CROWD).selectExpr(
+        f"{report_no} AS report_no",
         "'03/01/2015 12:00:00 AM' AS date_occ",
-        "explode(array(1200, 1220)) AS time_occ",
+        f"{time_occ} AS time_occ",
         "45D AS lat",
         "7D AS lon",
-        "1 AS offence_cd",
+        f"{offence_cd} AS offence_cd",
         "30 AS vict_age",
         "'F' AS vict_sex",
         "string(NULL) AS vict_descent",
     )
+
+
+def test_one_incident_under_very_many_numbers_each_filed_twice(spark):
+    duplicates = find_duplicate_reports(filings(spark, "id", "explode(array(1200, 1220))", "1"))
     is_right = "first_report_no = 0 AND matches_total = report_no"
-    summary = find_duplicate_reports(copies).selectExpr("count(*)", f"bool_and({is_right})")
+    summary = duplicates.selectExpr("count(*)", f"bool_and({is_right})")
     assert rows_of(summary) == [(CROWD - 1, True)]
 
 
+def test_one_report_number_that_repeats_very_many_others(spark):
+    duplicates = find_duplicate_reports(filings(spark, f"explode(array(id, {CROWD}))", "0", "id"))
+    assert rows_of(duplicates) == [(CROWD, 0, CROWD)]
+
+
 def test_followers_in_a_swarm_are_counted_in_full(swarm):
     counts = count_followers(swarm).groupBy("occurred_on", "nearby_total").count()
     half = CROWD // 2
