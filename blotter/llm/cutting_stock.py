@@ -7,10 +7,12 @@ sizes, not on the number of items. A pattern says how many items of each size on
 import numpy as np
 
 _TOLERANCE = 1e-9
-_RELATIVE_GAP = 1e-4
+_LEAST_PIVOT = 1e-6
+_RELATIVE_GAP = 5e-4
+_PIVOTS_PER_WEIGHING = 32
 
 # Every basis packs all items, so stopping at this many pricing rounds could only cost padding.
-_MOST_ROUNDS = 500
+_MOST_ROUNDS = 60
 
 
 def size_classes(lengths: np.ndarray, counts: np.ndarray, most: int) -> tuple[np.ndarray, ...]:
@@ -42,47 +44,43 @@ def plan_bins(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> list[tupl
             left -= more * patterns[number]
 
     plan = [(pattern, int(count)) for pattern, count in zip(patterns, bins, strict=True) if count]
-    while left.any():
-        pattern, room = np.zeros_like(left), capacity
-        for number in np.flatnonzero(left)[::-1]:
-            pattern[number] = min(left[number], room // sizes[number])
-            room -= pattern[number] * sizes[number]
-        plan.append((pattern, _most_bins(pattern, left)))
-        left -= plan[-1][1] * pattern
-    return plan
+    return plan + _largest_first(sizes, left, capacity)
 
 
 def solve_relaxation(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tuple[np.ndarray, ...]:
     """Patterns, one per row, and fractional numbers of bins with a nearly minimal sum.
 
-    This is the revised simplex method. Knapsacks at the dual prices propose patterns; it ends when
-    the number of bins is close to a lower bound, which those prices or the total size give.
+    This is the revised simplex method. Greedy packing gives the first patterns to try, and
+    knapsacks at the dual prices propose more. It ends when the number of bins is close to a lower
+    bound, which those prices or the total size give.
     """
-    basis = np.diag(capacity // sizes)
-    proposals = basis[:0]
+    basis = fresh = np.diag(capacity // sizes)
+    greedy = [pattern for pattern, _ in _largest_first(sizes, demand, capacity)]
     least_bins = sizes @ demand.astype(float) / capacity
     for _ in range(_MOST_ROUNDS if len(sizes) else 0):
         inverse = np.linalg.inv(basis.T)
         amounts, prices = np.maximum(inverse @ demand, 0), inverse.sum(axis=0)
-        fresh = _best_patterns(sizes, prices, capacity)
+        earlier, fresh = fresh, _best_patterns(sizes, prices, capacity)
         least_bins = max(least_bins, amounts.sum() / (fresh @ prices).max())
-        if amounts.sum() - least_bins <= _RELATIVE_GAP * least_bins:
+        if amounts.sum() - least_bins <= max(_RELATIVE_GAP * least_bins, 0.25):
             break
-        proposals = np.vstack([fresh, basis, proposals[: 4 * len(sizes)]]).astype(float)
-        _pivot_in(proposals, basis, inverse, amounts)
+        _pivot_in(np.vstack([fresh, earlier, basis, greedy], dtype=float), basis, inverse, amounts)
     return basis, np.maximum(np.linalg.solve(basis.T, demand), 0)
 
 
 def _pivot_in(proposals, basis, inverse, amounts) -> None:
-    """Swap patterns into the basis, in place, while one is worth more than the bin it takes."""
-    for _ in range(len(basis)):
-        worth = proposals @ inverse.sum(axis=0)
-        if worth.max() <= 1 + _TOLERANCE:
+    """Swap patterns that are worth more than a bin into the basis, in place, steepest first."""
+    for pivot in range(len(basis)):
+        if pivot % _PIVOTS_PER_WEIGHING == 0:
+            edge_lengths = np.sqrt(1 + np.square(proposals @ inverse.T).sum(axis=1))
+        gains = (proposals @ inverse.sum(axis=0) - 1) / edge_lengths
+        if gains.max() <= _TOLERANCE:
             return
-        entering = proposals[worth.argmax()]
+        entering = proposals[gains.argmax()]
         direction = inverse @ entering
-        falling = np.flatnonzero(direction > 1e-7)
-        leaving = falling[np.argmin(amounts[falling] / direction[falling])]
+        falling = np.flatnonzero(direction > _LEAST_PIVOT * direction.max())
+        # The small addition breaks ties in favour of a large pivot, which keeps the basis stable.
+        leaving = falling[np.argmin((amounts[falling] + _LEAST_PIVOT) / direction[falling])]
         step, row = amounts[leaving] / direction[leaving], inverse[leaving] / direction[leaving]
         np.maximum(amounts - step * direction, 0, out=amounts)
         inverse -= np.outer(direction, row)
@@ -109,5 +107,18 @@ def _best_patterns(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.n
     return patterns
 
 
+def _largest_first(sizes: np.ndarray, left: np.ndarray, capacity: int) -> list:
+    plan = []
+    while left.any():
+        pattern, room = np.zeros_like(left), capacity
+        while len(fitting := np.flatnonzero((sizes <= room) & (left > pattern))):
+            largest = fitting[-1]
+            pattern[largest] = min(left[largest], room // sizes[largest])
+            room -= pattern[largest] * sizes[largest]
+        plan.append((pattern, _most_bins(pattern, left)))
+        left = left - plan[-1][1] * pattern
+    return plan
+
+
 def _most_bins(pattern: np.ndarray, items: np.ndarray) -> int:
     return int((items[pattern > 0] // pattern[pattern > 0]).min())

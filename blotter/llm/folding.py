@@ -86,7 +86,7 @@ class Folder:
 def _fold(character: str, plain: dict[str, str]) -> int:
     """The code point that a character is read as; 0 if it is skipped."""
     category = unicodedata.category(character)
-    if category == "Cf" or "̀" <= character <= "ͯ":
+    if category == "Cf" or "\u0300" <= character <= "\u036f":
         return 0
     if category[0] not in "LMN" and character not in _SIGNS:
         return ord(" ")

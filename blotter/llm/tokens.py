@@ -11,7 +11,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from blotter.llm.arrays import bounds_of, from_lists, joined_bytes, ranges, run_numbers, text_slices
+from blotter.llm.arrays import (
+    bounds_of,
+    from_lists,
+    joined_bytes,
+    ranges,
+    run_numbers,
+    text_slices,
+    to_lists,
+)
 
 _SLICE_BYTES = 4 << 20
 _MOST_KNOWN_WORDS = 1_000_000
@@ -19,7 +27,7 @@ _TEXTS_PER_CALL = 256
 _IDS = pa.list_(pa.uint32())
 
 # A text with the spacing, case and punctuation on which tokenizers let neighbours matter.
-_PROBE = "One  two,\tthree!? It's 'x'.\r\n\n 12.5% e.g., naïve ΟΔΟΣ. a_b-c ́d    日本。 end "
+_PROBE = "One  two,\tthree!? It's 'x'.\r\n\n 12.5% e.g., naïve ΟΔΟΣ. a_b-c \u0301d    日本。 end "
 
 
 def tokenizer_file(name: str = "word_bpe_49k.json", folder: str | None = None) -> str:
@@ -42,14 +50,15 @@ def tokenize_pieces(
     is a document of its own, whatever its key. The tokenizer file is read here and sent to tasks.
     """
     definition = Tokenizer.from_file(tokenizer_path).to_str()
-    shared = documents.sparkSession.sparkContext.broadcast(definition)
+    shared = documents.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
+        # A worker keeps a broadcast's value between tasks, and with it the words it has encoded.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = _Encoder(shared.value["definition"])
         for batch in batches:
-            encoder = encoder or _Encoder(shared.value)
             for rows, [texts] in text_slices(batch["text"], limit=_SLICE_BYTES):
-                ids, counts = encoder.encode(texts)
+                ids, counts = shared.value["encoder"].encode(texts)
                 ids = np.insert(ids, np.cumsum(counts), end_id)
                 yield _pieces(batch["key"][rows], ids, counts + 1, capacity)
 
@@ -89,6 +98,10 @@ class _Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._words, self._word_ids = pa.array([], pa.string()), pa.array([], _IDS)
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None) or ()
+        vocabulary = self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[no for token, no in vocabulary.items() if token.endswith(suffix)]] = True
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         probe = pa.array([_PROBE, *(f"a{token}b" for token in added)])
         self._by_word = np.array_equal(self._by_words(probe)[0], from_lists(self._whole(probe))[0])
@@ -116,11 +129,29 @@ class _Encoder:
         ids, counts = from_lists(self._look_up(words.dictionary).take(words.indices))
         return ids, np.diff(bounds_of(counts)[np.searchsorted(cuts, bounds)])
 
-    def _look_up(self, words: pa.Array) -> pa.Array:
-        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
-        fresh = words.filter(places < 0)
+    def _look_up(self, spellings: pa.Array) -> pa.Array:
+        trimmed = pc.ascii_trim_whitespace(spellings)
+        plain = pc.if_else(pc.utf8_is_alpha(trimmed), pc.ascii_lower(trimmed), trimmed)
+        words = plain.dictionary_encode()
+        places = pc.index_in(words.dictionary, self._words).fill_null(-1).to_numpy().copy()
+        fresh = words.dictionary.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(fresh))
-        ids = pa.concat_arrays([self._word_ids, self._whole(fresh)])
+        ids = pa.concat_arrays([self._word_ids, self._each(fresh)])
         if len(self._words) < _MOST_KNOWN_WORDS:
             self._words, self._word_ids = pa.concat_arrays([self._words, fresh]), ids
-        return ids.take(places)
+        return ids.take(places[words.indices])
+
+    def _each(self, words: pa.Array) -> pa.Array:
+        is_alpha = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)
+        alpha = words.filter(is_alpha)
+        groups = [alpha[first:][:_TEXTS_PER_CALL] for first in range(0, len(alpha), _TEXTS_PER_CALL)]
+        lists = pa.concat_arrays([self._whole(words.filter(~is_alpha)), *map(self._together, groups)])
+        return lists.take(np.argsort(np.argsort(is_alpha, kind="stable")))
+
+    def _together(self, words: pa.Array) -> pa.Array:
+        """Encode words as one text, which is faster, if the ids show where each of them ends."""
+        ids = self._whole(pa.array([" ".join(words.to_numpy(zero_copy_only=False))])).values
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        if len(ends) != len(words):
+            return self._whole(words)
+        return to_lists(ids, np.diff(ends, prepend=0))
