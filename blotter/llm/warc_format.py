@@ -92,7 +92,7 @@ def _read_fields(stream) -> dict[str, str]:
     fields, name = {}, None
     while line := stream.readline().decode(errors="replace").rstrip("\r\n"):
         if line[0] in " \t" and name:
-            fields[name] += " " + line.strip()
+            fields[name] = f"{fields[name]} {line.strip()}".strip()
         else:
             name, _, value = line.partition(":")
             fields[name := name.lower()] = value.strip()
