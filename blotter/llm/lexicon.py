@@ -1,6 +1,5 @@
 """Learning a toxicity lexicon, its weights and its exception phrases from labelled documents."""
 
-import math
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 
@@ -9,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blotter.functions.sql import double
 from blotter.llm.arrays import bounds_of, from_lists, run_numbers
 from blotter.llm.columns import with_text_results
 from blotter.llm.folding import Folder
@@ -19,49 +19,58 @@ from blotter.workspace import checkpoint
 _STEM_LENGTHS = range(4, 8)
 _SHINGLE_WORDS = 5
 _MOST_COUNTED_TERMS = 200_000
+_LEAST_EXCEPTION_DOCUMENTS = 3
 
-# What a toxic document still counts for after each chosen term that it holds.
-_EXPLAINED = 0.25
+# The loss: a missed toxic document counts threefold, and weights pay an elastic-net penalty.
+_TOXIC_COST = 3.0
+_LASSO = 0.5
+_RIDGE = 0.3
+_STEPS = 1500
 
 
 def learn_lexicon(
     examples: DataFrame,
     most_rows: int = 20_000,
-    most_terms: int = 5_000,
-    least_evidence: float = 5.0,
+    most_terms: int = 2_000,
+    least_evidence: float = 6.0,
 ) -> Lexicon:
     """Learn from up to ``most_rows`` rows of ``text`` and ``label`` (1: toxic), chosen by hash.
 
-    Candidates are the ``most_terms`` words and word stems that most favour toxic documents. They
-    are chosen one by one for the log-likelihood they add on toxic documents that earlier terms do
-    not explain, down to ``least_evidence``. That keeps out the innocent words of such documents, as
-    does counting near copies once. A term's weight makes it alone score its share of toxic
-    documents. Words and word pairs around a term that only clean documents use become exceptions.
+    Candidates are the ``most_terms`` words and word stems whose documents are most clearly more
+    toxic than the rest, by a log-likelihood ratio of at least ``least_evidence``. Near copies count
+    once, which keeps out their innocent words. Words and word pairs around a term that only clean
+    documents use become exceptions. The weights come from a logistic regression that allows no
+    negative ones, so an ambiguous term counts only together with others.
 
     Rows with a null label are ignored. Without both kinds of example the lexicon is empty.
     """
     fold = Folder()
     sample = _sample(examples, fold, most_rows)
-    rows, toxic_rows = sample.selectExpr("count(*)", "count_if(label = 1)").first()
-    if toxic_rows in (0, rows):
+    [(base_rate,)] = sample.selectExpr("avg(label)").collect()
+    if base_rate in (None, 0, 1):
         return Lexicon({})
 
-    candidates = (
-        _count_documents(sample, _words_and_stems)
-        .where("toxic > clean + 1")
-        .orderBy(F.expr("clean - toxic"), "term")
-        .take(most_terms)
+    evidence = " + ".join(
+        f"IF({count} > 0, {count} * ln({count} / (toxic + clean) / {double(share)}), 0)"
+        for count, share in (("toxic", base_rate), ("clean", 1 - base_rate))
     )
-    # Of terms that explain the same documents, the most specific is chosen.
-    candidates.sort(key=lambda row: (row.term.endswith(STEM), -len(row.term), row.term))
-    held = _terms_held(sample.where("label = 1"), [row.term for row in candidates], fold)
-    chosen = _choose(candidates, held, toxic_rows / rows, least_evidence)
-    weights = {row.term: math.log(1 + row.toxic / (row.clean + 1)) for row in chosen}
+    telling = _count_documents(sample, _words_and_stems).where(
+        f"toxic > 2 * clean * {double(base_rate / (1 - base_rate))} "
+        f"AND {evidence} >= {double(least_evidence)}"
+    )
+    terms = [row.term for row in telling.orderBy(-F.expr(evidence), "term").take(most_terms)]
+    candidates = dict.fromkeys(terms, 0.0)
 
-    matcher = Matcher(Lexicon(weights), fold)
+    matcher = Matcher(Lexicon(candidates), fold)
     phrases = _count_documents(sample, lambda folded: _phrases_around(folded, matcher))
-    harmless = phrases.where("toxic = 0 AND clean > 1").orderBy(F.desc("clean"), "term")
-    return Lexicon(weights, [row.term for row in harmless.take(most_terms)])
+    harmless = phrases.where(f"toxic = 0 AND clean >= {_LEAST_EXCEPTION_DOCUMENTS}")
+    exceptions = [row.term for row in harmless.orderBy(F.desc("clean"), "term").take(most_terms)]
+
+    features = _features(sample, terms, Matcher(Lexicon(candidates, exceptions), fold))
+    *fitted, bias = _fit(features, len(terms)).tolist()
+    weights = {term: weight for term, weight in zip(terms, fitted, strict=True) if weight > 0}
+    kept = Matcher(Lexicon(weights), fold)
+    return Lexicon(weights, [phrase for phrase in exceptions if kept.hits(fold(phrase))], bias)
 
 
 def _sample(examples: DataFrame, fold: Folder, most_rows: int) -> DataFrame:
@@ -124,38 +133,34 @@ def _phrases_around(folded: str, matcher: Matcher) -> set[str]:
     return phrases
 
 
-def _terms_held(sample: DataFrame, terms: list[str], fold: Folder) -> pa.ChunkedArray:
-    """For each document, in a fixed order, the numbers of the ``terms`` that it holds."""
-    numbers = {term: number for number, term in enumerate(terms)}
-    matcher = Matcher(Lexicon(dict.fromkeys(terms, 1.0)), fold)
-
-    def held(texts: pa.Array) -> tuple[list]:
-        hits = map(matcher.hits, texts.to_pylist())
-        return ([sorted({numbers[term] for _, _, term in found}) for found in hits],)
-
-    lists = with_text_results(sample, ["folded"], "held array<int>", held)
-    return lists.select("family", "held").toArrow().sort_by("family")["held"]
-
-
-def _choose(candidates: list, held: pa.ChunkedArray, base_rate: float, least_evidence: float) -> list:
-    terms, lengths = from_lists(held)
-    documents, unexplained = run_numbers(lengths), np.ones(len(lengths))
-    clean = np.array([row.clean for row in candidates], float)
-    is_open, chosen = np.ones(len(candidates), bool), []
-    while is_open.any():
-        toxic = np.bincount(terms, unexplained[documents], len(candidates))
-        share = np.clip(toxic / np.maximum(toxic + clean, 1e-9), 1e-9, 1 - 1e-9)
-        evidence = toxic * np.log(share / base_rate) + clean * np.log((1 - share) / (1 - base_rate))
-        is_open &= (evidence >= least_evidence) & (share > max(base_rate, 0.5))
-        if is_open.any():
-            best = np.argmax(evidence * is_open)
-            chosen.append(candidates[best])
-            unexplained[documents[terms == best]] *= _EXPLAINED
-            is_open &= [not _overlap(row.term, candidates[best].term) for row in candidates]
-    return chosen
-
-
-def _overlap(term: str, other: str) -> bool:
-    """Whether one word can match both terms."""
-    covers = (a.endswith(STEM) and b.startswith(a[:-1]) for a, b in ((term, other), (other, term)))
-    return term == other or any(covers)
+def _features(sample: DataFrame, terms: list[str], matcher: Matcher) -> pa.Table:
+    """Each document's ``label`` and the ``numbers`` and ``strengths`` of its terms, in order."""
+    number_of = {term: number for number, term in enumerate(terms)}
+
+    def measure(texts: pa.Array) -> tuple[list, list]:
+        found = [matcher.strengths(folded) for folded in texts.to_pylist()]
+        numbers = [[number_of[term] for term in strengths] for strengths in found]
+        return numbers, [list(strengths.values()) for strengths in found]
+
+    schema = "numbers array<int>, strengths array<double>"
+    table = with_text_results(sample, ["folded"], schema, measure).drop("folded").toArrow()
+    return table.sort_by([("family", "ascending"), ("label", "ascending")])
+
+
+def _fit(features: pa.Table, count: int) -> np.ndarray:
+    """The weights of ``count`` terms and then the bias, by accelerated projected gradient steps."""
+    labels, (numbers, lengths) = features["label"].to_numpy(), from_lists(features["numbers"])
+    rows = np.append(run_numbers(lengths), np.arange(len(labels)))
+    columns = np.append(numbers, np.full(len(labels), count))
+    values = np.append(from_lists(features["strengths"])[0], np.ones(len(labels)))
+    costs, is_term = np.where(labels == 1, _TOXIC_COST, 1.0), np.arange(count + 1) < count
+    curvatures = np.bincount(columns, values * (costs * np.bincount(rows, values))[rows]) / 4
+
+    weights = ahead = np.zeros(count + 1)
+    for step in range(_STEPS):
+        scores = (1 + np.tanh(np.bincount(rows, values * ahead[columns]) / 2)) / 2
+        gradient = np.bincount(columns, values * (costs * (scores - labels))[rows])
+        moved = ahead - (gradient + is_term * (_LASSO + _RIDGE * ahead)) / (curvatures + _RIDGE)
+        moved[is_term & (moved < 0)] = 0
+        weights, ahead = moved, moved + step / (step + 3) * (moved - weights)
+    return weights

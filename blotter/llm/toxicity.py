@@ -16,16 +16,22 @@ from blotter.llm.folding import Folder
 
 STEM = "*"
 
+# Longer texts collect more hits by chance, so hits are divided by a power of the length.
+_USUAL_WORDS = 500
+_LENGTH_POWER = 0.25
+
 
 @dataclass(frozen=True)
 class Lexicon:
     """Terms with their ``weights``, and the ``exceptions`` within which a term is harmless.
 
     Both are whole words or phrases. One that ends in ``*`` matches whatever ends its last word.
+    Weights are log odds, which add to the ``bias`` of a text without any term.
     """
 
     weights: Mapping[str, float]
     exceptions: Collection[str] = ()
+    bias: float = -3.0
 
 
 class Matcher:
@@ -53,35 +59,30 @@ class Matcher:
         reach = list(accumulate((end for _, end in excused), max, initial=0))
         return [hit for hit in found if hit[1] > reach[bisect_right(starts, hit[0])]]
 
+    def strengths(self, folded: str) -> dict[str, float]:
+        """For each term found, log2(1 + its hits), normalised by the length of the text."""
+        length = (1 + (folded.count(" ") - 1) / _USUAL_WORDS) ** _LENGTH_POWER
+        hits = Counter(term for _, _, term in self.hits(folded))
+        return {term: math.log2(1 + count) / length for term, count in sorted(hits.items())}
 
-def score_toxicity(
-    documents: DataFrame,
-    lexicon: Lexicon,
-    usual_words: int = 500,
-    length_power: float = 0.25,
-    text: str = "text",
-) -> DataFrame:
-    """Add ``score``, from 0 to 1, and the sorted ``terms`` that were found.
 
-    The evidence is the sum of the terms' weights, each times log2(1 + its hits). It is divided by
-    (1 + words / ``usual_words``) to the ``length_power``, as longer texts collect more hits by
-    chance. The score is 1 - exp(-evidence), so a weight of ln 2 alone gives about 0.5.
+def score_toxicity(documents: DataFrame, lexicon: Lexicon, text: str = "text") -> DataFrame:
+    """Add ``score``, from 0 to 1, and the sorted ``terms`` that were found.
 
-    Texts are read whole, after folding homoglyphs and digit substitutions. Null and empty texts
-    score 0, as do all under an empty lexicon. Rows are scored on their own, without a shuffle, so
-    repeated rows get equal scores and an empty table stays empty.
+    The score is the logistic function of the bias plus each term's weight times its strength.
+    Texts are read whole, after folding homoglyphs and digit substitutions. Null and empty texts get
+    the score of the bias alone, as do all under an empty lexicon. Rows are scored on their own,
+    without a shuffle, so repeated rows get equal scores and an empty table stays empty.
     """
     fold = Folder()
     matcher = Matcher(lexicon, fold)
 
     def score(texts: pa.Array) -> tuple[list, list]:
         scores, terms = [], []
-        for folded in map(fold, texts.to_pylist()):
-            hits = Counter(term for _, _, term in matcher.hits(folded))
-            evidence = sum(lexicon.weights[term] * math.log2(1 + n) for term, n in hits.items())
-            length = (1 + (folded.count(" ") - 1) / usual_words) ** length_power
-            scores.append(1 - math.exp(-max(evidence, 0) / length))
-            terms.append(sorted(hits))
+        for found in map(matcher.strengths, map(fold, texts.to_pylist())):
+            log_odds = lexicon.bias + sum(lexicon.weights[term] * found[term] for term in found)
+            scores.append((1 + math.tanh(log_odds / 2)) / 2)
+            terms.append(list(found))
         return scores, terms
 
     return with_text_results(documents, [text], "score double, terms array<string>", score)
