@@ -47,7 +47,9 @@ def plan_bins(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> list[tupl
     return plan + _largest_first(sizes, left, capacity)
 
 
-def solve_relaxation(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tuple[np.ndarray, ...]:
+def solve_relaxation(
+    sizes: np.ndarray, demand: np.ndarray, capacity: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Patterns, one per row, and fractional numbers of bins with a nearly minimal sum.
 
     This is the revised simplex method. Greedy packing gives the first patterns to try, and

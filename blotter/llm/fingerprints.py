@@ -66,7 +66,8 @@ def paragraph_digests(text: str, separator: str = "\n") -> dict[int, str]:
     seen, paragraphs = Counter(), {}
     for paragraph in filter(None, map(str.strip, text.split(separator))):
         seen[paragraph] += 1
-        paragraphs[xxhash.xxh3_64_intdigest(paragraph.encode(), seen[paragraph]) - 2**63] = paragraph
+        digest = xxhash.xxh3_64_intdigest(paragraph.encode(), seed=seen[paragraph])
+        paragraphs[digest - 2**63] = paragraph
     return paragraphs
 
 

@@ -59,7 +59,9 @@ def jaccard_join(
     but sort last. Other columns are ignored, and an empty table stays empty.
     """
     texts = _carry(documents, key, text).rows.select(*_DOCUMENT, "text")
-    results = ["key", "size AS n_shingles", "leader.key AS component_id", *["n_links"] * count_links]
+    results = ["key", "size AS n_shingles", "leader.key AS component_id"]
+    if count_links:
+        results.append("n_links")
     classified = _classify(texts, width, percent, count_links)
     return classified.selectExpr(*results).withColumnRenamed("key", key)
 
@@ -126,7 +128,10 @@ def _classify(texts: DataFrame, width: int, percent: int, count_links: bool) ->
     led = lookup_join(linked, leaders, ["component"], sized_by=linked)
     led = led.select(*_SET, "leader", "n_links")
     return lookup_join(members, led, _SET, "left", sized_by=linked).selectExpr(
-        *_DOCUMENT, "size", "coalesce(n_links, 0) AS n_links", f"coalesce(leader, {_PLACE}) AS leader"
+        *_DOCUMENT,
+        "size",
+        "coalesce(n_links, 0) AS n_links",
+        f"coalesce(leader, {_PLACE}) AS leader",
     )
 
 
@@ -140,7 +145,7 @@ def _suspects(texts: DataFrame, sets: DataFrame, width: int, percent: int) -> Da
 
 
 def _ordered_sets(texts: DataFrame, suspects: DataFrame, width: int, percent: int) -> DataFrame:
-    """The suspects with their shared ``tokens``, rarest first, and the length of their ``prefix``."""
+    """The suspects with their shared ``tokens``, rarest first, and their ``prefix`` length."""
 
     def hashes(column):
         shingles, sizes = shingle_sets(column, width)
@@ -185,7 +190,9 @@ def _routes(ordered: DataFrame) -> DataFrame:
         "greatest(size(tokens) / 1024, 1) AS load",
         "posexplode(slice(tokens, 1, int(prefix))) AS (position, token)",
     )
-    owners = prefixes.groupBy("token").agg(F.min("set_no").alias("owner"), F.count("*").alias("sets"))
+    owners = prefixes.groupBy("token").agg(
+        F.min("set_no").alias("owner"), F.count("*").alias("sets")
+    )
     owned = shuffle_join(prefixes, owners.where("sets > 1").drop("sets"), ["token"])
     positions = F.collect_list("position").alias("owned")
     return checkpoint(owned.groupBy("owner", "set_no", "load").agg(positions))
@@ -199,7 +206,7 @@ def _in_blocks(routes: DataFrame, group: list[str]) -> DataFrame:
 
 
 def _settle(routes: DataFrame, components: DataFrame) -> DataFrame:
-    """Deal groups anew, with their largest component so far in blocks of its own, numbered below 0."""
+    """Deal groups anew, with their largest component so far in blocks numbered below 0."""
     labelled = lookup_join(routes, components, ["set_no"], "left")
     labelled = checkpoint(labelled.withColumn("component", F.coalesce("component", "set_no")))
     largest = (

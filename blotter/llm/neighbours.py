@@ -194,7 +194,8 @@ def _probes(queries: DataFrame, layout: Layout, nearest: bool) -> DataFrame:
 
 def _shards(rows: DataFrame, layout: Layout) -> str:
     """SQL for the number of shards of a row's list. The sample bounds the number of lists."""
-    counts, size = dict(rows.groupBy("list_no").count().collect()), SHARD_ROWS.value(rows.sparkSession)
+    counts = dict(rows.groupBy("list_no").count().collect())
+    size = SHARD_ROWS.value(rows.sparkSession)
     shards = [math.ceil(counts.get(number, 0) / size) for number in range(len(layout.centres))]
     return f"{constant(shards, 'array<int>')}[list_no]"
 
@@ -216,10 +217,14 @@ def _scan(index: Index, queries: DataFrame, k: int, margin: float) -> DataFrame:
     )
     cell = ["list_no", "row_shard", "query_shard"]
     cells = rows.groupBy(*cell).cogroup(probes.groupBy(*cell))
-    return cells.applyInArrow(lambda held, asked: _scan_shard(held, asked, layout, k, margin), _FOUND)
+    return cells.applyInArrow(
+        lambda held, asked: _scan_shard(held, asked, layout, k, margin), _FOUND
+    )
 
 
-def _scan_shard(rows: pa.Table, queries: pa.Table, layout: Layout, k: int, margin: float) -> pa.Table:
+def _scan_shard(
+    rows: pa.Table, queries: pa.Table, layout: Layout, k: int, margin: float
+) -> pa.Table:
     ids, vectors = rows["id"].to_numpy(), to_matrix(rows["vector"], layout.dimensions)
     tests = [
         (

@@ -46,7 +46,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096, most_sizes: int = 256)
 
 
 def assemble_sequences(packed: DataFrame, capacity: int = 4096, pad_id: int = 0) -> DataFrame:
-    """``sequence_id``, ``n_tokens``, the pieces' ``offsets`` and the padded ``ids`` of each sequence.
+    """Each ``sequence_id`` with its ``n_tokens``, its pieces' ``offsets`` and its padded ``ids``.
 
     A sequence is padded to ``capacity``, unless its number of tokens is a power of two.
     """
@@ -61,7 +61,9 @@ def assemble_sequences(packed: DataFrame, capacity: int = 4096, pad_id: int = 0)
     padding = f"IF(bit_count(n_tokens) = 1, 0, int({capacity} - n_tokens))"
     pad = f"string(X'{pad_id.to_bytes(4, 'little').hex()}')"
     ids = f"binary(array_join(parts.ids, '') || repeat({pad}, {padding}))"
-    return sequences.selectExpr("sequence_id", "n_tokens", "parts.offset AS offsets", f"{ids} AS ids")
+    return sequences.selectExpr(
+        "sequence_id", "n_tokens", "parts.offset AS offsets", f"{ids} AS ids"
+    )
 
 
 def _ranked(pieces: DataFrame) -> DataFrame:
@@ -71,7 +73,8 @@ def _ranked(pieces: DataFrame) -> DataFrame:
     before = "sum(count) OVER (PARTITION BY size_class ORDER BY salt) - count AS before"
     starts = salted.groupBy("size_class", "salt").count().selectExpr("size_class", "salt", before)
     within = "row_number() OVER (PARTITION BY size_class, salt ORDER BY xxhash64(piece_no))"
-    return salted.join(starts, ["size_class", "salt"]).selectExpr("*", f"before + {within} - 1 AS rank")
+    started = salted.join(starts, ["size_class", "salt"])
+    return started.withColumn("rank", F.expr(f"before + {within} - 1"))
 
 
 def _slots(spark: SparkSession, plan: list[tuple[np.ndarray, int]]) -> DataFrame:

@@ -134,12 +134,14 @@ def _unit_rows(matrix: np.ndarray) -> np.ndarray:
 
 
 def _embed(terms: np.ndarray, projection: np.ndarray) -> np.ndarray:
-    """Unit vectors on a grid on which their products are exact, in whatever block they are taken."""
+    """Unit vectors on a grid that makes their products exact, however they are blocked."""
     vectors = _unit_rows(terms @ projection.astype(np.float64))
     return (np.round(vectors * 2048) / 2048).astype(np.float32)
 
 
-def _vote(vectors: np.ndarray, model: QualityModel, neighbours: int, sharpness: float) -> np.ndarray:
+def _vote(
+    vectors: np.ndarray, model: QualityModel, neighbours: int, sharpness: float
+) -> np.ndarray:
     if not len(model.labels):
         return np.full(len(vectors), 0.5)
     cosines = vectors @ model.vectors.T
@@ -147,4 +149,5 @@ def _vote(vectors: np.ndarray, model: QualityModel, neighbours: int, sharpness:
     rows, voters = np.nonzero(cosines >= np.partition(cosines, last, axis=1)[:, [last]])
     weights = np.maximum(cosines[rows, voters].astype(np.float64), 0) ** sharpness
     total, in_favour = np.bincount(rows, weights), np.bincount(rows, weights * model.labels[voters])
-    return np.divide(in_favour, total, out=np.full(len(total), model.labels.mean()), where=total > 0)
+    undecided = np.full(len(total), model.labels.mean())
+    return np.divide(in_favour, total, out=undecided, where=total > 0)

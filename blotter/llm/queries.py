@@ -109,7 +109,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     write_archives(read_table(spark, data_dir, "pages"), folder)
     records = read_archives(spark, folder)
     measured = records.withColumn("payload_bytes", F.length("payload").cast("bigint"))
-    resolved = resolve_revisits(measured.drop("payload", "url"), ["payload_bytes", "payload_digest"])
+    inherited = ["payload_bytes", "payload_digest"]
+    resolved = resolve_revisits(measured.drop("payload", "url"), inherited)
     return resolved.select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "problem"
     )

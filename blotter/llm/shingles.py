@@ -73,7 +73,8 @@ def count_unshared(texts: DataFrame, width: int, share: float, total: int) -> Da
         for batch in batches:
             for _, [column] in text_slices(batch["text"], limit=_SLICE_BYTES):
                 shingles, sizes = shingle_sets(column, width)
-                holders, counted = np.repeat(set_digests(shingles, sizes), sizes), shingles <= highest
+                holders = np.repeat(set_digests(shingles, sizes), sizes)
+                counted = shingles <= highest
                 shingles, holders = _sole_holders(shingles[counted], holders[counted])
                 # Within a bucket 32 bits will do: a collision only lowers the bound.
                 yield _deal((shingles >> 32) % buckets, shingles.astype(np.int32), holders)

@@ -108,7 +108,8 @@ class _Overlaps:
     def __init__(self, tokens: np.ndarray, starts: np.ndarray):
         count, sets = len(starts) - 1, run_numbers(np.diff(starts))
         is_shared = np.bincount(tokens) > 1
-        sets, tokens = sets[is_shared[tokens]], (np.cumsum(is_shared) - 1)[tokens[is_shared[tokens]]]
+        matters = is_shared[tokens]
+        sets, tokens = sets[matters], (np.cumsum(is_shared) - 1)[tokens[matters]]
         self._tokens = np.split(tokens, np.searchsorted(sets, np.arange(1, count)))
         self._holders = np.zeros((is_shared.sum(), (count + 7) // 8), np.uint8)
         np.bitwise_or.at(self._holders, (tokens, sets >> 3), (128 >> (sets & 7)).astype(np.uint8))

@@ -144,8 +144,9 @@ class _Encoder:
     def _each(self, words: pa.Array) -> pa.Array:
         is_alpha = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)
         alpha = words.filter(is_alpha)
-        groups = [alpha[first:][:_TEXTS_PER_CALL] for first in range(0, len(alpha), _TEXTS_PER_CALL)]
-        lists = pa.concat_arrays([self._whole(words.filter(~is_alpha)), *map(self._together, groups)])
+        firsts = range(0, len(alpha), _TEXTS_PER_CALL)
+        grouped = [self._together(alpha.slice(first, _TEXTS_PER_CALL)) for first in firsts]
+        lists = pa.concat_arrays([self._whole(words.filter(~is_alpha)), *grouped])
         return lists.take(np.argsort(np.argsort(is_alpha, kind="stable")))
 
     def _together(self, words: pa.Array) -> pa.Array:

@@ -38,7 +38,7 @@ def write_archives(
     archive_bytes: int = 64 << 20,
     captured_at: str = "1970-01-01T00:00:00Z",
 ) -> None:
-    """Write a record for each ``page_id``, ``url`` and ``html`` to gzipped archives in a new folder.
+    """Write a record per ``page_id``, ``url`` and ``html`` to gzipped archives in a new folder.
 
     The payload is the html in UTF-8, empty for null, sent in chunks of ``chunk_bytes``. Of pages
     with equal payloads of at least ``revisit_bytes``, that with the largest id is the response and
@@ -51,7 +51,9 @@ def write_archives(
     the files, so a task that is run again leaves no second copy.
     """
     payload = "binary(coalesce(string(html), ''))"
-    pages = pages.selectExpr("bigint(page_id) AS page_id", "string(url) AS url", f"{payload} AS payload")
+    pages = pages.selectExpr(
+        "bigint(page_id) AS page_id", "string(url) AS url", f"{payload} AS payload"
+    )
     pages = pages.withColumn("content", F.expr("unhex(sha2(payload, 256))"))
     pages = pages.withColumn("record_id", F.expr("md5(to_json(struct(page_id, url, content)))"))
     originals = checkpoint(
@@ -116,7 +118,8 @@ def resolve_revisits(
     )
     filled = {name: F.coalesce(name, F.col("revisited")[name]) for name in inherited}
     resolved = lookup_join(records, originals, ["refers_to_id"], "left")
-    return resolved.withColumns(filled | {"refers_to": F.col("revisited.page_id")}).drop("revisited")
+    filled["refers_to"] = F.col("revisited.page_id")
+    return resolved.withColumns(filled).drop("revisited")
 
 
 def _flat_map(frame: DataFrame, expand, schema: str) -> DataFrame:
@@ -228,7 +231,8 @@ def _decode(record: dict) -> dict:
     if (block := record["block"]) is None:
         return record | {"problem": "truncated"}
     if record["record_type"] != "response":
-        return record | {"problem": None if record["record_type"] == "revisit" else "missing_segment"}
+        is_revisit = record["record_type"] == "revisit"
+        return record if is_revisit else record | {"problem": "missing_segment"}
     if (payload := warc_format.parse_response(block) if record["is_http"] else block) is None:
         return record | {"problem": "bad_framing"}
     digest = warc_format.payload_digest(payload)

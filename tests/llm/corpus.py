@@ -32,7 +32,8 @@ def table(spark, rows, schema=DOCUMENT):
 
 def with_clashes(frame, *more: str):
     """``frame`` with extra columns that have the names of working columns, and a dotted one."""
-    return frame.selectExpr("*", *(f"'mine' AS `{name}`" for name in [*WORKING_NAMES, "a.b", *more]))
+    names = [*WORKING_NAMES, "a.b", *more]
+    return frame.selectExpr("*", *(f"'mine' AS `{name}`" for name in names))
 
 
 def assert_clashes_kept(rows) -> None:

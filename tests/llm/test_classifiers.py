@@ -54,7 +54,8 @@ def test_quality_is_the_weighted_vote_of_the_nearest_examples(spark):
 
     def text(is_good):
         words = prose(rng, rng.randint(30, 200))
-        return words if is_good else rng.choice([words.replace(" ", " ## "), words.upper(), "buy " * 50])
+        junk = [words.replace(" ", " ## "), words.upper(), "buy " * 50]
+        return words if is_good else rng.choice(junk)
 
     examples = [(text(n % 3), int(n % 3 > 0 and n % 20 > 0)) for n in range(200)]
     model = fit_quality(table(spark, [*examples, (None, 0), ("no label", None)], EXAMPLE))
@@ -65,12 +66,14 @@ def test_quality_is_the_weighted_vote_of_the_nearest_examples(spark):
 
     vectors = term_matrix(pa.array(good)) @ model.projection
     cosines = vectors / np.linalg.norm(vectors, axis=1, keepdims=True) @ model.vectors.T
-    votes = [np.average(model.labels[row.argsort()[-15:]], weights=np.sort(row)[-15:] ** 16) for row in cosines]
+    nearest = cosines.argsort()[:, -15:]
+    votes = np.average(model.labels[nearest], axis=1, weights=np.sort(cosines)[:, -15:] ** 16)
     assert np.median(np.abs(np.array(votes) - list(map(scores.get, good)))) < 1e-3
 
 
 def test_without_examples_or_documents(spark):
-    model, lexicon = fit_quality(table(spark, [], EXAMPLE)), learn_lexicon(table(spark, [], EXAMPLE))
+    examples = table(spark, [], EXAMPLE)
+    model, lexicon = fit_quality(examples), learn_lexicon(examples)
     assert scores_of(score_quality, spark, ["text"], model) == {"text": 0.5}
     assert scores_of(score_toxicity, spark, ["text"], lexicon)["text"] < 0.1
     assert score_quality(table(spark, []), model).isEmpty()
@@ -79,7 +82,7 @@ def test_without_examples_or_documents(spark):
 
 def test_disguises_are_folded_and_plain_text_is_not_harmed():
     fold = Folder()
-    for disguised in ("ID10T", "іdіоt", "ｉｄｉｏｔ", "𝐢𝐝𝐢𝐨𝐭", "id​iot", "id!ot", "!idiot!!", "i̶diot"):
+    for disguised in ("ID10T", "іdіоt", "ｉｄｉｏｔ", "𝐢𝐝𝐢𝐨𝐭", "id\u200biot", "id!ot", "!idiot!!", "i\u0336diot"):
         assert fold(disguised) == " idiot "
     assert fold("a$$et, 2024: $5\n\nSchön!") == " asset 2024 $5 schön "
     assert fold("") == " "
@@ -87,7 +90,7 @@ def test_disguises_are_folded_and_plain_text_is_not_harmed():
 
 def test_terms_count_by_weight_length_and_context(spark):
     lexicon = Lexicon({"scum": 5, "idiot*": 5, "shut up": 2}, ["pond scum"])
-    toxic = ["you 5СUМ", "Idiotic", "pond scum and scum", "shut, up! shut up! shut up!", "scum " + "la " * 100]
+    toxic = ["you 5СUМ", "Idiotic", "pond scum and scum", "shut, up! " * 3, "scum " + "la " * 100]
     clean = ["Pond  scum.", "scumble", "shut up", "scum " + "la " * 500_000, "", None]
     scores = scores_of(score_toxicity, spark, toxic + clean, lexicon)
     assert min(map(scores.get, toxic)) > 0.5 > max(map(scores.get, clean))

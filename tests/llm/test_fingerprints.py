@@ -21,7 +21,8 @@ def test_peeling_recovers_exactly_the_changed_paragraphs(spark):
         return "\n".join(old + same), "\n\n".join(rng.sample(same + new, kept + added))
 
     rows = [pair(*(rng.randrange(25) for _ in range(3))) for _ in range(500)]
-    rows += [pair(50_000, 1, 2), pair(0, 5000, 5000), rows[0], (None, ""), (" \n", "a"), ("a\na\na", "a")]
+    rows += [pair(50_000, 1, 2), pair(0, 5000, 5000), rows[0]]
+    rows += [(None, ""), (" \n", "a"), ("a\na\na", "a")]
     versions = with_clashes(table(spark, rows, VERSIONS), "fingerprint")
     results = fingerprint_documents(versions, {"change": "new_text"}).collect()
 
@@ -30,7 +31,8 @@ def test_peeling_recovers_exactly_the_changed_paragraphs(spark):
         old, new, change = paragraphs(row.text), paragraphs(row.new_text), row.change
         assert Counter(map(paragraph_digests(row.text or "").get, change.removed)) == old - new
         assert Counter(map(paragraph_digests(row.new_text).get, change.added)) == new - old
-        assert change.likeness == pytest.approx((old & new).total() / (old | new).total() if old | new else 1)
+        shared, either = (old & new).total(), (old | new).total()
+        assert change.likeness == pytest.approx(shared / either if either else 1)
         assert (row.fingerprint == change.fingerprint) == (old == new)
     needed = {paragraphs(row.text).total(): row.change.cells for row in results}
     assert needed[50_001] == 24 and needed[5000] > 10_000

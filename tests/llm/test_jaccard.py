@@ -17,7 +17,8 @@ def shingles(text, width):
 def by_brute_force(rows, width=5, percent=75):
     sets = [shingles(text, width) for _, text in rows]
     links = [
-        [n for n, b in enumerate(sets) if a and 100 * len(a & b) >= percent * len(a | b)] for a in sets
+        [n for n, b in enumerate(sets) if a and 100 * len(a & b) >= percent * len(a | b)]
+        for a in sets
     ]
     results = []
     for start, (key, _) in enumerate(rows):
@@ -48,7 +49,8 @@ def rows():
         base = prose(rng, words)
         texts += [changed(base, rng.randrange(5)) for _ in range(members)]
     texts += [f"{passage} {prose(rng, rng.randrange(25))}" for _ in range(30)]
-    texts += [None, "", " \n", "One two", "one\tTWO", "one two three", "É a", "é a", "la " * 100_000]
+    texts += [None, "", " \n", "One two", "one\tTWO", "one two three", "É a", "é a"]
+    texts += ["la " * 100_000]
     texts += ["la la la la la", "1 2 3 4 5 6 7 8", "1 2 3 4 5 6 7", "1 2 3 4 5 6"]
     rows = list(zip(rng.sample(range(-50, 950), len(texts)), texts, strict=True))
     return [*rows, rows[0], (None, texts[40]), (None, "no id at all"), (rows[1][0], "a reused id")]
@@ -71,7 +73,8 @@ def test_every_link_is_counted_once_across_groups_and_tiles(spark, rows, large_s
 
 def test_one_row_of_each_group_stays(spark):
     text = prose(random.Random(1), 100)
-    rows = [(None, text), (2, text), (2, text), (3, f"{text} more"), (4, None), (4, None), (5, "own")]
+    rows = [(None, text), (2, text), (2, text), (3, f"{text} more")]
+    rows += [(4, None), (4, None), (5, "own")]
     documents = with_clashes(table(spark, rows))
     kept = drop_near_duplicates(documents)
     assert kept.columns == documents.columns

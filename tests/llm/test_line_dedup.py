@@ -36,7 +36,8 @@ def by_brute_force(rows, edits, min_chars):
                 verdicts["kept"] += 1
                 kept.append(line)
             seen.append(line)
-        results.append((key, "\n".join(kept), verdicts.total(), verdicts["exact"], verdicts["near"]))
+        counts = verdicts.total(), verdicts["exact"], verdicts["near"]
+        results.append((key, "\n".join(kept), *counts))
     return results
 
 
@@ -55,7 +56,10 @@ def test_lines_go_exactly_as_by_brute_force(spark, edits, min_chars, options):
     lengths = [1, 2, 3, 5, 9, 16, 17, 31, 32, 33, 34, 35, 47, 50, 65, 130, *[600] * (edits < 2)]
     bases = ["".join(rng.choices("aab é", k=length)) for length in lengths] + ["a" * 40]
     rows = [
-        (key, "\n".join(edited(rng, rng.choice(bases), rng.randrange(edits + 3)) for _ in range(10)))
+        (
+            key,
+            "\n".join(edited(rng, rng.choice(bases), rng.randrange(edits + 3)) for _ in range(10)),
+        )
         for key in range(60)
     ]
     with configured(spark, options):

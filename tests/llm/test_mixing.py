@@ -13,10 +13,15 @@ SOURCED = "doc_id bigint, text string, source string"
 def test_hand_worked_targets_with_odd_rows(spark, any_limits):
     # Weights: B 1, a 2, b 3, é 1, null 2. Source b stops at 30 and then a at 600; é has no words.
     sizes = {"B": 1000, "a": 200, "b": 10, None: 620}
-    rows = [(size * 1000 + n, "w\tx", source) for source, size in sizes.items() for n in range(size // 2)]
+    rows = [
+        (size * 1000 + number, "w\tx", source)
+        for source, size in sizes.items()
+        for number in range(size // 2)
+    ]
     rows[0] = (None, *rows[0][1:])
     rows[1] = rows[2]
-    documents = with_clashes(table(spark, [*rows, (1, None, "é"), (2, " ", "é")], SOURCED), "target")
+    rows += [(1, None, "é"), (2, " ", "é")]
+    documents = with_clashes(table(spark, rows, SOURCED), "target")
     mixed = mix_sources(documents, cyclic_weights(documents))
     copies = mixed.collect()
 
@@ -30,7 +35,7 @@ def test_hand_worked_targets_with_odd_rows(spark, any_limits):
 
 
 def test_one_seed_gives_plain_bernoulli_copies_however_the_rows_are_partitioned(spark):
-    documents = spark.range(20_000).selectExpr("id AS doc_id", "'w' AS text", "string(id % 2) AS source")
+    documents = table(spark, [(key, "w", str(key % 2)) for key in range(20_000)], SOURCED)
     weights = table(spark, [("0", 1.0), ("unknown", 5.0)], "source string, weight double")
     first, second = (
         Counter(row.doc_id for row in mix_sources(rows, weights, budget=1.15, seeds=[7]).collect())

@@ -27,7 +27,8 @@ def recall_of(found, vectors, asked):
 @pytest.mark.parametrize("separation", [0, 5])
 def test_recall_on_uniform_and_clustered_vectors(spark, large_strategies, separation):
     random = np.random.default_rng(0)
-    points = random.normal(size=(1500, 70)) + separation * np.tile(random.normal(size=(30, 70)), (50, 1))
+    points = random.normal(size=(1500, 70))
+    points += separation * np.tile(random.normal(size=(30, 70)), (50, 1))
     points[::3] = points[0]
     vectors = dict(enumerate(points.tolist()))
     rows = table(spark, list(vectors.items()), VECTOR)
@@ -41,7 +42,8 @@ def test_recall_on_uniform_and_clustered_vectors(spark, large_strategies, separa
 def test_odd_rows_take_no_part(spark):
     rows = [(0, [1.0, 0.0]), (2, [0.0, 1.0]), (1, [0.0, -1.0]), (1, [0.0, -1.0]), (3, [1e30, 0.0])]
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0], [1.0] * 5000]
-    vectors = with_clashes(table(spark, [*rows, *enumerate(unusable, 4), (None, [1.0, 0.0])], VECTOR))
+    rows += [*enumerate(unusable, 4), (None, [1.0, 0.0])]
+    vectors = with_clashes(table(spark, rows, VECTOR))
     index, queries = build_index(vectors), vectors.where("NOT vec_id IN (1, 2, 3)")
     expected = [(0, 1, 1, math.sqrt(2)), (0, 2, 2, math.sqrt(2)), (0, 3, 3, 1e30)]
     assert sorted(search(index, queries).collect()) == expected
@@ -54,6 +56,7 @@ def test_an_empty_table_stays_empty(spark):
 
 
 def test_recall_on_the_sample(spark, sample_dir):
-    vectors = dict(read_table(spark, sample_dir, "embeddings").select("vec_id", "embedding").collect())
+    embeddings = read_table(spark, sample_dir, "embeddings")
+    vectors = dict(embeddings.select("vec_id", "embedding").collect())
     asked = [key for key in vectors if key % 100 == 0]
     assert recall_of(nearest_vectors(spark, sample_dir).collect(), vectors, asked) >= 0.9

@@ -13,8 +13,9 @@ from blotter.llm.tokens import tokenize_pieces, tokenizer_file
 from tests.llm.corpus import assert_clashes_kept, prose, table, with_clashes
 
 FRAGMENTS = [
-    *("word", "Word", "J", "it", "'s", "'", ".", ",", "...", "!", "12", "é", "ΟΔΟΣ", "İ", "日本", "😀"),
-    *(" ", " ", "  ", "\n", "\r\n", "\t", "\x0b", "\x00", "\x1c", "\xa0", "̌", "<|endoftext|>"),
+    *("word", "Word", "J", "it", "'s", "'", ".", ",", "...", "!", "12"),
+    *("é", "ΟΔΟΣ", "İ", "日本", "😀"),
+    *(" ", " ", "  ", "\n", "\r\n", "\t", "\x0b", "\x00", "\x1c", "\xa0", "\u030c", "<|endoftext|>"),
 ]
 
 
@@ -50,7 +51,9 @@ def test_the_program_finds_the_optimum_that_largest_first_misses():
     assert sum(bins for _, bins in plan_bins(sizes, demand, 100)) == 900
 
 
-@pytest.mark.parametrize(("shortest", "longest", "scale"), [(1, 60, 1), (200, 600, 10**9), (1, 1024, 1)])
+@pytest.mark.parametrize(
+    ("shortest", "longest", "scale"), [(1, 60, 1), (200, 600, 10**9), (1, 1024, 1)]
+)
 def test_patterns_hold_exactly_the_demand_with_little_padding(shortest, longest, scale):
     lengths = np.random.default_rng(0).integers(shortest, longest + 1, 5000)
     distinct, counts = np.unique(lengths, return_counts=True)

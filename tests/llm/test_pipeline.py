@@ -15,9 +15,13 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, tmp_path):
     texts = {key: prose(rng, 100) + " zorgling" * (key < 30) for key in range(150)}
     texts |= {200: texts[100], 201: f"{texts[101]} and more", 202: f"{texts[102]}\nits own line"}
     texts |= {203: None, 204: "", None: prose(rng, 10_000)}
-    rows = [(key, text, None, ["a", "b", None][(key or 0) % 3], len(text or "")) for key, text in texts.items()]
+    rows = [
+        (key, text, None, ["a", "b", None][(key or 0) % 3], len(text or ""))
+        for key, text in texts.items()
+    ]
     documents = table(spark, [*rows, rows[50], (205, "x", "en", "a", None)], DOCUMENTS)
-    with_clashes(documents, "score", "size", "removed").write.parquet(f"{tmp_path}/documents.parquet")
+    documents = with_clashes(documents, "score", "size", "removed")
+    documents.write.parquet(f"{tmp_path}/documents.parquet")
     labels = table(spark, [(key, 1, int(key < 30)) for key in range(150)], LABELS)
     labels.write.parquet(f"{tmp_path}/labels.parquet")
 

@@ -33,7 +33,8 @@ def test_spans_equal_those_of_one_regex_search_per_rule(spark):
     rng = random.Random(0)
     texts = ["".join(rng.choices(FRAGMENTS, k=rng.randrange(200))) for _ in range(1500)]
     texts += [None, "", texts[0], "é" * 2_000_000 + " AKIA" + "Q" * 300_000 + " token=" + "a" * 12]
-    documents = with_clashes(table(spark, [(n % 9 or None, t) for n, t in enumerate(texts)]), "secrets")
+    numbered = [(number % 9 or None, text) for number, text in enumerate(texts)]
+    documents = with_clashes(table(spark, numbered), "secrets")
     rows = scan_secrets(documents).collect()
     assert len(rows) == len(texts)
     assert all(list(map(tuple, row.secrets)) == by_regex(row.text) for row in rows)

@@ -27,21 +27,25 @@ def segments(origin, surplus=0):
     return [
         record("response", RESPONSE[:50], Record_ID=origin, Segment_Number=1),
         record("continuation", RESPONSE[50:70], Segment_Number=2, **later),
-        record("continuation", RESPONSE[70:], Segment_Number=3, Segment_Total_Length=total, **later),
+        record(
+            "continuation", RESPONSE[70:], Segment_Number=3, Segment_Total_Length=total, **later
+        ),
     ]
 
 
 def test_pages_come_back_exactly(spark, tmp_path, any_limits):
     nested = "é\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\nContent-Length: 1\r\n\r\n0\r\n\r\n\x00"
     long = "😀 long " * 30_000
-    rows = [(1, "http://a.example/x y\r\nPage-ID: 9", nested), (2, None, None), (3, "u", ""), (4, "u", long)]
+    rows = [(1, "http://a.example/x y\r\nPage-ID: 9", nested), (2, None, None), (3, "u", "")]
+    rows += [(4, "u", long)]
     rows += [(5, "u", long), (5, "u", long), (None, "u", long), (-6, "u", "short")]
     folder = tmp_path / "archives"
     pages = with_clashes(table(spark, rows, PAGE))
     write_archives(pages, str(folder), segment_bytes=1001, chunk_bytes=333, archive_bytes=100_000)
 
     records = resolve_revisits(read_archives(spark, str(folder))).collect()
-    assert Counter((r.page_id, r.payload.decode(), r.record_type, r.refers_to) for r in records) == {
+    read = [(row.page_id, row.payload.decode(), row.record_type, row.refers_to) for row in records]
+    assert Counter(read) == {
         (1, nested, "response", None): 1,
         (2, "", "revisit", 3): 1,
         (3, "", "response", None): 1,
