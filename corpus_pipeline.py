@@ -46,7 +46,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each piece of each row, copies included, with its token ``ids`` and its place in a sequence."""
+    """Each piece of each row, copies included, with its ``ids`` and its place in a sequence."""
     packed = pack_pieces(tokenize_pieces(docs, tokenizer_file()))
     piece = ["doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens"]
     return packed.selectExpr(*piece, "sequence_id", "offset", "ids")
