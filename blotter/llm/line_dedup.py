@@ -21,8 +21,8 @@ from blotter.operators.joins import equi_join, lookup_join, shuffle_join
 from blotter.workspace import checkpoint
 
 _DOCUMENT = ["key", "version"]
-_CORE_CHARS_PER_EDIT = 16
-_BLOCKS_PER_EDIT = 16
+_CORE_CHARS = 16
+_BLOCKS = 16
 _LINES = r"split(text, '\n', -1)"
 
 
@@ -38,8 +38,8 @@ def dedup_lines(
     Lines end at line feeds and are ordered by ``key``, null last, then by their place in the text.
     A line goes if it equals an earlier one (``n_exact``), or else if it is within ``max_edits``
     insertions, deletions or substitutions of a character from an earlier one, kept or not, and both
-    have at least ``min_chars`` characters (``n_near``). The work grows steeply with ``max_edits``;
-    1 and 2 are practical. Lines of any length take part.
+    have at least ``min_chars`` characters (``n_near``). The work grows steeply with ``max_edits``.
+    Lines of any length take part.
 
     Blank lines stay and are not counted, so null and empty texts are unchanged. Every row is
     returned. Rows with the same key and text are one document and get the same result; different
@@ -103,56 +103,68 @@ def _first_occurrences(texts: DataFrame, edits: int, min_chars: int) -> DataFram
 
 
 def _suspects(texts: DataFrame, firsts: DataFrame) -> DataFrame:
-    """``place`` and ``line`` of the lines that share a context, and which ``cuts`` give one."""
-    contexts = firsts.selectExpr("place", "posexplode(contexts) AS (cut_no, context)")
+    """``place`` and ``line`` of the lines that share a context with another."""
+    contexts = firsts.selectExpr("place", "explode(contexts) AS context")
     shared = checkpoint(contexts.groupBy("context").count().where("count > 1").select("context"))
     wanted = checkpoint(
         lookup_join(contexts, shared, ["context"], "left_semi")
-        .groupBy("place")
-        .agg(F.collect_list("cut_no").alias("cuts"))
         .groupBy("place.key", "place.version")
-        .agg(F.expr("collect_list(struct(place, cuts)) AS wanted"))
+        .agg(F.collect_set("place").alias("wanted"))
     )
     return checkpoint(
         lookup_join(texts, wanted, _DOCUMENT, null_safe=True)
         .selectExpr(f"{_LINES} AS lines", "wanted")
-        .selectExpr("lines", "inline(wanted)")
-        .selectExpr("place", "cuts", "lines[place.line_no] AS line")
+        .selectExpr("lines", "explode(wanted) AS place")
+        .selectExpr("place", "lines[place.line_no] AS line")
         .dropDuplicates(["place"])
     )
 
 
 def _near_repeats(suspects: DataFrame, edits: int) -> DataFrame:
-    """The ``place`` of each line that has an earlier line within ``edits``, possibly repeated.
+    """The ``place`` of each line that has an earlier line within ``edits``.
+
+    Fewer edits are tried first, as a close pair would meet in very many ways under a wider bound.
+    """
+    lines = suspects.withColumn("is_open", F.lit(True))
+    found = _repeats_within(lines, 1)
+    for bound in range(2, edits + 1):
+        found = checkpoint(found)
+        marked = suspects.join(found.withColumn("is_open", F.lit(False)), "place", "left")
+        found = found.union(_repeats_within(checkpoint(marked.fillna(True)), bound))
+    return found
+
+
+def _repeats_within(lines: DataFrame, edits: int) -> DataFrame:
+    """The ``place`` of each line that ``is_open`` and has an earlier line within ``edits``.
 
     Lines that reach one variant by deletions at the same positions (their ``shape``) are equally
     good partners for any other line. Only the earliest of them is offered, so the partners of a
     variant are bounded by the length of a core, however many lines share it.
     """
-    variants = _character_deletions(_short_cores(suspects, edits), edits)
+    variants = _character_deletions(_short_cores(lines, edits), edits)
     offers = variants.groupBy("variant", "shape").agg(F.min("place").alias("earlier")).drop("shape")
-    pairs = shuffle_join(variants, offers, ["variant"], condition="earlier < place")
+    asking = variants.where("is_open")
+    pairs = shuffle_join(asking, offers, ["variant"], condition="earlier < place")
     pairs = checkpoint(pairs.select("place", "earlier").distinct())
-    earlier = suspects.selectExpr("place AS earlier", "line AS earlier_line")
-    both = equi_join(shuffle_join(pairs, earlier, ["earlier"]), suspects, ["place"])
-    return both.where(f"levenshtein(line, earlier_line, {edits}) >= 0").select("place")
+    earlier = lines.selectExpr("place AS earlier", "line AS earlier_line")
+    both = equi_join(shuffle_join(pairs, earlier, ["earlier"]), lines, ["place"])
+    return both.where(f"levenshtein(line, earlier_line, {edits}) >= 0").select("place").distinct()
 
 
-def _short_cores(suspects: DataFrame, edits: int) -> DataFrame:
+def _short_cores(lines: DataFrame, edits: int) -> DataFrame:
     """Cut the cores until all are short. Those just over the limit go both ways, to meet all."""
-    limit = _CORE_CHARS_PER_EDIT * edits
-    whole = suspects.selectExpr("place", "cuts", "0L AS context", "0L AS shape", "line AS core")
-    cores = _block_deletions(whole, edits, edits + 1).where("array_contains(cuts, cut_no)")
-    columns, short = ["place", "context", "shape", "core"], []
+    limit, blocks = max(_CORE_CHARS, 4 * edits), max(_BLOCKS // edits, 4 * edits)
+    is_met = "any(is_even) AND min(place) < max(IF(is_open, place, NULL)) AS is_met"
+    cores = lines.selectExpr("place", "is_open", "0L AS context", "0L AS shape", "line AS core")
+    short = []
     while True:
-        short.append(cores.where(f"length(core) <= {limit + edits}").select(*columns))
-        long = cores.where(f"length(core) > {limit}").select(*columns)
+        short.append(cores.where(f"length(core) <= {limit + edits}"))
+        long = cores.where(f"length(core) > {limit}")
         if long.isEmpty():
             return reduce(DataFrame.union, short)
-        cut = _block_deletions(long, edits, max(2 * edits, _BLOCKS_PER_EDIT // edits**2))
-        met = cut.groupBy("context").agg(F.expr("count(*) > 1 AND any(is_even) AS is_met"))
-        met = checkpoint(met.where("is_met").select("context"))
-        cores = checkpoint(lookup_join(cut.select(*columns), met, ["context"], "left_semi"))
+        cut = _block_deletions(long, edits, blocks)
+        met = checkpoint(cut.groupBy("context").agg(F.expr(is_met)).where("is_met"))
+        cores = checkpoint(lookup_join(cut.select(*cores.columns), met, ["context"], "left_semi"))
 
 
 def _cuts(edits: int, blocks: int) -> list[tuple[tuple[int, ...], tuple[int, ...]]]:
@@ -208,4 +220,4 @@ def _character_deletions(cores: DataFrame, edits: int) -> DataFrame:
         positions = F.expr("explode(sequence(0, greatest(position - 1, 0)))")
         variants = variants.withColumn("position", positions)
         variants = variants.withColumns({"core": shorter, "shape": F.xxhash64("shape", "position")})
-    return variants.selectExpr("place", "shape", "xxhash64(context, core) AS variant")
+    return variants.selectExpr("place", "is_open", "shape", "xxhash64(context, core) AS variant")

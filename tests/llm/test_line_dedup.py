@@ -92,7 +92,7 @@ def test_odd_rows(spark):
     assert dedup_lines(table(spark, [])).isEmpty()
 
 
-def test_a_crowd_of_neighbours_forms_no_pairs_and_needs_no_python(spark):
+def test_a_crowd_of_neighbours_is_not_compared_pair_by_pair(spark):
     rows = [(key, f"page {chr(0x10000 + key)} of many") for key in range(30_000)]
     result = dedup_lines(table(spark, rows))
     assert [row.doc_id for row in result.where("text != ''").collect()] == [0]
