@@ -15,7 +15,7 @@ from itertools import combinations, product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions.sql import constant
+from blotter.functions.sql import bind, constant
 from blotter.llm.columns import Carried
 from blotter.operators.joins import equi_join, lookup_join, shuffle_join
 from blotter.workspace import checkpoint
@@ -148,7 +148,18 @@ def _repeats_within(lines: DataFrame, edits: int) -> DataFrame:
     pairs = checkpoint(pairs.select("place", "earlier").distinct())
     earlier = lines.selectExpr("place AS earlier", "line AS earlier_line")
     both = equi_join(shuffle_join(pairs, earlier, ["earlier"]), lines, ["place"])
-    return both.where(f"levenshtein(line, earlier_line, {edits}) >= 0").select("place").distinct()
+    return both.where(_is_within("line", "earlier_line", edits)).select("place").distinct()
+
+
+def _is_within(line: str, other: str, edits: int) -> str:
+    """Spark's edit distance takes quadratic time even with a bound, so equal ends go first."""
+    longer = "same + shiftleft(1, bit)"
+    common_start = f"""aggregate(
+        sequence(int(log2(length(pair[0]) + 1)), 0), 0,
+        (same, bit) -> IF(left(pair[0], {longer}) = left(pair[1], {longer}), {longer}, same))"""
+    turned = bind("same", common_start, "transform(pair, one -> reverse(substr(one, same + 1)))")
+    middles = bind("pair", bind("pair", f"array({line}, {other})", turned), turned)
+    return bind("pair", middles, f"levenshtein(pair[0], pair[1], {edits}) >= 0")
 
 
 def _short_cores(lines: DataFrame, edits: int) -> DataFrame:
