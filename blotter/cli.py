@@ -11,6 +11,7 @@ from blotter.ingest.checked import load_checked
 from blotter.ingest.convert import convert_files
 from blotter.ingest.inference import infer_schemas
 from blotter.jobs import JOBS
+from blotter.operators.rows import union_all
 from blotter.plans.resumable import REPORTS, run_reports
 from blotter.plans.sql_steps import run_sql_steps
 from blotter.reports.busiest_months import busiest_months_from_files
@@ -71,8 +72,12 @@ def _infer(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    inputs = {name: spark.read.parquet(path) for name, path in options.parquet}
-    inputs |= {name: read_csv_inferred(spark, path) for name, path in options.csv}
+    inputs = {}
+    for name in dict(options.parquet + options.csv):
+        parts = [spark.read.parquet(path) for table, path in options.parquet if table == name]
+        if csv_paths := [path for table, path in options.csv if table == name]:
+            parts.append(read_csv_inferred(spark, csv_paths))
+        inputs[name] = union_all(parts)
     return run_sql_steps(spark, inputs, [(path.stem, path.read_text()) for path in options.steps])
 
 
@@ -124,6 +129,13 @@ def _parser() -> argparse.ArgumentParser:
     sql = commands.add_parser("sql", parents=[shared], help="run SQL files as ordered steps")
     sql.add_argument("steps", nargs="+", type=Path, help="a file's stem is the name of its result")
     for option in ("--parquet", "--csv"):
-        sql.add_argument(option, nargs=2, action="append", default=[], metavar=("NAME", "PATH"))
+        sql.add_argument(
+            option,
+            nargs=2,
+            action="append",
+            default=[],
+            metavar=("NAME", "PATH"),
+            help="a table; the paths of a repeated name are combined by column position",
+        )
     sql.set_defaults(compute=_sql)
     return parser

@@ -4,6 +4,9 @@ INTEGER_PATTERN = r"[+-]?[0-9]+"
 DECIMAL_PATTERN = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)"
 NUMBER_PATTERNS = {"int": INTEGER_PATTERN, "bigint": INTEGER_PATTERN, "double": DECIMAL_PATTERN}
 
+# From narrowest to widest. A column's type is the widest that any of its values needs.
+INFERRED_TYPES = ("int", "bigint", "double", "string")
+
 _LOWER_CASE = "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -23,6 +26,17 @@ def to_type(text: str, kind: str) -> str:
     return f"try_cast({whole_match(text, NUMBER_PATTERNS[kind])} AS {kind})"
 
 
+def type_width(text: str) -> str:
+    """The place in ``INFERRED_TYPES`` of the narrowest type that holds the text; null if empty."""
+    place = INFERRED_TYPES.index
+    return rf"""
+        CASE WHEN coalesce({text}, '') = '' THEN NULL
+             WHEN NOT {text} RLIKE r'\A *{DECIMAL_PATTERN} *\z' THEN {place("string")}
+             WHEN contains({text}, '.') OR try_cast({text} AS bigint) IS NULL THEN {place("double")}
+             WHEN try_cast({text} AS bigint) BETWEEN {-(2**31)} AND {2**31 - 1} THEN {place("int")}
+             ELSE {place("bigint")} END"""
+
+
 def digits_to_int(text: str) -> str:
     """All digits of the text as one int. Meant for whole amounts: ``$1,234.50`` gives 123450."""
     return to_type(f"regexp_replace({text}, '[^0-9]', '')", "int")

@@ -29,7 +29,8 @@ def convert_files(
 ) -> DataFrame:
     """Convert each CSV file to its own Parquet data set, and return all rows as written.
 
-    Each row records its ``file_name``. Nothing is written if any target already exists.
+    Each row records its ``file_name``, which is returned first but stored last, so that the data
+    sets can be read by position like any other. Nothing is written if any target already exists.
     """
     conversions = [Conversion(*conversion) for conversion in conversions]
     targets = [str(conversion.target) for conversion in conversions]
@@ -43,7 +44,7 @@ def convert_files(
         if file_name is None:
             file_name = str(source).rstrip("/").rpartition("/")[2]
         records = read_csv(spark, source, schema)
-        records.select(F.lit(file_name).alias("file_name"), "*").write.parquet(str(target))
+        records.withColumn("file_name", F.lit(file_name)).write.parquet(str(target))
 
     run_concurrently(spark, convert, conversions)
     return spark.read.schema(ddl({"file_name": "string", **schema})).parquet(*targets)

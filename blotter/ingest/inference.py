@@ -4,13 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions import csv
-from blotter.functions.text import DECIMAL_PATTERN, column_name
+from blotter.functions.text import INFERRED_TYPES, column_name, type_width
 from blotter.sources.line_archive import describe_files, with_headers
 from blotter.sources.tables import load
 
-# From narrowest to widest. A column's type is the widest that any of its values needs.
-_TYPES = ("int", "bigint", "double", "string")
-
 
 def infer_schemas(lines: DataFrame) -> DataFrame:
     """One row per archived file and header field, with its name, type and number of empty values.
@@ -18,20 +15,12 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
     Files are judged separately, so the result shows where they disagree.
     """
     files = describe_files(lines)
-    width = rf"""
-        CASE WHEN value = '' THEN NULL
-             WHEN NOT value RLIKE r'\A *{DECIMAL_PATTERN} *\z' THEN {_TYPES.index("string")}
-             WHEN contains(value, '.') OR try_cast(value AS bigint) IS NULL
-                 THEN {_TYPES.index("double")}
-             WHEN try_cast(value AS bigint) BETWEEN {-(2**31)} AND {2**31 - 1}
-                 THEN {_TYPES.index("int")}
-             ELSE {_TYPES.index("bigint")} END"""
     records = with_headers(lines, files).where(
         f"raw_line != header AND NOT {csv.is_blank('raw_line')}"
     )
     values = (
         _field_values(records, "raw_line")
-        .selectExpr("file_name", "field_no", f"{width} AS width")
+        .selectExpr("file_name", "field_no", f"{type_width('value')} AS width")
         .groupBy("file_name", "field_no")
         .agg(
             F.expr("max(width) AS width"),
@@ -49,7 +38,7 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
             "field_no",
             "value AS header_text",
             f"{column_name('value')} AS column_name",
-            f"coalesce(get(array{_TYPES}, width), 'string') AS inferred_type",
+            f"coalesce(get(array{INFERRED_TYPES}, width), 'string') AS inferred_type",
             f"coalesce({records_total}, 0) - coalesce(filled, 0) AS empty_values",
         )
     )

@@ -1,5 +1,6 @@
 """The four standard reports as one run that can be stopped and resumed."""
 
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -9,12 +10,16 @@ from blotter.concurrency import run_concurrently
 from blotter.operators.rows import union_all, union_tagged
 from blotter.reports import busiest_months, day_parts, descent_by_income, station_distance
 from blotter.schemas import GEOCODE
-from blotter.sources.snapshots import SnapshotTable
+from blotter.sources.files import Location
+from blotter.sources.readers import read_parquet
 from blotter.sources.tables import SCHEMAS, table_path
 from blotter.workspace import scratch_folder
 
 _ALL_PERIODS = ("incidents_2010s", "incidents_2020s")
 
+# The file that Spark adds to a folder when it has written all of it.
+_MARKER = "_SUCCESS"
+
 
 @dataclass(frozen=True)
 class Report:
@@ -62,12 +67,13 @@ def run_reports(
     """Write each unfinished report to ``output_dir/<report>`` and summarise all of ``reports``.
 
     ``inputs`` gives the Parquet path of each table by name. Their columns are checked before
-    anything is written. A report is a ``SnapshotTable``, so a half-written one is not finished.
+    anything is written. A report is a plain Parquet folder. It is written under a hidden name and
+    gets its own only when complete, so a half-written one is never taken as finished.
     """
     if unknown := set(reports) - set(REPORTS):
         raise ValueError(f"unknown reports {sorted(unknown)}; choose from {list(REPORTS)}")
-    outputs = {name: SnapshotTable(spark, f"{output_dir}/{name}") for name in reports}
-    pending = [name for name, output in outputs.items() if not output.exists()]
+    outputs = {name: Location(spark, f"{output_dir}/{name}") for name in reports}
+    pending = [name for name, output in outputs.items() if _MARKER not in output.names()]
     tables = _read_checked(spark, inputs, [REPORTS[name] for name in pending])
 
     def write(name: str) -> None:
@@ -76,11 +82,13 @@ def run_reports(
             union_all(tables[source].select(*columns) for source in sources)
             for sources, columns in report.arguments
         ]
-        outputs[name].overwrite(report.compute(*arguments))
+        draft = Location(spark, f"{output_dir}/_{name}-{uuid.uuid4().hex}")
+        report.compute(*arguments).write.parquet(draft.uri)
+        outputs[name].publish(draft)
 
     run_concurrently(spark, write, pending)
     totals = {
-        name: output.read().selectExpr(
+        name: spark.read.parquet(output.uri).selectExpr(
             "count(*) AS result_rows",
             f"coalesce(sum({REPORTS[name].count_column}), 0) AS counted_total",
         )
@@ -98,19 +106,7 @@ def run_reports_resumable(spark: SparkSession, data_dir: str) -> DataFrame:
 def _read_checked(
     spark: SparkSession, inputs: Mapping[str, str], reports: Sequence[Report]
 ) -> dict[str, DataFrame]:
-    needed: dict[str, set[str]] = {}
-    for report in reports:
-        for sources, columns in report.arguments:
-            for source in sources:
-                needed.setdefault(source, set()).update(columns)
-    if absent := needed.keys() - inputs.keys():
+    needed = {source for report in reports for sources, _ in report.arguments for source in sources}
+    if absent := needed - inputs.keys():
         raise ValueError(f"no path given for {sorted(absent)}")
-    tables = {source: spark.read.parquet(str(inputs[source])) for source in needed}
-    missing = [
-        f"{source}.{column}"
-        for source, columns in needed.items()
-        for column in sorted(columns - set(tables[source].columns))
-    ]
-    if missing:
-        raise ValueError(f"the inputs lack these columns: {', '.join(missing)}")
-    return tables
+    return {source: read_parquet(spark, inputs[source], SCHEMAS[source]) for source in needed}

@@ -1,4 +1,4 @@
-"""Size limits that choose between execution strategies. None of them changes a result."""
+"""Size limits that choose between execution strategies. None changes an exact result."""
 
 from dataclasses import dataclass
 
@@ -28,7 +28,10 @@ EDGES_PER_TASK = Limit("spark.blotter.edgesPerTask", 1_000_000)
 # Up to this many sites are searched inside one expression; more are searched by a join.
 INLINE_SITES = Limit("spark.blotter.inlineSites", 64)
 
-# The intended size of one bucket of a stored table, which is the unit that an update rewrites.
-BUCKET_ROWS = Limit("spark.blotter.bucketRows", 2_000_000)
+# Up to this many centres of k-means are parameters of one expression; more are kept as a table.
+INLINE_CENTRES = Limit("spark.blotter.inlineCentres", 256)
+
+# The most precincts that one task balances against each other.
+REGION_PRECINCTS = Limit("spark.blotter.regionPrecincts", 64)
 
 SHUFFLE_PARTITIONS = Limit("spark.sql.shuffle.partitions", 200)

@@ -1,9 +1,16 @@
 """Small file operations on whichever file system a path names."""
 
 import uuid
+from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
+from blotter.concurrency import run_concurrently
+
+_FILES_PER_THREAD = 16
+_MOST_THREADS = 64
+
 
 class Location:
     """A file or folder, reached through the Hadoop file system that Spark itself would use."""
@@ -24,6 +31,10 @@ class Location:
         entries = self._file_system.listStatus(self._path)
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def size(self) -> int:
+        """The bytes of all files here."""
+        return self._file_system.getContentSummary(self._path).getLength()
+
     def read_text(self) -> str:
         stream = self._file_system.open(self._path)
         try:
@@ -39,5 +50,41 @@ class Location:
             stream.write(text.encode())
         finally:
             stream.close()
+        self._take_over(draft)
+
+    def publish(self, draft: "Location") -> None:
+        """Give this name, which must not exist yet, to a finished file or folder."""
+        self._take_over(draft._path)
+
+    def _take_over(self, draft) -> None:
         if self.exists() or not self._file_system.rename(draft, self._path):
             raise FileExistsError(self.uri)
+
+
+def first_lines(spark: SparkSession, files: Sequence[str]) -> dict[str, bytes]:
+    """The first line of each of a table's ``inputFiles``, by its ``_metadata.file_path``.
+
+    Only a few kilobytes of each file are fetched, which costs about as much as listing it.
+    """
+    path_of, codecs_of, reader_of, text_of = (
+        getattr(spark._jvm, f"org.apache.hadoop.{name}")
+        for name in ("fs.Path", "io.compress.CompressionCodecFactory", "util.LineReader", "io.Text")
+    )
+    configuration = spark._jsparkSession.sessionState().newHadoopConf()
+    codecs = codecs_of(configuration)
+
+    def first_line(file: str) -> tuple[str, bytes]:
+        path, line = path_of(unquote(file)), text_of()
+        stream = path.getFileSystem(configuration).open(path)
+        try:
+            if (codec := codecs.getCodec(path)) is not None:
+                stream = codec.createInputStream(stream)
+            reader_of(stream, 4096, b"\n").readLine(line)
+        finally:
+            stream.close()
+        return path.toUri().toString(), bytes(line.copyBytes())
+
+    threads = min(len(files) // _FILES_PER_THREAD + 1, _MOST_THREADS)
+    shares = [files[number::threads] for number in range(threads)]
+    found = run_concurrently(spark, lambda share: list(map(first_line, share)), shares, threads)
+    return {file.replace(":///", ":/", 1): line for share in found for file, line in share}

@@ -5,25 +5,35 @@ the files are never relied on.
 """
 
 import os
-import re
+from codecs import BOM_UTF8
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from blotter.concurrency import run_concurrently
 from blotter.functions import csv
-from blotter.functions.text import to_type
+from blotter.functions.text import INFERRED_TYPES, column_name, to_type, type_width
 from blotter.operators.joins import lookup_join
 from blotter.operators.rows import union_all
 from blotter.schemas import Schema
-from blotter.workspace import checkpoint
+from blotter.sources.files import first_lines
+from blotter.workspace import small_frame
 
 Paths = str | os.PathLike | Iterable[str | os.PathLike]
 
 # Up to this many fields are cheaper to pick out one by one than by splitting the whole line.
 _FEW_FIELDS = 4
 
+# The stored types that each declared one is read from. Type inference stores codes as numbers.
+_READABLE = {
+    "int": T.NumericType,
+    "bigint": T.NumericType,
+    "double": T.NumericType,
+    "string": T.StringType | T.IntegralType,
+    "timestamp_ltz": T.TimestampType,
+}
+
 
 def read_table(
     spark: SparkSession,
@@ -42,19 +52,23 @@ def read_table(
 def read_parquet(
     spark: SparkSession, paths: Paths, schema: Schema, columns: Sequence[str] | None = None
 ) -> DataFrame:
-    """Parquet data sets as one table. One with fewer columns than ``schema`` is refused."""
-    casts = [f"try_cast({name} AS {schema[name]}) AS {name}" for name in columns or schema]
-
-    def read(path: str) -> DataFrame:
-        part = spark.read.parquet(path)
-        surplus = len(part.columns) - len(schema)
-        if surplus < 0:
-            raise ValueError(f"{path} has {len(part.columns)} columns; expected {list(schema)}")
-        names = [*schema, *(f"surplus_{place}" for place in range(surplus))]
-        return part.toDF(*names).selectExpr(*casts)
+    """Parquet data sets as one table. Surplus columns at the end are ignored.
 
+    A data set is refused if it has too few columns or a column cannot have its declared type, as
+    its columns are then not where they should be.
+    """
+    paths = _listed(paths)
     # Finding each data set's schema is a small Spark job of its own.
-    return union_all(run_concurrently(spark, read, _listed(paths)))
+    layouts = run_concurrently(spark, lambda path: _checked_layout(spark, path, schema), paths)
+    alike: dict[T.StructType, list[str]] = {}
+    for path, layout in zip(paths, layouts, strict=True):
+        alike.setdefault(layout, []).append(path)
+
+    casts = [f"try_cast({name} AS {schema[name]}) AS {name}" for name in columns or schema]
+    return union_all(
+        spark.read.schema(layout).parquet(*group).toDF(*schema).selectExpr(*casts)
+        for layout, group in alike.items()
+    )
 
 
 def read_csv(
@@ -68,20 +82,39 @@ def read_csv(
 
 
 def read_csv_inferred(spark: SparkSession, paths: Paths) -> DataFrame:
-    """Well-formed CSV files of unknown layout, with inferred types and snake-case names."""
-    table = spark.read.csv(_listed(paths), header=True, inferSchema=True, escape='"')
-    names = (re.sub("[^A-Za-z0-9]+", "_", name).strip("_").lower() for name in table.columns)
-    return table.toDF(*names)
+    """CSV files of one unknown layout, read by the same rules as in ``read_csv``.
+
+    The columns take their names, in snake case, from the first header of the first path, and the
+    narrowest types that hold all their values.
+    """
+    headers = _headers(read_split_lines(spark, _listed(paths)[0]))
+    header = next((line for _, line in sorted(headers.items()) if line), b"")
+    fields = csv.raw_fields(_literal(header))
+    [(names,)] = spark.sql(
+        f"SELECT transform({fields}, field -> {column_name(csv.unquoted('field'))})"
+    ).collect()
+
+    lines = read_record_lines(spark, paths)
+    texts = {f"field_{place}": "string" for place in range(len(names))}
+    widest = (f"coalesce(max({type_width(name)}), -1)" for name in texts)
+    widths = parse_records(lines, texts).selectExpr(*widest).first()
+    schema = {name: INFERRED_TYPES[width] for name, width in zip(texts, widths, strict=True)}
+    return parse_records(lines, schema).toDF(*names)
 
 
 def read_record_lines(spark: SparkSession, paths: Paths) -> DataFrame:
-    """The ``raw_line`` of every line that is neither blank nor equal to its file's first line."""
+    """The ``raw_line`` of every line that is neither blank nor equal to its file's first line.
+
+    The files are scanned once. If they all have the same header, it is dropped by a plain filter.
+    """
     lines = read_split_lines(spark, paths)
     records = lines.select("file", "raw_line").where(f"NOT {csv.is_blank('raw_line')}")
-    # The reader drops a byte order mark at the start of a file, but not before a repeated header.
-    is_header = r"raw_line = header OR raw_line = concat('\ufeff', header)"
-    records = lookup_join(records, checkpoint(_headers(lines)), ["file"], "left_anti", is_header)
-    return records.select("raw_line")
+    headers = _headers(lines)
+    if len(distinct := set(headers.values()) or {b""}) == 1:
+        return records.where(f"NOT {_is_header(_literal(*distinct))}").select("raw_line")
+    listed = small_frame(spark, headers.items(), {"file": "string", "header": "binary"})
+    is_header = _is_header("string(header)")
+    return lookup_join(records, listed, ["file"], "left_anti", is_header).select("raw_line")
 
 
 def parse_records(
@@ -112,9 +145,32 @@ def read_split_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     )
 
 
-def _headers(lines: DataFrame) -> DataFrame:
-    first_splits = lines.where("split = 0").withColumn("id", F.monotonically_increasing_id())
-    return first_splits.groupBy("file").agg(F.expr("min_by(raw_line, id) AS header"))
+def _checked_layout(spark: SparkSession, path: str, schema: Schema) -> T.StructType:
+    stored = spark.read.parquet(path).schema
+    if missing := list(schema)[len(stored) :]:
+        raise ValueError(f"{path} has {len(stored)} columns and lacks {', '.join(missing)}")
+    layout = T.StructType()
+    for column, (name, kind) in zip(stored, schema.items(), strict=False):
+        # A time without a zone is read as UTC; a cast would use the session's time zone.
+        is_zoneless = isinstance(column.dataType, T.TimestampNTZType)
+        layout.add(column.name, T.TimestampType() if is_zoneless else column.dataType)
+        if not isinstance(layout[-1].dataType, _READABLE.get(kind, T.DataType)):
+            raise ValueError(f"{path} has {column.simpleString()} in the place of {name}:{kind}")
+    return layout
+
+
+def _headers(lines: DataFrame) -> dict[str, bytes]:
+    firsts = first_lines(lines.sparkSession, lines.inputFiles())
+    return {file: line.removeprefix(BOM_UTF8).removesuffix(b"\r") for file, line in firsts.items()}
+
+
+def _literal(line: bytes) -> str:
+    return f"string(X'{line.hex()}')"
+
+
+def _is_header(header: str) -> str:
+    # The reader drops a byte order mark at the start of a file, but not before a repeated header.
+    return rf"(raw_line = {header} OR raw_line = concat('\ufeff', {header}))"
 
 
 def _listed(paths: Paths) -> list[str]:

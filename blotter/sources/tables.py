@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter import schemas
+from blotter.sources.readers import read_parquet
 
 PERIODS = ("2010s", "2020s")
 
@@ -27,13 +28,13 @@ def period_paths(data_dir: str) -> list[str]:
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One input table with its declared schema."""
-    return spark.read.schema(schemas.ddl(SCHEMAS[name])).parquet(table_path(data_dir, name))
+    """One input table with its declared schema, matched by position."""
+    return read_parquet(spark, table_path(data_dir, name), SCHEMAS[name])
 
 
 def load_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The incidents of all periods as one table, repeats included."""
-    return spark.read.schema(schemas.ddl(schemas.INCIDENT)).parquet(*period_paths(data_dir))
+    return read_parquet(spark, period_paths(data_dir), schemas.INCIDENT)
 
 
 def load_periods(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

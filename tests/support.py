@@ -1,6 +1,7 @@
 """Building small tables and comparing results."""
 
 import math
+import uuid
 from contextlib import contextmanager
 from datetime import UTC, date, datetime
 from pathlib import Path
@@ -23,7 +24,7 @@ TINY_LIMITS = {
     settings.HOT_KEY_ROWS.key: 5,
     settings.EDGES_PER_TASK.key: 40,
     settings.INLINE_SITES.key: 0,
-    settings.BUCKET_ROWS.key: 200,
+    settings.REGION_PRECINCTS.key: 4,
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.adaptive.coalescePartitions.enabled": False,
     "spark.sql.shuffle.partitions": 5,
@@ -54,6 +55,19 @@ def configured(spark, options):
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def jobs_of(spark):
+    """A list that holds the ids of the Spark jobs of the block once it has ended."""
+    context, group, jobs = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs += context.statusTracker().getJobIdsForGroup(group)
+
+
 @contextmanager
 def stopped_before_commit():
     """Expect the block to be stopped after it has written a table's files but not their commit."""

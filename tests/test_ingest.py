@@ -12,7 +12,7 @@ from blotter.ingest.history import publish_history
 from blotter.quality.validation import validate
 from blotter.schemas import INCIDENT, LINE, STATION
 from blotter.sources.snapshots import SnapshotTable
-from tests.support import assert_same_rows, date_text, frame, rows_of
+from tests.support import assert_same_rows, date_text, frame, jobs_of, rows_of
 
 
 def line(report_no, day="2015-03-04") -> str:
@@ -24,7 +24,9 @@ def test_each_converted_file_holds_its_own_records_and_is_never_overwritten(spar
         (tmp_path / f"{name}.csv").write_text(f"header\n{line(report_no)}\n")
     pairs = [(tmp_path / f"{name}.csv", tmp_path / name) for name in ("old", "new")]
 
-    written = convert_files(spark, pairs).select("file_name", "report_no", "time_occ")
+    with jobs_of(spark) as jobs:
+        written = convert_files(spark, pairs).select("file_name", "report_no", "time_occ")
+    assert len(jobs) == len(pairs)
     assert_same_rows(written, [("old.csv", 1, 500), ("new.csv", 2, 500)])
     assert rows_of(spark.read.parquet(str(tmp_path / "new")).select("report_no")) == [(2,)]
     with pytest.raises(FileExistsError):

@@ -5,13 +5,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from blotter import cli
+from blotter.ingest.convert import convert_files
 from blotter.jobs import JOBS
 from blotter.operators.joins import shuffle_join
 from blotter.plans.resumable import REPORTS, run_reports
 from blotter.plans.sql_steps import run_sql_steps
 from blotter.reports.station_distance import distance_by_division
 from blotter.sources.files import Location
-from blotter.sources.snapshots import SnapshotTable
 from blotter.sources.tables import SCHEMAS, table_path
 from blotter.stations.own_station import load_station_inputs
 from tests.support import assert_same_rows, plan_of, rows_of
@@ -70,6 +70,24 @@ def test_csv_files_give_the_same_report_as_parquet(spark, sample_dir, csv_dir, t
     assert_same_rows(spark.read.parquet(str(tmp_path / "report")), JOBS[name](spark, sample_dir))
 
 
+def test_converted_files_give_the_same_reports(spark, sample_dir, csv_dir, tmp_path):
+    for table in ("incidents_2010s", "incidents_2020s", "geocodes", "zip_incomes", "stations"):
+        paths = csv_dir / f"{table}.csv", table_path(tmp_path, table)
+        convert_files(spark, [paths], SCHEMAS[table])
+    for name in FILE_OPTIONS:
+        assert_same_rows(JOBS[name](spark, str(tmp_path)), JOBS[name](spark, sample_dir))
+
+
+def test_the_spelling_of_a_column_changes_no_result(spark, awkward_dir, tmp_path):
+    for name in SCHEMAS:
+        table = pq.read_table(table_path(awkward_dir, name))
+        if name == "incidents_2010s":
+            table = table.rename_columns({"area": "AREA ", "date_occ": "DATE OCC"})
+        pq.write_table(table, table_path(tmp_path, name))
+    for name in ("weekday_hour_matrix", "stream_station_distance", "run_reports_resumable"):
+        assert_same_rows(JOBS[name](spark, str(tmp_path)), JOBS[name](spark, awkward_dir))
+
+
 def test_the_join_strategy_does_not_change_the_distance_report(spark, awkward_dir):
     tables = load_station_inputs(spark, awkward_dir)
     broadcast, shuffled = distance_by_division(*tables), distance_by_division(*tables, shuffle_join)
@@ -103,17 +121,18 @@ def test_badly_named_sql_steps_are_refused(spark, steps):
 
 
 def test_a_stopped_run_resumes_with_the_unfinished_report(spark, inputs, tmp_path, monkeypatch):
-    publish = Location.publish_text
+    publish = Location.publish
 
-    def stop_before_day_parts_is_finished(location, text):
+    def stop_before_day_parts_is_finished(location, draft):
         if "day_parts" in location.uri:
             raise InterruptedError
-        publish(location, text)
+        publish(location, draft)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Location, "publish_text", stop_before_day_parts_is_finished)
+        patch.setattr(Location, "publish", stop_before_day_parts_is_finished)
         run_reports(spark, inputs, tmp_path / "stopped")
-    assert list((tmp_path / "stopped/day_parts").rglob("*.parquet"))
+    assert list(tmp_path.glob("stopped/_day_parts*/*.parquet"))
+    finished = set(tmp_path.glob("stopped/[!_]*/*.parquet"))
 
     del inputs["stations"], inputs["geocodes"]
     resumed = {
@@ -121,21 +140,25 @@ def test_a_stopped_run_resumes_with_the_unfinished_report(spark, inputs, tmp_pat
     }
     unbroken = run_reports(spark, inputs, tmp_path / "unbroken", ["day_parts"])
     assert [resumed["day_parts"]] == unbroken.collect()
-    assert {SnapshotTable(spark, tmp_path / "stopped" / name).version for name in resumed} == {1}
+    added = set(tmp_path.glob("stopped/[!_]*/*.parquet")) - finished
+    assert {path.parent.name for path in added} == {"day_parts"}
+    for name, row in resumed.items():
+        assert spark.read.parquet(f"{tmp_path}/stopped/{name}").count() == row.result_rows
     assert len(resumed) == 4
 
 
 def test_missing_columns_are_reported_before_anything_is_written(spark, inputs, tmp_path):
-    with pytest.raises(ValueError, match="stations.division, stations.prec"):
+    with pytest.raises(ValueError, match="lacks division, address, prec"):
         run_reports(spark, inputs | {"stations": inputs["geocodes"]}, tmp_path)
     assert not list(tmp_path.iterdir())
 
 
 def test_the_command_line_lists_runs_and_queries(spark, sample_dir, csv_dir, tmp_path, capsys):
     (tmp_path / "answer.sql").write_text("SELECT count(*) * 1000 AS thousands FROM posts")
+    posts = ["--csv", "posts", str(csv_dir / "stations.csv")]
     cli.main(["list"])
     cli.main(["run", "day_parts", sample_dir])
-    cli.main(["sql", str(tmp_path / "answer.sql"), "--csv", "posts", str(csv_dir / "stations.csv")])
+    cli.main(["sql", str(tmp_path / "answer.sql"), *posts, *posts])
     printed = capsys.readouterr().out
     stations = pq.read_metadata(table_path(sample_dir, "stations")).num_rows
-    assert all(word in printed for word in [*JOBS, "afternoon", f"{stations}000"])
+    assert all(word in printed for word in [*JOBS, "afternoon", f"{2 * stations}000"])

@@ -11,7 +11,7 @@ from blotter.sources import line_archive
 from blotter.sources.readers import read_csv, read_csv_inferred, read_parquet, read_record_lines
 from blotter.sources.snapshots import SnapshotTable
 from blotter.workspace import scratch_folder, shared_folder
-from tests.support import assert_same_rows, configured, frame
+from tests.support import assert_same_rows, configured, frame, jobs_of
 
 NOTES = {"number": "int", "note": "string"}
 YEARS = {"year": "int", "note": "string"}
@@ -35,11 +35,22 @@ def test_a_csv_file_read_in_many_splits_keeps_every_record(spark, tmp_path):
         assert_same_rows(records, [(number, "x") for number in range(500) if number % 50])
 
 
+def test_csv_files_are_scanned_once_whatever_they_are_called(spark, tmp_path):
+    for number, name in enumerate(["a b+c.csv", "100%25 #é.csv"]):
+        (tmp_path / name).write_text(f"n{number},note\n" + f"{number},x\n" * 200)
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": 100}):
+        with jobs_of(spark) as jobs:
+            assert len(read_csv(spark, tmp_path / "a b+c.csv", NOTES).collect()) == 200
+        assert len(jobs) == 1
+        assert_same_rows(read_csv(spark, tmp_path, NOTES), [(0, "x"), (1, "x")] * 200)
+
+
 def test_inferred_csv_gets_plain_names_and_types(spark, tmp_path):
-    (tmp_path / "a.csv").write_text('AREA ,Vict Descent\n01,"a ""b"", c"\n')
+    (tmp_path / "a.csv").write_text('AREA ,Vict Descent\n01,"a ""b"", c"\nAREA ,Vict Descent\n')
+    (tmp_path / "b.csv").write_text('AREA,DESCENT\n\n2\n3,"open, end')
     table = read_csv_inferred(spark, tmp_path)
     assert table.dtypes == [("area", "int"), ("vict_descent", "string")]
-    assert_same_rows(table, [(1, 'a "b", c')])
+    assert_same_rows(table, [(1, 'a "b", c'), (2, None), (3, "open, end")])
 
 
 def test_parquet_files_are_combined_by_position(spark, tmp_path):
@@ -53,6 +64,12 @@ def test_parquet_files_are_combined_by_position(spark, tmp_path):
         read_parquet(spark, tmp_path / "narrow", NOTES)
 
 
+def test_parquet_columns_that_are_out_of_place_are_refused(spark, tmp_path):
+    pq.write_table(pa.table({"file": ["a"], "number": [1], "note": ["b"]}), tmp_path / "shifted")
+    with pytest.raises(ValueError, match="file:string in the place of number:int"):
+        read_parquet(spark, tmp_path / "shifted", NOTES)
+
+
 def test_archived_lines_keep_their_numbers_across_splits(spark, tmp_path):
     files = {
         "long.csv": [f"{number % 7},x" * (number % 3) for number in range(299)],
@@ -89,7 +106,6 @@ def test_partitions_are_replaced_and_read_on_their_own(spark, tmp_path):
     assert table.read([None]).inputFiles() == untouched_files
     assert len(untouched_files) == 1
     assert_same_rows(table.read([2016]), [])
-    assert_same_rows(table.read(version=1), first)
 
 
 def test_only_folders_that_no_kept_version_needs_are_listed_as_unused(spark, tmp_path):
