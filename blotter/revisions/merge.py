@@ -1,8 +1,8 @@
 """The stored table of current incidents, kept up to date from the revision feed.
 
-The table is split into hash buckets of the report number, and a merge rewrites only the buckets
-that its revisions touch. Each revised report remembers which revision it holds, and a deleted one
-stays as a marker. Revisions can therefore arrive in any order, late or twice.
+The incidents are stored once, and a merge stores only its winning revisions beside them. Each
+revised report remembers which revision it holds, and a deleted one stays as a marker. Revisions can
+therefore arrive in any order, late or twice.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from blotter.operators.joins import drop_keys
 from blotter.operators.rows import greatest_per_key
 from blotter.schemas import INCIDENT, REVISION
-from blotter.sources.snapshots import Batch, SnapshotTable, hash_buckets
+from blotter.sources.layers import LayeredTable
+from blotter.sources.snapshots import Batch
 from blotter.sources.tables import load
 from blotter.workspace import scratch_folder
 
@@ -22,30 +23,29 @@ def winning_revisions(revisions: DataFrame) -> DataFrame:
     return greatest_per_key(revisions, ["report_no"], ["published_at", "revision_id"])
 
 
-def open_current_table(incidents: DataFrame, path: str) -> SnapshotTable:
+def current_table(spark: SparkSession, path: str) -> LayeredTable:
+    """The table of current incidents at ``path``."""
+    return LayeredTable(spark, path, _supersede)
+
+
+def open_current_table(incidents: DataFrame, path: str) -> LayeredTable:
     """The table at ``path``, first stored from ``incidents`` if it does not exist yet."""
-    spark = incidents.sparkSession
-    table = SnapshotTable(spark, path)
+    table = current_table(incidents.sparkSession, path)
     if not table.exists():
-        table = SnapshotTable(spark, path, hash_buckets(spark, ["report_no"], incidents.count()))
         columns = [
             name if name in INCIDENT else f"CAST(NULL AS {kind}) AS {name}"
             for name, kind in REVISION.items()
         ]
-        table.overwrite(incidents.selectExpr(*columns), gather=True)
+        table.add(incidents.selectExpr(*columns))
     return table
 
 
-def apply_revisions(table: SnapshotTable, revisions: DataFrame, batch: Batch | None = None) -> None:
+def apply_revisions(table: LayeredTable, revisions: DataFrame, batch: Batch | None = None) -> None:
     """Merge revisions into a table from ``open_current_table``, in one atomic write."""
-    buckets = table.partitions_of(revisions)
-    stored = table.read(buckets)
-    revised = winning_revisions(stored.where("revision_id IS NOT NULL").unionByName(revisions))
-    untouched = drop_keys(stored.where("revision_id IS NULL"), revisions, ["report_no"])
-    table.replace_partitions(untouched.union(revised), buckets, batch, gather=True)
+    table.add(revisions.select(*REVISION), batch)
 
 
-def current_incidents(table: SnapshotTable) -> DataFrame:
+def current_incidents(table: LayeredTable) -> DataFrame:
     """The live rows of the table, with the ``revision_id`` that they came from, if any."""
     return table.read().where(f"NOT {IS_DELETE}").select(*INCIDENT, "revision_id")
 
@@ -56,3 +56,9 @@ def merge_incident_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     table = open_current_table(incidents, scratch_folder(spark, "current"))
     apply_revisions(table, load(spark, data_dir, "incident_revisions"))
     return current_incidents(table)
+
+
+def _supersede(rows: DataFrame) -> DataFrame:
+    revisions = rows.where("revision_id IS NOT NULL")
+    untouched = drop_keys(rows.where("revision_id IS NULL"), revisions, ["report_no"])
+    return untouched.union(winning_revisions(revisions))

@@ -7,7 +7,6 @@ deleted: earlier versions stay readable, and the folders of an interrupted write
 """
 
 import json
-import math
 import uuid
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field
@@ -16,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from blotter.settings import BUCKET_ROWS
 from blotter.sources.files import Location
 
 _PARTITION = "partition_key"
@@ -69,17 +67,19 @@ class SnapshotTable:
         stream, number = batch
         return number <= self._current.last_batches.get(stream, -1)
 
-    def read(
-        self, partitions: Iterable[int | None] | None = None, version: int | None = None
-    ) -> DataFrame:
-        """The rows of all or some partitions, as of the current or an earlier version."""
+    def read(self, partitions: Iterable[int | None] | None = None) -> DataFrame:
+        """The rows of all or some partitions."""
         if not self.exists():
             raise FileNotFoundError(f"no completed table at {self.path}")
-        commit = self._current if version is None else self._load(version)
+        commit = self._current
         keys = commit.folders.keys() if partitions is None else set(map(_key, partitions))
         paths = [f"{self.path}/{folder}" for key, folder in commit.folders.items() if key in keys]
         return self.spark.read.schema(StructType.fromJson(commit.schema)).parquet(*paths)
 
+    def size_of(self, partition: int | None) -> int:
+        """The bytes that a partition takes."""
+        return Location(self.spark, f"{self.path}/{self._current.folders[_key(partition)]}").size()
+
     def partitions_of(self, rows: DataFrame) -> list[int | None]:
         """The partitions that ``rows`` fall into."""
         if self._current.partition_by is None:
@@ -155,11 +155,5 @@ class SnapshotTable:
         return Location(self.spark, f"{self.path}/commits/{version:08d}.json")
 
 
-def hash_buckets(spark: SparkSession, keys: Iterable[str], expected_rows: int) -> str | None:
-    """A ``partition_by`` that cuts this many rows into buckets by key; None if one is enough."""
-    buckets = math.ceil(expected_rows / BUCKET_ROWS.value(spark))
-    return f"pmod(xxhash64({', '.join(keys)}), {buckets})" if buckets > 1 else None
-
-
 def _key(partition: int | None) -> str:
     return "none" if partition is None else str(partition)

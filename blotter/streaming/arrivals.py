@@ -1,17 +1,15 @@
 """Streams of arriving Parquet files."""
 
 import math
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from blotter.schemas import Schema, ddl
-from blotter.settings import SHUFFLE_PARTITIONS
 from blotter.sources.tables import load_incidents
 
-_STATE_ROWS_PER_PARTITION = 100_000
+_REPEAT_SALTS = 16
 
 
 def read_arrivals(
@@ -44,32 +42,26 @@ def replay_incidents(
     return replay(load_incidents(spark, data_dir).select(*columns), f"{folder}/arrivals")
 
 
-def drain(spark: SparkSession, *writers: DataStreamWriter, state_rows: int | None = None) -> None:
+def drop_repeats(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, however late its copies come.
+
+    The first of two steps is salted, so that many tasks share a flood of copies of one row.
+    """
+    salted = stream.selectExpr("*", f"spark_partition_id() % {_REPEAT_SALTS} AS salt")
+    return salted.dropDuplicates().drop("salt").dropDuplicates()
+
+
+def drain(*writers: DataStreamWriter) -> None:
     """Run streaming jobs side by side until they have processed all that has arrived.
 
-    A stream keeps the number of shuffle partitions that it was first started with, and writes state
-    files for each of them in every batch. Give the expected ``state_rows`` to start it with no more
-    partitions than these need.
+    A stream keeps the ``spark.sql.shuffle.partitions`` that it was first started with.
     """
     queries = []
     try:
-        with _partitions_for(spark, state_rows):
-            for writer in writers:
-                queries.append(writer.trigger(availableNow=True).start())
+        for writer in writers:
+            queries.append(writer.trigger(availableNow=True).start())
         for query in queries:
             query.awaitTermination()
     finally:
         for query in queries:
             query.stop()
-
-
-@contextmanager
-def _partitions_for(spark: SparkSession, state_rows: int | None) -> Iterator[None]:
-    configured = SHUFFLE_PARTITIONS.value(spark)
-    if state_rows is not None:
-        needed = math.ceil(state_rows / _STATE_ROWS_PER_PARTITION) or 1
-        spark.conf.set(SHUFFLE_PARTITIONS.key, min(needed, configured))
-    try:
-        yield
-    finally:
-        spark.conf.set(SHUFFLE_PARTITIONS.key, configured)

@@ -6,10 +6,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from blotter.operators.rows import count_by, dated, located
 from blotter.schemas import POINT
-from blotter.sources.snapshots import Batch, SnapshotTable, hash_buckets
-from blotter.sources.tables import load_incidents
+from blotter.sources.layers import LayeredTable
+from blotter.sources.snapshots import Batch, SnapshotTable
 from blotter.streaming.arrivals import drain, replay_incidents
-from blotter.streaming.sinks import merge_into, update_table
+from blotter.streaming.sinks import update_table
 from blotter.workspace import scratch_folder
 
 
@@ -33,30 +33,32 @@ def join_spans(spans: DataFrame, gap_days: int) -> DataFrame:
     )
 
 
+def episode_table(spark: SparkSession, path: str, gap_days: int = 7) -> LayeredTable:
+    """The table that ``track_episodes`` keeps at ``path`` with this ``gap_days``."""
+    return LayeredTable(spark, path, lambda spans: join_spans(spans, gap_days))
+
+
 def track_episodes(
-    incidents: DataFrame, path: str, checkpoint_dir: str, expected_rows: int, gap_days: int = 7
+    incidents: DataFrame, path: str, checkpoint_dir: str, gap_days: int = 7
 ) -> DataStreamWriter:
     """Keep a table of episodes: runs of incidents at one point at most ``gap_days`` apart.
 
     A late incident can join two episodes, and both are then replaced in one commit. Spark's session
     windows cannot withdraw a session without a watermark, so the stored table serves as the state.
-    It is split by point into enough buckets for ``expected_rows``, and a batch rewrites only those
-    that it touches.
+    A batch writes only its own episodes, which ``episode_table`` joins with the earlier ones.
     """
 
     def merge(table: SnapshotTable, rows: DataFrame, batch: Batch) -> None:
         days = count_by(dated(located(rows)), [*POINT, "occurred_on AS first_day"])
         spans = days.selectExpr("*", "first_day AS last_day")
-        merge_into(table, spans, batch, lambda both: join_spans(both, gap_days))
+        episode_table(table.spark, table.path, gap_days).add(spans, batch)
 
-    buckets = hash_buckets(incidents.sparkSession, POINT, expected_rows)
-    return update_table(incidents, path, checkpoint_dir, merge, buckets)
+    return update_table(incidents, path, checkpoint_dir, merge)
 
 
 def stream_point_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The episodes of repeated incidents at each point, from the replayed incidents."""
     folder = scratch_folder(spark, "episodes")
-    rows = load_incidents(spark, data_dir).count()
     incidents = replay_incidents(spark, data_dir, ["date_occ", *POINT], folder)
-    drain(spark, track_episodes(incidents, f"{folder}/table", f"{folder}/checkpoint", rows))
-    return SnapshotTable(spark, f"{folder}/table").read()
+    drain(track_episodes(incidents, f"{folder}/table", f"{folder}/checkpoint"))
+    return episode_table(spark, f"{folder}/table").read()

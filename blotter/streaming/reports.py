@@ -1,7 +1,6 @@
 """The standard reports and counts, kept current as incidents arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from blotter.functions.codes import ROADWAY_PREMISES, day_part, is_firearm
@@ -11,13 +10,11 @@ from blotter.postal.geocodes import ZipLookup
 from blotter.reports import busiest_months, station_distance
 from blotter.schemas import POINT
 from blotter.sources.snapshots import Batch, SnapshotTable
-from blotter.sources.tables import load, load_incidents
-from blotter.streaming.arrivals import drain, replay_incidents
+from blotter.sources.tables import load
+from blotter.streaming.arrivals import drain, drop_repeats, replay_incidents
 from blotter.streaming.sinks import add_counts, publish_result, update_table
 from blotter.workspace import scratch_folder
 
-_MONTHS_IN_A_CENTURY = 1200
-
 
 def track_busiest_months(
     incidents: DataFrame, path: str, checkpoint_dir: str, k: int = 3
@@ -55,8 +52,7 @@ def track_day_parts(
     def add(table: SnapshotTable, new_entries: DataFrame, batch: Batch) -> None:
         add_counts(table, count_by(new_entries, keys, "reports_total"), batch, keys)
 
-    writer = update_table(_first_sightings(entries), path, checkpoint_dir, add, "year(occurred_on)")
-    return writer.outputMode("update")
+    return update_table(drop_repeats(entries), path, checkpoint_dir, add, "year(occurred_on)")
 
 
 def track_zip_counts(
@@ -96,7 +92,7 @@ def stream_busiest_months(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "busiest-months")
     incidents = replay_incidents(spark, data_dir, busiest_months.COLUMNS, folder)
     job = track_busiest_months(incidents, f"{folder}/table", f"{folder}/checkpoint")
-    drain(spark, job, state_rows=_MONTHS_IN_A_CENTURY)
+    drain(job)
     return SnapshotTable(spark, f"{folder}/table").read()
 
 
@@ -106,7 +102,7 @@ def stream_station_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     incidents = replay_incidents(spark, data_dir, station_distance.COLUMNS, folder)
     stations = load(spark, data_dir, "stations")
     job = track_station_distance(incidents, stations, f"{folder}/table", f"{folder}/checkpoint")
-    drain(spark, job, state_rows=stations.count())
+    drain(job)
     return SnapshotTable(spark, f"{folder}/table").read()
 
 
@@ -116,7 +112,7 @@ def stream_day_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     columns = ["report_no", "date_occ", "time_occ", "premis_cd"]
     incidents = replay_incidents(spark, data_dir, columns, folder)
     job = track_day_parts(incidents, f"{folder}/table", f"{folder}/checkpoint")
-    drain(spark, job, state_rows=load_incidents(spark, data_dir).count())
+    drain(job)
     return SnapshotTable(spark, f"{folder}/table").read()
 
 
@@ -125,21 +121,5 @@ def stream_sliding_zip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "zip-counts")
     incidents = replay_incidents(spark, data_dir, ["date_occ", "weapon_used_cd", *POINT], folder)
     geocodes = load(spark, data_dir, "geocodes")
-    drain(spark, track_zip_counts(incidents, geocodes, f"{folder}/table", f"{folder}/checkpoint"))
+    drain(track_zip_counts(incidents, geocodes, f"{folder}/table", f"{folder}/checkpoint"))
     return SnapshotTable(spark, f"{folder}/table").read()
-
-
-def _first_sightings(stream: DataFrame) -> DataFrame:
-    """In update mode, each distinct row once: in the batch that first holds it.
-
-    ``dropDuplicates`` would shuffle every copy of a row to one task. An aggregation merges the
-    copies before the shuffle. In a stream ``current_timestamp`` is the time of the batch, which is
-    kept in the checkpoint, so a row is new exactly if it has been seen at only one such time.
-    """
-    return (
-        stream.withColumn("batch_at", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg(F.expr("min(batch_at) = max(batch_at) AS is_new"))
-        .where("is_new")
-        .drop("is_new")
-    )

@@ -5,11 +5,16 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from blotter.functions.dates import day_of_valid, is_date_text, utc_day
 from blotter.operators.joins import equi_join
-from blotter.revisions.merge import apply_revisions, current_incidents, open_current_table
+from blotter.revisions.merge import (
+    apply_revisions,
+    current_incidents,
+    current_table,
+    open_current_table,
+)
 from blotter.schemas import ddl
-from blotter.sources.snapshots import SnapshotTable
+from blotter.sources.snapshots import Batch, SnapshotTable
 from blotter.sources.tables import load
-from blotter.streaming.arrivals import drain, replay
+from blotter.streaming.arrivals import drain, drop_repeats, replay
 from blotter.streaming.sinks import append_files, update_table
 from blotter.workspace import scratch_folder
 
@@ -21,22 +26,30 @@ EARLY_REVISION = {
     "days_after": "int",
 }
 
-_REPEAT_SALTS = 16
-
 
 def track_revisions(revisions: DataFrame, path: str, checkpoint_dir: str) -> DataStreamWriter:
     """Merge each batch of revisions into a table made by ``open_current_table``."""
-    return update_table(revisions, path, checkpoint_dir, apply_revisions)
+
+    def merge(table: SnapshotTable, rows: DataFrame, batch: Batch) -> None:
+        apply_revisions(current_table(table.spark, table.path), rows, batch)
+
+    return update_table(revisions, path, checkpoint_dir, merge)
 
 
 def track_early_revisions(
-    incidents: DataFrame, revisions: DataFrame, path: str, checkpoint_dir: str, days: int = 30
+    incidents: DataFrame,
+    revisions: DataFrame,
+    path: str,
+    checkpoint_dir: str,
+    days: int = 30,
+    salts: int = 4,
 ) -> DataStreamWriter:
     """Append each revision published 0 to ``days`` UTC days after its report was made, once.
 
-    Either side may arrive first. The join key holds a stretch of days besides the report number.
-    That spreads a much-revised report over tasks, and lets a revision meet only filings of nearby
-    days.
+    Either side may arrive first. Repeats are dropped before the join, so each match is made once.
+    The join key holds a stretch of days besides the report number, so a revision meets only filings
+    of nearby days. Within a stretch, a report's revisions are spread by their ids over ``salts``
+    tasks, each with a copy of the filing. Keep that number for the life of a checkpoint.
     """
     stretch = days + 1
     stretches = f"""sequence(floor(unix_date(reported_on) / {stretch}),
@@ -44,25 +57,27 @@ def track_early_revisions(
     filings = (
         incidents.where(is_date_text("date_rptd"))
         .selectExpr("report_no", f"{day_of_valid('date_rptd')} AS reported_on")
-        .transform(_thin_out_repeats)
+        .transform(drop_repeats)
         .selectExpr("*", f"explode({stretches}) AS stretch_no")
+        .selectExpr("*", f"explode(sequence(0, {salts - 1})) AS salt")
     )
     changes = (
         revisions.selectExpr(
             "revision_id", "report_no", "change_kind", f"{utc_day('published_at')} AS published_on"
         )
-        .transform(_thin_out_repeats)
+        .transform(drop_repeats)
         .selectExpr("*", f"floor(unix_date(published_on) / {stretch}) AS stretch_no")
+        .selectExpr("*", f"pmod(hash(revision_id), {salts}) AS salt")
     )
     days_after = "datediff(published_on, reported_on)"
     matches = equi_join(
         filings,
         changes,
-        ["report_no", "stretch_no"],
+        ["report_no", "stretch_no", "salt"],
         condition=f"{days_after} >= 0 AND {days_after} <= {days}",
     )
     matches = matches.selectExpr("*", f"{days_after} AS days_after").select(*EARLY_REVISION)
-    return append_files(matches.dropDuplicates(), path, checkpoint_dir)
+    return append_files(matches, path, checkpoint_dir)
 
 
 def stream_apply_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,8 +85,8 @@ def stream_apply_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "revised")
     open_current_table(load(spark, data_dir, "incidents_2020s"), f"{folder}/table")
     revisions = replay(load(spark, data_dir, "incident_revisions"), f"{folder}/arrivals")
-    drain(spark, track_revisions(revisions, f"{folder}/table", f"{folder}/checkpoint"))
-    return current_incidents(SnapshotTable(spark, f"{folder}/table"))
+    drain(track_revisions(revisions, f"{folder}/table", f"{folder}/checkpoint"))
+    return current_incidents(current_table(spark, f"{folder}/table"))
 
 
 def stream_early_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,11 +98,5 @@ def stream_early_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     streams = replay(filings, f"{folder}/incidents"), replay(changes, f"{folder}/revisions")
     job = track_early_revisions(*streams, f"{folder}/table", f"{folder}/checkpoint")
-    drain(spark, job, state_rows=filings.count() + changes.count())
+    drain(job)
     return spark.read.schema(ddl(EARLY_REVISION)).parquet(f"{folder}/table")
-
-
-def _thin_out_repeats(stream: DataFrame) -> DataFrame:
-    """At most a few copies of each row. Salted, so that many tasks share a flood of copies."""
-    salted = stream.selectExpr("*", f"spark_partition_id() % {_REPEAT_SALTS} AS salt")
-    return salted.dropDuplicates().drop("salt")

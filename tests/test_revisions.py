@@ -1,11 +1,13 @@
+import pyarrow.parquet as pq
 import pytest
 
 from blotter.crosscheck import statements
 from blotter.revisions.merge import apply_revisions, current_incidents, open_current_table
 from blotter.revisions.monthly_counts import open_monthly_counts, refresh_counts
-from blotter.settings import BUCKET_ROWS
+from blotter.sources.layers import LayeredTable
+from blotter.sources.snapshots import SnapshotTable
 from blotter.sources.tables import load
-from tests.support import assert_same_rows, configured, rows_of, run_duckdb, stopped_before_commit
+from tests.support import assert_same_rows, rows_of, run_duckdb, stopped_before_commit
 
 
 @pytest.fixture
@@ -36,13 +38,25 @@ def test_late_repeated_and_interrupted_merges_end_in_the_same_table(
         assert_same_rows(current_incidents(table), expected)
 
 
-def test_a_merge_rewrites_only_the_buckets_that_it_touches(spark, incidents, revisions, tmp_path):
-    with configured(spark, {BUCKET_ROWS.key: 100}):
-        table = open_current_table(incidents, tmp_path)
-    before = set(table.read().inputFiles())
-    apply_revisions(table, revisions.where("report_no = 7"))
-    assert len(before) > 4
-    assert len(before - set(table.read().inputFiles())) == 1
+def test_scattered_revisions_write_little_and_rewrite_nothing(spark, sample_dir, tmp_path):
+    def stored():
+        return {path: path.stat().st_size for path in tmp_path.rglob("*.parquet")}
+
+    table = open_current_table(load(spark, sample_dir, "incidents_2010s"), tmp_path)
+    before = stored()
+    apply_revisions(table, load(spark, sample_dir, "incident_revisions").limit(200))
+    assert stored().items() > before.items()
+    assert sum(stored().values()) < 1.1 * sum(before.values())
+
+
+def test_a_table_that_starts_small_grows_in_few_layers(spark, tmp_path):
+    table = LayeredTable(spark, tmp_path, lambda rows: rows.distinct())
+    for update in range(12):
+        table.add(spark.range(5000 * update, 5000 * (update + 1) + 1, 1, 1))
+    assert table.read().count() == 60_001
+    assert len(SnapshotTable(spark, tmp_path).partitions) <= 5
+    written = sum(pq.read_metadata(path).num_rows for path in tmp_path.rglob("*.parquet"))
+    assert written < 4 * 60_000
 
 
 def test_refreshed_counts_equal_a_fresh_count_however_often_they_are_refreshed(

@@ -1,18 +1,19 @@
 """Streams that are fed out of order, stopped and restarted must end with the batch result."""
 
 import random
+from datetime import UTC, datetime
 
 import pyarrow.parquet as pq
 import pytest
 
 from blotter.crosscheck import statements
-from blotter.revisions.merge import current_incidents, open_current_table
+from blotter.revisions.merge import current_incidents, current_table, open_current_table
 from blotter.schemas import INCIDENT, LINE, REVISION
 from blotter.sources.snapshots import SnapshotTable
 from blotter.sources.tables import load
 from blotter.streaming import reports
 from blotter.streaming.arrivals import drain, read_arrivals, replay
-from blotter.streaming.episodes import track_episodes
+from blotter.streaming.episodes import episode_table, track_episodes
 from blotter.streaming.lines import load_lines
 from blotter.streaming.revisions import track_early_revisions, track_revisions
 from tests import awkward
@@ -52,23 +53,23 @@ def forget_last_batch(checkpoint_dir):
 
 
 @pytest.mark.parametrize(
-    ("name", "track", "lookups", "options"),
+    ("name", "track", "lookups", "stored"),
     [
-        ("stream_busiest_months", reports.track_busiest_months, [], {}),
-        ("stream_day_parts", reports.track_day_parts, [], {}),
-        ("stream_station_distance", reports.track_station_distance, ["stations"], {}),
-        ("stream_sliding_zip_counts", reports.track_zip_counts, ["geocodes"], {}),
-        ("stream_point_episodes", track_episodes, [], {"expected_rows": 6_000_000}),
+        ("stream_busiest_months", reports.track_busiest_months, [], SnapshotTable),
+        ("stream_day_parts", reports.track_day_parts, [], SnapshotTable),
+        ("stream_station_distance", reports.track_station_distance, ["stations"], SnapshotTable),
+        ("stream_sliding_zip_counts", reports.track_zip_counts, ["geocodes"], SnapshotTable),
+        ("stream_point_episodes", track_episodes, [], episode_table),
     ],
 )
-def test_stored_results_survive_stops(spark, awkward_dir, tmp_path, name, track, lookups, options):
+def test_stored_results_survive_stops(spark, awkward_dir, tmp_path, name, track, lookups, stored):
     rows = TABLES["incidents_2010s"] + TABLES["incidents_2020s"]
     inbox = Inbox(spark, tmp_path / "inbox", INCIDENT, rows)
     static = [load(spark, awkward_dir, table) for table in lookups]
 
     def run():
-        job = track(inbox.stream, *static, tmp_path / "table", tmp_path / "checkpoint", **options)
-        drain(spark, job, state_rows=len(rows))
+        job = track(inbox.stream, *static, tmp_path / "table", tmp_path / "checkpoint")
+        drain(job)
 
     inbox.deliver()
     run()
@@ -80,8 +81,8 @@ def test_stored_results_survive_stops(spark, awkward_dir, tmp_path, name, track,
     inbox.deliver()
     run()
 
-    table = SnapshotTable(spark, tmp_path / "table")
-    assert table.version == 3
+    assert SnapshotTable(spark, tmp_path / "table").version == 3
+    table = stored(spark, tmp_path / "table")
     assert_same_rows(table.read(), run_duckdb(awkward_dir, statements()[name]))
 
 
@@ -92,8 +93,8 @@ def test_a_late_incident_joins_two_episodes(spark, tmp_path):
         inbox.deliver(
             [{"date_occ": date_text(f"2020-01-{day:02d}"), "lat": 1, "lon": 1} for day in days]
         )
-        drain(spark, track_episodes(inbox.stream, tmp_path / "table", tmp_path / "checkpoint", 10))
-        table = SnapshotTable(spark, tmp_path / "table").read()
+        drain(track_episodes(inbox.stream, tmp_path / "table", tmp_path / "checkpoint"))
+        table = episode_table(spark, tmp_path / "table").read()
         return sorted(
             rows_of(table.selectExpr("day(first_day)", "day(last_day)", "incidents_total"))
         )
@@ -109,10 +110,10 @@ def test_revisions_in_any_order_and_a_repeated_batch_give_the_merged_table(
     inbox = Inbox(spark, tmp_path / "inbox", REVISION, TABLES["incident_revisions"])
     while inbox.parts:
         inbox.deliver()
-        drain(spark, track_revisions(inbox.stream, tmp_path / "table", tmp_path / "checkpoint"))
+        drain(track_revisions(inbox.stream, tmp_path / "table", tmp_path / "checkpoint"))
         forget_last_batch(tmp_path / "checkpoint")
     expected = run_duckdb(awkward_dir, statements()["stream_apply_revisions"])
-    assert_same_rows(current_incidents(SnapshotTable(spark, tmp_path / "table")), expected)
+    assert_same_rows(current_incidents(current_table(spark, tmp_path / "table")), expected)
 
 
 def test_every_line_is_loaded_or_set_aside_exactly_once(spark, awkward_dir, tmp_path):
@@ -120,7 +121,7 @@ def test_every_line_is_loaded_or_set_aside_exactly_once(spark, awkward_dir, tmp_
     folders = [str(tmp_path / name) for name in ("records", "rejects", "checkpoint")]
     while inbox.parts:
         inbox.deliver()
-        drain(spark, *load_lines(inbox.stream, *folders))
+        drain(*load_lines(inbox.stream, *folders))
         forget_last_batch(tmp_path / "checkpoint/records")
         forget_last_batch(tmp_path / "checkpoint/rejects")
 
@@ -139,16 +140,28 @@ def test_early_revisions_match_whichever_side_arrives_first(spark, awkward_dir,
         for inbox in arrivals:
             inbox.deliver()
         job = track_early_revisions(incidents.stream, revisions.stream, table, checkpoint_dir)
-        drain(spark, job, state_rows=200_000)
+        drain(job)
         forget_last_batch(checkpoint_dir)
     expected = run_duckdb(awkward_dir, statements()["stream_early_revisions"])
     assert_same_rows(spark.read.parquet(table), expected)
 
 
+def test_the_revisions_of_one_report_are_matched_in_several_tasks(spark, tmp_path):
+    incidents = Inbox(spark, tmp_path / "incidents", INCIDENT)
+    revisions = Inbox(spark, tmp_path / "revisions", REVISION)
+    incidents.deliver([{"report_no": 1, "date_rptd": date_text("2021-01-01")}] * 50)
+    change = {"report_no": 1, "published_at": datetime(2021, 1, 2, tzinfo=UTC)}
+    revisions.deliver([change | {"revision_id": number} for number in range(1000)] * 2)
+    table = tmp_path / "table"
+    drain(track_early_revisions(incidents.stream, revisions.stream, table, tmp_path / "checkpoint"))
+    per_task = [pq.read_metadata(path).num_rows for path in table.glob("*.parquet")]
+    assert sum(per_task) == 1000 and max(per_task) < 600
+
+
 def test_a_replay_delivers_every_row_in_several_batches(spark, tmp_path):
     sizes = []
     stream = replay(spark.range(0, 100, 1, 1), str(tmp_path / "arrivals"))
     writer = stream.writeStream.foreachBatch(lambda rows, _: sizes.append(rows.count()))
-    drain(spark, writer.option("checkpointLocation", str(tmp_path / "checkpoint")), state_rows=1)
+    drain(writer.option("checkpointLocation", str(tmp_path / "checkpoint")))
     assert sorted(sizes) == [32, 34, 34]
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
