@@ -50,7 +50,8 @@ def test_districts_with_the_same_peak_hour_form_a_cluster(spark, peaks):
     assert_same_rows(cluster_districts(table), expected)
 
 
-def test_planted_series_are_recovered_and_a_default_address_is_not_one(spark, any_limits):
+def planted_series(disturbed=0):
+    """Made-up reports, and the series of each. Some series have loose matches between members."""
     rng = random.Random(0)
     rows, planted = [], {}
 
@@ -71,6 +72,21 @@ def test_planted_series_are_recovered_and_a_default_address_is_not_one(spark, an
         for _ in range(4):
             day += rng.randint(1, 9)
             report(day, lat + rng.random() / 1000, lon, codes, series)
+            for code in codes if series < disturbed else ():
+                report(day, lat, lon, [code, *rng.sample(range(100, 9000), 3)])
+    return rows, planted
+
+
+def test_reports_that_share_one_code_do_not_hide_a_closer_predecessor(spark):
+    rows, planted = planted_series(disturbed=10)
+    links = dict(link_series(frame(spark, rows)).select("report_no", "linked_to").collect())
+    for series in range(10):
+        members = [report_no for report_no in planted if planted[report_no] == series]
+        assert all(links[members[place]] in members[:place] for place in range(1, 4))
+
+
+def test_planted_series_are_recovered_and_a_default_address_is_not_one(spark, any_limits):
+    rows, planted = planted_series()
     odd_rows = [rows[0], rows[1] | {"report_no": -1, "lat": None}, {"report_no": -2}]
 
     members = link_series(frame(spark, rows + odd_rows)).collect()
