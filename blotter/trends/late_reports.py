@@ -5,67 +5,57 @@ chain-ladder method, known from insurance claims, corrects for that: older month
 factor a month's count grows from each month of age to the next.
 """
 
+from datetime import date
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.dates import day_of_valid, is_date_text
-from blotter.operators.rows import count_by, dated
+from blotter.functions.sql import constant
+from blotter.operators.rows import count_by, dated, sum_by
 from blotter.sources.tables import load_incidents
 from blotter.workspace import checkpoint
 
+# Report dates after a longer silence than this are strays, not the end of the extract.
+_LONGEST_GAP_MONTHS = 3
+
 
-def expect_late_reports(incidents: DataFrame, horizon_months: int = 24) -> DataFrame:
+def expect_late_reports(
+    incidents: DataFrame, as_of: date | None = None, least_basis: int = 20
+) -> DataFrame:
     """Per precinct and month: ``reported_total``, its ``completeness`` and the ``expected_total``.
 
-    Reports count up to the end of the last month in which an incident occurred, and only with two
-    valid dates. One dated before its incident counts as prompt. A month is taken to be complete at
-    the age of ``horizon_months``. The growth factors are those of the whole city.
+    ``as_of`` lies in the last month whose reports the extract holds. By default that is the end of
+    the busiest unbroken run of report months, which a stray date cannot move. Every dated incident
+    counts as reported, and none is expected to vanish. A report dated before its incident, or not
+    validly, counts as prompt. The growth factors are those of the whole city, for every age at
+    which at least ``least_basis`` earlier reports show the growth.
     """
-    reported_on = day_of_valid("date_rptd")
-    counts = checkpoint(
-        count_by(
-            dated(incidents).where(is_date_text("date_rptd")),
-            [
-                "area",
-                "trunc(occurred_on, 'month') AS month_start",
-                f"trunc({reported_on}, 'month') AS reported_in",
-            ],
-        )
-    )
-    triangle = (
-        counts.withColumn("last_month", counts.selectExpr("max(month_start)").scalar())
-        .selectExpr(
-            "*",
-            "CAST(months_between(last_month, month_start) AS int) AS age",
-            "CAST(months_between(reported_in, month_start) AS int) AS lateness",
-        )
-        .where("lateness <= age")
-    )
-    growth = (
-        triangle.selectExpr("*", f"explode(sequence(1, {horizon_months})) AS step")
-        .where("lateness <= step AND step <= age")
-        .groupBy("step")
-        .agg(
-            F.expr(
-                """try_divide(sum(incidents_total), sum(IF(lateness < step, incidents_total, 0)))
-                   AS factor"""
-            )
-        )
-    )
-    factors = growth.selectExpr("sort_array(collect_list(struct(step, factor)))")
-    to_come = """aggregate(
-        filter(factors, one -> one.step > age AND one.factor IS NOT NULL),
-        1D, (product, one) -> product * one.factor)"""
+    reported_in = f"IF({is_date_text('date_rptd')}, {_month(day_of_valid('date_rptd'))}, NULL)"
+    months = [
+        "trunc(occurred_on, 'month') AS month_start",
+        f"greatest({reported_in} - {_month('occurred_on')}, 0) AS lateness",
+    ]
+    counts = checkpoint(count_by(dated(incidents), ["area", *months]))
+    last_month = 12 * as_of.year + as_of.month if as_of else _last_report_month(counts)
+    triangle = counts.selectExpr("*", f"{last_month} - {_month('month_start')} AS age")
+
+    factors = constant(_growth_factors(triangle, least_basis), "array<array<double>>")
+    to_come = f"aggregate({factors}, 1D, (product, one) -> product * IF(one[0] > age, one[1], 1))"
     return (
         triangle.groupBy("area", "month_start", "age")
-        .agg(F.expr("sum(incidents_total) AS reported_total"))
-        .withColumn("factors", factors.scalar())
+        .agg(
+            F.expr("sum(incidents_total) AS reported_total"),
+            F.expr("sum(IF(lateness <= age, incidents_total, 0)) AS in_time_total"),
+        )
+        .selectExpr("*", f"greatest(in_time_total * {to_come}, reported_total) AS expected_total")
         .selectExpr(
             "area",
             "month_start",
             "reported_total",
-            f"1 / {to_come} AS completeness",
-            f"reported_total * {to_come} AS expected_total",
+            "reported_total / expected_total AS completeness",
+            "expected_total",
         )
     )
 
@@ -73,3 +63,35 @@ def expect_late_reports(incidents: DataFrame, horizon_months: int = 24) -> DataF
 def late_report_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each precinct's monthly counts, corrected for the reports that have yet to arrive."""
     return expect_late_reports(load_incidents(spark, data_dir))
+
+
+def _month(day: str) -> str:
+    return f"(12 * year({day}) + month({day}))"
+
+
+def _last_report_month(counts: DataFrame) -> int:
+    """Collects one row per month, so the calendar bounds it."""
+    reported_in = f"{_month('month_start')} + lateness"
+    months = sorted(sum_by(counts, [reported_in], "incidents_total").collect())
+    busiest, run_total = (0, 0), 0
+    for (before, _), (month, total) in pairwise([(0, 0), *months]):
+        run_total = total + run_total * (month - before <= _LONGEST_GAP_MONTHS)
+        busiest = max(busiest, (run_total, month))
+    return busiest[1]
+
+
+def _growth_factors(triangle: DataFrame, least_basis: int) -> list[tuple[int, float]]:
+    """Each age at which reports came in, with the factor by which the months that old then grew.
+
+    A report is part of the basis from its lateness on, until the steps pass the age of its month.
+    """
+    changes = triangle.where("lateness <= age").selectExpr(
+        "stack(2, lateness, incidents_total, 0L, age + 1, 0L, incidents_total) AS (step, new, gone)"
+    )
+    basis, factors = 0, []
+    for step, new, gone in sorted(sum_by(changes, ["step"], "new", "gone").collect()):
+        basis -= gone
+        if new and basis >= max(least_basis, 1):
+            factors.append((step, 1 + new / basis))
+        basis += new
+    return factors
