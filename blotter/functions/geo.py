@@ -82,6 +82,11 @@ def squared_chord(p: str, q: str) -> str:
     return f"(pow({p}.x - {q}.x, 2) + pow({p}.y - {q}.y, 2) + pow({p}.z - {q}.z, 2))"
 
 
+def longest_path_km(chord: str) -> str:
+    """A length that no geodesic with this chord exceeds. It is tight for short chords."""
+    return f"({chord} + pow({chord}, 3) * {double(4 * _ARC_EXCESS)} + 1e-9D)"
+
+
 def local_km(p: str, q: str) -> str:
     """The geodesic between positions at most ``LOCAL_KM`` apart; beyond that, more than that."""
     chord2 = squared_chord(p, q)

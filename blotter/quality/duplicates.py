@@ -2,15 +2,19 @@
 
 Two rows match if they agree in place, offence and victim, and lie at most half an hour apart. One
 incident copied under a million numbers has half a trillion matching pairs, so pairs of reports are
-never formed. Reports with the same set of facts and moments form a *family*. Matches are found
-between families, and counted by ordering the members of matching families by number.
+never formed. A *mark* is one set of facts at one moment, and its *reach* is the reports that match
+it. A report's matches are the union of the reaches of its marks.
+
+That union is taken in *tiers* of marks with reaches of like size, largest first. Reports with the
+same marks down to a tier share a *circle*: the reports that this tier adds. Each circle is listed
+once and counted by running totals, so a small mark of its own never makes a report list a crowd.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.dates import is_clock_time, minute_number
-from blotter.operators.joins import equi_join, join_for, lookup_join
+from blotter.operators.joins import Join, equi_join, join_for, lookup_join, shuffle_join
 from blotter.operators.ordered import OrderedGroups
 from blotter.operators.rows import dated, located
 from blotter.sources.tables import load_incidents
@@ -21,6 +25,9 @@ _FACTS = ("lat", "lon", "offence_cd", "vict_age", "vict_sex", "vict_descent")
 # Time is cut into slots this many times as long as the tolerance.
 _SLOT_TOLERANCES = 8
 
+# The reaches in one tier differ by less than this factor.
+_TIER_FACTOR = 16
+
 
 def find_duplicate_reports(incidents: DataFrame, minutes: int = 30) -> DataFrame:
     """Each report that matches a smaller number: the smallest such number, and how many there are.
@@ -28,9 +35,27 @@ def find_duplicate_reports(incidents: DataFrame, minutes: int = 30) -> DataFrame
     Matching is direct, not transitive.
     """
     entries = checkpoint(_contested_entries(incidents, minutes))
-    members = checkpoint(_family_members(entries))
-    links = checkpoint(_family_links(entries, members, minutes))
-    return _count_smaller_matches(members, links)
+    join = join_for(entries, copies=2 * minutes + 1)
+    reaches = checkpoint(_reaches(entries, minutes, join))
+    sizes = reaches.groupBy("mark").agg(
+        F.expr(f"floor(log({_TIER_FACTOR}, count(*))) AS tier"), F.expr("min(other_no) AS first_no")
+    )
+    marks = checkpoint(join(entries.select("report_no", "mark"), sizes, ["mark"]))
+    members = checkpoint(_circle_members(marks))
+
+    seats = _circles(marks, members, reaches, join).selectExpr(
+        "circle", "other_no AS report_no", "1 AS is_match", "bigint(NULL) AS first_no"
+    )
+    seats = seats.union(members.selectExpr("circle", "report_no", "0", "first_no"))
+    return (
+        OrderedGroups(checkpoint(seats), ["circle"], ["report_no", "is_match"])
+        .add_running_total("is_match", "smaller")
+        .rows()
+        .where("is_match = 0")
+        .groupBy("report_no")
+        .agg(F.expr("min(first_no) AS first_report_no"), F.expr("sum(smaller) AS matches_total"))
+        .where("matches_total > 0")
+    )
 
 
 def probable_duplicate_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,66 +85,53 @@ def _contested_entries(incidents: DataFrame, minutes: int) -> DataFrame:
         .where("is_contested")
         .select("digest")
     )
-    return lookup_join(slotted, contested, ["digest"], "left_semi").drop("digest").distinct()
+    entries = lookup_join(slotted, contested, ["digest"], "left_semi").drop("digest").distinct()
+    return entries.withColumn("mark", F.unhex(F.md5(F.to_json(F.struct(*_FACTS, "moment")))))
 
 
-def _family_members(entries: DataFrame) -> DataFrame:
-    """Each report's ``family``: a 128-bit digest of its set of entries, however many it has."""
-    entry = f"to_json(struct({', '.join(_FACTS)}, moment))"
-    halves = f"bit_xor(xxhash64(1, {entry})) AS high, bit_xor(xxhash64(2, {entry})) AS low"
-    return entries.groupBy("report_no").agg(F.expr(f"struct({halves}) AS family"))
-
-
-def _family_links(entries: DataFrame, members: DataFrame, minutes: int) -> DataFrame:
-    """Each pair of matching families once, the larger as ``host``. Every family hosts itself."""
-    families = members.groupBy("family").agg(
-        F.expr("min(report_no) AS report_no"), F.expr("count(*) AS size")
-    )
-    marks = join_for(members, copies=2)(entries, families, ["report_no"])
+def _reaches(entries: DataFrame, minutes: int, join: Join) -> DataFrame:
+    """Each ``mark`` with every ``other_no`` that matches it. The clock bounds a slot's marks."""
+    marks = entries.drop("report_no").distinct()
     earliest, latest = (_slot(f"moment {sign} {minutes}", minutes) for sign in "-+")
-    slots = f"sequence({earliest}, {latest})"
-    hosts = marks.selectExpr(
+    nearby = marks.selectExpr(
         *_FACTS,
-        f"explode({slots}) AS slot",
-        "moment AS host_moment",
-        "family AS host",
-        "size AS host_size",
-        "report_no AS host_first",
+        f"explode(sequence({earliest}, {latest})) AS slot",
+        "moment AS near_moment",
+        "mark AS near_mark",
     )
     pairs = equi_join(
         marks.selectExpr("*", f"{_slot('moment', minutes)} AS slot"),
-        hosts,
+        nearby,
         [*_FACTS, "slot"],
-        condition=f"""abs(moment - host_moment) <= {minutes}
-            AND (size < host_size OR (size = host_size AND report_no <= host_first))""",
+        condition=f"abs(moment - near_moment) <= {minutes}",
         null_safe=True,
     )
-    return pairs.select("family", "report_no", "size", "host", "host_first").distinct()
-
+    reached = join(entries, pairs.select("mark", "near_mark"), ["mark"])
+    return reached.selectExpr("near_mark AS mark", "report_no AS other_no").distinct()
 
-def _count_smaller_matches(members: DataFrame, links: DataFrame) -> DataFrame:
-    """Line up each host's own members with those of its guests, in order of report number.
 
-    A host's member matches everyone before it; a guest's member matches the host's members before
-    it. Only the smaller family of a pair is ever copied.
-    """
-    # A link names its family's first report, so a family of one needs no join, even if it is
-    # linked to a third of all others.
-    larger = links.where("size > 1").drop("report_no")
-    seats = links.where("size = 1").unionByName(lookup_join(members, larger, ["family"]))
-    totals = (
-        OrderedGroups(seats, ["host_first"], ["report_no"])
-        .add_running_total("1", "everyone")
-        .add_running_total("IF(family = host, 1, 0)", "hosts")
-        .rows()
-        .groupBy("report_no", "family")
-        .agg(F.expr("sum(IF(family = host, everyone - 1, hosts)) AS matches_total"))
-        .where("matches_total > 0")
+def _circle_members(marks: DataFrame) -> DataFrame:
+    """Per report and tier: its ``circle``, a 128-bit digest, and the ``wider`` ones before it."""
+    tiers = marks.groupBy("report_no", "tier").agg(
+        F.expr("bit_xor(xxhash64(1, mark)) AS high"),
+        F.expr("bit_xor(xxhash64(2, mark)) AS low"),
+        F.expr("min(first_no) AS first_no"),
     )
-    smallest = (
-        links.selectExpr("stack(2, family, host_first, host, report_no) AS (family, matched)")
-        .groupBy("family")
-        .agg(F.expr("min(matched) AS first_report_no"))
+    so_far = "OVER (PARTITION BY report_no ORDER BY tier DESC)"
+    circle = f"struct(bit_xor(high) {so_far} AS high, bit_xor(low) {so_far} AS low) AS circle"
+    wider = f"array_remove(collect_list(circle) {so_far}, circle) AS wider"
+    return tiers.selectExpr("report_no", "tier", "first_no", circle).selectExpr("*", wider)
+
+
+def _circles(marks: DataFrame, members: DataFrame, reaches: DataFrame, join: Join) -> DataFrame:
+    """Each ``circle`` with every ``other_no`` that its marks reach and no wider circle does."""
+    examples = members.groupBy("circle", "tier", "wider").agg(F.min("report_no").alias("report_no"))
+    own_marks = join(marks, examples, ["report_no", "tier"]).select("circle", "wider", "mark")
+    reached = checkpoint(join(reaches, own_marks, ["mark"]).drop("mark").distinct())
+    repeated = shuffle_join(
+        reached.selectExpr("circle", "other_no", "explode(wider) AS wider_circle"),
+        reached.selectExpr("circle AS wider_circle", "other_no"),
+        ["wider_circle", "other_no"],
+        "left_semi",
     )
-    matches = lookup_join(totals, smallest, ["family"], sized_by=members)
-    return matches.select("report_no", "first_report_no", "matches_total")
+    return equi_join(reached, repeated.drop("wider_circle"), ["circle", "other_no"], "left_anti")

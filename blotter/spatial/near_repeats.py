@@ -3,7 +3,8 @@
 An *event* is a point and a day, however many incidents it has. Events are not compared pair by
 pair. They are gathered into *clumps*, one per small grid cell and stretch of days, each with a
 centre and a spread. Geometry bounds the number of clumps near an event, and most lie wholly inside
-or wholly outside its circle. Only a clump that the circle cuts is opened.
+or wholly outside its circle. Only a clump that the circle cuts is opened, and a crowded one is
+first split into smaller boxes, of which again only those on the circle are opened.
 """
 
 import math
@@ -13,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.codes import is_firearm
-from blotter.functions.geo import is_within, position
+from blotter.functions.geo import is_within, longest_path_km, position
 from blotter.functions.sql import double
 from blotter.operators.components import with_components
 from blotter.operators.joins import lookup_join
 from blotter.operators.proximity import LONGEST_DEGREE_KM, Grid, join_within
+from blotter.operators.pyramid import Pyramid
 from blotter.operators.rows import count_by, dated, located, sum_by, union_all
 from blotter.schemas import POINT
 from blotter.sources.tables import load_incidents
@@ -39,7 +41,8 @@ def count_followers(incidents: DataFrame, km: float = 0.25, days: int = 14) -> D
             F.expr("collect_list(IF(is_inside, NULL, clump)) AS cut_clumps"),
         )
     )
-    opened = _open_clumps(gathered.selectExpr(*_EVENT, "explode(cut_clumps) AS clump"), events, km)
+    cut = gathered.selectExpr(*_EVENT, "explode(cut_clumps) AS node")
+    opened = _open_clumps(cut, events, km, days)
     parts = [
         events.selectExpr(*_EVENT, "incidents_total", "0L AS followers"),
         gathered.selectExpr(*_EVENT, "0L", "followers"),
@@ -69,12 +72,11 @@ def link_chains(incidents: DataFrame, km: float = 0.25, days: int = 7) -> DataFr
     near = checkpoint(
         _clumps_near(events, km, earliest=-days, latest=days)
         .where("node < clump")
-        .select(*_EVENT, "node", "clump", "is_inside")
+        .selectExpr(*_EVENT, "node AS own_clump", "clump", "clump AS node", "is_inside")
     )
-    confirmed = _open_clumps(
-        near.where("NOT is_inside"), events, km, "left_semi", f"abs(other_day - day) <= {days}"
-    )
-    links = near.where("is_inside").union(confirmed).select("node", "clump")
+    confirmed = _open_clumps(near.where("NOT is_inside"), events, km, days)
+    ends = ["own_clump", "clump"]
+    links = near.where("is_inside").select(*ends).union(confirmed.select(*ends))
     members = checkpoint(with_components(events, links))
     chains = members.groupBy("component").agg(
         F.expr("min(struct(day, lat, lon)) AS first"),
@@ -149,16 +151,26 @@ def _clumps_near(events: DataFrame, km: float, earliest: int, latest: int) -> Da
     )
 
 
-def _open_clumps(
-    probes: DataFrame, events: DataFrame, km: float, how: str = "inner", condition: str = "true"
-) -> DataFrame:
-    """Join each probe to the events of its ``clump`` that lie within ``km`` of it."""
+def _open_clumps(probes: DataFrame, events: DataFrame, km: float, days: int) -> DataFrame:
+    """Each probe with the events of the clump ``node`` that lie within ``km`` and ``days`` of it.
+
+    They come singly or a box at a time, with their incidents as ``other_total``. A clump spans at
+    most ``days``, so a box that overlaps the days around a probe has an event in them.
+    """
     others = events.selectExpr(
-        "node AS clump",
-        "day AS other_day",
+        "node",
+        "day AS first_day",
+        "day AS last_day",
         "incidents_total AS other_total",
-        f"{position()} AS other_at",
+        f"{position()} AS site_at",
     )
-    is_close = f"{condition} AND {is_within('probe_at', 'other_at', km)}"
-    probes = probes.selectExpr("*", f"{position()} AS probe_at")
-    return lookup_join(probes, others, ["clump"], how, is_close).drop("probe_at")
+    ends = ["min(first_day) AS first_day", "max(last_day) AS last_day"]
+    pyramid = Pyramid(others, *ends, "sum(other_total) AS other_total")
+    is_timely = f"first_day <= day + {days} AND last_day >= day - {days}"
+    is_inside = f"{longest_path_km('greatest_chord')} <= {double(km)}"
+    is_cut = f"{is_timely} AND least_chord <= {double(km)} AND NOT {is_inside}"
+
+    placed = probes.selectExpr("*", f"{position()} AS probe_at")
+    found = [met.where(is_inside) for met in pyramid.boxes_met(placed, is_cut)]
+    found.append(pyramid.sites_met(placed, is_cut).where(is_within("probe_at", "site_at", km)))
+    return union_all(part.where(is_timely).select(*probes.columns, "other_total") for part in found)

@@ -2,8 +2,11 @@
 
 from datetime import date
 
+import numpy as np
 import pytest
 
+from blotter.operators.nearest import nearest_within
+from blotter.operators.proximity import with_distance_km
 from blotter.quality.duplicates import find_duplicate_reports
 from blotter.spatial.near_repeats import count_followers, link_chains
 from tests.support import rows_of
@@ -47,6 +50,42 @@ def test_one_report_number_that_repeats_very_many_others(spark):
     assert rows_of(duplicates) == [(CROWD, 0, CROWD)]
 
 
+def test_very_many_families_at_two_moments(spark):
+    """Every report has two rows in common with all others, and one with a single partner."""
+    offences = "explode(array(-1, -2, id DIV 2))"
+    duplicates = find_duplicate_reports(filings(spark, "id", "0", offences))
+    is_right = "first_report_no = 0 AND matches_total = report_no"
+    summary = duplicates.selectExpr("count(*)", f"bool_and({is_right})")
+    assert rows_of(summary) == [(CROWD - 1, True)]
+
+
+def distances_from(lat, lon, places):
+    measured = with_distance_km(places, (f"{lat!r}D", f"{lon!r}D"), ("lat", "lon"))
+    return measured.toArrow()["distance_km"].to_numpy()
+
+
+def test_the_nearest_sites_of_a_swarm_beside_another(swarm):
+    sites = swarm.selectExpr("lat AS site_lat", "lon AS site_lon", "hash(lat, lon) AS label")
+    points = swarm.selectExpr("lat + 3e-4D AS lat", "lon + 2e-4D AS lon")
+    found = rows_of(nearest_within(points, sites, "label", 0.3))
+    assert len(found) == CROWD
+    labels = sites.toArrow()["label"].to_numpy()
+    for lat, lon, label, km in found[:: CROWD // 5]:
+        apart = distances_from(lat, lon, swarm)
+        assert (label, km) == (labels[apart <= apart.min() + 1e-6].min(), apart.min())
+
+
+def test_followers_in_a_swarm_that_the_circle_cuts(swarm):
+    is_later = "startswith(date_occ, '03/02')"
+    incidents = swarm.selectExpr(f"lat + IF({is_later}, 0.00225D, 0) AS lat", "lon", "date_occ")
+    counts = count_followers(incidents).where("day(occurred_on) = 1")
+    found = sorted(rows_of(counts.select("lat", "lon", "nearby_total")))
+    assert len(found) == CROWD // 2
+    for lat, lon, nearby in found[5000::10_000]:
+        apart = distances_from(lat, lon, incidents.where(is_later))
+        assert 0 < nearby == np.count_nonzero(apart <= 0.25) < CROWD // 2
+
+
 def test_followers_in_a_swarm_are_counted_in_full(swarm):
     counts = count_followers(swarm).groupBy("occurred_on", "nearby_total").count()
     half = CROWD // 2
