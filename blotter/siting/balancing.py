@@ -1,63 +1,59 @@
 """Regrouping reporting districts into connected precincts with even loads, near their stations.
 
-Each precinct gets a *handicap* in kilometres, and each district joins the precinct for which
-distance plus handicap is least. Raising the handicaps of overloaded precincts evens out the loads,
-and for the loads reached no other assignment has a smaller total distance (Aurenhammer, Hoffmann
-and Aronov, 1998). Such precincts are star-shaped around their stations. The few districts that
-still end up cut off from the rest of their precinct are then handed to a bordering one. A district
-that alone exceeds a fair load, such as that of a default address, becomes a precinct of its own.
+Spark reduces the incidents to districts and their borders, and halves the map, stations and load in
+proportion, until each region is small. Each task then draws the precincts of one region.
 """
 
-import math
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.functions.geo import position, squared_chord
-from blotter.functions.sql import constant
-from blotter.operators.components import with_components
+from blotter.functions.geo import position
 from blotter.operators.joins import lookup_join
+from blotter.operators.ordered import OrderedGroups
 from blotter.operators.proximity import with_distance_km
-from blotter.operators.rows import greatest_per_key, sum_by
+from blotter.operators.rows import greatest_per_key
 from blotter.schemas import POINT
+from blotter.settings import REGION_PRECINCTS
 from blotter.siting.districts import district_borders, district_centres
+from blotter.siting.regions import PLAN, draw_precincts
 from blotter.stations.own_station import load_station_inputs, placed
-from blotter.workspace import checkpoint, collect_parameters
+from blotter.workspace import checkpoint
 
-_FIRST_STEP_KM = 1.0
-_GOOD_ENOUGH = 0.03
+_REGION_DISTRICTS = 20_000
 
 
 def balance_precincts(
-    incidents: DataFrame, stations: DataFrame, detour_km: float = 20, iterations: int = 25
+    incidents: DataFrame, stations: DataFrame, detour_km: float = 20, tolerance: float = 0.15
 ) -> DataFrame:
     """One row per reporting district with its new precinct, ``prec``.
 
-    A precinct is served from its station with the lowest ``fid``. Handicaps differ by at most
-    ``detour_km``, which limits how much distance is given up for balance. ``distance_km`` is
+    A precinct is served from its station with the lowest ``fid``. For the sake of balance, no
+    district goes more than ``detour_km`` beyond its region's nearest station. ``distance_km`` is
     measured from the district's centre, and ``precinct_total`` is the new precinct's load.
-    ``is_connected`` is false only for districts that no chain of borders links to any precinct. A
-    district without a located incident gets no precinct.
+    ``is_connected`` is false only for districts that no chain of borders links to any precinct.
+    ``is_even`` is false for precincts that no move of a border district brings within ``tolerance``
+    of the fair load. A district without a located incident gets no precinct.
     """
     bases = greatest_per_key(placed(stations), ["prec"], ["-fid"])
     bases = bases.select("prec", "division", "x", "y")
-    sites = sorted(collect_parameters(bases.selectExpr("prec", position("y", "x")), "precincts"))
     districts = checkpoint(district_centres(incidents))
     mapped = districts.where("lat IS NOT NULL").selectExpr("*", f"{position()} AS at")
-
-    fair_load, alone = _set_apart(mapped, sites)
-    numbers, precincts = (constant(list(part), "array<int>") for part in (alone, alone.values()))
-    mapped = mapped.selectExpr(
-        "*", f"map_from_arrays({numbers}, {precincts})[district_no] AS own_prec"
+    borders = district_borders(mapped).groupBy("district_no").agg(F.collect_list("neighbour_no"))
+
+    bordered = mapped.join(borders.toDF("district_no", "neighbours"), "district_no", "left")
+    members = bordered.selectExpr(
+        "false AS is_station",
+        "district_no AS number",
+        "incidents_total AS load",
+        "at",
+        "neighbours",
     )
-    sites = [site for site in sites if site.prec not in alone.values()]
-    shared = mapped.where("own_prec IS NULL")
-    choice = _choice(sites, _fit_handicaps(shared, sites, fair_load, detour_km, iterations))
-    drawn = mapped.selectExpr(
-        "district_no", "incidents_total", f"coalesce(own_prec, {choice}) AS prec"
+    members = members.union(bases.selectExpr("true", "prec", "1", position("y", "x"), "NULL"))
+    plan = checkpoint(
+        _with_regions(members)
+        .groupBy("region")
+        .applyInArrow(draw_precincts(detour_km, tolerance), PLAN)
     )
-    plan = _reconnect(drawn, checkpoint(district_borders(mapped)))
 
     assigned = districts.join(plan, "district_no", "left")
     loads = assigned.groupBy("prec").agg(F.expr("sum(incidents_total) AS precinct_total"))
@@ -71,6 +67,7 @@ def balance_precincts(
         "distance_km",
         "precinct_total",
         "coalesce(is_connected, false) AS is_connected",
+        "coalesce(is_even, false) AS is_even",
     )
 
 
@@ -79,98 +76,35 @@ def balanced_precincts(spark: SparkSession, data_dir: str) -> DataFrame:
     return balance_precincts(*load_station_inputs(spark, data_dir))
 
 
-def _choice(sites: Sequence[Row], handicaps: dict[int, float]) -> str:
-    """SQL for the precinct with the least distance plus handicap from the position ``at``."""
-    offers = [{"prec": prec, "handicap": handicaps[prec], **at.asDict()} for prec, at in sites]
-    kind = "array<struct<prec: int, handicap: double, x: double, y: double, z: double>>"
-    cost = f"struct(sqrt({squared_chord('at', 'site')}) + site.handicap, site.prec AS prec)"
-    return f"array_min(transform({constant(offers, kind)}, site -> {cost})).prec"
-
-
-def _set_apart(districts: DataFrame, sites: Sequence[Row]) -> tuple[float, dict[int, int]]:
-    """Give each district with more than a fair load the nearest free precinct to itself.
-
-    Returns the fair load of the other precincts, and the precinct of each such district.
-    """
-    [(remaining,)] = districts.selectExpr("coalesce(sum(incidents_total), 0)").collect()
-    free, alone = list(sites), {}
-    for district in districts.orderBy(F.desc("incidents_total"), "district_no").take(len(sites)):
-        if district.incidents_total * len(free) <= remaining:
-            break
-        distances = [math.dist(site[1], district.at) for site in free]
-        alone[district.district_no] = free.pop(distances.index(min(distances))).prec
-        remaining -= district.incidents_total
-    return max(remaining / max(len(free), 1), 1), alone
-
-
-def _fit_handicaps(
-    districts: DataFrame, sites: Sequence[Row], fair_load: float, detour_km: float, iterations: int
-) -> dict[int, float]:
-    """The handicaps with the most even loads found; each iteration is one aggregation.
-
-    A precinct's step grows while its load stays on one side of the fair load, and halves when it
-    crosses over.
-    """
-    handicaps = {site.prec: 0.0 for site in sites}
-    if len(sites) < 2:
-        return handicaps
-    load = F.sum("incidents_total")
-    steps = dict.fromkeys(handicaps, 0.0)
-    best, least_error = handicaps, math.inf
-    for _ in range(iterations):
-        loads = dict(districts.groupBy(F.expr(_choice(sites, handicaps))).agg(load).collect())
-        excesses = {prec: loads.get(prec, 0) / fair_load - 1 for prec in handicaps}
-        error = math.hypot(*excesses.values()) / math.sqrt(len(sites))
-        if error < least_error:
-            best, least_error = handicaps, error
-        if error < _GOOD_ENOUGH:
-            break
-        for prec, excess in excesses.items():
-            size = abs(steps[prec]) * (1.2 if steps[prec] * excess > 0 else 0.5) or _FIRST_STEP_KM
-            steps[prec] = math.copysign(size, excess)
-        limit = detour_km / 2
-        handicaps = {
-            prec: min(max(handicap + steps[prec] * min(3 * abs(excesses[prec]), 1), -limit), limit)
-            for prec, handicap in handicaps.items()
-        }
-    return best
-
-
-def _reconnect(drawn: DataFrame, borders: DataFrame) -> DataFrame:
-    """Keep each precinct's heaviest connected part, and let these grow over the other districts."""
-    drawn = checkpoint(drawn).where("prec IS NOT NULL")
-    inner_borders = borders.join(drawn, "district_no").join(
-        drawn.selectExpr("district_no AS neighbour_no", "prec"), ["neighbour_no", "prec"]
+def _with_regions(members: DataFrame) -> DataFrame:
+    """Halve each large region across the axis on which its stations spread most, repeatedly."""
+    most = REGION_PRECINCTS.value(members.sparkSession)
+    spreads = ", ".join(
+        f"struct(var_pop(IF(is_station, at.{axis}, NULL)), '{axis}' AS axis)" for axis in "xyz"
     )
-    parts = with_components(
-        drawn.selectExpr("*", "CAST(district_no AS bigint) AS node"),
-        inner_borders.selectExpr("CAST(district_no AS bigint)", "CAST(neighbour_no AS bigint)"),
-    )
-    weights = sum_by(parts, ["prec", "component"], "incidents_total")
-    main_parts = greatest_per_key(weights, ["prec"], ["incidents_total"])
-    plan = checkpoint(
-        parts.join(main_parts.selectExpr("prec", "component AS main_part"), "prec").selectExpr(
-            "district_no", "prec", "component = main_part AS is_connected", "incidents_total"
-        )
-    )
-    while not plan.where("NOT is_connected").isEmpty():
-        settled = plan.where("is_connected")
-        loads = settled.groupBy("prec").agg(F.expr("sum(incidents_total) AS load"))
-        offers = checkpoint(
-            borders.join(plan.where("NOT is_connected"), "district_no", "left_semi")
-            .join(settled.selectExpr("district_no AS neighbour_no", "prec"), "neighbour_no")
-            .join(loads, "prec")
-            .groupBy("district_no")
-            .agg(F.expr("min(struct(load, prec)).prec AS offer"))
-        )
-        if offers.isEmpty():
-            break
-        plan = checkpoint(
-            plan.join(offers, "district_no", "left").selectExpr(
-                "district_no",
-                "coalesce(offer, prec) AS prec",
-                "is_connected OR offer IS NOT NULL AS is_connected",
-                "incidents_total",
+    members = members.withColumn("region", F.lit(1).cast("bigint"))
+    while True:
+        members = checkpoint(members)
+        large = checkpoint(
+            members.groupBy("region")
+            .agg(
+                F.expr("count_if(is_station) AS stations"),
+                F.expr("count_if(NOT is_station) AS districts"),
+                F.expr("sum(IF(is_station, 0, load)) AS region_load"),
+                F.expr(f"greatest({spreads}).axis AS axis"),
             )
+            .where(f"stations > 1 AND (stations > {most} OR districts > {_REGION_DISTRICTS})")
+        )
+        if large.isEmpty():
+            return members
+        along = "CASE axis WHEN 'x' THEN at.x WHEN 'y' THEN at.y ELSE at.z END AS along"
+        lined_up = lookup_join(members, large, ["region"], "left").selectExpr("*", along)
+        share = "(reached - load / 2) / IF(is_station, stations, region_load)"
+        half = f"2 * region + IF({share} > (stations DIV 2) / stations, 1, 0)"
+        members = (
+            OrderedGroups(lined_up, ["region", "is_station"], ["along", "number"])
+            .add_running_total("load", "reached")
+            .rows()
+            .withColumn("region", F.expr(half))
+            .select(*members.columns)
         )
-    return plan.drop("incidents_total")

@@ -11,7 +11,8 @@ from blotter.functions.geo import (
     position,
     squared_chord,
 )
-from blotter.operators.proximity import join_within
+from blotter.operators.joins import shuffle_join
+from blotter.workspace import checkpoint
 
 # Incidents farther than this from their district's busiest map cell are stray coordinates.
 _STRAY_KM = 10
@@ -21,6 +22,16 @@ _SECTORS = 16
 # At the edge of the city a border would run on for ever; it is cut off here.
 _LONGEST_BORDER = 2
 
+# Open water or country, not a border, lies between districts that are farther apart than both this
+# distance and this many times the distance from one of them to its nearest neighbour.
+_OPEN_KM = 15
+_OPEN_SPACINGS = 1.8
+
+# Neighbours are looked for in cubes of every size from a block to the Earth. Each cube is cut into
+# this many parts along each axis, and one district stands for each part.
+_CUBE_SIDES_KM = [0.125 * 4**level for level in range(10)]
+_PARTS = 16
+
 
 def district_centres(incidents: DataFrame) -> DataFrame:
     """Each district's ``incidents_total`` and centre (``lat``, ``lon``), if any is located."""
@@ -50,15 +61,14 @@ def district_centres(incidents: DataFrame) -> DataFrame:
     )
 
 
-def district_borders(centres: DataFrame, reach_km: float = 15) -> DataFrame:
+def district_borders(centres: DataFrame) -> DataFrame:
     """The pairs (``district_no``, ``neighbour_no``) that border on each other, in both directions.
 
     The records hold no outlines, so a district is taken to be the land nearest to its centre. Two
     districts then border on each other if part of the line midway between them is nearer to them
-    than to any third. This is tested among the nearest centres within ``reach_km`` in each of
-    sixteen directions.
+    than to any third. This is tested among the nearest centres, however far, in each of sixteen
+    directions. ``centres`` needs their positions as ``at``.
     """
-    sites = centres.selectExpr("district_no AS neighbour_no", "lat AS site_lat", "lon AS site_lon")
     east = "(pmod(site_lon - lon + 180, 360) - 180) * cos(radians(lat)) AS east"
     sector = f"pmod(round(atan2(north, east) / (2 * pi()) * {_SECTORS}), {_SECTORS})"
 
@@ -70,15 +80,39 @@ def district_borders(centres: DataFrame, reach_km: float = 15) -> DataFrame:
         return f"least(array_min(transform(around, third -> {end})), {_LONGEST_BORDER})"
 
     bordering = f"filter(around, one -> {border_length(1)} + {border_length(-1)} > 0)"
-    return (
-        join_within(centres.select("district_no", "lat", "lon"), sites, reach_km)
-        .where("district_no != neighbour_no")
+    surroundings = checkpoint(
+        _nearby(centres)
         .selectExpr("*", east, "site_lat - lat AS north")
         .groupBy("district_no", F.expr(sector))
         .agg(F.expr("min(struct(distance_km, neighbour_no, east, north)) AS nearest"))
         .groupBy("district_no")
-        .agg(F.expr("collect_list(nearest) AS around"))
-        .selectExpr("district_no AS a", f"explode({bordering}.neighbour_no) AS b")
+        .agg(F.expr("sort_array(collect_list(nearest)) AS around"))
+        .selectExpr("*", f"greatest({_OPEN_KM}, {_OPEN_SPACINGS} * around[0].distance_km) gap_km")
+    )
+    gaps = surroundings.selectExpr("district_no AS neighbour_no", "gap_km AS neighbour_gap_km")
+    return (
+        surroundings.selectExpr("district_no", "gap_km", f"inline({bordering})")
+        .join(gaps, "neighbour_no")
+        .where("distance_km <= least(gap_km, neighbour_gap_km)")
+        .selectExpr("district_no AS a", "neighbour_no AS b")
         .selectExpr("stack(2, a, b, b, a) AS (district_no, neighbour_no)")
         .distinct()
     )
+
+
+def _nearby(centres: DataFrame) -> DataFrame:
+    """Each district with a bounded number of others: all close ones, and fewer of those farther."""
+    sized = centres.selectExpr("*", f"explode(array{tuple(_CUBE_SIDES_KM)}) AS side_km")
+    parts = [F.expr(f"floor(at.{axis} / side_km * {_PARTS})") for axis in "xyz"]
+    site = "struct(district_no AS neighbour_no, lat AS site_lat, lon AS site_lon, at AS site_at)"
+    sites = sized.groupBy("side_km", *parts).agg(F.expr(f"min({site}) AS site"))
+    sites = sites.select("side_km", "site.*")
+    for axis in "xyz":
+        own = f"floor(site_at.{axis} / side_km)"
+        sites = sites.withColumn(axis, F.expr(f"explode(sequence({own} - 1, {own} + 1))"))
+        sized = sized.withColumn(axis, F.expr(f"floor(at.{axis} / side_km)"))
+    return (
+        shuffle_join(sized, sites, ["side_km", *"xyz"], condition="district_no != neighbour_no")
+        .withColumn("distance_km", F.expr(f"sqrt({squared_chord('at', 'site_at')})"))
+        .where("distance_km <= side_km")
+    )

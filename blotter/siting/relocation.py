@@ -1,17 +1,19 @@
 """Moving all stations together towards the firearm incidents that they would serve."""
 
 import math
-from statistics import fmean
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from blotter.functions.codes import is_firearm
 from blotter.functions.sql import double
 from blotter.operators.kmeans import lloyd, with_nearest_centre
+from blotter.operators.pyramid import Pyramid
 from blotter.operators.rows import count_by, located
 from blotter.schemas import POINT
+from blotter.settings import INLINE_CENTRES
 from blotter.stations.own_station import load_station_inputs, placed
-from blotter.workspace import checkpoint, collect_parameters, small_frame
+from blotter.workspace import checkpoint, small_frame
 
 _SITES = {"fid": "bigint", "site_lat": "double", "site_lon": "double", "incidents_total": "bigint"}
 
@@ -23,12 +25,18 @@ def relocate_stations(
 
     Distances are planar degrees, with longitude shrunk for the stations' mean latitude. Incidents
     more than ``reach_degrees`` from every present station are stray coordinates and are left out.
+    A few stations move as parameters of one aggregation per iteration; more move as a table.
     """
-    starts = sorted(collect_parameters(placed(stations).select("fid", "y", "x"), "stations"))
+    stations = placed(stations).select("fid", "y", "x")
+    count, mean_lat = stations.selectExpr("count(*)", "coalesce(avg(y), 0)").first()
+    scales = [1, math.cos(math.radians(mean_lat))]
+    points = checkpoint(count_by(located(incidents), POINT, "weight"))
+    if count > INLINE_CENTRES.value(incidents.sparkSession):
+        return _relocate_by_joins(points, stations, scales[1], iterations, reach_degrees)
+
+    starts = sorted(stations.collect())
     centres = [(lat, lon) for _, lat, lon in starts]
-    scales = [1, math.cos(math.radians(fmean([lat for lat, _ in centres] or [0])))]
-    points = count_by(located(incidents), POINT, "weight")
-    in_reach = with_nearest_centre(checkpoint(points), POINT, centres, scales).where(
+    in_reach = with_nearest_centre(points, POINT, centres, scales).where(
         f"centre_distance <= {double(reach_degrees)}"
     )
     served = checkpoint(in_reach.select(*points.columns))
@@ -43,3 +51,37 @@ def station_sites_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stations moved towards the firearm incidents by ten iterations of k-means."""
     incidents, stations = load_station_inputs(spark, data_dir)
     return relocate_stations(incidents.where(is_firearm()), stations)
+
+
+def _relocate_by_joins(
+    points: DataFrame, stations: DataFrame, scale: float, iterations: int, reach_degrees: float
+) -> DataFrame:
+    sites = stations.selectExpr("fid", "y", "x", "0L").toDF(*_SITES)
+    means = [F.expr(f"sum(weight * {axis}) / sum(weight) AS {axis}") for axis in POINT]
+    for iteration in range(iterations):
+        assigned = _with_nearest_site(points, sites, scale)
+        if iteration == 0:
+            assigned = checkpoint(assigned.where(f"nearest.distance <= {double(reach_degrees)}"))
+            points = assigned.drop("nearest")
+        moves = assigned.groupBy("nearest.fid").agg(*means, F.sum("weight").alias("weight"))
+        sites = checkpoint(
+            sites.join(moves, "fid", "left")
+            .selectExpr("fid", "nvl(lat, site_lat)", "nvl(lon, site_lon)", "nvl(weight, 0)")
+            .toDF(*_SITES)
+        )
+    return sites
+
+
+def _with_nearest_site(points: DataFrame, sites: DataFrame, scale: float) -> DataFrame:
+    def in_plane(lat: str, lon: str) -> str:
+        return f"struct({lat} AS x, {double(scale)} * {lon} AS y, 0D AS z)"
+
+    places = sites.groupBy("site_lat", "site_lon").agg(F.min("fid").alias("fid"))
+    places = places.selectExpr("*", f"{in_plane('site_lat', 'site_lon')} AS site_at", "0L AS node")
+    probes = points.selectExpr("*", f"{in_plane(*POINT)} AS probe_at", "double('inf') AS reach")
+    pairs = Pyramid(checkpoint(places)).contenders(
+        probes, lambda rows: rows.selectExpr("*", "0L AS node"), lambda chord: f"{chord} + 1e-9D"
+    )
+    distance = f"sqrt(pow(lat - site_lat, 2) + pow({double(scale)} * (lon - site_lon), 2))"
+    nearest = F.expr(f"min(struct({distance} AS distance, fid)) AS nearest")
+    return pairs.groupBy(*points.columns).agg(nearest)

@@ -8,13 +8,14 @@ import numpy as np
 import pytest
 
 from blotter.schemas import STATION
+from blotter.settings import INLINE_CENTRES, REGION_PRECINCTS
 from blotter.siting.balancing import balance_precincts
 from blotter.siting.coverage import choose_posts
 from blotter.siting.median import find_median_sites
 from blotter.siting.relocation import relocate_stations
 from tests.awkward import ODD_POINTS
 from tests.geodesy import distance_km
-from tests.support import assert_same_rows, frame, is_located
+from tests.support import assert_same_rows, configured, frame, is_located
 
 POINTS = {"lat": "double", "lon": "double"}
 
@@ -74,6 +75,15 @@ def test_median_sites_reach_the_least_mean_distance(spark):
         assert site.mean_km <= least_mean_km(points) + 0.001
 
 
+def test_a_large_station_table_is_relocated_alike_by_joins(spark):
+    rng = random.Random(1)
+    incidents = frame(spark, [*town(rng, 500), (48.0, 7.0)], POINTS)
+    stations = station_table(spark, town(rng, 60) * 2)
+    inline = relocate_stations(incidents, stations, iterations=3)
+    with configured(spark, {INLINE_CENTRES.key: 0}):
+        assert_same_rows(relocate_stations(incidents, stations, iterations=3), inline)
+
+
 def test_relocated_stations_equal_ten_plain_iterations(spark):
     rng = random.Random(0)
     points = town(rng, 400) + [(45.05, 7.05)] * 200 + [(46.0, 7.0), (47.0, 7.0), *ODD_POINTS]
@@ -139,7 +149,8 @@ def rebalanced(spark, loads, stations, odd_rows=(), degrees=0.01):
     return {district.district_no: district for district in plan}, precincts
 
 
-def test_precincts_become_even_and_stay_connected_and_near(spark):
+@pytest.mark.parametrize("region_precincts", [64, 2])
+def test_precincts_become_even_and_stay_connected_and_near(spark, region_precincts):
     rng = random.Random(0)
     loads = {(row, column): rng.randint(3, 9) for row in range(12) for column in range(12)}
     stations = [(1.2, 1.1), (2.3, 5.6), (5.4, 2.7), (6.1, 6.3)]
@@ -150,7 +161,8 @@ def test_precincts_become_even_and_stay_connected_and_near(spark):
         (9998, None, None),
         (9999, 30.0, 30.0),
     ]
-    plan, precincts = rebalanced(spark, loads, stations, odd_rows)
+    with configured(spark, {REGION_PRECINCTS.key: region_precincts}):
+        plan, precincts = rebalanced(spark, loads, stations, odd_rows)
 
     assert len(plan) == len(loads) + 2
     assert plan[9998].prec is None and not plan[9999].is_connected
@@ -176,3 +188,10 @@ def test_districts_across_a_bay_are_not_cut_off_from_their_precinct(spark):
     assert sum(map(len, precincts.values())) == len(shores)
     assert all(is_connected(squares) for squares in precincts.values())
     assert plan[700].prec != plan[702].prec
+
+
+def test_wide_districts_have_borders_and_an_overloaded_one_is_flagged(spark):
+    loads = {(row, column): 3 for row in range(3) for column in range(4)} | {(0, 0): 200}
+    plan, precincts = rebalanced(spark, loads, [(0, 0), (2, 1), (0.5, 2.6)], degrees=0.3)
+    assert sum(map(len, precincts.values())) == len(loads)
+    assert not plan[0].is_even
