@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # A checkpoint's files are released once no DataFrame refers to it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python line of every column expression makes building a plan much slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # No job adds classes to its session, and with one class loader generated code is reused.
