@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.functions.dates import year_month_of
-from blotter.operators.joins import keep_keys
+from blotter.operators.joins import drop_keys, keep_keys
 from blotter.operators.rows import sum_by, union_all
 from blotter.revisions.merge import IS_DELETE, winning_revisions
+from blotter.sources.layers import LayeredTable
 from blotter.sources.snapshots import SnapshotTable
 from blotter.sources.tables import load
-from blotter.workspace import scratch_folder
+from blotter.workspace import checkpoint, scratch_folder
 
 _TOTALS = ("before_total", "removed_total", "added_total")
 
@@ -24,17 +25,24 @@ def open_monthly_counts(incidents: DataFrame, path: str) -> SnapshotTable:
 def refresh_counts(table: SnapshotTable, incidents: DataFrame, revisions: DataFrame) -> None:
     """Correct the counts of ``incidents`` for more ``revisions``, which may be late or repeated.
 
-    The rows of revised reports are taken out and the winning revisions put in; other reports are
-    not counted again. The winners so far are remembered beside the counts, and each correction
-    replaces the previous one. A refresh that is repeated, or stopped and run again, is harmless.
+    Only the reports that these revisions name are counted: their original rows are taken out if
+    they had no revision before, and their new winner replaces the old one. Revisions are logged
+    beside the counts with the version that they will lead to, and are pending until it exists. A
+    refresh that is repeated, or stopped and run again, is therefore harmless.
     """
-    winners = _remember_winners(SnapshotTable(table.spark, f"{table.path}/winners"), revisions)
+    is_pending = f"version > {table.version}"
+    logged = _log_revisions(table, revisions, is_pending)
+    pending = checkpoint(logged.where(is_pending))
+    earlier = checkpoint(keep_keys(logged.where(f"NOT {is_pending}"), pending, ["report_no"]))
+    old, new = winning_revisions(earlier), winning_revisions(earlier.union(pending))
+    first_revised = drop_keys(pending, earlier, ["report_no"])
     entries = [
-        _entries(table.read().where("before_total > 0"), "before_total", weight="before_total"),
-        _entries(_months(keep_keys(incidents, winners, ["report_no"])), "removed_total"),
-        _entries(_months(winners.where(f"NOT {IS_DELETE}")), "added_total"),
+        table.read().drop("after_total"),
+        _entries(_months(keep_keys(incidents, first_revised, ["report_no"])), "removed_total"),
+        _entries(_months(old.where(f"NOT {IS_DELETE}")), "added_total", weight="-1L"),
+        _entries(_months(new.where(f"NOT {IS_DELETE}")), "added_total"),
     ]
-    table.overwrite(_balance(entries))
+    table.overwrite(_balance(entries).where("before_total > 0 OR added_total > 0"))
 
 
 def refresh_monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,14 +53,15 @@ def refresh_monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
-def _remember_winners(winners: SnapshotTable, revisions: DataFrame) -> DataFrame:
-    contenders = revisions.select(
-        "report_no", "published_at", "revision_id", "change_kind", "date_occ", "area"
-    )
-    if winners.exists():
-        contenders = contenders.union(winners.read())
-    winners.overwrite(winning_revisions(contenders))
-    return winners.read()
+def _log_revisions(table: SnapshotTable, revisions: DataFrame, is_pending: str) -> DataFrame:
+    def fold(rows: DataFrame) -> DataFrame:
+        parts = rows.where(is_pending), rows.where(f"NOT {is_pending}")
+        return union_all(map(winning_revisions, parts))
+
+    columns = ["report_no", "published_at", "revision_id", "change_kind", "date_occ", "area"]
+    log = LayeredTable(table.spark, f"{table.path}/winners", fold)
+    log.add(revisions.selectExpr(*columns, f"{table.version + 1} AS version"))
+    return log.read()
 
 
 def _months(rows: DataFrame) -> DataFrame:
