@@ -11,16 +11,17 @@ from blotter.ingest.checked import load_checked
 from blotter.ingest.convert import convert_files
 from blotter.ingest.inference import infer_schemas
 from blotter.jobs import JOBS
-from blotter.operators.rows import union_all
+from blotter.plans.converted import LOOKUPS, convert_and_report
 from blotter.plans.resumable import REPORTS, run_reports
 from blotter.plans.sql_steps import run_sql_steps
 from blotter.reports.busiest_months import busiest_months_from_files
 from blotter.reports.day_parts import day_parts_from_files
 from blotter.reports.descent_by_income import descent_by_income_from_files
 from blotter.reports.station_distance import distance_by_division_from_files
+from blotter.schemas import INCIDENT
 from blotter.session import build_session
 from blotter.sources.line_archive import archive_files
-from blotter.sources.readers import read_csv_inferred
+from blotter.sources.readers import read_named_tables
 from blotter.sources.tables import SCHEMAS, table_path
 
 # Each standard report over files, and the options that give its paths.
@@ -63,6 +64,11 @@ def _convert(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return convert_files(spark, options.file).groupBy("file_name").count()
 
 
+def _overview(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    lookups = {name: getattr(options, name) for name in LOOKUPS}
+    return convert_and_report(spark, options.files, lookups, options.output_dir)
+
+
 def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return load_checked(archive_files(spark, options.files), options.output_dir)
 
@@ -72,12 +78,7 @@ def _infer(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    inputs = {}
-    for name in dict(options.parquet + options.csv):
-        parts = [spark.read.parquet(path) for table, path in options.parquet if table == name]
-        if csv_paths := [path for table, path in options.csv if table == name]:
-            parts.append(read_csv_inferred(spark, csv_paths))
-        inputs[name] = union_all(parts)
+    inputs = read_named_tables(spark, options.table, INCIDENT if options.incidents else None)
     return run_sql_steps(spark, inputs, [(path.stem, path.read_text()) for path in options.steps])
 
 
@@ -117,6 +118,13 @@ def _parser() -> argparse.ArgumentParser:
     )
     convert.set_defaults(compute=_convert)
 
+    overview = commands.add_parser("overview", parents=[shared], help="convert, then all reports")
+    overview.add_argument("output_dir", help="gets one Parquet data set per CSV file")
+    overview.add_argument("files", nargs="+")
+    for lookup in LOOKUPS:
+        overview.add_argument(f"--{lookup.replace('_', '-')}", required=True, metavar="PATH")
+    overview.set_defaults(compute=_overview)
+
     load = commands.add_parser("load", parents=[shared], help="load CSV files with a quarantine")
     load.add_argument("output_dir")
     load.add_argument("files", nargs="+")
@@ -128,14 +136,16 @@ def _parser() -> argparse.ArgumentParser:
 
     sql = commands.add_parser("sql", parents=[shared], help="run SQL files as ordered steps")
     sql.add_argument("steps", nargs="+", type=Path, help="a file's stem is the name of its result")
-    for option in ("--parquet", "--csv"):
-        sql.add_argument(
-            option,
-            nargs=2,
-            action="append",
-            default=[],
-            metavar=("NAME", "PATH"),
-            help="a table; the paths of a repeated name are combined by column position",
-        )
+    sql.add_argument(
+        "--table",
+        "--parquet",
+        "--csv",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("NAME", "PATH"),
+        help="Parquet or CSV; the paths of a repeated name are combined by column position",
+    )
+    sql.add_argument("--incidents", action="store_true", help="read tables as incident records")
     sql.set_defaults(compute=_sql)
     return parser

@@ -19,7 +19,9 @@ from blotter.models.zip_codes import predict_zip_from_point
 from blotter.patterns.district_types import district_time_profiles
 from blotter.patterns.method_sets import frequent_method_sets
 from blotter.patterns.series import link_incident_series
+from blotter.plans.converted import convert_then_report
 from blotter.plans.resumable import run_reports_resumable
+from blotter.plans.sql_steps import sql_over_period_files
 from blotter.postal.geocodes import nearest_geocode_fallback, resolve_geocodes, zip_count_bounds
 from blotter.postal.incomes import (
     descent_by_income_fifth,
@@ -42,6 +44,7 @@ from blotter.reports.station_distance import (
     station_distance,
     station_distance_from_lines,
 )
+from blotter.revisions.closing_times import time_to_close
 from blotter.revisions.merge import merge_incident_revisions
 from blotter.revisions.monthly_counts import refresh_monthly_counts
 from blotter.revisions.status_history import report_status_history, status_counts_by_month
@@ -91,6 +94,8 @@ JOBS: dict[str, Job] = {
         precinct_distance_one_station,
         precinct_distance_all_stations,
         run_reports_resumable,
+        convert_then_report,
+        sql_over_period_files,
         ingest_lines_checked,
         convert_csv_to_parquet,
         export_incidents_in_time_order,
@@ -106,6 +111,7 @@ JOBS: dict[str, Job] = {
         refresh_monthly_counts,
         report_status_history,
         status_counts_by_month,
+        time_to_close,
         resolve_geocodes,
         zip_count_bounds,
         nearest_geocode_fallback,

@@ -1,10 +1,23 @@
 """An analyst's ordered SQL steps, run as one Spark query."""
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from blotter.schemas import INCIDENT, Schema
+from blotter.sources.line_archive import restore_files
+from blotter.sources.readers import read_named_tables
+from blotter.sources.tables import load, period_paths
+from blotter.workspace import scratch_folder
+
+OFFENCES_BY_PRECINCT = """
+SELECT area, offence_desc, count_if(is_period) AS period_total,
+       count_if(NOT is_period) AS extract_total, count(DISTINCT report_no) AS reports_total,
+       count_if(status_cd = 'AR') AS arrest_total, avg(IF(vict_age > 0, vict_age, NULL)) AS mean_age
+FROM (SELECT *, true AS is_period FROM periods UNION ALL SELECT *, false FROM extracts)
+GROUP BY area, offence_desc"""
+
 
 def run_sql_steps(
     spark: SparkSession, inputs: Mapping[str, DataFrame], steps: Sequence[tuple[str, str]]
@@ -29,3 +42,21 @@ def run_sql_steps(
         queries[name] = text.replace("{", "{{").replace("}", "}}") if frames else text
     definitions = ",\n".join(f"`{name}` AS (\n{query}\n)" for name, query in queries.items())
     return spark.sql(f"WITH {definitions}\nSELECT * FROM `{names[-1]}`", **frames)
+
+
+def query_files(
+    spark: SparkSession,
+    text: str,
+    tables: Iterable[tuple[str, str]],
+    schema: Schema | None = INCIDENT,
+) -> DataFrame:
+    """Run SQL over pairs of table name and Parquet or CSV path. A name's paths form one table."""
+    return run_sql_steps(spark, read_named_tables(spark, tables, schema), [("_result", text)])
+
+
+def sql_over_period_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The period files and the CSV extracts summarised by precinct and offence, in plain SQL."""
+    extracts = scratch_folder(spark, "extracts")
+    restore_files(load(spark, data_dir, "incident_lines"), extracts)
+    tables = [("periods", path) for path in period_paths(data_dir)]
+    return query_files(spark, OFFENCES_BY_PRECINCT, [*tables, ("extracts", extracts)])

@@ -7,6 +7,7 @@ the files are never relied on.
 import os
 from codecs import BOM_UTF8
 from collections.abc import Iterable, Sequence
+from itertools import starmap
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -16,7 +17,7 @@ from blotter.functions import csv
 from blotter.functions.text import INFERRED_TYPES, column_name, to_type, type_width
 from blotter.operators.joins import lookup_join
 from blotter.operators.rows import union_all
-from blotter.schemas import Schema
+from blotter.schemas import Schema, ddl
 from blotter.sources.files import first_lines
 from blotter.workspace import small_frame
 
@@ -49,6 +50,30 @@ def read_table(
     return readers[file_format](spark, paths, schema, columns)
 
 
+def read_named_tables(
+    spark: SparkSession, tables: Iterable[tuple[str, str]], schema: Schema | None = None
+) -> dict[str, DataFrame]:
+    """From pairs of name and path, one table per name with all its paths combined by position.
+
+    Each path holds Parquet or CSV, which is told from its first file. Without a ``schema``, names
+    and types come from the files.
+    """
+    paths: dict[str, dict[str, list[str]]] = {}
+    for name, path in tables:
+        starts = first_lines(spark, spark.read.text(str(path)).inputFiles()[:1]).values()
+        file_format = "parquet" if any(start.startswith(b"PAR1") for start in starts) else "csv"
+        paths.setdefault(name, {}).setdefault(file_format, []).append(str(path))
+
+    def read(file_format: str, group: list[str]) -> DataFrame:
+        if schema:
+            return read_table(spark, group, schema, file_format)
+        if file_format == "csv":
+            return read_csv_inferred(spark, group)
+        return union_all(map(spark.read.parquet, group))
+
+    return {name: union_all(starmap(read, groups.items())) for name, groups in paths.items()}
+
+
 def read_parquet(
     spark: SparkSession, paths: Paths, schema: Schema, columns: Sequence[str] | None = None
 ) -> DataFrame:
@@ -60,7 +85,7 @@ def read_parquet(
     paths = _listed(paths)
     # Finding each data set's schema is a small Spark job of its own.
     layouts = run_concurrently(spark, lambda path: _checked_layout(spark, path, schema), paths)
-    alike: dict[T.StructType, list[str]] = {}
+    alike: dict[T.StructType, list[str]] = {} if paths else {T.StructType.fromDDL(ddl(schema)): []}
     for path, layout in zip(paths, layouts, strict=True):
         alike.setdefault(layout, []).append(path)
 

@@ -6,6 +6,7 @@ from datetime import UTC, date, datetime
 import pytest
 
 from blotter.quality.point_repair import propose_points
+from blotter.revisions.closing_times import estimate_open_shares
 from blotter.revisions.status_history import count_at_month_ends, status_periods
 from blotter.schemas import REVISION
 from blotter.spatial.cell_trends import score_cell_trends
@@ -110,3 +111,21 @@ def test_statuses_are_counted_as_they_stood_at_each_month_end(spark):
         counts.selectExpr("status_cd", "month(month_end)", "reports_total"),
         [(status, *entry) for status, totals in by_month.items() for entry in enumerate(totals, 1)],
     )
+
+
+def test_withdrawn_and_open_cases_count_as_long_as_they_were_observed(spark):
+    filing = {"area": 1, "status_cd": "OP", "date_rptd": date_text("2021-01-10")}
+    filings = [filing | {"report_no": report_no} for report_no in range(5)]
+    changes = [(0, 12, "CL"), (0, 30, "AR"), (1, 13, None), (2, 15, "RF"), (3, 9, "CL")]
+    revisions = [
+        {
+            "revision_id": day,
+            "published_at": datetime(2021, 1, day, 23, tzinfo=UTC),
+            "change_kind": "upsert" if status else "delete",
+            "report_no": report_no,
+            "status_cd": status,
+        }
+        for report_no, day, status in changes
+    ]
+    shares = estimate_open_shares(frame(spark, filings * 2), frame(spark, revisions * 2, REVISION))
+    assert_same_rows(shares, [(1, 2, 5, 1, 4 / 5), (1, 5, 3, 1, 4 / 5 * 2 / 3)])
