@@ -61,6 +61,7 @@ def tokenize_pieces(
                 ids, counts = shared.value["encoder"].encode(texts)
                 ids = np.insert(ids, np.cumsum(counts), end_id)
                 yield _pieces(batch["key"][rows], ids, counts + 1, capacity)
+                pa.default_memory_pool().release_unused()
 
     texts = documents.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
     key_type = texts.schema["key"].dataType.simpleString()

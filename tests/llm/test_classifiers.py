@@ -82,7 +82,8 @@ def test_without_examples_or_documents(spark):
 
 def test_disguises_are_folded_and_plain_text_is_not_harmed():
     fold = Folder()
-    for disguised in ("ID10T", "іdіоt", "ｉｄｉｏｔ", "𝐢𝐝𝐢𝐨𝐭", "id\u200biot", "id!ot", "!idiot!!", "i\u0336diot"):
+    look_alikes = ["іdіоt", "ｉｄｉｏｔ", "𝐢𝐝𝐢𝐨𝐭", "id\u200biot", "i\u0336diot"]
+    for disguised in ["ID10T", "id!ot", "!idiot!!", *look_alikes]:
         assert fold(disguised) == " idiot "
     assert fold("a$$et, 2024: $5\n\nSchön!") == " asset 2024 $5 schön "
     assert fold("") == " "

@@ -15,7 +15,8 @@ from tests.llm.corpus import assert_clashes_kept, prose, table, with_clashes
 FRAGMENTS = [
     *("word", "Word", "J", "it", "'s", "'", ".", ",", "...", "!", "12"),
     *("é", "ΟΔΟΣ", "İ", "日本", "😀"),
-    *(" ", " ", "  ", "\n", "\r\n", "\t", "\x0b", "\x00", "\x1c", "\xa0", "\u030c", "<|endoftext|>"),
+    *(" ", " ", "  ", "\n", "\r\n", "\t", "\x0b", "\x00", "\x1c", "\xa0", "\u030c"),
+    "<|endoftext|>",
 ]
 
 
