@@ -1,8 +1,8 @@
 """Scoring the quality of documents by a vote of their nearest labelled neighbours.
 
 A document is a bag of terms: its words, the shapes of its character triples, the lengths of its
-words and lines, and how often its word pairs recur. Latent semantic analysis of the labelled
-documents reduces the weighted bags to short vectors, which are compared by cosine.
+words and lines, and how often its words and word pairs recur. Latent semantic analysis of the
+labelled documents reduces the weighted bags to short vectors, which are compared by cosine.
 """
 
 import string
@@ -23,7 +23,18 @@ _DOCUMENTS_PER_BLOCK = 256
 # The kinds of ASCII character that shapes tell apart. Other ASCII and other bytes are two more.
 _KINDS = (string.ascii_lowercase, string.ascii_uppercase, string.digits, " \t", "\r\n", ".,;:?'\"")
 _SHAPE_TERMS = (len(_KINDS) + 2) ** 3
-_TERMS = _WORD_TERMS + _SHAPE_TERMS + _LONGEST_WORD + 3 * _MAGNITUDES
+_TERMS = _WORD_TERMS + _SHAPE_TERMS + _LONGEST_WORD + 4 * _MAGNITUDES
+
+# The weight of each family of terms. How a text is written says more than its topic or length.
+_FAMILIES = {
+    "words": 0.5,
+    "shapes": 2.0,
+    "word lengths": 0.5,
+    "line lengths": 0.25,
+    "pairs": 0.5,
+    "runs": 1.0,
+    "length": 0.1,
+}
 
 
 @dataclass(frozen=True)
@@ -118,15 +129,18 @@ def term_matrix(texts: pa.Array) -> np.ndarray:
         cells = rows * width + np.minimum(terms, width - 1).astype(np.int64)
         return np.bincount(cells, minlength=count * width).reshape(count, width)
 
-    families = [
-        counts(rows, hashes % _WORD_TERMS, _WORD_TERMS),
-        shape_counts,
-        counts(rows, words.lengths - 1, _LONGEST_WORD),
-        counts(line_rows, np.log2(np.diff(line_ends, prepend=-1)), _MAGNITUDES),
-        counts(pairs >> 40, np.repeat(np.log2(recurrences), recurrences), _MAGNITUDES),
-        counts(np.arange(count), np.log2(1 + words.per_text), _MAGNITUDES),
-    ]
-    return np.hstack([_unit_rows(np.sqrt(family, dtype=np.float32)) for family in families])
+    runs = np.diff(run_starts(rows, hashes), append=len(rows))
+    families = {
+        "words": counts(rows, hashes % _WORD_TERMS, _WORD_TERMS),
+        "shapes": shape_counts,
+        "word lengths": counts(rows, words.lengths - 1, _LONGEST_WORD),
+        "line lengths": counts(line_rows, np.log2(np.diff(line_ends, prepend=-1)), _MAGNITUDES),
+        "pairs": counts(pairs >> 40, np.repeat(np.log2(recurrences), recurrences), _MAGNITUDES),
+        "runs": counts(rows, np.repeat(np.log2(runs), runs), _MAGNITUDES),
+        "length": counts(np.arange(count), np.log2(1 + words.per_text), _MAGNITUDES),
+    }
+    roots = {name: np.sqrt(family, dtype=np.float32) for name, family in families.items()}
+    return np.hstack([weight * _unit_rows(roots[name]) for name, weight in _FAMILIES.items()])
 
 
 def _unit_rows(matrix: np.ndarray) -> np.ndarray:
