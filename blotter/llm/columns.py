@@ -3,13 +3,16 @@
 from collections.abc import Callable, Iterator, Mapping
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from blotter.llm.arrays import text_slices
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 3 << 20
+
 
 class Carried:
     """A table whose own columns travel under neutral names while an operator works on it.
@@ -31,6 +34,15 @@ class Carried:
         return rows.select(*own, *pending.values())
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have texts sent to Python a few megabytes at a time, unless the session has its own limit.
+
+    At Spark's default, the copies of a batch take hundreds of megabytes outside the heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def with_text_results(
     frame: DataFrame, texts: list[str], schema: str, compute: Callable[..., tuple]
 ) -> DataFrame:
@@ -39,6 +51,7 @@ def with_text_results(
     ``compute`` gets about a megabyte of rows at a time, as one Arrow array per text column with
     nulls made empty, and returns one sequence per result. No other column leaves the JVM.
     """
+    prefer_small_batches(frame.sparkSession)
     results = StructType.fromDDL(schema)
     fields = list(to_arrow_type(results))
 

@@ -20,6 +20,7 @@ from blotter.llm.arrays import (
     text_slices,
     to_lists,
 )
+from blotter.llm.columns import prefer_small_batches
 
 _SLICE_BYTES = 4 << 20
 _MOST_KNOWN_WORDS = 1_000_000
@@ -49,6 +50,7 @@ def tokenize_pieces(
     cut only after every ``capacity`` tokens. ``ids`` holds little-endian 32-bit integers. Every row
     is a document of its own, whatever its key. The tokenizer file is read here and sent to tasks.
     """
+    prefer_small_batches(documents.sparkSession)
     definition = Tokenizer.from_file(tokenizer_path).to_str()
     shared = documents.sparkSession.sparkContext.broadcast({"definition": definition})
 
