@@ -167,7 +167,7 @@ def _open_clumps(probes: DataFrame, events: DataFrame, km: float, days: int) ->
     ends = ["min(first_day) AS first_day", "max(last_day) AS last_day"]
     pyramid = Pyramid(others, *ends, "sum(other_total) AS other_total")
     is_timely = f"first_day <= day + {days} AND last_day >= day - {days}"
-    is_inside = f"{longest_path_km('greatest_chord')} <= {double(km)}"
+    is_inside = f"greatest_chord <= {double(2 * km)} - {longest_path_km(double(km))}"
     is_cut = f"{is_timely} AND least_chord <= {double(km)} AND NOT {is_inside}"
 
     placed = probes.selectExpr("*", f"{position()} AS probe_at")
