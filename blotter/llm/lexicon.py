@@ -1,7 +1,7 @@
 """Learning a toxicity lexicon, its weights and its exception phrases from labelled documents."""
 
 from collections import Counter
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -16,15 +16,15 @@ from blotter.llm.shingles import shingle_sets
 from blotter.llm.toxicity import STEM, Lexicon, Matcher
 from blotter.workspace import checkpoint
 
-_STEM_LENGTHS = range(4, 8)
+_STEM_LENGTHS = range(3, 8)
 _SHINGLE_WORDS = 5
 _MOST_COUNTED_TERMS = 200_000
 _LEAST_EXCEPTION_DOCUMENTS = 3
 
 # The loss: a missed toxic document counts threefold, and weights pay an elastic-net penalty.
 _TOXIC_COST = 3.0
-_LASSO = 0.5
-_RIDGE = 0.3
+_LASSO = 0.1
+_RIDGE = 0.05
 _STEPS = 1500
 
 
@@ -32,15 +32,16 @@ def learn_lexicon(
     examples: DataFrame,
     most_rows: int = 20_000,
     most_terms: int = 2_000,
-    least_evidence: float = 6.0,
+    least_evidence: float = 4.0,
 ) -> Lexicon:
     """Learn from up to ``most_rows`` rows of ``text`` and ``label`` (1: toxic), chosen by hash.
 
     Candidates are the ``most_terms`` words and word stems whose documents are most clearly more
     toxic than the rest, by a log-likelihood ratio of at least ``least_evidence``. Near copies count
-    once, which keeps out their innocent words. Words and word pairs around a term that only clean
-    documents use become exceptions. The weights come from a logistic regression that allows no
-    negative ones, so an ambiguous term counts only together with others.
+    once, which keeps out their innocent words. A stem needs several words behind it: "pathetic"
+    alone says nothing about "path". Words and word pairs around a term that only clean documents
+    use become exceptions. The weights come from a logistic regression that allows no negative
+    ones, so an ambiguous term counts only together with others.
 
     Rows with a null label are ignored. Without both kinds of example the lexicon is empty.
     """
@@ -58,7 +59,11 @@ def learn_lexicon(
         f"toxic > 2 * clean * {double(base_rate / (1 - base_rate))} "
         f"AND {evidence} >= {double(least_evidence)}"
     )
-    terms = [row.term for row in telling.orderBy(-F.expr(evidence), "term").take(most_terms)]
+    # Of terms with equal evidence the longest come first, so that the limit never parts a stem
+    # from the word that explains it.
+    letters = F.expr(f"length(trim(TRAILING '{STEM}' FROM term))")
+    best = telling.orderBy(-F.expr(evidence), -letters, "term").take(most_terms)
+    terms = _most_specific({row.term: (row.toxic, row.clean) for row in best})
     candidates = dict.fromkeys(terms, 0.0)
 
     matcher = Matcher(Lexicon(candidates), fold)
@@ -123,6 +128,15 @@ def _words_and_stems(folded: str) -> set[str]:
     return words | {word[:n] + STEM for n in _STEM_LENGTHS for word in words if len(word) >= n}
 
 
+def _most_specific(documents: Mapping[str, tuple[int, int]]) -> list[str]:
+    """The terms without those stems that are in no more ``documents`` than a narrower term."""
+    explained = set()
+    for term, counts in documents.items():
+        stems = {term.removesuffix(STEM)[:length] + STEM for length in _STEM_LENGTHS} - {term}
+        explained |= {stem for stem in stems if documents.get(stem) == counts}
+    return [term for term in documents if term not in explained]
+
+
 def _phrases_around(folded: str, matcher: Matcher) -> set[str]:
     """The word of each hit alone, with the word before it, and with the word after it."""
     phrases = set()

@@ -18,7 +18,7 @@ STEM = "*"
 
 # Longer texts collect more hits by chance, so hits are divided by a power of the length.
 _USUAL_WORDS = 500
-_LENGTH_POWER = 0.25
+_LENGTH_POWER = 0.5
 
 
 @dataclass(frozen=True)

@@ -111,3 +111,18 @@ def test_terms_stems_and_exceptions_are_learned(spark):
     toxic, clean = [text("tr4sh"), text("zorgling")], [text("trash can"), text("innocent"), text()]
     scores = scores_of(score_toxicity, spark, toxic + clean, lexicon)
     assert min(map(scores.get, toxic)) > 0.5 > max(map(scores.get, clean))
+
+
+def test_one_word_does_not_make_others_with_its_beginning_toxic(spark):
+    rng = random.Random(0)
+
+    def text(words):
+        return f"{prose(rng, 30)} {words}"
+
+    rows = [(text(rng.choice(["pathetic", "worthless"])), 1) for _ in range(60)]
+    rows += [(text(""), 0) for _ in range(300)]
+    lexicon = learn_lexicon(table(spark, rows, EXAMPLE))
+    toxic, clean = text("pathetic"), text("a path worth the pathos, worthy paths")
+    scores = scores_of(score_toxicity, spark, [toxic, clean], lexicon)
+    assert scores[toxic] > 0.5 > scores[clean]
+    assert not [term for term in lexicon.weights if term[:3] in ("pat", "wor") and "*" in term]
