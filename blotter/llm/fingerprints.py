@@ -10,9 +10,10 @@ ones are ignored and their order does not matter, but each repeat counts. Null c
 """
 
 import base64
-from collections import Counter
-from collections.abc import Mapping
+from collections import Counter, defaultdict
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -61,6 +62,33 @@ def fingerprint_documents(
     return with_text_results(documents, [text, *versions.values()], schema, compute)
 
 
+def subtract_fingerprints(pairs: DataFrame, old: str, new: str) -> DataFrame:
+    """Add the digests ``removed`` and ``added`` between two stored fingerprints, without the texts.
+
+    Both are null where the versions differ by more than the tables can tell, about two thirds of
+    their cells: only those texts need to be read again. They are null, too, where a fingerprint is
+    null or damaged, or the two differ in size. Rows are handled on their own, without a shuffle.
+    """
+
+    def compute(olds: pa.Array, news: pa.Array) -> tuple[list, list]:
+        removed, added, by_size = [None] * len(olds), [None] * len(olds), defaultdict(list)
+        for row, texts in enumerate(zip(olds.to_pylist(), news.to_pylist(), strict=True)):
+            before, after = map(_decode, texts)
+            if len(before) == len(after) > 0:
+                by_size[len(before)].append((row, before, after))
+        for group in by_size.values():
+            rows, before, after = zip(*group, strict=True)
+            is_stuck, entries = (_Tables.stacked(before) - _Tables.stacked(after)).peel()
+            for row in compress(rows, ~is_stuck):
+                removed[row], added[row] = [], []
+            for place, digest, sign in sorted(entries.tolist()):
+                (removed if sign > 0 else added)[rows[place]].append(digest)
+        return removed, added
+
+    schema = "removed array<bigint>, added array<bigint>"
+    return with_text_results(pairs, [old, new], schema, compute)
+
+
 def paragraph_digests(text: str, separator: str = "\n") -> dict[int, str]:
     """The paragraphs of ``text`` by their signed 64-bit digests, to look up reported changes."""
     seen, paragraphs = Counter(), {}
@@ -76,6 +104,15 @@ def _digest_lists(texts: pa.Array, separator: str) -> pa.Array:
     return pa.array(digests, pa.list_(pa.int64()))
 
 
+def _decode(fingerprint: str) -> np.ndarray:
+    """The cells of a stored table; none if the text is not one."""
+    try:
+        cells = np.frombuffer(base64.b64decode(fingerprint, validate=True), _CELL)
+        return cells.reshape(_HASHES, -1).ravel()
+    except ValueError:
+        return np.empty(0, _CELL)
+
+
 @dataclass
 class _Tables:
     """One table per row: each cell's count, and the XOR of its digests and of their checksums."""
@@ -92,6 +129,11 @@ class _Tables:
         tables.add(run_numbers(lengths), digests.view(np.uint64), np.int32(1))
         return tables
 
+    @classmethod
+    def stacked(cls, tables: Sequence[np.ndarray]) -> "_Tables":
+        cells = np.stack(tables)
+        return cls(*(cells[name] for name in _CELL.names))
+
     def add(self, rows: np.ndarray, digests: np.ndarray, times: np.ndarray) -> None:
         part, checks = self.counts.shape[1] // _HASHES, _checksums(digests)
         for number in range(_HASHES):
@@ -112,7 +154,8 @@ class _Tables:
     def peel(self) -> tuple[np.ndarray, np.ndarray]:
         """Which tables got stuck, and the (row, digest, sign) entries of those that did not."""
         found = [np.empty((0, 3), np.int64)]
-        while True:
+        # Each pass empties a cell of every sound table, but a damaged one could go on for ever.
+        for _ in range(self.counts.shape[1]):
             rows, cells = np.nonzero(np.abs(self.counts) == 1)
             digests = self.digests[rows, cells]
             is_pure = self.checks[rows, cells] == _checksums(digests)
@@ -123,7 +166,7 @@ class _Tables:
             entries = entries[np.diff(entries, axis=0, prepend=-1).any(axis=1)]
             self.add(entries[:, 0], entries[:, 1].view(np.uint64), -entries[:, 2].astype(np.int32))
             found.append(entries)
-        is_stuck = self.counts.any(axis=1) | self.checks.any(axis=1)
+        is_stuck = self.counts.any(axis=1) | (self.digests | self.checks).any(axis=1)
         entries = np.concatenate(found)
         return is_stuck, entries[~is_stuck[entries[:, 0]]]
 

@@ -3,7 +3,7 @@ from collections import Counter
 
 import pytest
 
-from blotter.llm.fingerprints import fingerprint_documents, paragraph_digests
+from blotter.llm.fingerprints import fingerprint_documents, paragraph_digests, subtract_fingerprints
 from tests.llm.corpus import assert_clashes_kept, prose, table, with_clashes
 
 VERSIONS = "text string, new_text string"
@@ -40,5 +40,34 @@ def test_peeling_recovers_exactly_the_changed_paragraphs(spark):
     assert_clashes_kept(results)
 
 
+def test_stored_fingerprints_name_small_changes_and_admit_large_ones(spark):
+    long = "\n".join(map(str, range(5000)))
+    rows = [(f"old\n{long}", f"{long}\nnew\nnewer"), (long, long), (None, ""), (long, "other")]
+    versions = with_clashes(table(spark, rows * 2, VERSIONS), "removed")
+    stored = [fingerprint_documents(versions, {"change": "new_text"}, cells) for cells in (24, 48)]
+    pairs = stored[0].union(stored[1])
+    results = subtract_fingerprints(pairs, "fingerprint", "change.fingerprint").collect()
+
+    assert len(results) == 16
+    for row in results:
+        expected = (row.change.removed, row.change.added)
+        assert (row.removed, row.added) == ((None, None) if row.new_text == "other" else expected)
+    assert_clashes_kept(results)
+
+
+def test_unusable_fingerprints_give_no_difference(spark):
+    def fingerprint(text, cells=24):
+        return fingerprint_documents(table(spark, [(1, text)]), cells=cells).first().fingerprint
+
+    sound, empty = fingerprint("a"), fingerprint("")
+    # Made-up damage; the last table holds its digest in one cell instead of three.
+    third = len(sound) // 3
+    others = [None, "", "é!", sound[:-4], fingerprint("a", 48), sound[:third] + empty[third:]]
+    pairs = table(spark, [(empty, other) for other in others], "old string, new string")
+    results = subtract_fingerprints(pairs, "old", "new").select("removed", "added").collect()
+    assert results == [(None, None)] * len(others)
+
+
 def test_an_empty_table_stays_empty(spark):
+    assert subtract_fingerprints(table(spark, [], VERSIONS), "text", "new_text").isEmpty()
     assert fingerprint_documents(table(spark, [], VERSIONS), {"change": "new_text"}).isEmpty()
