@@ -22,6 +22,10 @@ _SALT = "join_salt"
 _STREAM_SALTS = 16
 _WORD_BYTES = 8
 
+# Spark estimates from file sizes. That holds only for these steps of a plan, and only roughly.
+_ROW_KEEPING_STEPS = ("LogicalRelation", "Project", "SubqueryAlias", "Union")
+_ESTIMATE_MARGIN = 16
+
 
 def lookup_join(
     left: DataFrame,
@@ -109,10 +113,29 @@ def equi_join(
 
 
 def fits_broadcast(rows: DataFrame, copies: int = 1) -> bool:
-    """Whether the uncompressed rows are smaller than the broadcast limit. Runs one Spark job."""
+    """Whether the uncompressed rows are known to be smaller than the broadcast limit.
+
+    Runs one Spark job, unless the plan alone shows that they are far too many.
+    """
+    limit = BROADCAST_BYTES.value(rows.sparkSession)
+    if _scanned_bytes(rows) * copies > limit * _ESTIMATE_MARGIN:
+        return False
     sizes = [_size(f"`{column.name}`", column.dataType) for column in rows.schema]
     [(size,)] = rows.selectExpr(f"sum({_WORD_BYTES}L + {' + '.join(sizes)})").collect()
-    return (size or 0) * copies < BROADCAST_BYTES.value(rows.sparkSession)
+    return (size or 0) * copies < limit
+
+
+def _scanned_bytes(rows: DataFrame) -> int:
+    """Spark's estimate for a plan that keeps every row of its files; 0 for any other plan."""
+    execution = rows._jdf.queryExecution()
+    steps = [execution.analyzed()]
+    while steps:
+        step = steps.pop()
+        if step.nodeName() not in _ROW_KEEPING_STEPS:
+            return 0
+        children = step.children()
+        steps += [children.apply(place) for place in range(children.size())]
+    return int(execution.optimizedPlan().stats().sizeInBytes())
 
 
 def _broadcast_join(left: DataFrame, right: DataFrame, *arguments, **options) -> DataFrame:

@@ -16,7 +16,15 @@ from blotter.operators.proximity import join_within
 from blotter.operators.ranking import exact_spread, top_k_per_group
 from blotter.operators.rows import greatest_per_key
 from tests.geodesy import distance_km
-from tests.support import TINY_LIMITS, assert_same_rows, configured, frame, plan_of, rows_of
+from tests.support import (
+    TINY_LIMITS,
+    assert_same_rows,
+    configured,
+    frame,
+    jobs_of,
+    plan_of,
+    rows_of,
+)
 
 POINTS = {"lat": "double", "lon": "double"}
 SITES = {"site_lat": "double", "site_lon": "double", "site": "int"}
@@ -62,6 +70,16 @@ def test_a_side_is_broadcast_only_below_the_limit(spark):
         assert "SortMergeJoin" in plan_of(lookup_join(left, wide, ["id"]))
 
 
+def test_large_files_are_not_read_to_measure_them_unless_they_are_filtered(spark, tmp_path):
+    spark.range(50_000).selectExpr("xxhash64(id) AS id").write.parquet(f"{tmp_path}/ids")
+    stored = spark.read.parquet(f"{tmp_path}/ids")
+    with configured(spark, {settings.BROADCAST_BYTES.key: 2000}):
+        with jobs_of(spark) as jobs:
+            assert not fits_broadcast(stored.union(stored).selectExpr("id AS key"))
+        assert not jobs
+        assert fits_broadcast(stored.where("id % 1000 = 0"))
+
+
 def test_a_shuffle_join_spreads_copies_of_one_row(spark):
     with configured(spark, TINY_LIMITS | {"spark.sql.shuffle.partitions": 16}):
         copies = spark.range(0, 1600, 1, 16).selectExpr("CAST(id < 0 AS bigint) AS id")
