@@ -1,7 +1,9 @@
+import math
 import random
 from collections import Counter
 from datetime import date, timedelta
-from itertools import combinations
+from itertools import combinations, product
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -100,3 +102,86 @@ def test_planted_series_are_recovered_and_a_default_address_is_not_one(spark, an
     sizes = Counter(series_of.values())
     assert all(series_of[a] == series_of[b] for a, b in links)
     assert all(member.series_reports == sizes[member.series_no] <= 6 for member in members)
+
+
+def links_under(spark, reports, likeness):
+    """The links among made-up reports (day, number, lat, lon, codes, offence, sex) by pattern."""
+    rows = [
+        {
+            "report_no": number,
+            "date_occ": date_text(date(2015, 1, 1) + timedelta(day)),
+            "lat": lat,
+            "lon": lon,
+            "method_codes": " ".join(codes),
+            "offence_cd": offence,
+            "vict_sex": sex,
+        }
+        for day, number, lat, lon, codes, offence, sex in reports
+    ]
+    patterns = [
+        (sum(digit * 10**place for place, digit in enumerate((*digits, crowding))), value)
+        for digits, value in likeness.items()
+        for crowding in range(10)
+    ]
+    learned = frame(spark, patterns, {"pattern": "bigint", "likeness": "double"})
+    with patch("blotter.patterns.series.learn_likeness", return_value=learned):
+        links = link_series(frame(spark, rows)).where("linked_to IS NOT NULL")
+    return dict(links.select("report_no", "linked_to").collect())
+
+
+def test_no_report_in_between_and_no_border_hides_a_likely_predecessor(spark):
+    reports = [
+        (0, 1, 45.0, 7.0, "ab", 1, "F"),
+        (1, 2, 45.00001, 7.00001, "ab", 1, "F"),
+        (2, 3, 45.0, 7.0, "ab", 1, "F"),
+        (0, 4, 46.0, 7.0, "abcd", 1, "F"),
+        *((1, no, 46.0, 7.0, codes, 1, "F") for no, codes in enumerate(["abx", "acy", "bcz"], 5)),
+        (2, 8, 46.0, 7.0, "abc", 1, "F"),
+    ]
+    walk = range(100, 130)
+    reports += [(3 * no, no, 47 + no * 0.002, 7.0, "a", 1, "F") for no in walk]
+    likeness = dict.fromkeys([(2, 0, 0, 0, 1, 1), (3, 1, 0, 0, 1, 1), (1, 0, 1, 0, 1, 1)], 0.9)
+    assert links_under(spark, reports, likeness) == {3: 1, 8: 4} | {no: no - 1 for no in walk[1:]}
+
+
+@pytest.mark.parametrize("patterns_total", [12, 150])
+def test_links_equal_those_from_comparing_all_pairs(spark, any_limits, patterns_total):
+    rng = random.Random(patterns_total)
+    patterns = list(product(range(1, 4), range(4), range(3), range(3), range(2), range(2)))
+    likeness = {digits: rng.choice([0.8, 0.9]) for digits in rng.sample(patterns, patterns_total)}
+    points = [(60 + rng.random() / 70, rng.uniform(-0.008, 0.008)) for _ in range(20)]
+    facts = [
+        (
+            5 * rng.randrange(20),
+            *rng.choice(points),
+            set(rng.sample("abcdef", rng.randrange(6))),
+            rng.choice([1, 1, 2, None]),
+            rng.choice(["F", "F", "M", None]),
+        )
+        for _ in range(300)
+    ]
+    reports = sorted((day, no, *rest) for no, (day, *rest) in enumerate(rng.choices(facts, k=500)))
+
+    ranked = []
+    for earlier, (day, no, lat, lon, codes, *traits) in combinations(reports, 2):
+        gap, north, east, others = day - earlier[0], lat - earlier[2], lon - earlier[3], earlier[4]
+        degrees = math.hypot(north, east * math.cos(math.radians(lat)))
+        digits = (
+            min(len(codes & others), 3),
+            min(len(codes ^ others), 3),
+            (degrees > 0) + (degrees > 0.0025),
+            (gap > 10) + (gap > 25),
+            *(a is not None and a == b for a, b in zip(traits, earlier[5:], strict=True)),
+        )
+        if digits in likeness and gap <= 60 and max(abs(north), abs(east)) <= 0.01:
+            overlap = len(codes & others) / len(codes | others)
+            ranked.append((no, overlap, likeness[digits], -gap, earlier[1]))
+    expected = {no: linked_to for no, *_, linked_to in sorted(ranked)}
+    assert len(expected) > 100
+    assert links_under(spark, reports, likeness) == expected
+
+
+def test_a_crowd_of_equal_reports_is_not_compared_pair_by_pair(spark):
+    reports = [(0, no, 45.0, 7.0, "a", 1, "F") for no in range(50_000)]
+    links = links_under(spark, reports, {(1, 0, 0, 0, 1, 1): 0.9})
+    assert links == {no: no - 1 for no in range(1, len(reports))}
