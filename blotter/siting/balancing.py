@@ -1,19 +1,22 @@
 """Regrouping reporting districts into connected precincts with even loads, near their stations.
 
 Spark reduces the incidents to districts and their borders, and halves the map, stations and load in
-proportion, until each region is small. Each task then draws the precincts of one region.
+proportion, until each region is small. Each task drafts the precincts of one region. The borders
+are then settled over the whole map, across the cuts, and judged against its one fair load.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.geo import position
+from blotter.functions.sql import double
 from blotter.operators.joins import lookup_join
 from blotter.operators.ordered import OrderedGroups
 from blotter.operators.proximity import with_distance_km
 from blotter.operators.rows import greatest_per_key
 from blotter.schemas import POINT
 from blotter.settings import REGION_PRECINCTS
+from blotter.siting.borders import settle_borders
 from blotter.siting.districts import district_borders, district_centres
 from blotter.siting.regions import PLAN, draw_precincts
 from blotter.stations.own_station import load_station_inputs, placed
@@ -28,7 +31,7 @@ def balance_precincts(
     """One row per reporting district with its new precinct, ``prec``.
 
     A precinct is served from its station with the lowest ``fid``. For the sake of balance, no
-    district goes more than ``detour_km`` beyond its region's nearest station. ``distance_km`` is
+    district goes more than ``detour_km`` beyond its nearest station. ``distance_km`` is
     measured from the district's centre, and ``precinct_total`` is the new precinct's load.
     ``is_connected`` is false only for districts that no chain of borders links to any precinct.
     ``is_even`` is false for precincts that no move of a border district brings within ``tolerance``
@@ -41,23 +44,28 @@ def balance_precincts(
     borders = district_borders(mapped).groupBy("district_no").agg(F.collect_list("neighbour_no"))
 
     bordered = mapped.join(borders.toDF("district_no", "neighbours"), "district_no", "left")
+    bordered = checkpoint(bordered.withColumnRenamed("incidents_total", "load"))
+    fair_load = _fair_load(bordered, bases.count())
     members = bordered.selectExpr(
         "false AS is_station",
         "district_no AS number",
-        "incidents_total AS load",
+        "load",
         "at",
         "neighbours",
     )
     members = members.union(bases.selectExpr("true", "prec", "1", position("y", "x"), "NULL"))
-    plan = checkpoint(
-        _with_regions(members)
+    drafts = (
+        _with_regions(members, fair_load)
         .groupBy("region")
-        .applyInArrow(draw_precincts(detour_km, tolerance), PLAN)
+        .applyInArrow(draw_precincts(detour_km, fair_load), PLAN)
     )
+    plan = settle_borders(checkpoint(bordered.join(drafts, "district_no")), bases, detour_km)
+    plan = plan.select("district_no", "prec", "is_connected")
 
     assigned = districts.join(plan, "district_no", "left")
     loads = assigned.groupBy("prec").agg(F.expr("sum(incidents_total) AS precinct_total"))
     served = lookup_join(assigned, bases.join(loads, "prec"), ["prec"], "left", sized_by=stations)
+    is_even = f"abs(precinct_total / {double(fair_load)} - 1) <= {double(tolerance)}"
     return with_distance_km(served, POINT, ("y", "x")).selectExpr(
         "district_no",
         "prec",
@@ -67,7 +75,7 @@ def balance_precincts(
         "distance_km",
         "precinct_total",
         "coalesce(is_connected, false) AS is_connected",
-        "coalesce(is_even, false) AS is_even",
+        f"coalesce({is_even}, false) AS is_even",
     )
 
 
@@ -76,13 +84,28 @@ def balanced_precincts(spark: SparkSession, data_dir: str) -> DataFrame:
     return balance_precincts(*load_station_inputs(spark, data_dir))
 
 
-def _with_regions(members: DataFrame) -> DataFrame:
-    """Halve each large region across the axis on which its stations spread most, repeatedly."""
+def _fair_load(districts: DataFrame, precincts: int) -> float:
+    """A district above the fair load fills a precinct alone and leaves less for the others."""
+    shared, alone = districts, 0
+    while True:
+        [(load,)] = shared.selectExpr("coalesce(sum(load), 0)").collect()
+        fair_load = max(load / max(precincts - alone, 1), 1)
+        is_hot = F.col("load") > fair_load
+        if not (hot := shared.where(is_hot).count()):
+            return fair_load
+        shared, alone = districts.where(~is_hot), alone + hot
+
+
+def _with_regions(members: DataFrame, fair_load: float) -> DataFrame:
+    """Halve each large region across the axis on which its stations spread most, repeatedly.
+
+    A district takes up one station at most, so it weighs no more than the fair load.
+    """
     most = REGION_PRECINCTS.value(members.sparkSession)
     spreads = ", ".join(
         f"struct(var_pop(IF(is_station, at.{axis}, NULL)), '{axis}' AS axis)" for axis in "xyz"
     )
-    members = members.withColumn("region", F.lit(1).cast("bigint"))
+    members = members.selectExpr("*", "1L AS region", f"least(load, {double(fair_load)}) AS weight")
     while True:
         members = checkpoint(members)
         large = checkpoint(
@@ -90,7 +113,7 @@ def _with_regions(members: DataFrame) -> DataFrame:
             .agg(
                 F.expr("count_if(is_station) AS stations"),
                 F.expr("count_if(NOT is_station) AS districts"),
-                F.expr("sum(IF(is_station, 0, load)) AS region_load"),
+                F.expr("sum(IF(is_station, 0, weight)) AS region_load"),
                 F.expr(f"greatest({spreads}).axis AS axis"),
             )
             .where(f"stations > 1 AND (stations > {most} OR districts > {_REGION_DISTRICTS})")
@@ -99,11 +122,11 @@ def _with_regions(members: DataFrame) -> DataFrame:
             return members
         along = "CASE axis WHEN 'x' THEN at.x WHEN 'y' THEN at.y ELSE at.z END AS along"
         lined_up = lookup_join(members, large, ["region"], "left").selectExpr("*", along)
-        share = "(reached - load / 2) / IF(is_station, stations, region_load)"
+        share = "(reached - weight / 2) / IF(is_station, stations, region_load)"
         half = f"2 * region + IF({share} > (stations DIV 2) / stations, 1, 0)"
         members = (
             OrderedGroups(lined_up, ["region", "is_station"], ["along", "number"])
-            .add_running_total("load", "reached")
+            .add_running_total("weight", "reached")
             .rows()
             .withColumn("region", F.expr(half))
             .select(*members.columns)

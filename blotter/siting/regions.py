@@ -8,6 +8,7 @@ Border districts then move from heavier to lighter precincts for as long as that
 """
 
 import sys
+from collections import Counter
 from collections.abc import Callable
 
 import numpy as np
@@ -17,12 +18,12 @@ from pyspark import cloudpickle
 # Tasks carry this module with them, so that executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-PLAN = "district_no int, prec int, is_connected boolean, is_even boolean"
+PLAN = "district_no int, prec int"
 
 _HANDICAP_STEPS = 400
 
 
-def draw_precincts(detour_km: float, tolerance: float) -> Callable[[pa.Table], pa.Table]:
+def draw_precincts(detour_km: float, fair_load: float) -> Callable[[pa.Table], pa.Table]:
     """A function from the stations and districts of a region to its plan."""
 
     def draw(members: pa.Table) -> pa.Table:
@@ -31,23 +32,47 @@ def draw_precincts(detour_km: float, tolerance: float) -> Callable[[pa.Table], p
         stations = members.filter(is_station)
         districts = members.filter(~is_station & is_station.any())
         columns = {"district_no": districts["number"], "prec": stations["number"][:0]}
-        is_connected = is_even = np.zeros(0, bool)
         if len(districts):
-            region = _Region(districts, stations, detour_km)
+            region = _Region(districts, stations, detour_km, fair_load)
             is_connected = region.reconnect()
             while region.move_border_district(is_connected):
                 pass
-            is_even = (np.abs(region.totals() / region.fair_load - 1) <= tolerance)[region.owners]
             columns["prec"] = stations["number"].take(region.owners)
-        return pa.table(columns | {"is_connected": is_connected, "is_even": is_even})
+        return pa.table(columns)
 
     return draw
 
 
+def spare_districts(precinct: pa.Table) -> pa.Table:
+    """The districts without any one of which a connected precinct stays connected.
+
+    The others are its articulation points, found in one depth-first search.
+    """
+    around = dict(zip(*precinct.select(["district_no", "neighbours"]).to_pydict().values()))
+    root = min(around)
+    order, lowest, branches = {root: 0}, {root: 0}, Counter({root: -1})
+    path = [(root, iter(around[root] or ()))]
+    while path:
+        district, others = path[-1]
+        if (other := next(others, None)) is None:
+            path.pop()
+            if path:
+                parent = path[-1][0]
+                lowest[parent] = min(lowest[parent], lowest[district])
+                branches[parent] += lowest[district] >= order[parent]
+        elif other in order:
+            lowest[district] = min(lowest[district], order[other])
+        elif other in around:
+            order[other] = lowest[other] = len(order)
+            path.append((other, iter(around[other])))
+    spare = [district for district in order if not branches[district]]
+    return pa.table({"district_no": pa.array(spare, pa.int32())})
+
+
 class _Region:
     """Districts and stations by their row numbers, with the ``owners`` of the districts."""
 
-    def __init__(self, districts: pa.Table, stations: pa.Table, detour_km: float):
+    def __init__(self, districts: pa.Table, stations: pa.Table, detour_km: float, fair_load: float):
         gaps = [
             np.subtract.outer(districts[f"at.{axis}"].to_numpy(), stations[f"at.{axis}"].to_numpy())
             for axis in "xyz"
@@ -61,14 +86,7 @@ class _Region:
         ]
         borders = [(row, other) for row, around in enumerate(self._around) for other in around]
         self._borders = np.array(borders, int).reshape(-1, 2).T
-
-        # A district above the fair load fills a precinct alone and leaves less for the others.
-        remaining, precincts = self._loads.sum(), len(stations)
-        for load in np.sort(self._loads)[::-1]:
-            if load * precincts > remaining:
-                remaining, precincts = remaining - load, precincts - 1
-        self.fair_load = max(remaining / precincts, 1)
-        self.owners = self._by_handicaps(detour_km)
+        self.owners = self._by_handicaps(detour_km, fair_load)
 
     def totals(self) -> np.ndarray:
         return np.bincount(self.owners, self._loads, self._km.shape[1])
@@ -106,9 +124,9 @@ class _Region:
                 return True
         return False
 
-    def _by_handicaps(self, detour_km: float) -> np.ndarray:
+    def _by_handicaps(self, detour_km: float, fair_load: float) -> np.ndarray:
         """The most even assignment met while the handicaps follow the loads in shrinking steps."""
-        shares = np.minimum(self._loads / self.fair_load, 1)
+        shares = np.minimum(self._loads / fair_load, 1)
         handicaps, best, least_error = np.zeros(self._km.shape[1]), None, np.inf
         first_step = np.average(self._km.min(axis=1).clip(0.1, detour_km), weights=shares)
         for step in range(_HANDICAP_STEPS):

@@ -195,3 +195,37 @@ def test_wide_districts_have_borders_and_an_overloaded_one_is_flagged(spark):
     plan, precincts = rebalanced(spark, loads, [(0, 0), (2, 1), (0.5, 2.6)], degrees=0.3)
     assert sum(map(len, precincts.values())) == len(loads)
     assert not plan[0].is_even
+
+
+@pytest.mark.parametrize("region_precincts", [64, 4])
+def test_all_regions_share_one_fair_load_beside_a_hot_district(spark, region_precincts):
+    loads = {(row, column): 4 for row in range(8) for column in range(16)} | {(0, 0): 254}
+    stations = [(row, column) for row in (1.4, 5.6) for column in (1.3, 5.4, 9.6, 13.7)]
+    with configured(spark, {REGION_PRECINCTS.key: region_precincts}):
+        plan, precincts = rebalanced(spark, loads, stations)
+
+    assert not plan.pop(0).is_even
+    assert all(abs(row.precinct_total / (508 / 7) - 1) <= 0.15 for row in plan.values())
+    assert all(row.is_even for row in plan.values())
+    assert len(precincts) == 8 and all(is_connected(squares) for squares in precincts.values())
+
+
+def test_districts_cross_a_cut_to_a_lighter_precinct(spark):
+    loads = {(row, column): 4 for row in range(3) for column in range(9)} | {(0, 4): 300}
+    with configured(spark, {REGION_PRECINCTS.key: 2}):
+        plan, precincts = rebalanced(spark, loads, [(1, 0.9), (0, 3.9), (2, 4.6), (1, 7.1)])
+
+    assert precincts[plan.pop(4).prec] == {(0, 4)}
+    assert {row.precinct_total for row in plan.values()} == {32, 36}
+    assert all(is_connected(squares) for squares in precincts.values())
+
+
+def test_a_cut_neither_sends_districts_to_another_town_nor_leaves_stations_idle(spark):
+    loads = {(row, column): 3 for row in range(4) for column in (0, 1, 2, 90, 91, 92)}
+    loads |= {(row, 3): 3 for row in range(4)}
+    with configured(spark, {REGION_PRECINCTS.key: 2}):
+        plan, precincts = rebalanced(spark, loads, [(1, 1), (0, 90), (3, 91), (1, 92)])
+
+    assert max(row.distance_km for row in plan.values()) < 5
+    assert {prec: len(squares) for prec, squares in precincts.items()} == {1: 16, 2: 4, 3: 4, 4: 4}
+    assert not any(row.is_even for row in plan.values())
