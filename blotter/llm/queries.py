@@ -39,14 +39,14 @@ def toxicity_lexicon(spark: SparkSession, data_dir: str) -> Lexicon:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as kind:start:end, with counts and a digest for the base rules."""
+    """Each document's matches as kind:start:end, with counts and a digest for the base rules."""
 
     def listed(secrets: str) -> str:
         return f"array_join(transform({secrets}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
 
     kinds = [rule.kind for rule in BASE_RULES]
     base = f"filter(secrets, s -> s.kind IN ({', '.join(map(quoted, kinds))}))"
-    return scan_secrets(read_table(spark, data_dir, "documents")).selectExpr(
+    return scan_secrets(read_table(spark, data_dir, "documents"), with_context=True).selectExpr(
         "doc_id",
         *(f"bigint(size(filter(secrets, s -> s.kind = '{kind}'))) AS n_{kind}" for kind in kinds),
         f"sha2({listed(base)}, 256) AS base_sha256",

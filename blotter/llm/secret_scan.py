@@ -50,24 +50,29 @@ RULES = BASE_RULES + FORMAT_RULES
 
 
 def scan_secrets(
-    documents: DataFrame, rules: Sequence[Rule] = RULES, text: str = "text"
+    documents: DataFrame,
+    rules: Sequence[Rule] = RULES,
+    text: str = "text",
+    with_context: bool = False,
 ) -> DataFrame:
     """Add ``secrets``, an array of (``kind``, ``start``, ``end``) ordered by start, then by rule.
 
-    Places count code points from 0, ends are exclusive, and a span covers the secret without its
-    context. The matches of one rule are leftmost, longest and do not overlap; those of different
-    rules may. Every row is scanned whole and on its own, without a shuffle, so repeated rows get
-    equal results. Null and empty texts give an empty array, and an empty table stays empty.
+    Places count code points from 0 and ends are exclusive. A span covers the secret alone, or the
+    whole match if ``with_context`` is set. The matches of one rule are leftmost, longest and do not
+    overlap; those of different rules may. Every row is scanned whole and on its own, without a
+    shuffle, so repeated rows get equal results. Null and empty texts give an empty array, and an
+    empty table stays empty.
     """
     schema = "secrets array<struct<kind: string, start: bigint, end: bigint>>"
-    return with_text_results(documents, [text], schema, _Scanner(rules))
+    return with_text_results(documents, [text], schema, _Scanner(rules, with_context))
 
 
 class _Scanner:
     """One pass over all bytes marks where any rule matches; only those matches are read again."""
 
-    def __init__(self, rules: Sequence[Rule]):
+    def __init__(self, rules: Sequence[Rule], with_context: bool):
         self._rules = tuple(rules)
+        self._with_context = with_context
         self._starts = start_finder([f"(?:{rule.context})(?:{rule.secret})" for rule in rules])
         self._contexts = matcher([rule.context for rule in rules])
         self._secrets = matcher([rule.secret for rule in rules])
@@ -76,22 +81,24 @@ class _Scanner:
 
     def __call__(self, texts: pa.Array) -> tuple[list]:
         data, bounds = joined_bytes(texts, BOUNDARY)
-        starts, numbers, ends = np.array(sorted(self._matches(data)), np.int64).reshape(-1, 3).T
+        matches = np.array(sorted(self._matches(data)), np.int64).reshape(-1, 4)
+        starts, numbers, secret_starts, ends = matches.T
         rows = np.searchsorted(bounds, starts, "right") - 1
 
         continuation_bytes = np.flatnonzero(data & 0xC0 == 0x80)
-        places = np.stack([bounds[rows], starts, ends])
+        places = np.stack([bounds[rows], starts, secret_starts, ends])
         places -= np.searchsorted(continuation_bytes, places)
 
         found = [[] for _ in range(len(texts))]
-        for row, number, (origin, start, end) in zip(rows, numbers, places.T.tolist(), strict=True):
+        for row, number, match in zip(rows, numbers, places.T.tolist(), strict=True):
+            origin, start, secret_start, end = match
             rule = self._rules[number]
-            if end - start >= rule.min_length:
+            if end - secret_start >= rule.min_length:
                 found[row].append((rule.kind, start - origin, end - origin))
         return (found,)
 
-    def _matches(self, data: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """The first byte, the rule's number and the end of each secret."""
+    def _matches(self, data: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """Each span's first byte, its rule's number, its secret's first byte, and its end."""
         states = self._starts.run(data[::-1])[::-1]
         places = np.flatnonzero((self._starts.accepts != 0)[states])
         matching = self._starts.accepts[states[places]]
@@ -100,7 +107,7 @@ class _Scanner:
             for place in places[matching >> number & 1 == 1].tolist():
                 if place >= end:
                     start, end = next(self._secrets_from(number, data, place))
-                    yield start, number, end
+                    yield place if self._with_context else start, number, start, end
 
     def _secrets_from(self, number: int, data: np.ndarray, place: int) -> Iterator[tuple[int, int]]:
         """The longest secret after each context that begins at ``place``, longest context first."""

@@ -19,9 +19,9 @@ FRAGMENTS = [
 ]
 
 
-def by_regex(text, rules=RULES):
+def by_regex(text, rules=RULES, group=1):
     found = [
-        (match.start(1), number, match.end(1))
+        (match.start(group), number, match.end(group))
         for number, rule in enumerate(rules)
         for match in re.finditer(f"(?:{rule.context})({rule.secret})", text or "", re.ASCII)
         if len(match[1]) >= rule.min_length
@@ -78,7 +78,23 @@ def test_the_sample_is_summarised(spark, sample_dir):
     rows = secret_spans(spark, sample_dir).collect()
     assert len(rows) == len(texts) and any(row.n_assign for row in rows)
     for row in rows:
-        spans = by_regex(texts[row.doc_id], BASE_RULES)
+        spans = by_regex(texts[row.doc_id], BASE_RULES, group=0)
+        listed = ",".join(":".join(map(str, span)) for span in spans)
+        assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
+        assert row[1:4] == tuple(sum(span[0] == rule.kind for span in spans) for rule in BASE_RULES)
+
+
+def test_the_summary_lists_whole_matches_but_judges_the_length_of_the_secret(spark, tmp_path):
+    rng = random.Random(1)
+    fragments = [*FRAGMENTS, *"\0\t\r\x85\xff\u0131\u2028\u212a\ufeff\uffff\U0010ffff"]
+    texts = ['é "Token": "0123456789abcdef"', "password = elevenchars", None, ""]
+    texts += ["".join(rng.choices(fragments, k=rng.randrange(600))) for _ in range(3000)]
+    documents = table(spark, list(enumerate(texts)))
+    documents.coalesce(1).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = sorted(secret_spans(spark, str(tmp_path)).collect())
+    assert [row.spans for row in rows[:4]] == ["assign:3:28,hex:12:28", "", "", ""]
+    for row, text in zip(rows, texts, strict=True):
+        spans = by_regex(text, BASE_RULES, group=0)
         listed = ",".join(":".join(map(str, span)) for span in spans)
         assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
         assert row[1:4] == tuple(sum(span[0] == rule.kind for span in spans) for rule in BASE_RULES)
