@@ -1,15 +1,18 @@
 """Streams of arriving Parquet files."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from blotter.operators.joins import fits_broadcast
 from blotter.schemas import Schema, ddl
 from blotter.sources.tables import load_incidents
 
-_REPEAT_SALTS = 16
+# The keys of a batch are broadcast once for each table that they narrow down.
+_KEY_BROADCASTS = 4
 
 
 def read_arrivals(
@@ -42,13 +45,35 @@ def replay_incidents(
     return replay(load_incidents(spark, data_dir).select(*columns), f"{folder}/arrivals")
 
 
-def drop_repeats(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, however late its copies come.
+def record_batch(rows: DataFrame, number: int, checkpoint_dir: str) -> DataFrame:
+    """Store a batch's distinct rows and return those of all batches; ``is_new`` marks this one's.
 
-    The first of two steps is salted, so that many tasks share a flood of copies of one row.
+    Without a watermark nothing may be forgotten, so the rows are kept as Parquet files in the
+    stream's checkpoint and not in the executors' memory. A row that several batches bring, or whose
+    batch is repeated after a stop, is returned once for each time.
     """
-    salted = stream.selectExpr("*", f"spark_partition_id() % {_REPEAT_SALTS} AS salt")
-    return salted.dropDuplicates().drop("salt").dropDuplicates()
+    folder = f"{checkpoint_dir}/seen"
+    numbered = rows.distinct().selectExpr("*", f"{number}L AS batch_no")
+    numbered.write.mode("append").parquet(folder)
+    seen = rows.sparkSession.read.schema(numbered.schema).parquet(folder)
+    return seen.selectExpr(*rows.columns, f"batch_no = {number} AS is_new")
+
+
+def batch_filter(seen: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """A filter for the rows whose ``key`` the newest batch holds. A large batch lets all pass.
+
+    It spares a small batch the shuffle of everything that came before it.
+    """
+    keys = seen.where("is_new").select(key)
+    if not fits_broadcast(keys, _KEY_BROADCASTS):
+        return lambda rows: rows
+    return lambda rows: rows.join(F.broadcast(keys), key, "left_semi").select(*rows.columns)
+
+
+def drop_repeats(seen: DataFrame) -> DataFrame:
+    """Each distinct row once, unless it has a copy for which ``is_new`` is false."""
+    rows = seen.groupBy(*seen.drop("is_new").columns).agg(F.expr("bool_and(is_new) AS is_new"))
+    return rows.where("is_new").drop("is_new")
 
 
 def drain(*writers: DataStreamWriter) -> None:

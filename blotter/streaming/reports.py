@@ -11,7 +11,13 @@ from blotter.reports import busiest_months, station_distance
 from blotter.schemas import POINT
 from blotter.sources.snapshots import Batch, SnapshotTable
 from blotter.sources.tables import load
-from blotter.streaming.arrivals import drain, drop_repeats, replay_incidents
+from blotter.streaming.arrivals import (
+    batch_filter,
+    drain,
+    drop_repeats,
+    record_batch,
+    replay_incidents,
+)
 from blotter.streaming.sinks import add_counts, publish_result, update_table
 from blotter.workspace import scratch_folder
 
@@ -42,17 +48,19 @@ def track_day_parts(
 ) -> DataStreamWriter:
     """Keep the number of different reports per day and part of day at one premises code.
 
-    The state remembers every report, because a repeat must be recognised however late it comes.
+    The checkpoint keeps every report, because a repeat must be recognised however late it comes.
     """
     keys = ["occurred_on", "day_part"]
     entries = dated(incidents.where(f"premis_cd = {premises:d}")).selectExpr(
         "occurred_on", f"{day_part()} AS day_part", "report_no"
     )
 
-    def add(table: SnapshotTable, new_entries: DataFrame, batch: Batch) -> None:
+    def add(table: SnapshotTable, rows: DataFrame, batch: Batch) -> None:
+        seen = record_batch(rows, batch[1], checkpoint_dir)
+        new_entries = drop_repeats(seen.transform(batch_filter(seen, "occurred_on")))
         add_counts(table, count_by(new_entries, keys, "reports_total"), batch, keys)
 
-    return update_table(drop_repeats(entries), path, checkpoint_dir, add, "year(occurred_on)")
+    return update_table(entries, path, checkpoint_dir, add, "year(occurred_on)")
 
 
 def track_zip_counts(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from blotter.functions.dates import day_of_valid, is_date_text, utc_day
-from blotter.operators.joins import equi_join
+from blotter.operators.joins import shuffle_join
 from blotter.revisions.merge import (
     apply_revisions,
     current_incidents,
@@ -14,8 +14,8 @@ from blotter.revisions.merge import (
 from blotter.schemas import ddl
 from blotter.sources.snapshots import Batch, SnapshotTable
 from blotter.sources.tables import load
-from blotter.streaming.arrivals import drain, drop_repeats, replay
-from blotter.streaming.sinks import append_files, update_table
+from blotter.streaming.arrivals import batch_filter, drain, record_batch, replay
+from blotter.streaming.sinks import append_missing, update_table
 from blotter.workspace import scratch_folder
 
 EARLY_REVISION = {
@@ -37,47 +37,27 @@ def track_revisions(revisions: DataFrame, path: str, checkpoint_dir: str) -> Dat
 
 
 def track_early_revisions(
-    incidents: DataFrame,
-    revisions: DataFrame,
-    path: str,
-    checkpoint_dir: str,
-    days: int = 30,
-    salts: int = 4,
+    incidents: DataFrame, revisions: DataFrame, path: str, checkpoint_dir: str, days: int = 30
 ) -> DataStreamWriter:
     """Append each revision published 0 to ``days`` UTC days after its report was made, once.
 
-    Either side may arrive first. Repeats are dropped before the join, so each match is made once.
-    The join key holds a stretch of days besides the report number, so a revision meets only filings
-    of nearby days. Within a stretch, a report's revisions are spread by their ids over ``salts``
-    tasks, each with a copy of the filing. Keep that number for the life of a checkpoint.
+    Either side may arrive first. Both are recorded in the checkpoint, each batch is joined with all
+    that has arrived, and only the matches that the table lacks are appended.
     """
-    stretch = days + 1
-    stretches = f"""sequence(floor(unix_date(reported_on) / {stretch}),
-                             floor((unix_date(reported_on) + {days}) / {stretch}))"""
-    filings = (
-        incidents.where(is_date_text("date_rptd"))
-        .selectExpr("report_no", f"{day_of_valid('date_rptd')} AS reported_on")
-        .transform(drop_repeats)
-        .selectExpr("*", f"explode({stretches}) AS stretch_no")
-        .selectExpr("*", f"explode(sequence(0, {salts - 1})) AS salt")
-    )
-    changes = (
-        revisions.selectExpr(
-            "revision_id", "report_no", "change_kind", f"{utc_day('published_at')} AS published_on"
-        )
-        .transform(drop_repeats)
-        .selectExpr("*", f"floor(unix_date(published_on) / {stretch}) AS stretch_no")
-        .selectExpr("*", f"pmod(hash(revision_id), {salts}) AS salt")
+    filings = incidents.where(is_date_text("date_rptd")).selectExpr(
+        "report_no", f"{day_of_valid('date_rptd')} AS reported_on"
     )
-    days_after = "datediff(published_on, reported_on)"
-    matches = equi_join(
-        filings,
-        changes,
-        ["report_no", "stretch_no", "salt"],
-        condition=f"{days_after} >= 0 AND {days_after} <= {days}",
+    changes = revisions.selectExpr(
+        "revision_id", "report_no", "change_kind", f"{utc_day('published_at')} AS published_on"
     )
-    matches = matches.selectExpr("*", f"{days_after} AS days_after").select(*EARLY_REVISION)
-    return append_files(matches, path, checkpoint_dir)
+
+    def match(rows: DataFrame, number: int) -> None:
+        seen = record_batch(rows, number, checkpoint_dir)
+        narrow = batch_filter(seen, "report_no")
+        append_missing(_new_matches(narrow(seen), days), path, narrow)
+
+    writer = filings.unionByName(changes, allowMissingColumns=True).writeStream.foreachBatch(match)
+    return writer.option("checkpointLocation", str(checkpoint_dir))
 
 
 def stream_apply_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,3 +80,24 @@ def stream_early_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     job = track_early_revisions(*streams, f"{folder}/table", f"{folder}/checkpoint")
     drain(job)
     return spark.read.schema(ddl(EARLY_REVISION)).parquet(f"{folder}/table")
+
+
+def _new_matches(seen: DataFrame, days: int) -> DataFrame:
+    """The matches among filings and revisions of which at least one side ``is_new``.
+
+    The join key holds a stretch of days besides the report number, so a revision meets only filings
+    of nearby days. A report with very many revisions is spread over several tasks.
+    """
+    stretch = days + 1
+    stretches = f"""sequence(floor(unix_date(reported_on) / {stretch}),
+                             floor((unix_date(reported_on) + {days}) / {stretch}))"""
+    filings = seen.where("reported_on IS NOT NULL").selectExpr(
+        "report_no", "reported_on", "is_new AS is_new_filing", f"explode({stretches}) AS stretch_no"
+    )
+    changes = seen.where("published_on IS NOT NULL").selectExpr(
+        "* EXCEPT (reported_on)", f"floor(unix_date(published_on) / {stretch}) AS stretch_no"
+    )
+    days_after = "datediff(published_on, reported_on)"
+    is_match = f"(is_new OR is_new_filing) AND {days_after} >= 0 AND {days_after} <= {days}"
+    matches = shuffle_join(changes, filings, ["report_no", "stretch_no"], condition=is_match)
+    return matches.selectExpr("*", f"{days_after} AS days_after").select(*EARLY_REVISION)

@@ -7,10 +7,14 @@ same commit as its rows, so a repeated batch is recognised and skipped.
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from blotter.operators.rows import sum_by
+from blotter.settings import SHUFFLE_PARTITIONS
+from blotter.sources.files import Location
 from blotter.sources.snapshots import Batch, SnapshotTable
+from blotter.streaming.arrivals import drop_repeats
 from blotter.workspace import cached
 
 Update = Callable[[SnapshotTable, DataFrame, Batch], None]
@@ -22,6 +26,22 @@ def append_files(stream: DataFrame, path: str, checkpoint_dir: str) -> DataStrea
     return writer.options(path=str(path), checkpointLocation=str(checkpoint_dir))
 
 
+def append_missing(rows: DataFrame, path: str, narrow: Callable[[DataFrame], DataFrame]) -> None:
+    """Append the distinct rows that a Parquet folder lacks, so that a repeat only fills the gaps.
+
+    ``narrow`` may leave out stored rows that cannot be among ``rows``.
+    """
+    spark, columns = rows.sparkSession, rows.columns
+    both = rows.selectExpr("*", "true AS is_new")
+    if Location(spark, path).exists():
+        stored = narrow(spark.read.schema(rows.schema).parquet(str(path)))
+        both = both.unionByName(stored.selectExpr("*", "false AS is_new"))
+    missing = drop_repeats(both.repartition(SHUFFLE_PARTITIONS.value(spark), *columns))
+    # With version 1, the next write would also publish what the tasks of a killed one had finished.
+    writer = missing.write.option("mapreduce.fileoutputcommitter.algorithm.version", 2)
+    writer.mode("append").parquet(str(path))
+
+
 def update_table(
     stream: DataFrame,
     path: str,

@@ -158,6 +158,42 @@ def test_the_revisions_of_one_report_are_matched_in_several_tasks(spark, tmp_pat
     assert sum(per_task) == 1000 and max(per_task) < 600
 
 
+def test_repeats_are_recognised_without_keeping_rows_in_the_state_store(spark, tmp_path):
+    incidents = Inbox(spark, tmp_path / "incidents", INCIDENT)
+    revisions = Inbox(spark, tmp_path / "revisions", REVISION)
+    day, published_at = date_text("2021-01-01"), datetime(2021, 1, 31, tzinfo=UTC)
+    for _ in range(2):
+        incidents.deliver([{"report_no": 1, "date_rptd": day, "date_occ": day, "premis_cd": 101}])
+        revisions.deliver([{"report_no": 1, "revision_id": 7, "published_at": published_at}])
+
+    matches, counts = str(tmp_path / "matches"), tmp_path / "counts"
+    for job in (
+        track_early_revisions(incidents.stream, revisions.stream, matches, tmp_path / "matching"),
+        reports.track_day_parts(incidents.stream, counts, tmp_path / "counting"),
+    ):
+        query = job.trigger(availableNow=True).start()
+        query.awaitTermination()
+        assert [len(batch.stateOperators) for batch in query.recentProgress] == [0, 0]
+    assert rows_of(spark.read.parquet(matches).select("revision_id", "days_after")) == [(7, 30)]
+    assert rows_of(SnapshotTable(spark, counts).read().select("reports_total")) == [(1,)]
+
+
+def test_a_half_written_batch_of_early_revisions_is_completed(spark, any_limits, tmp_path):
+    incidents = Inbox(spark, tmp_path / "incidents", INCIDENT)
+    revisions = Inbox(spark, tmp_path / "revisions", REVISION)
+    incidents.deliver([{"report_no": 1, "date_rptd": date_text("2021-01-01")}])
+    change = {"report_no": 1, "published_at": datetime(2021, 1, 2, tzinfo=UTC)}
+    revisions.deliver([change | {"revision_id": number} for number in range(100)])
+    table, checkpoint_dir = tmp_path / "table", tmp_path / "checkpoint"
+    drain(track_early_revisions(incidents.stream, revisions.stream, table, checkpoint_dir))
+
+    max(table.glob("*.parquet")).unlink()
+    forget_last_batch(checkpoint_dir)
+    drain(track_early_revisions(incidents.stream, revisions.stream, table, checkpoint_dir))
+    stored = spark.read.parquet(str(table)).select("revision_id")
+    assert_same_rows(stored, [(number,) for number in range(100)])
+
+
 def test_a_replay_delivers_every_row_in_several_batches(spark, tmp_path):
     sizes = []
     stream = replay(spark.range(0, 100, 1, 1), str(tmp_path / "arrivals"))
