@@ -11,7 +11,7 @@ import pytest
 from blotter.patterns.district_types import cluster_districts
 from blotter.patterns.method_sets import find_method_sets
 from blotter.patterns.series import link_series
-from tests.support import assert_same_rows, date_text, frame
+from tests.support import assert_same_rows, date_text, frame, jobs_of
 
 
 def test_an_often_copied_row_with_many_codes_gives_only_its_small_subsets(spark):
@@ -185,3 +185,26 @@ def test_a_crowd_of_equal_reports_is_not_compared_pair_by_pair(spark):
     reports = [(0, no, 45.0, 7.0, "a", 1, "F") for no in range(50_000)]
     links = links_under(spark, reports, {(1, 0, 0, 0, 1, 1): 0.9})
     assert links == {no: no - 1 for no in range(1, len(reports))}
+
+
+def test_a_long_walk_is_linked_across_the_borders_of_tiles(spark):
+    step = 0.0015
+    reports = [(9 * no, no, no * step - 0.2, 0.21 - no * step, "a", 1, "F") for no in range(300)]
+    links = links_under(spark, reports, {(1, 0, 1, 0, 1, 1): 0.9})
+    assert links == {no: no - 1 for no in range(1, len(reports))}
+
+
+def test_a_report_is_not_shuffled_once_for_each_combination_of_its_codes(spark):
+    rows, _ = planted_series()
+    for row in rows:
+        codes = row["method_codes"].split()
+        row["method_codes"] = " ".join(code + letter for code in codes for letter in "abc")
+    with jobs_of(spark) as jobs:
+        assert link_series(frame(spark, rows)).where("linked_to IS NOT NULL").count() > 0.9 * 300
+
+    tracker, store = spark.sparkContext.statusTracker(), spark.sparkContext._jsc.sc().statusStore()
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    # A long session forgets skipped stages first, and these have shuffled nothing.
+    stages = filter(tracker.getStageInfo, stages)
+    shuffled = sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+    assert 4 * len(rows) <= shuffled < 15 * len(rows)
