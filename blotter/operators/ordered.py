@@ -10,12 +10,13 @@ plain window.
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from blotter.operators.joins import equi_join
 from blotter.operators.rows import count_by
 from blotter.operators.skew import hot_key_test
+from blotter.settings import SHUFFLE_PARTITIONS
 from blotter.workspace import checkpoint
 
 _BLOCK = "block_no"
@@ -23,6 +24,13 @@ _BLOCK = "block_no"
 # ``monotonically_increasing_id`` counts the rows of a partition in its lowest 33 bits.
 _IDS_PER_PARTITION = 2**33
 
+# Fewer rows than this are not worth a further task.
+_SMALL_BLOCK_ROWS = 5000
+
+# As many keys as Spark samples for a range partition, and in all no more than one task can sort.
+_SAMPLED_PER_BLOCK = 300
+_MOST_SAMPLED = 1_000_000
+
 
 def trailing_total(weight: str, keys: Sequence[str], step: str, span: int) -> str:
     """SQL for the sum of ``weight`` over a group's rows 1 to ``span`` whole steps before each row.
@@ -45,25 +53,61 @@ def number_rows(
     """Sort by the ``order`` expressions, nulls first, and number the rows from 1 without gaps.
 
     The partitions of the result, and the rows in each, are in that order. Tied rows may span
-    several partitions, so that many copies of one row do not meet in one task.
+    several partitions, so that many copies of one row do not meet in one task. Each use of the
+    result sorts anew and may number tied rows in another order.
+
+    ``rows`` is computed once. ``repartitionByRange`` would compute it a second time for its sample,
+    and the sizes of its partitions could only be counted after the shuffle.
     """
-    terms = [F.expr(term) for term in order]
-    spread = [*([partitions] if partitions else []), *terms, "origin_no"]
-    ordered = checkpoint(
-        rows.withColumn("origin_no", F.spark_partition_id())
-        .repartitionByRange(*spread)
-        .sortWithinPartitions(*terms)
-        .drop("origin_no")
-        .selectExpr(
-            "*",
-            f"spark_partition_id() AS {_BLOCK}",
-            f"monotonically_increasing_id() % {_IDS_PER_PARTITION} + 1 AS {name}",
-        )
+    counted = Observation()
+    rows = rows.withColumn("origin_no", F.spark_partition_id())
+    stored = checkpoint(rows.observe(counted, F.expr("count(*) AS total")))
+    total = counted.get["total"]
+    blocks = partitions or min(
+        SHUFFLE_PARTITIONS.value(rows.sparkSession), total // _SMALL_BLOCK_ROWS + 2
     )
-    sizes = dict(ordered.groupBy(_BLOCK).count().collect())
+    placed = _with_blocks(stored, [*order, "origin_no"], blocks, total).drop("origin_no")
+    sizes = dict(placed.groupBy(_BLOCK).count().collect())
     starts = accumulate((sizes.get(block, 0) for block in range(max(sizes, default=0))), initial=0)
     start = f"array({', '.join(f'{rows_before}L' for rows_before in starts)})[{_BLOCK}]"
-    return ordered.withColumn(name, F.expr(f"{start} + {name}")).drop(_BLOCK)
+    number = f"{start} + monotonically_increasing_id() % {_IDS_PER_PARTITION} + 1"
+    return (
+        placed.repartitionById(blocks, _BLOCK)
+        .sortWithinPartitions(*map(F.expr, order))
+        .withColumn(name, F.expr(number))
+        .drop(_BLOCK)
+    )
+
+
+def _with_blocks(rows: DataFrame, order: Sequence[str], blocks: int, total: int) -> DataFrame:
+    """Place each of ``total`` rows in one of ``blocks`` about equally full ranges of ``order``.
+
+    The cuts between the ranges come from a sample. A poor cut costs time, never the order.
+    """
+    rows = rows.withColumn(_BLOCK, F.lit(0))
+    if blocks == 1 or total == 0:
+        return rows
+    key = f"struct({', '.join(f'{term} AS term_{place}' for place, term in enumerate(order))})"
+    # With the same nullable fields as the cuts, a key is not cast anew for each comparison.
+    [(_, kind)] = rows.selectExpr(key).dtypes
+    rows = rows.selectExpr("*", f"CAST({key} AS {kind}) AS sort_key")
+
+    sampled = min(blocks * _SAMPLED_PER_BLOCK, _MOST_SAMPLED, total)
+    cut = f"get(sampled_keys, (bigint(size(sampled_keys)) * place - 1) DIV {blocks})"
+    [(listed,)] = (
+        rows.sample(sampled / total, seed=0)
+        .selectExpr("sort_array(collect_list(sort_key)) AS sampled_keys")
+        .selectExpr(f"to_json(transform(sequence(1, {blocks - 1}), place -> {cut}))")
+        .collect()
+    )
+    cuts = F.from_json(F.lit(listed), f"array<{kind}>")
+
+    # A binary search for the number of cuts below each row's key.
+    block = F.col(_BLOCK)
+    for step in (2**power for power in reversed(range((blocks - 1).bit_length()))):
+        is_beyond = F.col("sort_key") > F.get(cuts, block + (step - 1))
+        rows = rows.withColumn(_BLOCK, F.when(is_beyond, block + step).otherwise(block))
+    return rows.drop("sort_key")
 
 
 class OrderedGroups:

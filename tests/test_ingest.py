@@ -124,6 +124,40 @@ def test_exported_files_are_in_order_and_text_survives(spark, tmp_path):
     assert_same_rows(read_export(spark, tmp_path / "export"), expected)
 
 
+def test_an_export_reads_each_incident_once(spark, tmp_path):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    incidents = frame(spark, [{"report_no": number} for number in range(50)])
+    export_in_time_order(incidents.mapInArrow(counted, incidents.schema), tmp_path / "export")
+    assert rows_read.value == read_export(spark, tmp_path / "export").count() == 50
+
+
+@pytest.mark.parametrize("files", [None, 1, 3, 20])
+@pytest.mark.parametrize("copies", [0, 2])
+def test_an_export_keeps_repeated_rows_and_puts_unknown_keys_first(spark, tmp_path, files, copies):
+    # Made-up filings in the expected order, one with a damaged date.
+    keys = [
+        (None, None, 7),
+        ("NOT KNOWN", -1, 7),
+        (date_text("0001-01-01"), 2400, 3),
+        (date_text("2015-03-04"), None, 9),
+        (date_text("2015-03-04"), 500, None),
+        (date_text("2015-03-04"), 500, 2**62),
+        (date_text("9999-12-31"), 0, 1),
+    ]
+    keys = [key for key in keys for _ in range(copies)]
+    columns = ["date_occ", "time_occ", "report_no"]
+    rows = [dict(zip(columns, key, strict=True)) for key in reversed(keys)]
+    export_in_time_order(frame(spark, rows), tmp_path / "export", files)
+    exported = read_export(spark, tmp_path / "export").select("row_no", *columns)
+    assert_same_rows(exported, [(number, *key) for number, key in enumerate(keys, 1)])
+
+
 def test_the_command_line_converts_loads_and_infers(spark, tmp_path, capsys):
     extract = tmp_path / "extract.csv"
     extract.write_text(f"Report No,Date Rptd\n{line(2**40)}\nshort\n")

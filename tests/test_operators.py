@@ -106,6 +106,21 @@ def test_rows_are_numbered_in_order_and_ties_do_not_meet_in_one_task(spark):
     assert max(partition_sizes(numbered)) < 300
 
 
+@pytest.mark.parametrize(
+    ("kind", "values"),
+    [
+        ("double", [None, -math.inf, -1e-300, 0.0, 0.1 + 0.2, math.inf, math.nan]),
+        ("string", [None, "", "\n", '"', "'", "\\", "é", "😀"]),
+    ],
+)
+def test_odd_values_are_numbered_in_order_and_shared_out_evenly(spark, kind, values):
+    rows = [(value, place) for place, value in enumerate([v for v in values for _ in "ab"], 1)]
+    table = frame(spark, rows[::-1], {"value": kind, "place": "int"})
+    numbered = number_rows(table, ["value", "place + 1"], "row_no", partitions=len(rows))
+    assert rows_of(numbered.select("place", "row_no")) == [(place, place) for _, place in rows]
+    assert partition_sizes(numbered) == [1] * len(rows)
+
+
 def test_ordered_groups_equal_a_walk_through_each_group(spark, any_limits):
     rng = random.Random(0)
     keys = ["hot"] * 300 + [None] * 60 + ["same"] * 200 + list("abcabca")
