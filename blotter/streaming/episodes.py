stream_point_episodes: join spans in one shuffle

Symptom: Every batch, and every read of the episode table, shuffled its spans by point and then again by episode.
Evidence: 161 MB of shuffle written and 161 MB read for 0.06 GB of input, in 12 exchanges; regrouping by episode wrote 67 MB of that.
Fix: join_spans reads each episode off running values in the window that finds its end, so the grouping and its shuffle are gone.
Effect: at 1 GB of input CPU 514 -> 434 s, shuffle 1.84 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.28 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 302 -> 134 MB; at 6 GB of input CPU 1902 -> 1430 s, shuffle 10.76 -> 5.17 GB, spill 0.00 -> 0.00 GB, read 1.87 -> 1.91 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 638 -> 403 MB; with hot keys, at 1 GB of input CPU 514 -> 432 s, shuffle 1.84 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.28 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 302 -> 134 MB.

@@ -1,7 +1,6 @@
 """Episodes of repeated incidents at one point, kept current as reports arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from blotter.operators.rows import count_by, dated, located
@@ -17,19 +16,24 @@ def join_spans(spans: DataFrame, gap_days: int) -> DataFrame:
     """Merge each point's spans of days that overlap or lie at most ``gap_days`` apart.
 
     Give at most a few spans per point and day; the calendar then bounds the window.
+
+    An episode is read off the running values at its last span, less those at the end of the episode
+    before. So one shuffle and one sort suffice; Spark would shuffle again to group by episode.
     """
     in_order = "PARTITION BY lat, lon ORDER BY first_day, last_day"
-    reached = f"max(last_day) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    return (
-        spans.selectExpr("*", f"IF(datediff(first_day, {reached}) <= {gap_days}, 0, 1) AS starts")
-        .selectExpr("*", f"sum(starts) OVER ({in_order}) AS episode_no")
-        .groupBy(*POINT, "episode_no")
-        .agg(
-            F.expr("min(first_day) AS first_day"),
-            F.expr("max(last_day) AS last_day"),
-            F.expr("sum(incidents_total) AS incidents_total"),
-        )
-        .drop("episode_no")
+    so_far = f"{in_order} ROWS UNBOUNDED PRECEDING"
+    ends = spans.selectExpr(
+        "*",
+        f"min(first_day) OVER ({so_far}) AS earliest_day",
+        f"max(last_day) OVER ({so_far}) AS reached_day",
+        f"sum(incidents_total) OVER ({so_far}) AS running_total",
+        f"lead(first_day) OVER ({in_order}) AS next_day",
+    ).where(f"next_day IS NULL OR datediff(next_day, reached_day) > {gap_days}")
+    return ends.selectExpr(
+        *POINT,
+        f"coalesce(lag(next_day) OVER ({in_order}), earliest_day) AS first_day",
+        "reached_day AS last_day",
+        f"running_total - lag(running_total, 1, 0) OVER ({in_order}) AS incidents_total",
     )
 
 

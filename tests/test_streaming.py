@@ -13,7 +13,7 @@ from blotter.sources.snapshots import SnapshotTable
 from blotter.sources.tables import load
 from blotter.streaming import reports
 from blotter.streaming.arrivals import drain, read_arrivals, replay
-from blotter.streaming.episodes import episode_table, track_episodes
+from blotter.streaming.episodes import episode_table, join_spans, track_episodes
 from blotter.streaming.lines import load_lines
 from blotter.streaming.revisions import track_early_revisions, track_revisions
 from tests import awkward
@@ -21,6 +21,8 @@ from tests.support import (
     arrow_table,
     assert_same_rows,
     date_text,
+    frame,
+    plan_of,
     rows_of,
     run_duckdb,
     stopped_before_commit,
@@ -103,6 +105,51 @@ def test_a_late_incident_joins_two_episodes(spark, tmp_path):
     assert episodes_after(8, 8) == [(1, 15, 4), (23, 23, 1)]
 
 
+def spans_of(spark, rows):
+    """Spans from tuples of point, first and last day as numbers, and incidents."""
+    schema = {"lat": "double", "lon": "double", "first": "int", "last": "int", "total": "bigint"}
+    return frame(spark, rows, schema).selectExpr(
+        "lat",
+        "lon",
+        "date_from_unix_date(first) AS first_day",
+        "date_from_unix_date(last) AS last_day",
+        "total AS incidents_total",
+    )
+
+
+def test_spans_are_joined_in_one_shuffle_and_one_sort(spark):
+    plan = plan_of(join_spans(spans_of(spark, [(1, 1, 0, 0, 1), (1, 1, 5, 5, 1)]), 7))
+    assert (plan.count("Exchange "), plan.count("Sort ")) == (1, 1)
+
+
+def test_nested_and_repeated_spans_and_unknown_points_are_joined(spark):
+    nested = [(1, 1, 0, 40, 9), (1, 1, 2, 3, 2), (1, 1, 20, 20, 1), (1, 1, 47, 47, 1)]
+    ending_inside = [(1, 1, 55, 70, 4), (1, 1, 56, 56, 1), (1, 1, 78, 78, 1)]
+    odd_points = [(None, 1, 0, 0, 1), (None, 1, 7, 7, 1), (0.0, 2, 0, 0, 1), (-0.0, 2, 1, 1, 1)]
+    episodes = [
+        (1, 1, 0, 47, 26),
+        (1, 1, 55, 70, 10),
+        (1, 1, 78, 78, 2),
+        (None, 1, 0, 7, 4),
+        (0, 2, 0, 1, 4),
+    ]
+    spans = spans_of(spark, (odd_points + ending_inside + nested) * 2)
+    assert_same_rows(join_spans(spans, 7), spans_of(spark, episodes))
+    assert rows_of(join_spans(spans_of(spark, []), 7)) == []
+
+
+def test_a_batch_without_usable_incidents_leaves_the_episodes_alone(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path / "inbox", INCIDENT)
+    usable = {"date_occ": date_text("1970-01-01"), "lat": 1, "lon": 1}
+    # Made-up damage.
+    damage = [{"lat": None}, {"lat": 0, "lon": 0}, {"date_occ": None}, {"date_occ": "NOT KNOWN"}]
+    for rows in ([], [usable, usable], [usable | fields for fields in damage]):
+        inbox.deliver(rows)
+    drain(track_episodes(inbox.stream, tmp_path / "table", tmp_path / "checkpoint"))
+    stored = episode_table(spark, tmp_path / "table").read()
+    assert_same_rows(stored, spans_of(spark, [(1, 1, 0, 0, 2)]))
+
+
 def test_revisions_in_any_order_and_a_repeated_batch_give_the_merged_table(
     spark, awkward_dir, tmp_path
 ):
