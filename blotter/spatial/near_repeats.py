@@ -126,6 +126,8 @@ def _clumps_near(events: DataFrame, km: float, earliest: int, latest: int) -> Da
             ),
         )
     )
+    # Periods and cells are twice as wide as a search. Wider ones would mean fewer copies of each
+    # clump to shuffle, but many more pairs to test where events are dense.
     period = 2 * (latest - earliest + 1)
     width = "(max_lon - min_lon) * cos(radians(least(abs(min_lat), abs(max_lat))))"
     clumps = bounds.selectExpr(
@@ -145,10 +147,10 @@ def _clumps_near(events: DataFrame, km: float, earliest: int, latest: int) -> Da
         1.5 * km,
         keys=["period_no"],
         condition="day >= from_day AND day <= to_day",
+        cell_km=4 * km,
+        site_km=f"{double(km)} + spread_km",
     )
-    return pairs.where(f"distance_km - spread_km <= {double(km)}").selectExpr(
-        "*", f"distance_km + spread_km <= {double(km)} AS is_inside"
-    )
+    return pairs.selectExpr("*", f"distance_km + spread_km <= {double(km)} AS is_inside")
 
 
 def _open_clumps(probes: DataFrame, events: DataFrame, km: float, days: int) -> DataFrame:

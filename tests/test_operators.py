@@ -208,6 +208,20 @@ def test_a_join_by_distance_finds_exactly_the_close_pairs(spark, degrees, km):
     assert_same_rows(pairs.select("lat", "lon", "site", "distance_km"), expected)
 
 
+def test_a_join_by_distance_keeps_to_each_sites_own_limit(spark, any_limits):
+    rng = random.Random(0)
+    points = scatter(rng, 30, 0.01)
+    sites = [(*place, number) for number, place in enumerate(scatter(rng, 20, 0.01))]
+    apart = all_distances(points, sites)
+    limits = np.minimum(np.arange(len(sites)) % 5 * 0.2, 0.7)
+    expected = [(*points[i], int(j)) for i, j in np.argwhere(apart <= limits)]
+    pairs = join_within(
+        frame(spark, points, POINTS), frame(spark, sites, SITES), 0.7, site_km="site % 5 * 0.2D"
+    )
+    assert len(expected) > 100
+    assert_same_rows(pairs.select("lat", "lon", "site"), expected)
+
+
 def test_the_nearest_site_is_found_however_far_and_ties_go_to_the_smaller_label(spark, any_limits):
     rng = random.Random(0)
     points = [*scatter(rng, 15, 3), (45.0, 90.0)]
