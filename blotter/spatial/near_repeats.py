@@ -17,7 +17,7 @@ from blotter.functions.codes import is_firearm
 from blotter.functions.geo import is_within, longest_path_km, position
 from blotter.functions.sql import double
 from blotter.operators.components import with_components
-from blotter.operators.joins import lookup_join
+from blotter.operators.joins import keep_keys, lookup_join
 from blotter.operators.proximity import LONGEST_DEGREE_KM, Grid, join_within
 from blotter.operators.pyramid import Pyramid
 from blotter.operators.rows import count_by, dated, located, sum_by, union_all
@@ -159,7 +159,7 @@ def _open_clumps(probes: DataFrame, events: DataFrame, km: float, days: int) ->
     They come singly or a box at a time, with their incidents as ``other_total``. A clump spans at
     most ``days``, so a box that overlaps the days around a probe has an event in them.
     """
-    others = events.selectExpr(
+    others = checkpoint(keep_keys(events, probes, ["node"])).selectExpr(
         "node",
         "day AS first_day",
         "day AS last_day",

@@ -7,6 +7,7 @@ from unittest.mock import patch
 import pytest
 
 from blotter.operators import proximity
+from blotter.spatial import near_repeats
 from blotter.spatial.near_repeats import count_followers
 from tests.support import assert_same_rows, date_text, frame
 
@@ -32,6 +33,16 @@ def test_a_lone_event_is_copied_to_few_cells_and_periods(spark, lone_incidents):
     assert copies.count() < 3.5 * len(lone_incidents)
 
 
+def test_only_the_events_of_cut_clumps_are_put_into_boxes(spark, lone_incidents):
+    centre = (40.0, 7.0, date_text("2015-03-01"))
+    on_its_circle = [(lat, 7.0, date_text("2015-03-02")) for lat in (40.00224, 40.00226)]
+    with spy_on(near_repeats, "Pyramid") as pyramid:
+        counts = count_followers(frame(spark, [centre, *on_its_circle, *lone_incidents], INCIDENTS))
+    boxed = pyramid.call_args.args[0]
+    assert boxed.count() == len(on_its_circle)
+    assert_same_rows(counts.where("lat = 40").select("nearby_total"), [(1,)])
+
+
 def test_repeated_incidents_count_and_unusable_ones_do_not(spark, any_limits):
     first, last, too_late = date(2015, 3, 1), date(2015, 3, 15), date(2015, 3, 16)
     # The first event's circle ends at 45.00225 degrees, between two events that are metres apart.
