@@ -138,7 +138,9 @@ def _clumps_near(events: DataFrame, km: float, earliest: int, latest: int) -> Da
         f"hypot(max_lat - min_lat, {width}) * {double(LONGEST_DEGREE_KM / 2)} AS spread_km",
         f"min_day - ({latest}) AS from_day",
         f"max_day - ({earliest}) AS to_day",
-    ).selectExpr(
+    )
+    # The join reads the clumps twice, first to measure them.
+    clumps = checkpoint(clumps).selectExpr(
         "*", f"explode(sequence(from_day DIV {period}, to_day DIV {period})) AS period_no"
     )
     pairs = join_within(

@@ -9,7 +9,7 @@ import pytest
 from blotter.operators import proximity
 from blotter.spatial import near_repeats
 from blotter.spatial.near_repeats import count_followers
-from tests.support import assert_same_rows, date_text, frame
+from tests.support import assert_same_rows, date_text, frame, plan_of
 
 INCIDENTS = {"lat": "double", "lon": "double", "date_occ": "string"}
 
@@ -33,6 +33,13 @@ def test_a_lone_event_is_copied_to_few_cells_and_periods(spark, lone_incidents):
     assert copies.count() < 3.5 * len(lone_incidents)
 
 
+def test_measuring_the_clumps_does_not_shuffle_the_events_again(spark, lone_incidents):
+    with spy_on(proximity, "lookup_join") as join:
+        count_followers(frame(spark, lone_incidents, INCIDENTS))
+    measured = join.call_args.args[1]
+    assert "Exchange" not in plan_of(measured)
+
+
 def test_only_the_events_of_cut_clumps_are_put_into_boxes(spark, lone_incidents):
     centre = (40.0, 7.0, date_text("2015-03-01"))
     on_its_circle = [(lat, 7.0, date_text("2015-03-02")) for lat in (40.00224, 40.00226)]
