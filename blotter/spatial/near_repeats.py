@@ -17,7 +17,7 @@ from blotter.functions.codes import is_firearm
 from blotter.functions.geo import is_within, longest_path_km, position
 from blotter.functions.sql import double
 from blotter.operators.components import with_components
-from blotter.operators.joins import keep_keys, lookup_join
+from blotter.operators.joins import join_for, lookup_join
 from blotter.operators.proximity import LONGEST_DEGREE_KM, Grid, join_within
 from blotter.operators.pyramid import Pyramid
 from blotter.operators.rows import count_by, dated, located, sum_by, union_all
@@ -30,6 +30,9 @@ _EVENT = (*POINT, "day")
 # Days are numbered from the first one of the calendar, so that no number is negative.
 _FIRST_DAY = f"DATE '{date.min.isoformat()}'"
 
+# A bare key takes up to this many times its size in a broadcast hash table.
+_KEY_OVERHEAD = 8
+
 
 def count_followers(incidents: DataFrame, km: float = 0.25, days: int = 14) -> DataFrame:
     """For each event, the incidents 1 to ``days`` days later, at its point and within ``km``."""
@@ -161,7 +164,9 @@ def _open_clumps(probes: DataFrame, events: DataFrame, km: float, days: int) ->
     They come singly or a box at a time, with their incidents as ``other_total``. A clump spans at
     most ``days``, so a box that overlaps the days around a probe has an event in them.
     """
-    others = checkpoint(keep_keys(events, probes, ["node"])).selectExpr(
+    cut = checkpoint(probes.select("node").distinct())
+    join = join_for(cut, copies=_KEY_OVERHEAD)
+    others = checkpoint(join(events, cut, ["node"], "left_semi")).selectExpr(
         "node",
         "day AS first_day",
         "day AS last_day",

@@ -7,9 +7,10 @@ from unittest.mock import patch
 import pytest
 
 from blotter.operators import proximity
+from blotter.settings import BROADCAST_BYTES
 from blotter.spatial import near_repeats
 from blotter.spatial.near_repeats import count_followers
-from tests.support import assert_same_rows, date_text, frame, plan_of
+from tests.support import assert_same_rows, configured, date_text, frame, plan_of
 
 INCIDENTS = {"lat": "double", "lon": "double", "date_occ": "string"}
 
@@ -36,10 +37,19 @@ def test_a_lone_event_is_copied_to_few_cells_and_periods(spark, lone_incidents):
 def test_measuring_the_clumps_does_not_shuffle_the_events_again(spark, lone_incidents):
     with spy_on(proximity, "lookup_join") as join:
         count_followers(frame(spark, lone_incidents, INCIDENTS))
-    measured = join.call_args.args[1]
+    measured = join.call_args.kwargs["sized_by"]
     assert "Exchange" not in plan_of(measured)
 
 
+def test_saving_copies_does_not_let_more_sites_into_a_broadcast(spark, lone_incidents):
+    points = frame(spark, lone_incidents, INCIDENTS)
+    sites = points.selectExpr("lat AS site_lat", "lon AS site_lon")
+    # Room for three copies of each site, where the full reach needs four.
+    with configured(spark, {BROADCAST_BYTES.key: 3 * 72 * len(lone_incidents)}):
+        pairs = proximity.join_within(points, sites, 0.375, cell_km=1, site_km="0.25D")
+    assert "BroadcastExchange" not in plan_of(pairs)
+
+
 def test_only_the_events_of_cut_clumps_are_put_into_boxes(spark, lone_incidents):
     centre = (40.0, 7.0, date_text("2015-03-01"))
     on_its_circle = [(lat, 7.0, date_text("2015-03-02")) for lat in (40.00224, 40.00226)]
